@@ -6,14 +6,14 @@ from dataclasses import asdict
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from garoa.models.classifiers import RainModel
+from garoa.models.classifiers import TreeModel
 from garoa.models.preparation import FeatureStatistics
 from garoa.sources import storage
 
 _MANIFEST = "bundle.json"
 
 
-def save_bundle(spark: SparkSession, forest: RainModel, path: str) -> None:
+def save_bundle(spark: SparkSession, forest: TreeModel, path: str) -> None:
     """Save a fitted forest, replacing an earlier bundle.
 
     The manifest is written last, so an interrupted save reads as no bundle at all, never as new
@@ -24,12 +24,12 @@ def save_bundle(spark: SparkSession, forest: RainModel, path: str) -> None:
     storage.write_text(spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
 
 
-def load_bundle(spark: SparkSession, path: str) -> RainModel:
+def load_bundle(spark: SparkSession, path: str) -> TreeModel:
     """The forest saved at ``path``; ``FileNotFoundError`` if there is none."""
     manifest_path = storage.require_path(spark, f"{path}/{_MANIFEST}", "model bundle")
     manifest = json.loads(storage.read_text(spark, manifest_path))
-    return RainModel(
-        RandomForestClassificationModel.load(path),
-        tuple(FeatureStatistics(**feature) for feature in manifest["features"]),
+    return TreeModel(
+        features=tuple(FeatureStatistics(**feature) for feature in manifest["features"]),
+        classifier=RandomForestClassificationModel.load(path),
         threshold=manifest["threshold"],
     )

@@ -1,15 +1,18 @@
 """The three rain classifiers, fitted by MLlib on every training row."""
 
 import math
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
-    ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from garoa.functions.weather import RAIN_THRESHOLD
 from garoa.models.preparation import FeatureStatistics, TrainingSet
 from garoa.operators.metrics import with_decision
 from garoa.schemas import DOUBLE, LABEL, TEXT, schema_of
-from garoa.session import shared_folder, small_frame
+from garoa.session import materialize, small_frame
 
 SEED = 42
 LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7}
@@ -27,90 +30,122 @@ BOOSTING_SETTINGS = {"maxIter": 120, "maxDepth": 4, "stepSize": 0.04}
 
 # Tree fits run one job per tree level, so a task should have enough rows to be worth starting, and
 # no more than it can keep in memory.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 500_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 250_000
 # Tells MLlib that there are two classes, whichever of them the training rows hold.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A direction with a smaller share of the variance than this is rounding noise.
+_NO_VARIANCE = 1e-12
 
 
-@dataclass(frozen=True)
-class RainModel:
+@dataclass(frozen=True, kw_only=True)
+class RainModel(ABC):
     """A fitted classifier with everything needed to apply it to gold rows."""
 
-    classifier: ProbabilisticClassificationModel
     features: tuple[FeatureStatistics, ...]
-    standardise: bool = False
     threshold: float = RAIN_THRESHOLD
 
     def score(self, gold: DataFrame) -> DataFrame:
         """Add the ``probability`` of rain tomorrow and the published forecast that follows."""
-        classifier = self.classifier
-        only_probability = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
-        vector = array_to_vector(_inputs(self.features, self.standardise))
-        scored = classifier.transform(gold.withColumn("features", vector), only_probability)
-        of_rain = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-        return with_decision(of_rain.drop("features"), self.threshold)
+        return with_decision(self._with_probability(gold), self.threshold)
+
+    @abstractmethod
+    def _with_probability(self, gold: DataFrame) -> DataFrame: ...
+
+    def _by_feature(self, values: Iterable[float]) -> list[tuple[str, float]]:
+        names = [feature.name for feature in self.features]
+        return list(zip(names, values, strict=True))
+
+
+@dataclass(frozen=True, kw_only=True)
+class LogisticModel(RainModel):
+    """A logistic regression on the standardised features."""
+
+    weights: tuple[float, ...]
+    intercept: float
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        """A logistic model's weight per standardised feature, and its intercept."""
-        terms = self._by_feature(self.classifier.coefficients.toArray())
-        terms.append(("intercept", self.classifier.intercept))
+        """The weight of each feature, and the intercept."""
+        terms = [*self._by_feature(self.weights), ("intercept", self.intercept)]
         return small_frame(spark, terms, schema_of(term=TEXT, coefficient=DOUBLE))
 
+    def _with_probability(self, gold: DataFrame) -> DataFrame:
+        terms = [each.standardised() * weight for each, weight in zip(self.features, self.weights)]
+        log_odds = sum(terms, F.lit(self.intercept))
+        return gold.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreeModel(RainModel):
+    """A forest or boosted trees on the filled, unscaled features."""
+
+    classifier: RandomForestClassificationModel | GBTClassificationModel
+
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of what a tree model's splits gained."""
-        shares = self._by_feature(self.classifier.featureImportances.toArray())
+        """Each feature's share of what the splits gained."""
+        shares = self._by_feature(self.classifier.featureImportances.toArray().tolist())
         return small_frame(spark, shares, schema_of(feature=TEXT, importance=DOUBLE))
 
-    def _by_feature(self, values: Sequence[float]) -> list[tuple[str, float]]:
-        names = [feature.name for feature in self.features]
-        return list(zip(names, map(float, values), strict=True))
+    def _with_probability(self, gold: DataFrame) -> DataFrame:
+        unwanted = {self.classifier.rawPredictionCol: "", self.classifier.predictionCol: ""}
+        inputs = gold.withColumn("features", _vector(each.filled() for each in self.features))
+        scored = self.classifier.transform(inputs, unwanted).drop("features")
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
-def fit_logistic(training: TrainingSet) -> RainModel:
-    """Logistic regression on standardised features, penalised by half the squared weights.
+def fit_logistic(training: TrainingSet) -> LogisticModel:
+    """Logistic regression that minimises the summed log loss plus half the squared weights.
 
-    MLlib averages the loss over the rows, so the penalty is divided by their number too.
+    Lags and sums of the same measure are nearly collinear, which costs the solver several times as
+    many passes over the data. So it runs along their principal axes: a rotation changes neither the
+    loss nor the penalty, and the best weight along an axis without variance is 0.
     """
     if not training.has_both_labels:
         raise ValueError("logistic regression needs both rainy and dry training rows")
-    estimator = LogisticRegression(
+    standardised = _vector(feature.standardised() for feature in training.features)
+    examples = training.rows.select(_label(), standardised.alias("standardised"))
+
+    rotation = PCA(k=len(training.features), inputCol="standardised", outputCol="axes").fit(examples)
+    rank = max(int((rotation.explainedVariance.toArray() > _NO_VARIANCE).sum()), 1)
+    varying = VectorSlicer(inputCol="axes", outputCol="features", indices=list(range(rank)))
+    # MLlib averages the loss over the rows, so the penalty is divided by their number too.
+    fitted = LogisticRegression(
         **LOGISTIC_SETTINGS, regParam=1 / training.row_count, standardization=False
+    ).fit(varying.transform(rotation.transform(examples)))
+
+    weights = rotation.pc.toArray()[:, :rank] @ fitted.coefficients.toArray()
+    return LogisticModel(
+        features=training.features, weights=tuple(weights.tolist()), intercept=fitted.intercept
     )
-    examples = training.rows.select(LABEL, _inputs(training.features, standardise=True))
-    return RainModel(estimator.fit(_vectorised(examples)), training.features, standardise=True)
 
 
-def fit_forest(training: TrainingSet, **settings: float) -> RainModel:
-    """A random forest on filled, unscaled features; ``settings`` override ``FOREST_SETTINGS``."""
+def fit_forest(training: TrainingSet, **settings: float) -> TreeModel:
+    """A random forest; ``settings`` override ``FOREST_SETTINGS``."""
     estimator = RandomForestClassifier(
-        **{**FOREST_SETTINGS, **settings}, featureSubsetStrategy="sqrt", seed=SEED
+        **{**FOREST_SETTINGS, **settings}, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
-    return RainModel(estimator.fit(_tree_examples(training)), training.features)
+    return TreeModel(features=training.features, classifier=estimator.fit(_tree_examples(training)))
 
 
-def fit_boosted(training: TrainingSet, **settings: float) -> RainModel:
+def fit_boosted(training: TrainingSet, **settings: float) -> TreeModel:
     """Gradient-boosted trees with log loss; ``settings`` override ``BOOSTING_SETTINGS``."""
-    # Boosting builds a long lineage, which MLlib cuts only if the session has a checkpoint folder.
-    shared_folder(training.rows.sparkSession)
     estimator = GBTClassifier(**{**BOOSTING_SETTINGS, **settings}, lossType="logistic", seed=SEED)
-    return RainModel(estimator.fit(_tree_examples(training)), training.features)
+    return TreeModel(features=training.features, classifier=estimator.fit(_tree_examples(training)))
 
 
-def _inputs(features: Sequence[FeatureStatistics], standardise: bool) -> Column:
-    values = [feature.standardised() if standardise else feature.filled() for feature in features]
-    return F.array(*values).alias("inputs")
+def _vector(values: Iterable[Column]) -> Column:
+    return array_to_vector(F.array(*values))
 
 
-def _vectorised(examples: DataFrame) -> DataFrame:
-    label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-    return examples.select(label, array_to_vector(F.col("inputs")).alias("features"))
+def _label() -> Column:
+    return F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
 
 
 def _tree_examples(training: TrainingSet) -> DataFrame:
-    """Training examples laid out by their content alone.
+    """Training examples, laid out by their content alone and checkpointed.
 
-    MLlib draws its random samples by partition and position. Without this, the same seed would give
-    another model whenever the same rows were stored in other files.
+    MLlib draws its random samples by partition and position. Without a fixed layout, the same seed
+    would give another model whenever the same rows were stored in other files, or an executor was
+    lost during the hundreds of jobs of a fit.
     """
     if not training.row_count:
         raise ValueError("there are no training rows")
@@ -120,6 +155,7 @@ def _tree_examples(training: TrainingSet) -> DataFrame:
         math.ceil(training.row_count / _MAX_ROWS_PER_TASK),
     )
     # Hashing the whole gold row, load order included, keeps a crowd of copies out of one task.
-    placed = training.rows.repartition(tasks, *sorted(training.rows.columns))
-    examples = placed.select(LABEL, _inputs(training.features, standardise=False))
-    return _vectorised(examples.sortWithinPartitions(F.xxhash64("inputs", LABEL)))
+    fingerprint = F.xxhash64(*sorted(training.rows.columns)).alias("fingerprint")
+    filled = _vector(feature.filled() for feature in training.features).alias("features")
+    placed = training.rows.select(fingerprint, _label(), filled).repartition(tasks, "fingerprint")
+    return materialize(placed.sortWithinPartitions("fingerprint").drop("fingerprint"))

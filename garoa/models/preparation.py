@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.operators.profiling import period
-from garoa.operators.quantiles import exact_quantiles
+from garoa.operators.quantiles import exact_quantiles, extent
 from garoa.schemas import FEATURES, INT, LABEL, LONG, TEXT, doubles, schema_of
 from garoa.session import small_frame
 
@@ -76,31 +76,34 @@ def prepare_training(rows: DataFrame, features: Sequence[str] = FEATURES) -> Tra
 
     ``rows`` is scanned a few times here and again by the fits, so it should be a stored table.
     """
-    summaries = [
-        f"struct(count(`{name}`) AS size, avg(`{name}`) AS mean, var_pop(`{name}`) AS variance, "
-        f"min(`{name}`) = max(`{name}`) AS constant)"
-        for name in features
-    ]
-    row_count, rain_rows, *moments = rows.selectExpr(
-        "count(*)", f"count_if({LABEL} = 1)", *summaries
-    ).first()
-    medians = exact_quantiles(rows, {n: m.size for n, m in zip(features, moments)}, [0.5])
+    cells = F.posexplode(F.array(*features)).alias("group", "value")
+    values = rows.select(LABEL, cells)
+    summaries = sorted(
+        values.groupBy("group")
+        .agg(
+            *extent(),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.count("*").alias("rows"),
+            F.sum(LABEL).alias("rain_rows"),
+        )
+        .collect()
+    )
+    if not summaries:
+        return TrainingSet(rows, row_count=0, rain_rows=0, features=())
     learned = [
-        _after_filling(name, position, observed, medians[name][0], row_count)
-        for position, (name, observed) in enumerate(zip(features, moments), start=1)
-        if observed.size
+        _after_filling(features[index], summaries[index], median)
+        for index, (median,) in exact_quantiles(values, summaries, [0.5]).items()
     ]
-    return TrainingSet(rows, row_count, rain_rows, tuple(learned))
+    return TrainingSet(rows, summaries[0].rows, summaries[0].rain_rows, tuple(learned))
 
 
-def _after_filling(
-    name: str, position: int, observed: Row, median: float, row_count: int
-) -> FeatureStatistics:
+def _after_filling(name: str, observed: Row, median: float) -> FeatureStatistics:
     """Pool the observed values with one median per gap, which needs no further scan."""
-    gaps = row_count - observed.size
-    if observed.constant:
-        return FeatureStatistics(name, position, gaps, median, median, 1.0)
-    gap_share, shift = gaps / row_count, median - observed.mean
+    position, gaps = observed.group + 1, observed.rows - observed.size
+    if observed.low == observed.high:
+        return FeatureStatistics(name, position, gaps, median, mean=median, scale=1.0)
+    gap_share, shift = gaps / observed.rows, median - observed.mean
     variance = (1 - gap_share) * (observed.variance + gap_share * shift**2)
     mean = observed.mean + gap_share * shift
     return FeatureStatistics(name, position, gaps, median, mean, math.sqrt(variance) or 1.0)

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.operators.quantiles import exact_quantiles
+from garoa.operators.quantiles import exact_quantiles, extent
 from garoa.schemas import INT, LABEL, doubles, schema_of
 from garoa.session import materialize, small_frame
 
-_LABELS = (0, 1)
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Whiskers end at the last value within this many interquartile ranges of the box.
 _WHISKER_REACH = 1.5
@@ -85,14 +84,12 @@ def label_box_stats(gold: DataFrame, column: str) -> DataFrame:
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     values = materialize(gold.select(LABEL, F.col(column).alias("value")).dropna())
 
-    by_label = values.select(
-        *(F.when(F.col(LABEL) == label, value).alias(str(label)) for label in _LABELS)
-    )
-    counts = by_label.select(*(F.count(name).alias(name) for name in by_label.columns)).first()
-    quartiles = exact_quantiles(by_label, counts.asDict(), list(_QUARTILES.values()))
+    by_label = values.withColumnRenamed(LABEL, "group")
+    extents = by_label.groupBy("group").agg(*extent()).collect()
+    quartiles = exact_quantiles(by_label, extents, list(_QUARTILES.values()))
     boxes = small_frame(
         gold.sparkSession,
-        [(int(label), *box) for label, box in quartiles.items()],
+        [(label, *box) for label, box in quartiles.items()],
         schema_of(schema_of(**{LABEL: INT}), doubles(*_QUARTILES)),
     )
 

@@ -1,132 +1,89 @@
-"""Exact quantiles of columns of any size.
+"""Exact quantiles for a few groups of any size.
 
-Spark's ``percentile`` gathers a column's distinct values in one task. Here each wanted rank is
-closed in on instead: a sketch proposes two values just around it, exact counts confirm on which
-side of each the rank lies, and the values in between are sorted once they are few. A step is two
-scans without a shuffle of rows and shrinks the candidates several hundredfold, so a trillion values
-take three steps. The sketch only sets the pace; the counts make the answer exact.
+Spark's ``percentile`` gathers a group's distinct values in one task. Here each wanted rank is closed
+in on instead: the values in the range known to hold it are counted in a few thousand cells, and the
+cell that holds the rank becomes the next range, until that is a single value. Only counts are
+shuffled, and each scan narrows the range some thousandfold, so a handful of scans is enough.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-# The most values that are sorted together to finish one search.
-MAX_SORTED_VALUES = 50_000
+from garoa.schemas import DOUBLE, INT, LONG, schema_of
+from garoa.session import small_frame
 
-# A KLL sketch of this size misplaces a rank by more than the margin less than once in a million.
-_SKETCH_SIZE = 4_000
-_RANK_MARGIN = 0.0015
+CELLS = 4096
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The value at ``rank`` (from 0) is among the ``size`` values strictly inside the bounds."""
+class _Range(NamedTuple):
+    """The values at ``ranks`` (from 0) lie from ``low`` to ``high``, with ``below`` values under."""
 
-    column: str
-    rank: int
-    size: int
-    low: float = -math.inf
-    high: float = math.inf
-    ranks_below: int = 0
+    group: int
+    low: float
+    high: float
+    below: int
+    ranks: list[int]
+
+
+_RANGES = schema_of(group=INT, low=DOUBLE, high=DOUBLE, below=LONG, ranks=ArrayType(LONG), range=INT)
+
+
+def extent() -> list[Column]:
+    """The aggregates of ``value`` per ``group`` that :func:`exact_quantiles` starts from."""
+    return [F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value_counts: Mapping[str, int],
-    probabilities: Sequence[float],
-    max_sorted: int = MAX_SORTED_VALUES,
-) -> dict[str, list[float]]:
-    """Quantiles of finite double columns, interpolated linearly between neighbouring values.
-
-    ``value_counts`` maps each column to its number of non-null values; one without any is left out
-    of the result. ``df`` is scanned several times, so it should be stored or cached.
+    values: DataFrame, extents: Iterable[Row], probabilities: Sequence[float], cells: int = CELLS
+) -> dict[int, list[float]]:
+    """Each group's quantiles, interpolated linearly between neighbouring values.
+
+    ``values`` has an integer ``group`` and a finite or null ``value``; it is scanned several times,
+    so it should be stored. ``extents`` are its :func:`extent` rows, which callers can gather along
+    with their own statistics. A group without any value is left out.
     """
-    indexes = {
-        column: [probability * (count - 1) for probability in probabilities]
-        for column, count in value_counts.items()
-        if count
-    }
-    searches = {
-        _Search(column, rank, value_counts[column])
-        for column, wanted in indexes.items()
-        for index in wanted
-        for rank in (math.floor(index), math.ceil(index))
-    }
-    found = _order_statistics(df, sorted(searches, key=lambda s: (s.column, s.rank)), max_sorted)
-
-    def interpolate(column: str, index: float) -> float:
-        below, above = found[column, math.floor(index)], found[column, math.ceil(index)]
-        return below + (above - below) * (index % 1)
-
-    return {
-        column: [interpolate(column, index) for index in wanted]
-        for column, wanted in indexes.items()
-    }
-
-
-def _order_statistics(
-    df: DataFrame, searches: list[_Search], max_sorted: int
-) -> dict[tuple[str, int], float]:
-    found = {}
-    while searches:
-        pivots = df.selectExpr(*map(_pivots_sql, searches)).first()
-        probes = list(zip(searches, pivots))
-        tallies = df.selectExpr(*(_tally_sql(s, *pair, max_sorted) for s, pair in probes)).first()
-        searches = []
-        for (search, pair), tally in zip(probes, tallies):
-            outcome = _narrow(search, *pair, tally)
-            if isinstance(outcome, _Search):
-                searches.append(outcome)
-            else:
-                found[search.column, search.rank] = outcome
-    return found
-
-
-def _between_sql(column: str, low: float, high: float) -> str:
-    return f"if(`{column}` > double('{low!r}') AND `{column}` < double('{high!r}'), `{column}`, NULL)"
-
-
-def _pivots_sql(search: _Search) -> str:
-    """Two candidates that very likely enclose the wanted value."""
-    share = (search.rank - search.ranks_below + 0.5) / search.size
-    around = f"array({max(share - _RANK_MARGIN, 0)}D, {min(share + _RANK_MARGIN, 1)}D)"
-    candidates = _between_sql(search.column, search.low, search.high)
-    sketch = f"kll_sketch_agg_double({candidates}, {_SKETCH_SIZE})"
-    return f"kll_sketch_get_quantile_double({sketch}, {around})"
-
-
-def _tally_sql(search: _Search, left: float, right: float, max_sorted: int) -> str:
-    """The exact ranks of both pivots, and the wanted value if only a few lie between them."""
-
-    def count(comparison: str, pivot: float) -> str:
-        return f"count_if(`{search.column}` {comparison} double('{pivot!r}'))"
-
-    value = "double(NULL)"
-    if search.size * 4 * _RANK_MARGIN <= max_sorted:
-        between = f"sort_array(collect_list({_between_sql(search.column, left, right)}))"
-        value = f"get({between}, try_cast({search.rank} - {count('<=', left)} AS int))"
-    return (
-        f"struct({count('<', left)} AS under_left, {count('<=', left)} AS up_to_left, "
-        f"{count('<', right)} AS under_right, {count('<=', right)} AS up_to_right, "
-        f"{value} AS value)"
+    indexes, ranges = {}, []
+    for row in extents:
+        if not row.size:
+            continue
+        if not math.isfinite((row.high - row.low) * cells):
+            raise ValueError(f"cannot take quantiles of values from {row.low} to {row.high}")
+        wanted = indexes[row.group] = [p * (row.size - 1) for p in probabilities]
+        ranks = {*map(math.floor, wanted), *map(math.ceil, wanted)}
+        ranges.append(_Range(row.group, row.low, row.high, 0, sorted(ranks)))
+
+    while wide := [each for each in ranges if each.low < each.high]:
+        ranges = [each for each in ranges if each not in wide] + _narrow(values, wide, cells)
+    found = {(each.group, rank): each.low for each in ranges for rank in each.ranks}
+
+    def interpolate(group: int, index: float) -> float:
+        lower, upper = found[group, math.floor(index)], found[group, math.ceil(index)]
+        return lower + (upper - lower) * (index % 1)
+
+    return {group: [interpolate(group, i) for i in wanted] for group, wanted in indexes.items()}
+
+
+def _narrow(values: DataFrame, ranges: Sequence[_Range], cells: int) -> list[_Range]:
+    """One scan: the cells of ``ranges`` that hold a wanted rank, as new ranges."""
+    rows = [(*each, number) for number, each in enumerate(ranges)]
+    # At most one range per wanted rank, which bounds both the broadcast and the collect.
+    searched = F.broadcast(small_frame(values.sparkSession, rows, _RANGES))
+
+    so_far = Window.partitionBy("range").orderBy("cell")
+    below, size = F.col("below"), F.col("size")
+    hits = (
+        values.join(searched, "group")
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+        .groupBy("range", F.width_bucket("value", "low", "high", cells).alias("cell"))
+        .agg(*extent())
+        .join(searched.drop("low", "high"), "range")
+        .withColumn("below", below + F.sum(size).over(so_far) - size)
+        .withColumn("ranks", F.filter("ranks", lambda rank: rank.between(below, below + size - 1)))
+        .where(F.size("ranks") > 0)
     )
-
-
-def _narrow(search: _Search, left: float, right: float, tally: Row) -> _Search | float:
-    """The wanted value, or a search over fewer candidates: the pivots are always ruled out."""
-    if search.rank < tally.under_left:
-        return replace(search, high=left, size=tally.under_left - search.ranks_below)
-    if search.rank < tally.up_to_left:
-        return left
-    if search.rank < tally.under_right:
-        if tally.value is not None:
-            return tally.value
-        size = tally.under_right - tally.up_to_left
-        return replace(search, low=left, high=right, ranks_below=tally.up_to_left, size=size)
-    if search.rank < tally.up_to_right:
-        return right
-    size = search.ranks_below + search.size - tally.up_to_right
-    return replace(search, low=right, ranks_below=tally.up_to_right, size=size)
+    return [_Range(*row) for row in hits.select(*_Range._fields).collect()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garoa.models.bundle import load_bundle
-from garoa.models.classifiers import RainModel
+from garoa.models.classifiers import TreeModel
 from garoa.operators.features import build_gold
 from garoa.operators.lookup import answer_requests, latest_observation
 from garoa.plans.lake import Lake, origin_columns
@@ -24,7 +24,7 @@ _BULLETIN_CONDITIONS = ("codigo_ibge", "precip_mm", "pressure_change_24h", "dry_
 _BULLETIN_FORECAST = ("probability", "will_rain", "status")
 
 
-def forecast_records(answers: DataFrame, forest: RainModel) -> DataFrame:
+def forecast_records(answers: DataFrame, forest: TreeModel) -> DataFrame:
     """Scored answers as the nested records that clients read; on an error only that is filled."""
     answered = F.col("error").isNull()
     observed = F.struct(*(F.col(name).alias(field) for name, field in OBSERVED_FIELDS.items()))
