@@ -4,6 +4,8 @@ Spark's own casts are too lenient for dirty files (they accept ``NaN``, ``1d`` a
 do not know the decimal comma, so each parser checks the spelling first and gives null otherwise.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
@@ -28,23 +30,22 @@ def format_decimal_comma(value: Column) -> Column:
     return replace_text(value.cast("string"), ".", ",")
 
 
-def parse_date(cell: Column, *, allow_slashes: bool = False) -> Column:
-    """A real calendar day written ``yyyy-MM-dd``, optionally with ``/`` for ``-``."""
-    dashed = replace_text(cell, "/", "-") if allow_slashes else cell
-    return F.when(dashed.rlike(_ISO_DATE), dashed.try_cast("date"))
+def parse_date(cell: Column) -> Column:
+    """A real calendar day written ``yyyy-MM-dd``."""
+    return F.when(cell.rlike(_ISO_DATE), cell.try_cast("date"))
 
 
-def parse_as(cell: Column, kind: DataType) -> Column:
-    """The cell as a value of ``kind``; text stays as written."""
+def parser_for(kind: DataType) -> Callable[[Column], Column]:
+    """What turns a cell into a value of ``kind``; text stays as written."""
     match kind:
         case StringType():
-            return cell
+            return lambda cell: cell
         case DoubleType():
-            return parse_decimal_comma(cell)
+            return parse_decimal_comma
         case IntegralType():
-            return F.when(cell.rlike(_DIGITS), cell.try_cast(kind))
+            return lambda cell: F.when(cell.rlike(_DIGITS), cell.try_cast(kind))
         case DateType():
-            return parse_date(cell)
+            return parse_date
     raise TypeError(f"cannot read {kind.simpleString()} from delimited text")
 
 

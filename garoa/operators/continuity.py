@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry
 from garoa.operators.features import LONG_WINDOW, gold_columns
-from garoa.operators.series import BLOCK_ROWS, Series, derive_in_series
+from garoa.operators.series import LONG_SERIES_ROWS, Series, derive_in_series
 from garoa.schemas import STATION_DAY
 
 
@@ -30,7 +30,7 @@ def series_gaps(silver: DataFrame) -> DataFrame:
 
 
 def dry_spells(
-    history: DataFrame, *, wet_mm: float = WET_DAY_MM, block_rows: int = BLOCK_ROWS
+    history: DataFrame, *, wet_mm: float = WET_DAY_MM, long_series_rows: int = LONG_SERIES_ROWS
 ) -> DataFrame:
     """Each longest run of dry rows in a silver history, and whether it reaches the series' end."""
 
@@ -44,7 +44,7 @@ def dry_spells(
     dry = is_dry(F.col("precip_mm"), wet_mm)
     days = history.select("record_id", *STATION_DAY, "precip_mm")
     return (
-        derive_in_series(days, mark, dry, ["record_id"], block_rows)
+        derive_in_series(days, mark, dry, ["record_id"], long_series_rows)
         .where(dry)
         .groupBy("station_id", "rows_before_spell")
         .agg(
@@ -59,7 +59,7 @@ def dry_spells(
 
 
 def gold_drop_audit(
-    silver: DataFrame, tie_break: Sequence[str] = (), *, block_rows: int = BLOCK_ROWS
+    silver: DataFrame, tie_break: Sequence[str] = (), *, long_series_rows: int = LONG_SERIES_ROWS
 ) -> DataFrame:
     """Per station, how many silver rows reach gold and the first reason why each other does not."""
 
@@ -76,7 +76,7 @@ def gold_drop_audit(
     fate = F.col("fate")
     days = silver.select(*STATION_DAY, *tie_break, "precip_mm", "pressure_avg")
     return (
-        derive_in_series(days, classify, is_dry(F.col("precip_mm")), tie_break, block_rows)
+        derive_in_series(days, classify, is_dry(F.col("precip_mm")), tie_break, long_series_rows)
         .groupBy("station_id")
         .agg(
             F.count("*").alias("silver_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry, is_wet, seasonal_encoding
-from garoa.operators.series import BLOCK_ROWS, Series, derive_in_series, derive_unique
+from garoa.operators.series import LONG_SERIES_ROWS, Series, derive_in_series, derive_unique
 
 SHORT_WINDOW, LONG_WINDOW = 3, 7
 
@@ -49,7 +49,7 @@ def add_features(
     tie_break: Sequence[str] = (),
     *,
     wet_mm: float = WET_DAY_MM,
-    block_rows: int = BLOCK_ROWS,
+    long_series_rows: int = LONG_SERIES_ROWS,
 ) -> DataFrame:
     """Every silver row with the gold columns added, complete or not.
 
@@ -58,7 +58,7 @@ def add_features(
     """
     dry = is_dry(F.col("precip_mm"), wet_mm)
     derive = partial(gold_columns, wet_mm=wet_mm)
-    return derive_in_series(silver, derive, dry, tie_break, block_rows)
+    return derive_in_series(silver, derive, dry, tie_break, long_series_rows)
 
 
 def build_gold(
@@ -66,10 +66,10 @@ def build_gold(
     tie_break: Sequence[str] = (),
     *,
     wet_mm: float = WET_DAY_MM,
-    block_rows: int = BLOCK_ROWS,
+    long_series_rows: int = LONG_SERIES_ROWS,
 ) -> DataFrame:
     """The complete rows of :func:`add_features`. Windows count rows, so they reach across gaps."""
-    featured = add_features(silver, tie_break, wet_mm=wet_mm, block_rows=block_rows)
+    featured = add_features(silver, tie_break, wet_mm=wet_mm, long_series_rows=long_series_rows)
     return featured.where(is_complete())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.weather import observed
 from garoa.operators.relational import last_per_key
-from garoa.schemas import HOURLY_MEASURES, READINGS, STATION_TIME
+from garoa.schemas import HOURLY_MEASURES, READINGS, STATION_DAY, STATION_TIME
 
 # Of several readings for one station and time, the last by these columns is the valid one.
 READING_VERSION = ("received_at", "reading_id")
@@ -40,8 +40,15 @@ def tag_source(hourly: DataFrame, source: str) -> DataFrame:
 
 
 def unreported_hours(substitutes: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rows of ``substitutes`` in clock hours for which their station sent no reading."""
-    clock = {"_day": F.col("ts").cast("date"), "_hour": F.hour("ts")}
-    keys = ["station_id", *clock]
-    reported = readings.withColumns(clock).select(keys).distinct()
-    return substitutes.withColumns(clock).join(reported, keys, "left_anti").drop(*clock)
+    """The rows of ``substitutes`` in clock hours for which their station sent no reading.
+
+    A station-day's reported hours are 24 bits, so the join moves days rather than readings.
+    """
+    hour_bit = F.expr("shiftleft(1, hour(ts))")
+    reported = with_date(readings).groupBy(*STATION_DAY).agg(F.bit_or(hour_bit).alias("_reported"))
+    return (
+        with_date(substitutes)
+        .join(reported, list(STATION_DAY), "left")
+        .where(F.zeroifnull("_reported").bitwiseAND(hour_bit) == 0)
+        .select(substitutes.columns)
+    )

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At a few dozen bytes per key, this many rows make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
+# At up to a few hundred bytes per key, this many rows make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 200_000
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -60,8 +60,8 @@ def lookup_join(
 def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Count a narrow table of keys and mark it for broadcast only if it has at most ``limit`` rows.
 
-    For filtering a large table, whose shuffle would already be under way by the time adaptive
-    execution learned that the keys are few.
+    For joining a large table, whose shuffle would already be under way by the time adaptive
+    execution learned that the keys are few. The mark carries through a later aggregation.
     """
     return F.broadcast(keys) if keys.count() <= limit else keys
 

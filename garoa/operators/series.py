@@ -6,6 +6,7 @@ few rows around it that the windows reach, and learns from the earlier blocks wh
 streak began. Both ways give the same values.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from garoa.operators.ordering import with_position
+from garoa.operators.relational import broadcast_if_few
 
-# The most rows of one series that a single task is given.
-BLOCK_ROWS = 100_000
+# A series with more rows than this, some 137 years of days, is cut into blocks.
+LONG_SERIES_ROWS = 50_000
 # How many rows back or ahead a lag, lead or rolling window may look.
 REACH = 6
 
 _MAX_LISTED_STATIONS = 1_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ def derive_in_series(
     derive: Derivation,
     streak_while: Column,
     tie_break: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
+    long_series_rows: int = LONG_SERIES_ROWS,
 ) -> DataFrame:
     """Add ``derive``'s columns to each station's rows, ordered by date and then ``tie_break``.
 
@@ -85,25 +88,19 @@ def derive_in_series(
     if not tie_break:
         return derive_unique(days, derive, streak_while)
     order = ["date", *tie_break]
-    is_long = _long_series_test(days, block_rows)
-    if is_long is None:
+    sizes = days.groupBy("station_id").count().where(F.col("count") > long_series_rows)
+    longest = dict(sizes.orderBy(F.desc("count")).take(_MAX_LISTED_STATIONS + 1))
+    if not longest:
         return _derive_whole(days, derive, streak_while, ["station_id"], order)
+
+    if len(longest) > _MAX_LISTED_STATIONS or None in longest:
+        return _derive_in_blocks(days, derive, streak_while, order, days.count())
+    is_long = F.col("station_id").isNotNull() & F.col("station_id").isin(list(longest))
     short = _derive_whole(days.where(~is_long), derive, streak_while, ["station_id"], order)
-    long = _derive_in_blocks(days.where(is_long), derive, streak_while, order, block_rows)
+    long = _derive_in_blocks(days.where(is_long), derive, streak_while, order, sum(longest.values()))
     return short.unionByName(long)
 
 
-def _long_series_test(days: DataFrame, block_rows: int) -> Column | None:
-    """A filter for the rows to cut into blocks, or ``None`` when every series fits one task."""
-    sizes = days.groupBy("station_id").count().where(F.col("count") > block_rows)
-    stations = [row.station_id for row in sizes.take(_MAX_LISTED_STATIONS + 1)]
-    if not stations:
-        return None
-    if len(stations) > _MAX_LISTED_STATIONS or None in stations:
-        return F.lit(True)
-    return F.col("station_id").isNotNull() & F.col("station_id").isin(stations)
-
-
 def _derive_whole(
     days: DataFrame,
     derive: Derivation,
@@ -119,41 +116,51 @@ def _derive_whole(
 
 
 def _derive_in_blocks(
-    days: DataFrame, derive: Derivation, streak_while: Column, order: Sequence[str], block_rows: int
+    days: DataFrame, derive: Derivation, streak_while: Column, order: Sequence[str], row_count: int
 ) -> DataFrame:
+    """Number the rows of all series end to end, and run the windows over fixed runs of numbers."""
     numbered = with_position(days, ["station_id", *order], "_index")
     index = F.col("_index")
+    # One window runs over a block's rows and one over a series' blocks; the root keeps both small.
+    block_rows = math.isqrt(row_count)
 
     def block_at(offset: int) -> Column:
         return F.floor((index + offset) / block_rows)
 
-    blocks_so_far = Window.partitionBy("_station").orderBy("_home")
-    earlier_blocks = blocks_so_far.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        numbered.groupBy(F.col("station_id").alias("_station"), block_at(0).alias("_home"))
-        .agg(F.min(index).alias("first"), F.max(F.when(~streak_while, index)).alias("last_break"))
-        .select(
-            "_station",
-            "_home",
-            (F.min("first").over(blocks_so_far) - 1).alias("_origin"),
-            F.max("last_break").over(earlier_blocks).alias("_earlier_break"),
-        )
-    )
+    carried = _carried_into_blocks(numbered.withColumn("_home", block_at(0)), streak_while)
     padded = numbered.withColumn("_block", F.explode(F.sequence(block_at(-REACH), block_at(REACH))))
-    same_block = F.col("station_id").eqNullSafe(F.col("_station")) & (
-        F.col("_block") == F.col("_home")
-    )
+    same_block = [F.equal_null("station_id", "_station"), F.col("_block") == F.col("_home")]
+    # An explicit number, or adaptive execution would merge the blocks back into a few tasks.
+    tasks = max(days.sparkSession.sparkContext.defaultParallelism, row_count // _MAX_ROWS_PER_TASK)
 
     window = Window.partitionBy("station_id", "_block").orderBy(index)
     streak = _streak(window, index, streak_while, F.coalesce("_earlier_break", "_origin"))
     return (
-        padded.join(carried, same_block)
+        padded.join(broadcast_if_few(carried), same_block)
+        .repartition(tasks, "station_id", "_block")
         .withColumns(derive(Series(window, index - F.col("_origin"), streak)))
         .where(F.col("_block") == block_at(0))
         .drop("_index", "_block", *carried.columns)
     )
 
 
+def _carried_into_blocks(numbered: DataFrame, streak_while: Column) -> DataFrame:
+    """Per station and block: the number before the series' first, and its last earlier break."""
+    index = F.col("_index")
+    so_far = Window.partitionBy("station_id").orderBy("_home")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        numbered.groupBy("station_id", "_home")
+        .agg(F.min(index).alias("first"), F.max(F.when(~streak_while, index)).alias("last_break"))
+        .select(
+            F.col("station_id").alias("_station"),
+            "_home",
+            (F.min("first").over(so_far) - 1).alias("_origin"),
+            F.max("last_break").over(earlier).alias("_earlier_break"),
+        )
+    )
+
+
 def _streak(window: WindowSpec, index: Column, holds: Column, earlier_break: Column) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return index - F.coalesce(F.max(F.when(~holds, index)).over(so_far), earlier_break)

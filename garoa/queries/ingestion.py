@@ -65,7 +65,7 @@ def api_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of all usable API answers, as saved to bronze in CSV."""
-    responses = spread(read_table(spark, data_dir, "api_responses"))
+    responses = read_table(spark, data_dir, "api_responses")
     return ingestion.ingest_api_responses(responses, Lake.temporary(spark))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from garoa.operators.relational import spread
+from garoa.operators.relational import broadcast_if_few, spread
 from garoa.schemas import BYTES, INT, LONG, TEXT, schema_of
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -103,7 +103,7 @@ def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
 def extract_members(archives: DataFrame, listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """The unchanged bytes of each catalog station's first member in each archive."""
     wanted = (
-        first_matches(match_members(listing, catalog))
+        broadcast_if_few(first_matches(match_members(listing, catalog)))
         .groupBy("archive_name")
         .agg(F.collect_list(F.struct("position", "station_id", "file_name")).alias("wanted"))
     )

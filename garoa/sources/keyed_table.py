@@ -10,12 +10,12 @@ have one writer at a time.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garoa.operators.relational import last_per_key
 from garoa.schemas import TEXT, schema_of
 from garoa.session import cached, small_frame
 from garoa.sources import storage
@@ -54,7 +54,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write_partitions(rows, self.path)
+        self._overwrite(self._placed(rows), self.path, "static")
         storage.write_text(self.spark, f"{self.path}/_LOADED", "")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -70,14 +70,19 @@ class KeyedTable:
         return rows.select(self.schema.names)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert ``changes``, replacing whole any stored row with the same key."""
+        """Insert ``changes``, one row per key, replacing whole any stored row with that key."""
         self.merge(changes, lambda stored, new: self.without(stored, new).unionByName(new))
 
     def upsert_newest(self, changes: DataFrame, version: Sequence[str]) -> None:
-        """Keep, per key, whichever stored or changed row is last by ``version``."""
-        self.merge(
-            changes, lambda stored, new: last_per_key(stored.unionByName(new), self.keys, version)
-        )
+        """Like :meth:`upsert`, except that a stored row which is later by ``version`` stays."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            held = stored.select(*self.keys, F.struct(*version).alias("_held"))
+            is_newer = F.isnull("_held") | (F.struct(*version) > F.col("_held"))
+            newer = new.join(held, list(self.keys), "left").where(is_newer).drop("_held")
+            return self.without(stored, newer).unionByName(newer)
+
+        self.merge(changes, combine)
 
     def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not among the ``others``."""
@@ -93,9 +98,13 @@ class KeyedTable:
             partitions = self.partitions_of(changes)
             if not partitions:
                 return
-            merged = combine(self.read(partitions), changes)
+            merged = self._placed(combine(self.read(partitions), changes))
+            if self._folders(self.path).keys().isdisjoint(partitions):
+                # Only new partitions: a stop can lose nothing, so there is no need for staging.
+                self._overwrite(merged, self.path, "dynamic")
+                return
             with storage.scratch_folder(self.spark, f"{self.path}.staging") as staging:
-                self._write_partitions(merged, staging)
+                self._overwrite(merged, staging, "static")
                 note = json.dumps({"staging": staging, "partitions": partitions})
                 storage.write_text(self.spark, self._note, note)
                 self._publish(staging, partitions)
@@ -127,16 +136,17 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(folders[partition] for partition in sorted(wanted)))
 
-    def _write_partitions(self, rows: DataFrame, root: str) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        name = self.partitioning.name
-        placed = rows.select(*self.schema.names, self.partitioning.value).hint("rebalance", name)
-        writer = placed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(root, mode="overwrite", partitionBy=name)
+        with_partition = rows.select(*self.schema.names, self.partitioning.value)
+        return with_partition.hint("rebalance", self.partitioning.name)
+
+    def _overwrite(self, rows: DataFrame, root: str, scope: Literal["static", "dynamic"]) -> None:
+        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer.parquet(root, mode="overwrite", partitionBy=self.partitioning.name)
 
     def _publish(self, staging: str, partitions: Sequence[str]) -> None:
-        writer = self._scan(staging).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partitioning.name)
+        self._overwrite(self._scan(staging), self.path, "dynamic")
         # A dynamic overwrite passes over a partition that no longer has any row.
         for emptied in set(partitions) - self._folders(staging).keys():
             folder = f"{self.path}/{self.partitioning.name}={emptied}"

@@ -1,5 +1,7 @@
 """Semicolon-separated, decimal-comma CSV: the dialect that Brazilian spreadsheets open."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +10,7 @@ from garoa.functions.numeric import is_finite
 from garoa.functions.text import (
     evaluated_once,
     format_decimal_comma,
-    parse_as,
+    parser_for,
     split_fields,
     unquote,
 )
@@ -45,7 +47,7 @@ _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 
 def write_locale_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV files that each start with the header. No digit is lost."""
-    numbers = {name: format_decimal_comma(F.col(name)) for name in _double_columns(df.schema)}
+    numbers = {name: format_decimal_comma(df[name]) for name, kind in df.dtypes if kind == "double"}
     writer = df.withColumns(numbers).write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(path, sep=SEPARATOR)
 
@@ -57,8 +59,9 @@ def read_locale_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     whose headers differ, see :func:`parse_locale_files`.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    cells = reader.csv(require_path(spark, path, "CSV export"), sep=SEPARATOR)
-    return _typed(require_columns(cells, schema.names).select(schema.names), schema)
+    texts = reader.csv(require_path(spark, path, "CSV export"), sep=SEPARATOR)
+    require_columns(texts, schema.names)
+    return _typed(texts.select(F.array(*schema.names).alias("cells")), schema)
 
 
 def read_data_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -100,16 +103,13 @@ def parse_blocks(blocks: DataFrame, schema: StructType, delimiter: Column) -> Da
         delimiter.alias("delimiter"),
         indexes.alias("indexes"),
     )
-    cells = [
-        unquote(F.get("fields", F.get("indexes", number))).alias(name)
-        for number, name in enumerate(schema.names)
-    ]
-    texts = (
+    texts = F.transform("indexes", lambda index: unquote(F.get("fields", index)))
+    return (
         lines.where(F.col("line") != "")
         .withColumn("fields", evaluated_once(split_fields(F.col("line"), F.col("delimiter"))))
-        .select("file_name", "line_no", *cells)
+        .withColumn("cells", F.transform(texts, lambda text: F.when(text != "", text)))
+        .transform(_typed, schema, keep=["file_name", "line_no"])
     )
-    return _typed(texts.replace("", None, subset=schema.names), schema)
 
 
 def parse_locale_files(files: DataFrame, schema: StructType) -> DataFrame:
@@ -117,11 +117,19 @@ def parse_locale_files(files: DataFrame, schema: StructType) -> DataFrame:
     return parse_blocks(header_blocks(files), schema, F.lit(SEPARATOR))
 
 
-def _double_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.dataType == DOUBLE]
-
+def _typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``schema`` columns from an array of text ``cells`` in the same order.
 
-def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
-    values = {field.name: parse_as(F.col(field.name), field.dataType) for field in schema}
-    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in _double_columns(schema)}
-    return cells.withColumns(values).withColumns(finite)
+    Each parser runs over all the cells of its type. Spelled out per column, the parsers would make
+    a generated method too long for the JVM ever to compile.
+    """
+    parsed, columns = {}, {}
+    for kind in {field.dataType for field in schema}:
+        names = [field.name for field in schema if field.dataType == kind]
+        cells = F.array(*(F.col("cells")[schema.names.index(name)] for name in names))
+        values = f"{kind.typeName()}_values"
+        parsed[values] = F.transform(cells, parser_for(kind))
+        if kind == DOUBLE:
+            parsed[values] = F.transform(parsed[values], lambda x: F.when(is_finite(x), x))
+        columns |= {name: F.col(values)[index].alias(name) for index, name in enumerate(names)}
+    return rows.withColumns(parsed).select(*keep, *(columns[name] for name in schema.names))

@@ -188,7 +188,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
             *about_file,
             "line_no",
             "line",
-            parse_date(cell("date"), allow_slashes=True).alias("date"),
+            parse_date(replace_text(cell("date"), "/", "-")).alias("date"),
             *(parse_decimal_comma(cell(name)).alias(name) for name in HOURLY_MEASURES),
         )
     )

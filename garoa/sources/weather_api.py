@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from garoa.functions.text import evaluated_once
-from garoa.operators.relational import last_per_key
+from garoa.operators.relational import last_per_key, spread
 from garoa.schemas import (
     API_REQUESTS,
     API_RESPONSES,
@@ -150,25 +150,27 @@ def _call_batches(
 
 
 def _judged(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and, if it is usable, its ``hours`` as an array of rows."""
+    """Add each response's ``outcome`` and, if it is usable, the parallel arrays as ``hourly``."""
     status = F.col("http_status")
     # from_json stops after the first value. In an envelope, whatever trails the body is an error.
     enveloped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"ended":true}'))
     parsed = F.from_json(F.when(status == _HTTP_OK, enveloped), _ENVELOPE, _STRICT_JSON)
-
-    hourly = F.get("parsed.bodies", 0)["hourly"]
-    arrays = [hourly[name].alias(name) for name in _HOURLY.names]
-    lengths = [F.array_size(array) for array in arrays]
     well_formed = F.col("parsed.ended") & F.isnull("parsed.junk") & (F.size("parsed.bodies") == 1)
-    usable = reduce(and_, (length == lengths[0] for length in lengths[1:]), well_formed)
+
+    hours = F.array_size("arrays.time")
+    equally_long = reduce(and_, (F.array_size(f"arrays.{name}") == hours for name in VARIABLES))
     outcome = (
         F.when(status.isNull(), "no_answer")
         .when(status != _HTTP_OK, "http_error")
-        .when(usable, USABLE)
-        .otherwise("bad_body")
+        .when(F.isnull("hourly"), "bad_body")
+        .otherwise(USABLE)
     )
-    return responses.withColumn("parsed", evaluated_once(parsed)).withColumns(
-        {"outcome": outcome, "hours": F.when(usable, F.arrays_zip(*arrays))}
+    return (
+        spread(responses)
+        .withColumn("parsed", evaluated_once(parsed))
+        .withColumn("arrays", evaluated_once(F.when(well_formed, F.get("parsed.bodies.hourly", 0))))
+        .withColumn("hourly", evaluated_once(F.when(equally_long, F.col("arrays"))))
+        .withColumn("outcome", outcome)
     )
 
 
@@ -176,18 +178,23 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     """Per call: its outcome, and how many hours were asked for, received and fully filled."""
     days = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)).cast("long")
     complete = F.filter(
-        "hours", lambda hour: reduce(and_, (hour[name].isNotNull() for name in VARIABLES))
+        _hours(), lambda hour: reduce(and_, (hour[name].isNotNull() for name in VARIABLES))
     )
     return _judged(responses).select(
         "response_id",
         "station_id",
         "outcome",
         (days * _HOURS_PER_DAY).alias("hours_asked"),
-        F.zeroifnull(F.array_size("hours")).cast("long").alias("hours_received"),
+        F.zeroifnull(F.array_size("hourly.time")).cast("long").alias("hours_received"),
         F.zeroifnull(F.array_size(complete)).cast("long").alias("complete_hours"),
     )
 
 
+def _hours() -> Column:
+    """The parallel arrays of ``hourly`` as one array with a struct per hour."""
+    return F.arrays_zip(*(F.col(f"hourly.{name}").alias(name) for name in _HOURLY.names))
+
+
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The calls that gave no usable answer, with their status and enough to ask again."""
     failed = _judged(responses).where(F.col("outcome") != USABLE)
@@ -196,7 +203,7 @@ def unusable_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per usable response and hour: ``API_HOURS`` in the API's units, and ``fetched_at``."""
-    hours = F.posexplode("hours").alias("index", "hour")
+    hours = F.posexplode(_hours()).alias("index", "hour")
     return (
         _judged(responses)
         .select("response_id", "station_id", "fetched_at", hours)
