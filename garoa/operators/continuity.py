@@ -1,24 +1,30 @@
-"""Runs and breaks in the daily series: absent days, dry spells and the rows that gold loses."""
+"""Runs and breaks in the series: absent days and hours, dry spells and the rows that gold loses."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry
 from garoa.operators.features import LONG_WINDOW, gold_columns
-from garoa.operators.series import LONG_SERIES_ROWS, Series, derive_in_series
-from garoa.schemas import STATION_DAY
+from garoa.operators.readings import reported_hours
+from garoa.operators.series import (
+    LONG_SERIES_ROWS,
+    Series,
+    by_date,
+    consecutive_run,
+    derive_in_series,
+)
+from garoa.schemas import API_REQUESTS, HOURS_PER_DAY, STATION_DAY, STATION_TIME
 
 
 def series_gaps(silver: DataFrame) -> DataFrame:
     """Each run of calendar days that is absent between two of a station's dates."""
     date, previous = F.col("date"), F.col("previous")
-    by_date = Window.partitionBy("station_id").orderBy(date)
     return (
         silver.select(*STATION_DAY)
         .distinct()
-        .withColumn("previous", F.lag(date).over(by_date))
+        .withColumn("previous", F.lag(date).over(by_date()))
         .select(
             "station_id",
             F.date_add(previous, 1).alias("gap_start"),
@@ -29,6 +35,33 @@ def series_gaps(silver: DataFrame) -> DataFrame:
     )
 
 
+def backfill_requests(feed: DataFrame, api_hours: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The weather API requests that would complete each catalog station's hourly record.
+
+    One request covers a run of days, between the station's first and last, that each lack some hour
+    in both sources.
+    """
+    date, missing = F.col("date"), F.col("missing_hours")
+    known = reported_hours(feed.select(*STATION_TIME).unionByName(api_hours.select(*STATION_TIME)))
+    before_next = F.coalesce(F.date_sub(F.lead(date).over(by_date()), 1), date)
+    held = F.when(F.col("days_later") == 0, F.bit_count("reported")).otherwise(0)
+    return (
+        known.withColumn("days", F.sequence(date, before_next))
+        .select("station_id", "reported", F.posexplode("days").alias("days_later", "date"))
+        .withColumn("missing_hours", HOURS_PER_DAY - held)
+        .where(missing > 0)
+        .withColumn("run", consecutive_run())
+        .groupBy("station_id", "run")
+        .agg(
+            F.min(date).alias("start_date"),
+            F.max(date).alias("end_date"),
+            F.sum(missing).alias("missing_hours"),
+        )
+        .join(catalog, "station_id")
+        .select(*API_REQUESTS.names, missing)
+    )
+
+
 def dry_spells(
     history: DataFrame, *, wet_mm: float = WET_DAY_MM, long_series_rows: int = LONG_SERIES_ROWS
 ) -> DataFrame:

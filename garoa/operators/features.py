@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry, is_wet, seasonal_encoding
-from garoa.operators.series import LONG_SERIES_ROWS, Series, derive_in_series, derive_unique
+from garoa.operators.series import (
+    LONG_SERIES_ROWS,
+    Series,
+    consecutive_run,
+    derive_in_series,
+    derive_unique,
+)
 
 SHORT_WINDOW, LONG_WINDOW = 3, 7
 
@@ -84,8 +90,7 @@ def build_calendar_gold(days: DataFrame, *, wet_mm: float = WET_DAY_MM) -> DataF
     Each run of consecutive dates is treated as a series of its own. That equals filling the gaps
     with empty days, without creating a row for any of them.
     """
-    by_date = Window.partitionBy("station_id").orderBy("date")
-    runs = days.withColumn("_run", F.unix_date("date") - F.row_number().over(by_date))
+    runs = days.withColumn("_run", consecutive_run())
     dry = is_dry(F.col("precip_mm"), wet_mm)
     derive = partial(gold_columns, wet_mm=wet_mm)
     featured = derive_unique(runs, derive, dry, keys=["station_id", "_run"])

@@ -231,3 +231,23 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str]) -> DataFrame:
         .withColumn("f1", _f1(F.col("tp"), F.col("fp"), F.col("fn")))
         .withColumn("best", F.row_number().over(group.orderBy(F.desc("f1"), step)) == 1)
     )
+
+
+def calibration(scores: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and band of probability: how often rain was promised and how often it came.
+
+    A fixed threshold means the same for two models only if both are about right on that count. The
+    Brier score is the mean squared error of the probabilities.
+    """
+    probability = F.col("probability")
+    band = F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int").alias("band")
+    return (
+        _labelled(scores)
+        .groupBy(*by, band)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg("label").alias("rain_rate"),
+            F.avg(F.pow(probability - F.col("label"), 2)).alias("brier_score"),
+        )
+    )

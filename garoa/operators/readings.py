@@ -39,16 +39,20 @@ def tag_source(hourly: DataFrame, source: str) -> DataFrame:
     return hourly.select(F.lit(source).alias("source"), *STATION_TIME, *HOURLY_MEASURES)
 
 
-def unreported_hours(substitutes: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rows of ``substitutes`` in clock hours for which their station sent no reading.
+def _hour_bit() -> Column:
+    return F.expr("shiftleft(1, hour(ts))")
+
+
+def reported_hours(hourly: DataFrame) -> DataFrame:
+    """Per station-day, the clock hours that have a row, as the 24 bits of ``reported``."""
+    return with_date(hourly).groupBy(*STATION_DAY).agg(F.bit_or(_hour_bit()).alias("reported"))
 
-    A station-day's reported hours are 24 bits, so the join moves days rather than readings.
-    """
-    hour_bit = F.expr("shiftleft(1, hour(ts))")
-    reported = with_date(readings).groupBy(*STATION_DAY).agg(F.bit_or(hour_bit).alias("_reported"))
+
+def unreported_hours(substitutes: DataFrame, readings: DataFrame) -> DataFrame:
+    """The rows of ``substitutes`` in clock hours for which their station sent no reading."""
     return (
         with_date(substitutes)
-        .join(reported, list(STATION_DAY), "left")
-        .where(F.zeroifnull("_reported").bitwiseAND(hour_bit) == 0)
+        .join(reported_hours(readings), list(STATION_DAY), "left")
+        .where(F.zeroifnull("reported").bitwiseAND(_hour_bit()) == 0)
         .select(substitutes.columns)
     )

@@ -66,6 +66,16 @@ class Series:
 Derivation = Callable[[Series], dict[str, Column]]
 
 
+def by_date() -> WindowSpec:
+    """Each station's rows in date order, for tables whose station-days are unique."""
+    return Window.partitionBy("station_id").orderBy("date")
+
+
+def consecutive_run() -> Column:
+    """In such a table, a number that a station's rows share until a day is absent between them."""
+    return F.unix_date("date") - F.row_number().over(by_date())
+
+
 def derive_unique(
     days: DataFrame, derive: Derivation, streak_while: Column, keys: Sequence[str] = ("station_id",)
 ) -> DataFrame:

@@ -1,10 +1,9 @@
 """Jobs that forecast tomorrow's rain with the saved bundle. They fail if there is none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garoa.models.bundle import load_bundle
-from garoa.models.classifiers import TreeModel
 from garoa.operators.features import build_gold
 from garoa.operators.lookup import answer_requests, latest_observation
 from garoa.plans.lake import Lake, origin_columns
@@ -24,8 +23,10 @@ _BULLETIN_CONDITIONS = ("codigo_ibge", "precip_mm", "pressure_change_24h", "dry_
 _BULLETIN_FORECAST = ("probability", "will_rain", "status")
 
 
-def forecast_records(answers: DataFrame, forest: TreeModel) -> DataFrame:
-    """Scored answers as the nested records that clients read; on an error only that is filled."""
+def forecast_records(requests: DataFrame, gold: DataFrame, lake: Lake) -> DataFrame:
+    """Each request's answer as the nested record that clients read; an error fills nothing else."""
+    forest = load_bundle(requests.sparkSession, lake.bundle)
+    answers = answer_requests(requests, gold, origin_columns(gold), forest.score)
     answered = F.col("error").isNull()
     observed = F.struct(*(F.col(name).alias(field) for name, field in OBSERVED_FIELDS.items()))
     inference = F.struct(
@@ -47,15 +48,17 @@ def forecast_records(answers: DataFrame, forest: TreeModel) -> DataFrame:
     )
 
 
-def answer_forecast_requests(requests: DataFrame, lake: Lake) -> DataFrame:
-    """Answer every request from stored gold, write the records as JSON and return them."""
-    spark = requests.sparkSession
-    forest, gold = load_bundle(spark, lake.bundle), lake.gold.read(spark)
-    answers = answer_requests(requests, gold, origin_columns(gold), forest.score)
-    records = forecast_records(answers, forest)
+def as_json() -> Column:
+    """The whole row as one JSON ``record``, null fields included."""
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
+
+
+def answer_forecast_requests(requests: DataFrame, gold: DataFrame, lake: Lake) -> DataFrame:
+    """Write the :func:`forecast_records` as lines of JSON and return them as stored."""
+    records = forecast_records(requests, gold, lake)
     path = lake.forecasts("answers.json")
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return spark.read.schema(records.schema).json(path)
+    return requests.sparkSession.read.schema(records.schema).json(path)
 
 
 def run_daily_forecast(feed: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:

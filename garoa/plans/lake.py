@@ -6,18 +6,16 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from garoa.schemas import ORIGIN, present_in
 from garoa.session import new_workspace
 from garoa.sources.layers import Layer
 
 logger = logging.getLogger(__name__)
 
-# The columns that tell rows of the same station and day apart, in the order that ranks them.
-_ORIGIN_COLUMNS = ("record_id", "archive_name", "file_name")
-
 
 def origin_columns(days: DataFrame) -> list[str]:
     """The tie-break of a stored silver or gold table; empty if its station-days are unique."""
-    return [name for name in _ORIGIN_COLUMNS if name in days.columns]
+    return present_in(ORIGIN, days.columns).names
 
 
 @dataclass(frozen=True)

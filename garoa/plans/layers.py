@@ -14,7 +14,7 @@ from garoa.operators.features import build_gold
 from garoa.operators.stations import DECLARED_COLUMNS, with_station_attributes
 from garoa.plans.ingestion import ingest_archives
 from garoa.plans.lake import Lake, origin_columns
-from garoa.schemas import LONG, SILVER, TEXT, schema_of
+from garoa.schemas import LONG, ORIGIN, SILVER, TEXT, schema_of
 from garoa.session import cached, small_frame
 from garoa.sources import station_files, weather_api
 from garoa.sources.bronze import read_bronze
@@ -69,6 +69,12 @@ def write_gold(silver: DataFrame, lake: Lake) -> DataFrame:
     return lake.gold.write(build_gold(silver, origin_columns(silver)))
 
 
+def rebuild_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Overwrite gold from the lake's silver, using its CSV copy if the Parquet cannot be read."""
+    silver, _ = lake.silver.read_with_fallback(spark, SILVER, optional=ORIGIN)
+    return write_gold(silver, lake)
+
+
 def build_lake(
     spark: SparkSession,
     lake: Lake,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from garoa.operators.daily import newest_days, silver_days
 from garoa.operators.features import build_gold, is_complete, revised_features
 from garoa.operators.readings import READING_VERSION, current_readings, with_date
-from garoa.plans.lake import Lake
+from garoa.plans.lake import Lake, origin_columns
 from garoa.schemas import GOLD, READINGS, SILVER, STATION_DAY, STATION_TIME, TEXT, schema_of
 from garoa.session import cached
 from garoa.sources.keyed_table import BY_DAY, BY_MONTH, KeyedTable
@@ -38,7 +38,8 @@ def seed_silver(history: DataFrame, lake: Lake) -> None:
     """Start live silver from a silver history, unless that has been done before."""
     silver = live_silver(history.sparkSession, lake)
     if not silver.is_loaded():
-        silver.load(newest_days(history).withColumn("action", F.lit("kept")))
+        days = newest_days(history, origin_columns(history))
+        silver.load(days.withColumn("action", F.lit("kept")))
 
 
 def seed_gold(spark: SparkSession, lake: Lake) -> None:

@@ -1,8 +1,8 @@
-"""Jobs that train on the lake's stored gold and save the forest for forecasting."""
+"""Jobs that train on a stored gold table and save the forest for forecasting."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garoa.models.bundle import save_bundle
@@ -18,14 +18,14 @@ EXPORTED = "forest"
 
 
 def train_and_export(
-    spark: SparkSession, lake: Lake, cutoff: date = HOLDOUT_START, *, labelled_only: bool = False
+    gold: DataFrame, lake: Lake, cutoff: date = HOLDOUT_START, *, labelled_only: bool = False
 ) -> DataFrame:
     """Fit all three models on the days before ``cutoff`` and compare them on the rest.
 
     The forest is the one saved, whatever the scores, so that forecasts do not change character from
     one training run to the next. ``labelled_only`` leaves out rows whose tomorrow is unknown.
     """
-    gold = lake.gold.read(spark)
+    spark = gold.sparkSession
     train, holdout = split_by_time(drop_unlabelled(gold) if labelled_only else gold, cutoff)
     training = prepare_training(train)
     models = dict(zip(FITS, run_together(spark, lambda fit: fit(training), FITS.values())))
@@ -34,7 +34,7 @@ def train_and_export(
     return report.withColumn("exported", F.col("model") == EXPORTED)
 
 
-def export_forest(spark: SparkSession, lake: Lake, cutoff: date = HOLDOUT_START) -> None:
+def export_forest(gold: DataFrame, lake: Lake, cutoff: date = HOLDOUT_START) -> None:
     """Save the same bundle as :func:`train_and_export`, without fitting the other two models."""
-    train, _ = split_by_time(lake.gold.read(spark), cutoff)
-    save_bundle(spark, fit_forest(prepare_training(train)), lake.bundle)
+    train, _ = split_by_time(gold, cutoff)
+    save_bundle(gold.sparkSession, fit_forest(prepare_training(train)), lake.bundle)

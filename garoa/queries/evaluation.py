@@ -46,6 +46,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(_scores(spark, data_dir), ["model"])
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model and tenth of the probability scale, how often it really rained."""
+    return metrics.calibration(_scores(spark, data_dir), ["model"])
+
+
 def station_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's skill at each station, to find where the forecast is weak."""
     skill = metrics.skill(_scores(spark, data_dir), ["station_id", "model"])

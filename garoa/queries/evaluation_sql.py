@@ -76,3 +76,10 @@ FROM (SELECT model, threshold_pct, {_confusion("threshold_pct / 100")}
       FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM {_SCORED})
       GROUP BY model, threshold_pct)
 """
+
+FORECAST_CALIBRATION_SQL = f"""
+SELECT model, least(floor(probability * 10), 9)::INT AS band, count(*) AS row_count,
+       avg(probability) AS mean_probability, avg(label) AS rain_rate,
+       avg((probability - label) ^ 2) AS brier_score
+FROM {_SCORED} GROUP BY ALL
+"""

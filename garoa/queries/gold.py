@@ -29,7 +29,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold on true calendar days: nothing reaches across a gap and no label is guessed."""
-    return build_calendar_gold(newest_days(read_table(spark, data_dir, "weather_daily")))
+    history = read_table(spark, data_dir, "weather_daily")
+    return build_calendar_gold(newest_days(history, LOAD_ORDER))
 
 
 def quality_gated_gold(spark: SparkSession, data_dir: str) -> DataFrame:

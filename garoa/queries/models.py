@@ -20,26 +20,20 @@ from garoa.sources.tables import read_table
 TOP_FEATURES = 15
 
 
-def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake holding the gold of the daily table, which training reads many times."""
-    lake = Lake.temporary(spark)
-    lake.gold.write_parquet(gold_rows(spark, data_dir))
-    return lake
+def stored_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The gold of the daily table, stored in ``lake`` or a new one: training reads it many times."""
+    return (lake or Lake.temporary(spark)).gold.write_parquet(gold_rows(spark, data_dir))
 
 
 def lake_with_bundle(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake holding gold and the forest trained on it."""
-    lake = lake_with_gold(spark, data_dir)
-    training.export_forest(spark, lake)
+    lake = Lake.temporary(spark)
+    training.export_forest(stored_gold(spark, data_dir, lake), lake)
     return lake
 
 
-def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake_with_gold(spark, data_dir).gold.read(spark)
-
-
 def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
-    train, holdout = preparation.split_by_time(_stored_gold(spark, data_dir))
+    train, holdout = preparation.split_by_time(stored_gold(spark, data_dir))
     return preparation.prepare_training(train), holdout
 
 
@@ -70,7 +64,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gold row as model input: filled and standardised features, and the label."""
-    return preparation.feature_matrix(_stored_gold(spark, data_dir), keep=LOAD_ORDER)
+    return preparation.feature_matrix(stored_gold(spark, data_dir), keep=LOAD_ORDER)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,23 +104,25 @@ def boosted_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four settings of the boosted trees, compared on the month before the holdout."""
-    return validation.tune_boosting(_stored_gold(spark, data_dir))
+    return validation.tune_boosting(stored_gold(spark, data_dir))
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic baseline's skill in each of the last six months, retrained for each."""
-    return validation.monthly_backtest(_stored_gold(spark, data_dir))
+    return validation.monthly_backtest(stored_gold(spark, data_dir))
 
 
 def train_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three classifiers, compare them on the holdout and save the forest."""
-    return training.train_and_export(spark, lake_with_gold(spark, data_dir))
+    lake = Lake.temporary(spark)
+    return training.train_and_export(stored_gold(spark, data_dir, lake), lake)
 
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to every forecast request, as nested records."""
+    lake = lake_with_bundle(spark, data_dir)
     requests = read_table(spark, data_dir, "forecast_requests")
-    return forecasting.answer_forecast_requests(requests, lake_with_bundle(spark, data_dir))
+    return forecasting.answer_forecast_requests(requests, lake.gold.read(spark), lake)
 
 
 def daily_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def gap_filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.gap_filled_days(read_table(spark, data_dir, "hourly_readings"), api_hours)
 
 
+def api_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to ask the weather API for next: the days that still lack hours in both sources."""
+    return continuity.backfill_requests(
+        read_table(spark, data_dir, "hourly_readings"),
+        weather_api.station_hours(read_table(spark, data_dir, "api_responses")),
+        read_table(spark, data_dir, "stations"),
+    )
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after merging in the feed's days, with what happened to each row."""
     lake = Lake.temporary(spark)

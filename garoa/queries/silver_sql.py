@@ -72,6 +72,24 @@ SELECT station_id, ts::DATE AS date, count(*) FILTER (own) AS station_rows,
 FROM combined GROUP BY ALL
 """
 
+API_BACKFILL_REQUESTS_SQL = f"""
+WITH held AS (
+    SELECT station_id, ts::DATE AS date, count(DISTINCT hour(ts)) AS hour_count
+    FROM (SELECT station_id, ts FROM hourly_readings WHERE ts IS NOT NULL
+          UNION ALL SELECT station_id, ts FROM ({API_TO_HOURLY_SQL}))
+    GROUP BY ALL
+), days AS (
+    SELECT station_id, date, 24 - coalesce(hour_count, 0) AS lacking,
+           count(*) FILTER (hour_count = 24) OVER (PARTITION BY station_id ORDER BY date) AS full_days
+    FROM (SELECT station_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+          FROM held GROUP BY station_id)
+    LEFT JOIN held USING (station_id, date)
+)
+SELECT station_id, lat, lon, min(date) AS start_date, max(date) AS end_date,
+       sum(lacking)::BIGINT AS missing_hours
+FROM days JOIN stations USING (station_id) WHERE lacking > 0 GROUP BY station_id, lat, lon, full_days
+"""
+
 NEWEST_DAYS_SQL = """
 SELECT * FROM weather_daily
 QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY record_id DESC) = 1

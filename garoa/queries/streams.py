@@ -58,6 +58,6 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to each forecast request, given once as the request arrives."""
     lake = lake_with_bundle(spark, data_dir)
-    requests = Inbox(table_path(data_dir, "forecast_requests"))
-    forecasts.start_answering(spark, requests, lake).awaitTermination()
-    return forecasts.answer_log(spark, lake).read()
+    gold, requests = lake.gold.read(spark), Inbox(table_path(data_dir, "forecast_requests"))
+    forecasts.start_answering(requests, gold, lake).awaitTermination()
+    return forecasts.answer_log(gold, lake).read()

@@ -1,5 +1,7 @@
 """Column lists and declared schemas of every table in the lake."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -25,6 +27,11 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def present_in(schema: StructType, columns: Collection[str]) -> StructType:
+    """The fields of ``schema`` that are among ``columns``."""
+    return StructType([field for field in schema if field.name in columns])
+
+
 def doubles(*names: str) -> StructType:
     """A schema of double columns."""
     return schema_of(**dict.fromkeys(names, DOUBLE))
@@ -52,6 +59,7 @@ DAILY_MEASURES = (
 )
 STATION_DAY = ("station_id", "date")
 STATION_TIME = ("station_id", "ts")
+HOURS_PER_DAY = 24
 
 LABEL = "rain_tomorrow"
 # Model inputs, in vector order. precip_tomorrow defines the label and must never be listed here.
@@ -80,6 +88,8 @@ FEATURES = (
     "lon",
 )
 
+NO_COLUMNS = schema_of()
+
 CATALOG = schema_of(station_id=TEXT, codigo_ibge=LONG, municipio=TEXT, lat=DOUBLE, lon=DOUBLE)
 STATION = schema_of(CATALOG, altitude=DOUBLE)
 
@@ -99,6 +109,9 @@ API_RESPONSES = schema_of(
 SILVER = schema_of(schema_of(date=DATE), doubles(*DAILY_MEASURES), STATION)
 # Silver as it was loaded over time: a station-day may repeat, and record_id gives the load order.
 SILVER_HISTORY = schema_of(schema_of(record_id=LONG), SILVER)
+# What may precede the silver columns to say where a row came from, in the order that ranks rows of
+# the same station and day.
+ORIGIN = schema_of(record_id=LONG, archive_name=TEXT, file_name=TEXT)
 
 DERIVED = schema_of(
     schema_of(precip_tomorrow=DOUBLE, rain_tomorrow=INT),

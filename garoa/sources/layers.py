@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from garoa.operators.relational import require_columns
+from garoa.schemas import NO_COLUMNS, present_in, schema_of
 from garoa.sources.locale_csv import read_locale_csv, write_locale_csv
 from garoa.sources.storage import exists, require_path
 
@@ -51,15 +52,19 @@ class Layer:
         """The Parquet copy with all its columns."""
         return spark.read.parquet(require_path(spark, self.parquet, "table"))
 
-    def read_with_fallback(self, spark: SparkSession, schema: StructType) -> tuple[DataFrame, str]:
+    def read_with_fallback(
+        self, spark: SparkSession, schema: StructType, optional: StructType = NO_COLUMNS
+    ) -> tuple[DataFrame, str]:
         """The table and the name of the copy used: ``parquet`` if that can be read, else ``csv``.
 
-        Scans are lazy, so the Parquet is decoded once up front; otherwise a damaged page would only
-        show in the middle of a later job.
+        Either way it has the ``optional`` columns that are stored, then those of ``schema``. Scans
+        are lazy, so the Parquet is decoded once up front; otherwise a damaged page would only show
+        in the middle of a later job.
         """
         try:
-            require_columns(self.read(spark), schema.names)
-            table = spark.read.schema(schema).parquet(self.parquet)
+            stored = require_columns(self.read(spark), schema.names)
+            wanted = schema_of(present_in(optional, stored.columns), schema)
+            table = spark.read.schema(wanted).parquet(self.parquet)
             table.write.format("noop").mode("append").save()
             return table, "parquet"
         except (FileNotFoundError, ValueError) as error:
@@ -71,4 +76,4 @@ class Layer:
         if not exists(spark, self.csv):
             raise FileNotFoundError(f"no readable copy of {self.stem}: {reason}, and no CSV")
         logger.warning("Cannot read %s (%s); using %s", self.parquet, reason, self.csv)
-        return read_locale_csv(spark, self.csv, schema), "csv"
+        return read_locale_csv(spark, self.csv, schema, optional), "csv"

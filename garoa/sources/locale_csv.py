@@ -15,7 +15,7 @@ from garoa.functions.text import (
     unquote,
 )
 from garoa.operators.relational import require_columns
-from garoa.schemas import DOUBLE
+from garoa.schemas import DOUBLE, NO_COLUMNS, present_in, schema_of
 from garoa.sources.raw_files import block_lines, line_blocks
 from garoa.sources.storage import require_path
 
@@ -52,16 +52,19 @@ def write_locale_csv(df: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).csv(path, sep=SEPARATOR)
 
 
-def read_locale_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The ``schema`` columns of one export, whose files share a header, bound by name.
+def read_locale_csv(
+    spark: SparkSession, path: str, schema: StructType, optional: StructType = NO_COLUMNS
+) -> DataFrame:
+    """One export, whose files share a header: the ``optional`` columns it has, then ``schema``.
 
-    Cells are read as text first, because Spark's reader takes ``1,5`` for null or for 15. For files
-    whose headers differ, see :func:`parse_locale_files`.
+    Cells are bound by name and read as text first, because Spark's reader takes ``1,5`` for null or
+    for 15. For files whose headers differ, see :func:`parse_locale_files`.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     texts = reader.csv(require_path(spark, path, "CSV export"), sep=SEPARATOR)
     require_columns(texts, schema.names)
-    return _typed(texts.select(F.array(*schema.names).alias("cells")), schema)
+    wanted = schema_of(present_in(optional, texts.columns), schema)
+    return _typed(texts.select(F.array(*wanted.names).alias("cells")), wanted)
 
 
 def read_data_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

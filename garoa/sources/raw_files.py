@@ -23,9 +23,7 @@ def is_table(path: str) -> bool:
 
 def named_files(binary_files: DataFrame, name_column: str = "file_name") -> DataFrame:
     """The name and content of each row of a ``binaryFile`` scan or stream."""
-    # The path is a URI, in which a space reads %20 but a plus sign is itself.
-    escaped = replace_text(F.substring_index("path", "/", -1), "+", "%2B")
-    return binary_files.select(F.url_decode(escaped).alias(name_column), "content")
+    return binary_files.select(F.substring_index("path", "/", -1).alias(name_column), "content")
 
 
 def read_files(spark: SparkSession, path: str, name_column: str = "file_name") -> DataFrame:

@@ -6,7 +6,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial, reduce
 from operator import and_
 
@@ -25,6 +25,7 @@ from garoa.schemas import (
     BOOLEAN,
     DOUBLE,
     HOURLY_MEASURES,
+    HOURS_PER_DAY,
     INT,
     LONG,
     STATION_TIME,
@@ -70,7 +71,6 @@ _CALLS = schema_of(API_REQUESTS, fetched_at=TIME, http_status=INT, body=TEXT)
 _CALLS_PER_BATCH = 64
 _HTTP_OK = 200
 _KMH_PER_MS = 3.6
-_HOURS_PER_DAY = 24
 _CSV_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm"}
 
 _HOURLY = schema_of(time=ArrayType(TEXT), **dict.fromkeys(VARIABLES, ArrayType(DOUBLE)))
@@ -82,6 +82,12 @@ _STRICT_JSON = {
 }
 
 
+def requests_for(catalog: DataFrame, start: date, end: date) -> DataFrame:
+    """One request per catalog station for the same inclusive date range."""
+    period = {"start_date": F.lit(start), "end_date": F.lit(end)}
+    return catalog.withColumns(period).select(API_REQUESTS.names)
+
+
 def request_url(endpoint: str = ENDPOINT) -> Column:
     """The URL that asks for a request row's position and inclusive date range."""
     return F.format_string(
@@ -184,7 +190,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "station_id",
         "outcome",
-        (days * _HOURS_PER_DAY).alias("hours_asked"),
+        (days * HOURS_PER_DAY).alias("hours_asked"),
         F.zeroifnull(F.array_size("hourly.time")).cast("long").alias("hours_received"),
         F.zeroifnull(F.array_size(complete)).cast("long").alias("complete_hours"),
     )

@@ -1,6 +1,6 @@
 """The stream of forecast requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from garoa.models.bundle import load_bundle
@@ -11,21 +11,20 @@ from garoa.sources.batch_log import BatchLog
 from garoa.streaming.runner import Inbox
 
 
-def answer_log(spark: SparkSession, lake: Lake) -> BatchLog:
-    """One row per request: an error, or which gold row it reached and the forecast for that."""
-    gold = lake.gold.read(spark)
+def answer_log(gold: DataFrame, lake: Lake) -> BatchLog:
+    """One row per request: an error, or which row of ``gold`` it reached and the forecast."""
     schema = schema_of(
         schema_of(request_id=LONG, error=TEXT),
         gold.select(*origin_columns(gold), *STATION_DAY).schema,
         schema_of(probability=DOUBLE, will_rain=BOOLEAN, status=TEXT),
     )
-    return BatchLog(spark, lake.forecasts("answer_log"), schema)
+    return BatchLog(gold.sparkSession, lake.forecasts("answer_log"), schema)
 
 
-def start_answering(spark: SparkSession, requests: Inbox, lake: Lake) -> StreamingQuery:
-    """Answer each arriving request exactly once, with the gold and bundle stored at the start."""
-    forest, gold = load_bundle(spark, lake.bundle), lake.gold.read(spark)
-    log = answer_log(spark, lake)
+def start_answering(requests: Inbox, gold: DataFrame, lake: Lake) -> StreamingQuery:
+    """Answer each arriving request exactly once, with the bundle that is saved at the start."""
+    spark = gold.sparkSession
+    forest, log = load_bundle(spark, lake.bundle), answer_log(gold, lake)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         log.append(answer_requests(batch, gold, origin_columns(gold), forest.score), batch_id)
