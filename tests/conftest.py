@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from garoa.models.classifiers import fit_forest
+from garoa.models.preparation import prepare_training
 from garoa.plans.lake import Lake
 from garoa.session import build_session
+from tests.builders import planted_gold
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +46,24 @@ def data_dir(data_root) -> str:
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def spark_settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def small_forest(spark):
+    """A forest that is quick to fit, for tests of what is done with a model."""
+    return fit_forest(prepare_training(planted_gold(spark)), numTrees=5)
