@@ -46,7 +46,7 @@ _OPTIONS = {
     "--name": {"required": True, "choices": _REPORTS, "help": "which report"},
     "--crops": {"required": True, "nargs": "+", "help": "places to look for crop files, in order"},
     "--by-year": {"action": "store_true", "help": "use the climate of each harvest's own year"},
-    "--output": {"help": "a Parquet folder to overwrite with the whole result"},
+    "--output": {"help": "a new Parquet folder for the whole result"},
     "--cutoff": {**_DAY, "default": HOLDOUT_START, "help": "first day of the holdout"},
     "--labelled-only": {"action": "store_true", "help": "skip rows whose tomorrow is unknown"},
     "--station": {"required": True, "help": "station code, in any case"},
@@ -176,7 +176,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"garoa: {error}", file=sys.stderr)
         return 1
     if options.output:
-        result.write.parquet(options.output, mode="overwrite")
+        result.write.parquet(options.output)
         result = spark.read.parquet(options.output)
     result.show(options.show, truncate=False)
     return 0

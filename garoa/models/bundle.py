@@ -1,6 +1,7 @@
 """The saved forest: its trees, feature order, medians and threshold in one folder."""
 
 import json
+import uuid
 from dataclasses import asdict
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -14,13 +15,17 @@ _MANIFEST = "bundle.json"
 
 
 def save_bundle(spark: SparkSession, forest: TreeModel, path: str) -> None:
-    """Save a fitted forest, replacing an earlier bundle.
+    """Save a fitted forest in place of an earlier bundle.
 
-    The manifest is written last, so an interrupted save reads as no bundle at all, never as new
-    trees with old medians.
+    The trees go to a new folder and the manifest that names it is written last, so forecasts keep
+    using the earlier bundle, whole, until the new one is complete.
     """
-    forest.classifier.write().overwrite().save(path)
-    manifest = {"threshold": forest.threshold, "features": list(map(asdict, forest.features))}
+    manifest = {
+        "trees": f"trees-{uuid.uuid4().hex}",
+        "threshold": forest.threshold,
+        "features": [asdict(feature) for feature in forest.features],
+    }
+    forest.classifier.save(f"{path}/{manifest['trees']}")
     storage.write_text(spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
 
 
@@ -30,6 +35,6 @@ def load_bundle(spark: SparkSession, path: str) -> TreeModel:
     manifest = json.loads(storage.read_text(spark, manifest_path))
     return TreeModel(
         features=tuple(FeatureStatistics(**feature) for feature in manifest["features"]),
-        classifier=RandomForestClassificationModel.load(path),
+        classifier=RandomForestClassificationModel.load(f"{path}/{manifest['trees']}"),
         threshold=manifest["threshold"],
     )

@@ -1,21 +1,26 @@
 """Silver to gold: the next-day rain label and the features that predict it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry, is_wet, seasonal_encoding
+from garoa.operators.relational import broadcast_if_few
 from garoa.operators.series import (
     LONG_SERIES_ROWS,
     Series,
+    by_date,
     consecutive_run,
     derive_in_series,
     derive_unique,
 )
 
 SHORT_WINDOW, LONG_WINDOW = 3, 7
+# How far before a change a refresh looks first. It affects the cost, never the result.
+LOOKBACK_DAYS = 60
 
 
 def gold_columns(series: Series, wet_mm: float = WET_DAY_MM) -> dict[str, Column]:
@@ -97,33 +102,36 @@ def build_calendar_gold(days: DataFrame, *, wet_mm: float = WET_DAY_MM) -> DataF
     return drop_unlabelled(featured.where(is_complete())).drop("_run")
 
 
-def revised_features(silver: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of ``add_features(silver)`` that a change to the given station-days can affect.
+def revised_features(
+    read_since: Callable[[date | None], DataFrame],
+    changed: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """The rows of :func:`add_features` that a change to the given station-days can affect.
 
     Those are a station's rows from its first changed day on, and the one before, whose label looks
-    ahead. To compute them it is enough to go back a full window from there, or to the last row
-    that was not dry if that is earlier. Station-days must be unique in ``silver``.
+    ahead. ``read_since(day)`` gives the unique silver rows from at least that day on, and
+    ``read_since(None)`` all of them.
+
+    The weeks before a change nearly always hold a full window and a row that was not dry, and then
+    nothing older matters. Only for the other stations is the history read, however far it goes.
     """
-    date = F.col("date")
-    first_changes = changed.groupBy("station_id").agg(F.min(date).alias("first_change"))
-    touched = silver.join(first_changes, "station_id")
-
-    earlier = touched.where(date < F.col("first_change"))
-    rows_back = F.row_number().over(Window.partitionBy("station_id").orderBy(date.desc()))
-    windows = (
-        earlier.select("station_id", date, rows_back.alias("rows_back"))
-        .where(F.col("rows_back") <= LONG_WINDOW)
-        .groupBy("station_id")
-        .agg(F.min(date).alias("window_start"), F.max(date).alias("previous_day"))
-    )
-    last_break = F.max(F.when(~is_dry(F.col("precip_mm")), date))
-    streaks = earlier.groupBy("station_id").agg(
-        F.coalesce(last_break, F.min(date)).alias("streak_start")
-    )
-    bounds = ("first_change", "window_start", "streak_start")
-    tails = touched.join(windows.join(streaks, "station_id"), "station_id", "left")
+    day, first_change = F.col("date"), F.col("first_change")
+    horizon = F.date_sub(first_change, lookback_days)
+    changes = changed.groupBy("station_id").agg(F.min(day).alias("first_change"))
+    earliest = changes.agg(F.min(horizon)).first()[0] or date.max
+    rows = read_since(earliest).join(changes, "station_id").where(day >= horizon)
+
+    has_enough = (F.count("*") >= LONG_WINDOW) & F.bool_or(~is_dry(F.col("precip_mm")))
+    settled = rows.where(day < first_change).groupBy("station_id").agg(has_enough.alias("enough"))
+    unsettled = changes.join(settled.where("enough"), "station_id", "left_anti")
+    if count := unsettled.count():
+        history = read_since(None).join(broadcast_if_few(unsettled, count), "station_id")
+        rows = rows.unionByName(history.where(day < horizon))
+
+    next_day = F.lead(day).over(by_date())
     return (
-        add_features(tails.where(date >= F.least(*bounds)))
-        .where(date >= F.coalesce("previous_day", "first_change"))
-        .drop(*bounds, "previous_day")
+        add_features(rows.withColumn("affected", F.coalesce(next_day, day) >= first_change))
+        .where("affected")
+        .drop("affected", "first_change")
     )

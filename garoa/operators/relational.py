@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # At up to a few hundred bytes per key, this many rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 200_000
+# The usual size of a Parquet row group, which only one task can read.
+_SPLIT_BYTES = 128 << 20
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -57,21 +59,22 @@ def lookup_join(
     return facts.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Count a narrow table of keys and mark it for broadcast only if it has at most ``limit`` rows.
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark a narrow table of keys for broadcast, but only if it counts few enough rows.
 
     For joining a large table, whose shuffle would already be under way by the time adaptive
-    execution learned that the keys are few. The mark carries through a later aggregation.
+    execution learned that the keys are few. The mark carries through a later aggregation. Pass
+    ``count`` if it is known already.
     """
-    return F.broadcast(keys) if keys.count() <= limit else keys
+    rows = keys.count() if count is None else count
+    return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
 
 
-def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Share ``df`` among all cores ahead of costly work, if it comes from only a few splits.
+def spread(df: DataFrame) -> DataFrame:
+    """Share ``df`` among all cores ahead of costly work, if its files are too small to do that.
 
-    A large input has splits enough and is left where it is, without a shuffle. ``scan`` is the
-    table whose splits count, when that is not ``df`` itself.
+    A large input has a split for every core and is left where it is, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = (df if scan is None else scan).rdd.getNumPartitions()
-    return df if splits > 2 * cores else df.repartition(cores)
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if estimated_bytes < cores * _SPLIT_BYTES else df

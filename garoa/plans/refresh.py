@@ -1,6 +1,7 @@
 """Keeping silver and gold current by merging new hours, instead of rebuilding them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +43,18 @@ def seed_silver(history: DataFrame, lake: Lake) -> None:
         silver.load(days.withColumn("action", F.lit("kept")))
 
 
+def _seeded_silver(spark: SparkSession, lake: Lake) -> KeyedTable:
+    silver = live_silver(spark, lake)
+    if not silver.is_loaded():
+        raise FileNotFoundError(f"live silver at {silver.path} has not been seeded")
+    return silver
+
+
 def seed_gold(spark: SparkSession, lake: Lake) -> None:
     """Start live gold from live silver, unless that has been done before."""
     gold = live_gold(spark, lake)
     if not gold.is_loaded():
-        gold.load(build_gold(live_silver(spark, lake).read()))
+        gold.load(build_gold(_seeded_silver(spark, lake).read()))
 
 
 def upsert_days(silver: KeyedTable, days: DataFrame) -> None:
@@ -62,7 +70,7 @@ def upsert_days(silver: KeyedTable, days: DataFrame) -> None:
 
 def merge_feed(feed: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
     """Upsert the days of a feed that holds them in full into live silver, and return all of it."""
-    silver = live_silver(feed.sparkSession, lake)
+    silver = _seeded_silver(feed.sparkSession, lake)
     upsert_days(silver, silver_days(current_readings(feed), catalog))
     return silver.read()
 
@@ -82,11 +90,17 @@ def fold_readings(arrivals: DataFrame, catalog: DataFrame, lake: Lake) -> None:
     any point, leaves the same values.
     """
     spark = catalog.sparkSession
-    silver, gold = live_silver(spark, lake), live_gold(spark, lake)
+    silver, gold = _seeded_silver(spark, lake), live_gold(spark, lake)
+
+    def silver_since(day: date | None) -> DataFrame:
+        first_month = day.isoformat()[:7] if day else ""
+        return silver.read([month for month in silver.partitions() if month >= first_month])
+
+    def replace_rows(stored: DataFrame, revised: DataFrame) -> DataFrame:
+        return gold.without(stored, revised).unionByName(revised.where(is_complete()))
+
     with cached(current_readings(arrivals)) as readings:
         hours = absorb_hours(live_readings(spark, lake), readings, READING_VERSION)
-        upsert_days(silver, silver_days(hours, catalog))
-        gold.merge(
-            revised_features(silver.read(), with_date(readings)).select(GOLD.names),
-            lambda stored, new: gold.without(stored, new).unionByName(new.where(is_complete())),
-        )
+        with cached(silver_days(hours, catalog)) as days:
+            upsert_days(silver, days)
+            gold.merge(revised_features(silver_since, days).select(GOLD.names), replace_rows)

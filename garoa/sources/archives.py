@@ -60,32 +60,34 @@ def unreadable_archives(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("error").isNotNull()).select("archive_name", "error")
 
 
-def match_members(listing: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each pair of a member and a catalog station whose code its name holds between underscores.
+def _candidate_codes(listing: DataFrame) -> DataFrame:
+    """A row per member and ``station_id`` that its name could hold between two underscores.
 
     Station codes contain no underscore, so the candidates are the inner parts of the name. That
-    makes this an equi-join instead of a substring test of every name against every station.
+    makes matching an equi-join instead of a substring test of every name against every station.
     """
     codes = F.array_distinct(F.regexp_extract_all("member_name", F.lit("_([^_]+)(?=_)"), 1))
-    return listing.withColumn("station_id", F.explode(codes)).join(
-        catalog.select("station_id", "municipio"), "station_id"
-    )
+    return listing.withColumn("station_id", F.explode(codes))
 
 
-def first_matches(matches: DataFrame) -> DataFrame:
-    """Per archive and station, the ``position`` of the member to extract and its ``file_name``."""
+def first_matches(listing: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per archive and catalog station: the ``position`` of its first member, and a ``file_name``."""
     file_name = bronze_file_name(F.col("station_id"), F.col("municipio")).alias("file_name")
-    return matches.groupBy("archive_name", "station_id", file_name).agg(
-        F.min("position").alias("position")
+    return (
+        _candidate_codes(listing)
+        .groupBy("archive_name", "station_id")
+        .agg(F.min("position").alias("position"))
+        .join(catalog, "station_id")
+        .select("archive_name", "station_id", "position", file_name)
     )
 
 
 def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every member with the stations it matches, and whether it would be extracted for any."""
     member = ["archive_name", "position"]
-    matches = match_members(listing, catalog)
+    matches = _candidate_codes(listing).join(catalog, "station_id", "left_semi")
     codes = matches.groupBy(member).agg(F.sort_array(F.collect_set("station_id")).alias("codes"))
-    chosen = first_matches(matches).select(*member, F.lit(True).alias("chosen")).distinct()
+    chosen = first_matches(listing, catalog).select(*member, F.lit(True).alias("chosen")).distinct()
     return (
         listing.where(F.col("error").isNull())
         .join(codes, member, "left")
@@ -103,7 +105,7 @@ def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
 def extract_members(archives: DataFrame, listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """The unchanged bytes of each catalog station's first member in each archive."""
     wanted = (
-        broadcast_if_few(first_matches(match_members(listing, catalog)))
+        broadcast_if_few(first_matches(listing, catalog))
         .groupBy("archive_name")
         .agg(F.collect_list(F.struct("position", "station_id", "file_name")).alias("wanted"))
     )

@@ -57,6 +57,11 @@ class KeyedTable:
         self._overwrite(self._placed(rows), self.path, "static")
         storage.write_text(self.spark, f"{self.path}/_LOADED", "")
 
+    def partitions(self) -> list[str]:
+        """The partitions that the table has."""
+        in_flight = (self._pending() or {}).get("partitions", [])
+        return sorted({*self._folders(self.path), *in_flight})
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. The calendar bounds how many there can be."""
         return sorted(row[0] for row in rows.select(self.partitioning.value).distinct().collect())

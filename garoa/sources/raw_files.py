@@ -65,7 +65,7 @@ def line_blocks(files: DataFrame, text: Column, head_lines: int) -> DataFrame:
         ),
     )
     split = file_lines(files, text).withColumn("head", F.slice("lines", 1, head_lines))
-    return spread(split.select(*file_key(files), "line_count", "head", F.inline(blocks)), files)
+    return spread(split.select(*file_key(files), "line_count", "head", F.inline(blocks)))
 
 
 def block_lines(blocks: DataFrame, *keep: Column | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Silver to gold, and the other series operators."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,21 +131,40 @@ def test_windows_refuse_to_reach_further_than_blocks_overlap(messy):
         series.derive_unique(messy, lambda s: {"x": s.lag(F.col("lat"), 7)}, F.lit(True))
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_revised_features_equal_the_tail_of_a_full_recompute(spark, messy, seed):
+def rows_since(silver, start):
+    return silver.where(silver.date >= start) if start else silver
+
+
+@pytest.mark.parametrize("lookback_days", [0, 8, 20, 60])
+def test_revised_features_equal_the_tail_of_a_full_recompute(spark, messy, lookback_days):
     silver = newest_days(messy, LOAD_ORDER)
     dates = {}
-    for station, date in tuples(silver, "station_id", "date"):
+    for station, date in tuples(silver.where("station_id != 'B'"), "station_id", "date"):
         dates.setdefault(station, []).append(date)
-    del dates["B"]
-    draw = random.Random(seed)
-    changed_at = {station: draw.randrange(len(days)) for station, days in dates.items()}
-    changed = history(spark, [{"station_id": s, "date": dates[s][i]} for s, i in changed_at.items()])
+    draw = random.Random(lookback_days)
+    picks = {station: draw.randrange(len(days)) for station, days in dates.items()}
+    changed = history(spark, [{"station_id": s, "date": dates[s][i]} for s, i in picks.items()])
 
-    first_affected = {station: dates[station][max(i - 1, 0)] for station, i in changed_at.items()}
+    first_affected = {station: dates[station][max(i - 1, 0)] for station, i in picks.items()}
     expected = [
         row
         for row in records(add_features(silver))
         if row["station_id"] in dates and row["date"] >= first_affected[row["station_id"]]
     ]
-    assert_same_rows(revised_features(silver, changed).select(*expected[0]), expected)
+    revised = revised_features(partial(rows_since, silver), changed, lookback_days)
+    assert_same_rows(revised.select(*expected[0]), expected)
+
+
+@pytest.mark.parametrize(("last_rain", "reads"), [(190, 1), (5, 2)])
+def test_old_history_is_read_only_when_a_dry_spell_reaches_into_it(spark, last_rain, reads):
+    rain = [9.0 * (number == last_rain) for number in range(1, 201)]
+    silver, asked = history(spark, silver_rows(range(1, 201), precip_mm=rain)), []
+
+    def read_since(start):
+        asked.append(start)
+        return rows_since(silver, start)
+
+    revised = revised_features(read_since, history(spark, silver_rows([200])))
+    assert tuples(revised, "dry_days") == [(199 - last_rain,), (200 - last_rain,)]
+    assert asked[0] == day(140) and len(asked) == reads
+    assert revised_features(read_since, history(spark, [])).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from garoa.operators.lookup import answer_requests
-from garoa.operators.relational import broadcast_if_few, lookup_join, spread
+from garoa.operators.relational import MAX_BROADCAST_KEYS, broadcast_if_few, lookup_join, spread
 from garoa.queries import climate, gold, ingestion, silver
 from garoa.session import shared_folder
 from tests.builders import history, silver_rows
@@ -76,16 +76,16 @@ def test_a_popular_question_is_spread_over_tasks(spark, spark_settings):
 
 def test_keys_are_broadcast_only_while_they_are_few(spark, spark_settings, plan_of):
     spark_settings(NO_BROADCAST)
-    for size, expected in ((10, True), (11, False)):
-        joined = spark.range(100).join(broadcast_if_few(spark.range(size), limit=10), "id")
+    for size, expected in ((MAX_BROADCAST_KEYS, True), (MAX_BROADCAST_KEYS + 1, False)):
+        joined = spark.range(100).join(broadcast_if_few(spark.range(size)), "id")
         assert ("BroadcastExchange" in plan_of(joined)) == expected
 
 
-def test_only_an_input_of_few_splits_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    plenty = spark.range(100, numPartitions=2 * cores + 1)
-    assert spread(plenty) is plenty
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+def test_only_a_small_input_is_spread(spark):
+    large, small = spark.range(10**12), spark.range(1000, numPartitions=1)
+    assert spread(large) is large
+    tasks = spread(small).select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
 
 
 def test_a_cluster_must_name_its_shared_folder(spark):
