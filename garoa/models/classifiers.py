@@ -104,7 +104,8 @@ def fit_logistic(training: TrainingSet) -> LogisticModel:
     standardised = _vector(feature.standardised() for feature in training.features)
     examples = training.rows.select(_label(), standardised.alias("standardised"))
 
-    rotation = PCA(k=len(training.features), inputCol="standardised", outputCol="axes").fit(examples)
+    axes = PCA(k=len(training.features), inputCol="standardised", outputCol="axes")
+    rotation = axes.fit(examples)
     rank = max(int((rotation.explainedVariance.toArray() > _NO_VARIANCE).sum()), 1)
     varying = VectorSlicer(inputCol="axes", outputCol="features", indices=list(range(rank)))
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
@@ -121,14 +122,14 @@ def fit_logistic(training: TrainingSet) -> LogisticModel:
 def fit_forest(training: TrainingSet, **settings: float) -> TreeModel:
     """A random forest; ``settings`` override ``FOREST_SETTINGS``."""
     estimator = RandomForestClassifier(
-        **{**FOREST_SETTINGS, **settings}, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
+        **(FOREST_SETTINGS | settings), featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
     return TreeModel(features=training.features, classifier=estimator.fit(_tree_examples(training)))
 
 
 def fit_boosted(training: TrainingSet, **settings: float) -> TreeModel:
     """Gradient-boosted trees with log loss; ``settings`` override ``BOOSTING_SETTINGS``."""
-    estimator = GBTClassifier(**{**BOOSTING_SETTINGS, **settings}, lossType="logistic", seed=SEED)
+    estimator = GBTClassifier(**(BOOSTING_SETTINGS | settings), lossType="logistic", seed=SEED)
     return TreeModel(features=training.features, classifier=estimator.fit(_tree_examples(training)))
 
 

@@ -1,6 +1,6 @@
 """Exact quantiles for a few groups of any size.
 
-Spark's ``percentile`` gathers a group's distinct values in one task. Here each wanted rank is closed
+Spark's ``percentile`` gathers a group's distinct values in one task. Here a wanted rank is closed
 in on instead: the values in the range known to hold it are counted in a few thousand cells, and the
 cell that holds the rank becomes the next range, until that is a single value. Only counts are
 shuffled, and each scan narrows the range some thousandfold, so a handful of scans is enough.
@@ -21,7 +21,7 @@ CELLS = 4096
 
 
 class _Range(NamedTuple):
-    """The values at ``ranks`` (from 0) lie from ``low`` to ``high``, with ``below`` values under."""
+    """The values at ``ranks`` (from 0) lie from ``low`` to ``high``, above ``below`` others."""
 
     group: int
     low: float
@@ -30,12 +30,15 @@ class _Range(NamedTuple):
     ranks: list[int]
 
 
-_RANGES = schema_of(group=INT, low=DOUBLE, high=DOUBLE, below=LONG, ranks=ArrayType(LONG), range=INT)
+_RANGES = schema_of(
+    group=INT, low=DOUBLE, high=DOUBLE, below=LONG, ranks=ArrayType(LONG), range=INT
+)
 
 
 def extent() -> list[Column]:
     """The aggregates of ``value`` per ``group`` that :func:`exact_quantiles` starts from."""
-    return [F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+    value = F.col("value")
+    return [F.count(value).alias("size"), F.min(value).alias("low"), F.max(value).alias("high")]
 
 
 def exact_quantiles(

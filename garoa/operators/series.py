@@ -79,7 +79,7 @@ def consecutive_run() -> Column:
 def derive_unique(
     days: DataFrame, derive: Derivation, streak_while: Column, keys: Sequence[str] = ("station_id",)
 ) -> DataFrame:
-    """Add ``derive``'s columns to series without repeated dates, whose length the calendar bounds."""
+    """Add ``derive``'s columns to series without repeated dates, which the calendar keeps short."""
     return _derive_whole(days, derive, streak_while, keys, ["date"])
 
 
@@ -107,7 +107,8 @@ def derive_in_series(
         return _derive_in_blocks(days, derive, streak_while, order, days.count())
     is_long = F.col("station_id").isNotNull() & F.col("station_id").isin(list(longest))
     short = _derive_whole(days.where(~is_long), derive, streak_while, ["station_id"], order)
-    long = _derive_in_blocks(days.where(is_long), derive, streak_while, order, sum(longest.values()))
+    long_rows = sum(longest.values())
+    long = _derive_in_blocks(days.where(is_long), derive, streak_while, order, long_rows)
     return short.unionByName(long)
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge models by a log of their rain probabilities and what then happened."""
+"""Queries that measure models by a log of their rain probabilities and what then happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

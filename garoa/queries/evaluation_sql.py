@@ -16,7 +16,8 @@ def _skill(group: str) -> str:
     """The area under the curve from the rank sum of the positives, ties sharing their mean rank."""
     return f"""
     SELECT {group}, tp + fn AS positives, fp + tn AS negatives,
-           (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc,
+           (rank_sum - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
+               AS roc_auc,
            {_F1} AS f1
     FROM (
         SELECT {group}, {_confusion()}, sum(mean_rank * label) AS rank_sum

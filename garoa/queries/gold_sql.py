@@ -53,7 +53,8 @@ CALENDAR_GOLD_SQL = (
 )
 
 _GATED_FEED = f"""
-{CLEAN_FEED_SQL} WHERE station_id IN (SELECT station_id FROM ({STATION_QUALITY_GATE_SQL}) WHERE kept)
+{CLEAN_FEED_SQL}
+WHERE station_id IN (SELECT station_id FROM ({STATION_QUALITY_GATE_SQL}) WHERE kept)
 """
 QUALITY_GATED_GOLD_SQL = gold_sql(silver_sql(_GATED_FEED))
 

@@ -49,12 +49,19 @@ def csv_cells_sql(files: str) -> str:
         SELECT *,
                [{unquoted} FOR f IN regexp_extract_all(delimiter || line, {field}, 1)] AS fields,
                [coalesce(trim(t, '"'), '') FOR t IN string_split(lines[1], delimiter)] AS titles
-        FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM {files})
+        FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+              FROM {files})
         WHERE line_no > 1 AND line <> ''
     )"""
 
 
-_LATIN_1 = "array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(content), '..')], '')"
+_LATIN_1 = (
+    "array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(content), '..')], '')"
+)
+_POSITIONS = ", ".join(
+    f"list_position([{test} FOR t IN cells], true) AS {role}_col"
+    for role, test in _TITLE_TESTS.items()
+)
 
 _STATION_FILE_STEPS = f"""
 WITH files AS MATERIALIZED (
@@ -71,18 +78,14 @@ WITH files AS MATERIALIZED (
            arg_max(trim(cells[2], {_SPACE}), line_no) AS meta_value
     FROM lines WHERE line_no <= 8 AND len(cells) > 1 GROUP BY ALL
 ), positions AS (
-    SELECT file_name, {
-    ", ".join(
-        f"list_position([{test} FOR t IN cells], true) AS {role}_col"
-        for role, test in _TITLE_TESTS.items()
-    )
-}
+    SELECT file_name, {_POSITIONS}
     FROM lines WHERE line_no = 9
 ), audit AS (
     SELECT file_name, len(lines)::INT AS line_count,
            CASE WHEN NOT suffix(file_name, '.csv') THEN 'wrong_suffix'
                 WHEN len(lines) < 9 THEN 'too_short'
-                WHEN {" + ".join(f"{role}_col" for role in _TITLE_TESTS)} IS NULL THEN 'missing_column'
+                WHEN {" + ".join(f"{role}_col" for role in _TITLE_TESTS)} IS NULL
+                    THEN 'missing_column'
                 WHEN file_name IN (
                     SELECT file_name FROM preamble
                     WHERE meta_key IN ('LATITUDE', 'LONGITUDE', 'ALTITUDE')
@@ -91,7 +94,8 @@ WITH files AS MATERIALIZED (
                 ELSE 'ok' END AS status
     FROM files LEFT JOIN positions USING (file_name)
 ), usable AS (
-    SELECT file_name, meta, coalesce(meta['CODIGO (WMO)'], split_part(file_name, '_', 1)) AS station_id
+    SELECT file_name, meta,
+           coalesce(meta['CODIGO (WMO)'], split_part(file_name, '_', 1)) AS station_id
     FROM audit LEFT JOIN (
         SELECT file_name, map_from_entries(list((meta_key, meta_value))) AS meta
         FROM preamble GROUP BY ALL
@@ -175,7 +179,9 @@ def number_cells_sql(names: str) -> str:
     return ", ".join(number_sql(f"cell['{name}']") + f" AS {name}" for name in names.split())
 
 
-_DAILY_FILES = f"(SELECT file_name, {lines_sql('content')} AS lines, ';' AS delimiter FROM daily_csv_files)"
+_DAILY_FILES = (
+    f"(SELECT file_name, {lines_sql('content')} AS lines, ';' AS delimiter FROM daily_csv_files)"
+)
 READ_LOCALE_CSV_SQL = rf"""
 SELECT file_name, line_no,
        if(regexp_full_match(cell['date'], ' *\d\d\d\d-\d\d-\d\d *'),

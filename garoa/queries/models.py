@@ -21,7 +21,7 @@ TOP_FEATURES = 15
 
 
 def stored_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """The gold of the daily table, stored in ``lake`` or a new one: training reads it many times."""
+    """The gold of the daily table, stored in ``lake`` or a new one, as training rereads it."""
     return (lake or Lake.temporary(spark)).gold.write_parquet(gold_rows(spark, data_dir))
 
 

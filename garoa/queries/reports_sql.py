@@ -49,7 +49,8 @@ PRESSURE_CHANGE_DENSITY_SQL = f"""{WITH_GOLD}, curves AS (
     FROM gold GROUP BY rain_tomorrow HAVING count(DISTINCT pressure_change_24h) > 1
 ), estimates AS (
     SELECT rain_tomorrow, point::INT AS point, bandwidth, low + (high - low) * point / 199 AS x,
-           avg(exp(-pow((low + (high - low) * point / 199 - pressure_change_24h) / bandwidth, 2) / 2))
+           avg(exp(-pow((low + (high - low) * point / 199 - pressure_change_24h) / bandwidth, 2)
+                   / 2))
                AS kernel_mean
     FROM (SELECT *, unnest(range(200)) AS point FROM curves) JOIN gold USING (rain_tomorrow)
     GROUP BY ALL
@@ -65,7 +66,8 @@ HUMIDITY_BOX_STATS_SQL = f"""{WITH_GOLD}, boxes AS (
 )
 SELECT rain_tomorrow, count(*) AS value_count, q1, median, q3,
        min(humidity_avg) FILTER (inside) AS whisker_low,
-       max(humidity_avg) FILTER (inside) AS whisker_high, count(*) FILTER (NOT inside) AS outlier_count
+       max(humidity_avg) FILTER (inside) AS whisker_high,
+       count(*) FILTER (NOT inside) AS outlier_count
 FROM (SELECT *, humidity_avg BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
       FROM gold JOIN boxes USING (rain_tomorrow) WHERE humidity_avg IS NOT NULL)
 GROUP BY ALL

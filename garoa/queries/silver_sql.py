@@ -19,7 +19,8 @@ def _total(measure: str) -> str:
 DAILY_MEASURES_SQL = f"""
 coalesce({_total("precip")}, 0) AS precip_mm, min(temp_lo) AS temp_min, max(temp_hi) AS temp_max,
 {_total("temp")} / count(temp) AS temp_avg, {_total("humidity")} / count(humidity) AS humidity_avg,
-{_total("pressure")} / count(pressure) AS pressure_avg, {_total("wind")} / count(wind) AS wind_speed,
+{_total("pressure")} / count(pressure) AS pressure_avg,
+{_total("wind")} / count(wind) AS wind_speed,
 round_even(coalesce({_total("radiation")}, 0) / 1000 * 100, 0) / 100 AS solar_radiation
 """
 
@@ -37,7 +38,8 @@ def silver_sql(hours: str) -> str:
 
 CURRENT_READINGS_SQL = f"""
 SELECT * FROM ({CLEAN_FEED_SQL}) WHERE ts IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, reading_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY station_id, ts
+                           ORDER BY received_at DESC, reading_id DESC) = 1
 """
 
 DAILY_ROLLUP_SQL = f"SELECT station_id, date, {_DAILY} FROM ({silver_sql(CLEAN_FEED_SQL)})"
@@ -80,14 +82,17 @@ WITH held AS (
     GROUP BY ALL
 ), days AS (
     SELECT station_id, date, 24 - coalesce(hour_count, 0) AS lacking,
-           count(*) FILTER (hour_count = 24) OVER (PARTITION BY station_id ORDER BY date) AS full_days
-    FROM (SELECT station_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+           count(*) FILTER (hour_count = 24) OVER (PARTITION BY station_id ORDER BY date)
+               AS full_days
+    FROM (SELECT station_id,
+                 unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
           FROM held GROUP BY station_id)
     LEFT JOIN held USING (station_id, date)
 )
 SELECT station_id, lat, lon, min(date) AS start_date, max(date) AS end_date,
        sum(lacking)::BIGINT AS missing_hours
-FROM days JOIN stations USING (station_id) WHERE lacking > 0 GROUP BY station_id, lat, lon, full_days
+FROM days JOIN stations USING (station_id)
+WHERE lacking > 0 GROUP BY station_id, lat, lon, full_days
 """
 
 NEWEST_DAYS_SQL = """

@@ -71,7 +71,7 @@ def _candidate_codes(listing: DataFrame) -> DataFrame:
 
 
 def first_matches(listing: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per archive and catalog station: the ``position`` of its first member, and a ``file_name``."""
+    """Per archive and catalog station: its first member's ``position``, and a ``file_name``."""
     file_name = bronze_file_name(F.col("station_id"), F.col("municipio")).alias("file_name")
     return (
         _candidate_codes(listing)

@@ -155,7 +155,7 @@ def _call_batches(
                 yield pa.RecordBatch.from_pylist(list(pool.map(call, requests)), schema)
 
 
-def _judged(responses: DataFrame) -> DataFrame:
+def _with_outcome(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and, if it is usable, the parallel arrays as ``hourly``."""
     status = F.col("http_status")
     # from_json stops after the first value. In an envelope, whatever trails the body is an error.
@@ -186,7 +186,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     complete = F.filter(
         _hours(), lambda hour: reduce(and_, (hour[name].isNotNull() for name in VARIABLES))
     )
-    return _judged(responses).select(
+    return _with_outcome(responses).select(
         "response_id",
         "station_id",
         "outcome",
@@ -203,15 +203,15 @@ def _hours() -> Column:
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The calls that gave no usable answer, with their status and enough to ask again."""
-    failed = _judged(responses).where(F.col("outcome") != USABLE)
+    failed = _with_outcome(responses).where(F.col("outcome") != USABLE)
     return failed.select("response_id", *API_REQUESTS.names, "http_status", "outcome")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """One row per usable response and hour: ``API_HOURS`` in the API's units, and ``fetched_at``."""
+    """One row per usable response and hour, in the API's units: ``API_HOURS``, ``fetched_at``."""
     hours = F.posexplode(_hours()).alias("index", "hour")
     return (
-        _judged(responses)
+        _with_outcome(responses)
         .select("response_id", "station_id", "fetched_at", hours)
         .select(
             "response_id",

@@ -71,7 +71,8 @@ def lines_for(days, rain="0,0") -> list[str]:
 
 
 def files(spark, contents: dict):
-    kind = schemas.RAW_FILES if isinstance(next(iter(contents.values())), bytes) else schemas.TEXT_FILES
+    is_binary = all(isinstance(content, bytes) for content in contents.values())
+    kind = schemas.RAW_FILES if is_binary else schemas.TEXT_FILES
     return small_frame(spark, contents.items(), kind)
 
 
@@ -147,7 +148,8 @@ def feed(spark, rows):
 def api_body(times, **values) -> str:
     """A weather API answer for the given times, with 1.0 for every variable not in ``values``."""
     hourly = {"time": [f"{time:%Y-%m-%dT%H:%M}" for time in times]}
-    return json.dumps({"hourly": hourly | {name: [1.0] * len(times) for name in VARIABLES} | values})
+    ones = {name: [1.0] * len(times) for name in VARIABLES}
+    return json.dumps({"hourly": hourly | ones | values})
 
 
 def response(response_id, body, status=200, fetched_at=None, **columns) -> dict:

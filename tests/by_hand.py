@@ -69,7 +69,8 @@ def f1(probabilities, labels) -> float:
 
 
 def log_loss(probabilities, labels) -> float:
-    return float(-np.log(np.where(np.asarray(labels) == 1, probabilities, 1 - probabilities)).mean())
+    of_outcome = np.where(np.asarray(labels) == 1, probabilities, 1 - probabilities)
+    return float(-np.log(of_outcome).mean())
 
 
 class Logistic:

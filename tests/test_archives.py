@@ -20,7 +20,8 @@ def ingest(spark, lake, contents):
 
 def test_each_stations_first_member_is_stored_unchanged(spark, lake):
     names = ["X_T0011_a.CSV", "X_t001_a.CSV", "T001_a.CSV", "X_T001_b.CSV", "X_T001_a.CSV"]
-    bronze = ingest(spark, lake, {"y.zip": zipped({name: name.encode() + b"\xe7" for name in names})})
+    members = {name: name.encode() + b"\xe7" for name in names}
+    bronze = ingest(spark, lake, {"y.zip": zipped(members)})
     assert tuples(bronze, "member_name", "file_name", "content") == [
         ("X_T001_b.CSV", "T001_Vila_Alta___Sul_raw.csv", b"X_T001_b.CSV\xe7")
     ]
@@ -73,10 +74,12 @@ def test_queries_agree_with_opening_every_archive_by_hand(spark, data_dir):
             new = matched.keys() - taken
             taken |= new
             codes = ",".join(sorted(matched))
-            inventory.append((archive["archive_name"], position, name, len(content), codes, bool(new)))
+            entry = (position, name, len(content), codes, bool(new))
+            inventory.append((archive["archive_name"], *entry))
             for code in new:
                 place = matched[code]["municipio"].translate(str.maketrans(" /", "__"))
-                stored = (f"{code}_{place}_raw.csv", len(content), hashlib.sha256(content).hexdigest())
+                checksum = hashlib.sha256(content).hexdigest()
+                stored = (f"{code}_{place}_raw.csv", len(content), checksum)
                 bronze.append((archive["archive_name"], code, name, *stored))
     assert tuples(ingestion.archive_inventory(spark, data_dir)) == sorted(inventory)
     assert tuples(ingestion.archive_to_bronze(spark, data_dir)) == sorted(bronze)

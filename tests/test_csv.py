@@ -1,15 +1,18 @@
 """Decimal-comma CSV, crop files and the Parquet fallback. Damaged input here is made up."""
 
+import csv
 import logging
 from pathlib import Path
 
 import pytest
 
 from garoa.plans.ingestion import load_crops
+from garoa.queries import ingestion
 from garoa.schemas import CATALOG, CROPS, DATE, DOUBLE, LONG, SILVER_HISTORY, TEXT, schema_of
 from garoa.session import small_frame
 from garoa.sources import crop_files, locale_csv
 from garoa.sources.catalog import read_catalog
+from garoa.sources.tables import read_table
 from tests.builders import CATALOG_ROWS, catalog, day, files, history, messy_silver_rows
 from tests.compare import tuples
 
@@ -49,6 +52,18 @@ def test_text_is_quoted_only_when_it_must_be(spark, tmp_path, with_line_breaks):
     assert [line for (line,) in tuples(lines)] == expected[: len(rows)]
 
 
+def test_the_daily_export_holds_every_digit_for_another_csv_reader(spark, data_dir):
+    exported = tuples(ingestion.write_locale_csv(spark, data_dir))
+    stored = tuples(read_table(spark, data_dir, "weather_daily"))
+    for (record_id, line), row in zip(exported, stored, strict=True):
+        assert record_id == row[0]
+        for cell, value in zip(next(csv.reader([line], delimiter=";")), row, strict=True):
+            if isinstance(value, float):
+                assert "." not in cell and float(cell.replace(",", ".")) == value
+            else:
+                assert cell == ("" if value is None else str(value))
+
+
 def test_a_missing_export_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         locale_csv.read_locale_csv(spark, str(tmp_path / "absent"), SAMPLE)
@@ -74,7 +89,10 @@ CROP_FILES = {
     "comma": 'year,crop,codigo_ibge,yield_kg_ha,production_t\n2025,"aveia, grão",1,"2,5",3.5\n',
     "empty": "",
     "shouting": "CROP|year |codigo_ibge|production_t\na\n\nb",
-    "tab": "\N{BYTE ORDER MARK}codigo_ibge\tyear\tcrop\tproduction_t\tyield_kg_ha\r\n2\t-\tsoja \t...\r\n",
+    "tab": (
+        "\N{BYTE ORDER MARK}codigo_ibge\tyear\tcrop\tproduction_t\tyield_kg_ha\r\n"
+        "2\t-\tsoja \t...\r\n"
+    ),
     "tie": "a,b|c",
 }
 
@@ -133,7 +151,8 @@ def test_an_unreadable_parquet_copy_falls_back_to_csv_with_a_warning(spark, lake
         part.with_name("part-99999.parquet").write_bytes(damage(part.read_bytes()))
     with caplog.at_level(logging.WARNING, "garoa"):
         loaded, source = lake.silver.read_with_fallback(spark, SILVER_HISTORY)
-    assert (source, "Cannot read" in caplog.text) == (("csv", True) if damage else ("parquet", False))
+    assert source == ("csv" if damage else "parquet")
+    assert ("Cannot read" in caplog.text) == bool(damage)
     assert loaded.dtypes == days.dtypes and tuples(loaded) == tuples(days)
 
 

@@ -1,4 +1,4 @@
-"""Cleaning the feed, rolling it up to days and judging its quality."""
+"""Cleaning the feed, rolling it up to days and checking its quality."""
 
 import pytest
 
@@ -96,7 +96,9 @@ def test_gated_gold_lists_the_stations_it_leaves_out(spark, lake, borderline_fee
 
 
 def test_the_feed_profile_is_exact_in_counts_and_close_in_estimates(spark, data_dir):
-    missing = " + ".join(f"count(*) FILTER ({m} IS NULL OR isnan({m}) OR {m} = -9999)" for m in HOURLY_MEASURES)
+    missing = " + ".join(
+        f"count(*) FILTER ({m} IS NULL OR isnan({m}) OR {m} = -9999)" for m in HOURLY_MEASURES
+    )
     exact = run_sql(
         f"""SELECT count(*) AS n, {missing} AS gaps, count(DISTINCT station_id) AS stations,
                    count(DISTINCT (station_id, ts)) AS keys

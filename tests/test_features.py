@@ -79,7 +79,8 @@ def test_all_series_are_cut_when_the_long_ones_are_too_many_to_list(messy, monke
 
 def test_rows_without_a_station_form_a_series_of_their_own(spark):
     rows = history(spark, messy_silver_rows(3, {None: 50, "A": 20}))
-    assert_same_rows(build_gold(rows, LOAD_ORDER, long_series_rows=30), build_gold(rows, LOAD_ORDER))
+    in_blocks = build_gold(rows, LOAD_ORDER, long_series_rows=30)
+    assert_same_rows(in_blocks, build_gold(rows, LOAD_ORDER))
 
 
 def test_no_task_gets_a_long_series_whole(spark):

@@ -28,7 +28,8 @@ def test_numbers_take_a_comma_or_a_point(spark):
 
 
 def test_what_only_the_jvm_would_call_a_number_is_null(spark):
-    junk = ["", " ", "NaN", "Infinity", "1d", "2f", "0x1p3", "1,2,3", "1.000,5", "1\n", "\t1", "-", "e5"]
+    junk = ["NaN", "Infinity", "1d", "2f", "0x1p3", "1\n", "\t1"]
+    junk += ["", " ", "1,2,3", "1.000,5", "-", "e5"]
     assert applied(spark, text.parse_decimal_comma, [*junk, None]) == [None] * (len(junk) + 1)
 
 
@@ -50,7 +51,8 @@ def test_fields_split_outside_quotes_only(spark, delimiter):
         return F.transform(text.split_fields(line, F.lit(delimiter)), text.unquote)
 
     lines = [line.replace("_", delimiter) for line in ['_a__"b_""c"""_', 'say "hi"_""']]
-    assert applied(spark, fields, lines) == [["", "a", "", f'b{delimiter}"c"', ""], ['say "hi"', ""]]
+    expected = [["", "a", "", f'b{delimiter}"c"', ""], ['say "hi"', ""]]
+    assert applied(spark, fields, lines) == expected
 
 
 def test_rounding_scales_first_and_sends_ties_to_even(spark):

@@ -41,7 +41,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
 
 
 def test_an_older_version_never_replaces_a_newer_one(table):
-    table.upsert_newest(changes(table, ("A", day(1), 4), ("A", day(2), 6), ("A", day(3), 1)), ["version"])
+    arrivals = changes(table, ("A", day(1), 4), ("A", day(2), 6), ("A", day(3), 1))
+    table.upsert_newest(arrivals, ["version"])
     assert tuples(table.read(["2026-01"])) == [STORED[0], ("A", day(2), 6), ("A", day(3), 1)]
 
 

@@ -31,7 +31,7 @@ def archives(tmp_path):
     return str(folder)
 
 
-def test_a_build_crosses_new_year_and_can_be_repeated_with_or_without_archives(spark, lake, archives):
+def test_a_build_crosses_new_year_and_repeats_with_or_without_archives(spark, lake, archives):
     for source in (archives, archives, f"{archives}/absent.zip"):
         sizes = layers.build_lake(spark, lake, catalog(spark), archives=source)
         assert dict(tuples(sizes)) == {"bronze": 4, "silver": 10, "gold": 4}
@@ -77,7 +77,8 @@ def test_gold_from_the_archives_equals_unzipping_and_deriving_by_hand(spark, dat
         for row in records(ingestion.archive_to_bronze(spark, data_dir))
     ]
     silver = []
-    for row in records(run_sql(BRONZE_TO_SILVER_SQL, data_dir, station_files=pa.Table.from_pylist(files))):
+    file_days = run_sql(BRONZE_TO_SILVER_SQL, data_dir, station_files=pa.Table.from_pylist(files))
+    for row in records(file_days):
         file_name, archive_name, _ = row.pop("file_name").split("|")
         silver.append({"archive_name": archive_name, "file_name": file_name, **row})
     expected = by_hand.gold(silver, ["archive_name", "file_name"])
@@ -92,7 +93,8 @@ def test_publishing_again_replaces_the_rows_and_dropping_keeps_the_files(spark,
         name = publishing.publish_gold(rows.select(sorted(gold.columns)), place, "republished")
         assert spark.table(name).count() == rows.count()
     assert spark.table(name).schema == PUBLISHED_GOLD
-    assert tuples(spark.table(name), "date", "dry_days") == [(f"2026-01-0{n}", n) for n in (7, 8, 9)]
+    published = tuples(spark.table(name), "date", "dry_days")
+    assert published == [(f"2026-01-0{n}", n) for n in (7, 8, 9)]
 
     spark.sql("DROP NAMESPACE republished CASCADE")
     assert list(Path(lake.published, publishing.TABLE).glob("*.snappy.parquet"))

@@ -29,14 +29,16 @@ def awkward_models():
 
 def test_a_worked_example_with_unscored_rows_and_a_single_class(spark):
     log = scores(spark, a=[*WORKED, (None, 1), (0.5, None)], dry=[(0.1, 0)], unscored=[(None, 0)])
-    assert tuples(metrics.skill(log, ["model"])) == [("a", 4, 4, 0.65625, 2 / 3), ("dry", 0, 1, None, 0)]
+    skill = tuples(metrics.skill(log, ["model"]))
+    assert skill == [("a", 4, 4, 0.65625, 2 / 3), ("dry", 0, 1, None, 0)]
     assert tuples(metrics.leaderboard(log)) == [("a", 0.6562, 0.6667, 1), ("dry", None, 0.0, 2)]
-    assert tuples(metrics.confusion_counts(log, ["model"])) == [("a", 3, 2, 1, 2), ("dry", 0, 0, 0, 1)]
+    counts = tuples(metrics.confusion_counts(log, ["model"]))
+    assert counts == [("a", 3, 2, 1, 2), ("dry", 0, 0, 0, 1)]
     estimates = tuples(metrics.approx_roc_auc(log, ["model"]))
     assert estimates == [("a", 4, 4, pytest.approx(0.65625, abs=0.002)), ("dry", 0, 1, None)]
 
 
-def test_the_area_equals_counting_all_pairs_across_many_ranges(spark, spark_settings, awkward_models):
+def test_the_area_equals_counting_all_pairs(spark, spark_settings, awkward_models):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     exact = {name: by_hand.roc_auc(*zip(*pairs)) for name, pairs in awkward_models.items()}
     log = scores(spark, **awkward_models)

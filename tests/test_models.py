@@ -53,8 +53,10 @@ def test_statistics_are_taken_after_filling_and_skip_an_empty_feature(spark):
 def test_holdout_rows_change_nothing_that_is_learned(planted):
     in_holdout = F.col("date") >= CUTOFF
     known_late = planted.withColumn("altitude", F.when(in_holdout, F.col("altitude")))
-    shifted = known_late.withColumn("temp_avg", F.when(in_holdout, 99.0).otherwise(F.col("temp_avg")))
-    first, second = (preparation.feature_matrix(g, ["record_id"], CUTOFF) for g in (known_late, shifted))
+    hot_holdout = F.when(in_holdout, 99.0).otherwise(F.col("temp_avg"))
+    shifted = known_late.withColumn("temp_avg", hot_holdout)
+    first = preparation.feature_matrix(known_late, ["record_id"], CUTOFF)
+    second = preparation.feature_matrix(shifted, ["record_id"], CUTOFF)
     assert_same_rows(first.where("split = 'train'"), second.where("split = 'train'"))
     assert first.where("altitude IS NOT NULL OR temp_avg IS NULL").isEmpty()
 
@@ -97,7 +99,8 @@ def test_fits_refuse_training_rows_that_teach_nothing(planted):
 )
 def test_tree_models_hold_up_on_the_holdout(spark, gold, training, optimum, fit, trees, depth):
     model = fit(training)
-    assert [len(model.classifier.trees), max(t.depth for t in model.classifier.trees)] == [trees, depth]
+    depths = [tree.depth for tree in model.classifier.trees]
+    assert (len(depths), max(depths)) == (trees, depth)
 
     holdout = frame(model.score(preparation.split_by_time(gold)[1]))
     labels, base_rate = holdout[LABEL], training.rain_rows / training.row_count
@@ -150,11 +153,12 @@ def test_the_backtest_equals_refitting_each_month_by_hand(gold):
     for month in sorted(months.unique())[-6:]:
         past, test = rows[months < month], rows[months == month]
         scored = by_hand.Logistic(past).probabilities(test), test[LABEL]
-        skill = (pytest.approx(measure(*scored), abs=0.002) for measure in (by_hand.roc_auc, by_hand.f1))
+        skill = [pytest.approx(of(*scored), abs=0.002) for of in (by_hand.roc_auc, by_hand.f1)]
         expected.append((month, len(past), len(test), test[LABEL].sum(), *skill))
     assert tuples(validation.monthly_backtest(gold)) == expected
 
 
 def test_the_backtest_skips_a_month_without_a_past(planted):
-    assert tuples(validation.monthly_backtest(planted.where("month(date) < 3")), "month") == [("2026-02",)]
+    two_months = planted.where("month(date) < 3")
+    assert tuples(validation.monthly_backtest(two_months), "month") == [("2026-02",)]
     assert validation.monthly_backtest(planted.where("month(date) = 1")).isEmpty()

@@ -44,7 +44,9 @@ def test_the_rollup_filters_in_the_scan_and_aggregates_before_its_shuffle(spark,
     assert (count_nodes(plan, "HashAggregate"), count_nodes(plan, "Exchange")) == (2, 1)
 
 
-@pytest.mark.parametrize("query", [ingestion.hourly_parse, ingestion.api_to_hourly, climate.crop_files_load])
+@pytest.mark.parametrize(
+    "query", [ingestion.hourly_parse, ingestion.api_to_hourly, climate.crop_files_load]
+)
 def test_parsing_stays_in_the_jvm_and_scans_once(spark, data_dir, plan_of, query):
     plan = plan_of(query(spark, data_dir))
     assert not re.search("Python|Arrow|Pandas", plan)
@@ -68,7 +70,8 @@ def test_a_hot_key_in_a_lookup_join_is_split(spark, spark_settings, plan_of):
 
 def test_a_popular_question_is_spread_over_tasks(spark, spark_settings):
     spark_settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    requests = spark.range(8_000).selectExpr("id AS request_id", "'T001' AS station_id", "date(NULL) AS date")
+    question = ("'T001' AS station_id", "date(NULL) AS date")
+    requests = spark.range(8_000).selectExpr("id AS request_id", *question)
     answers = answer_requests(requests, history(spark, silver_rows([1])))
     sizes = [size for _, size in answers.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8_000 and max(sizes) < 1_500

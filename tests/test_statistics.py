@@ -41,7 +41,8 @@ def test_exact_quantiles_equal_numpys(spark, values):
 
 def test_quantiles_stay_exact_when_many_scans_are_needed(spark):
     draw = random.Random(5)
-    groups = {0: [draw.gauss(0, 1) for _ in range(2001)], 1: [0.0] * 700 + [*map(float, range(301))]}
+    mostly_zero = [0.0] * 700 + [float(number) for number in range(301)]
+    groups = {0: [draw.gauss(0, 1) for _ in range(2001)], 1: mostly_zero}
     expected = {group: list(np.quantile(values, PROBABILITIES)) for group, values in groups.items()}
     assert quantiles_of(spark, groups, cells=8) == expected
 
@@ -53,7 +54,8 @@ def test_quantiles_refuse_values_that_are_not_finite(spark):
 
 def test_positions_are_global_across_ranges(spark, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    ranked = with_position(spark.range(5000).withColumn("odd", F.col("id") % 2), [F.desc("odd"), "id"])
+    numbers = spark.range(5000).withColumn("odd", F.col("id") % 2)
+    ranked = with_position(numbers, [F.desc("odd"), "id"])
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
     expected = [*range(1, 5000, 2), *range(0, 5000, 2)]
     assert tuples(ranked, "position", "id") == list(enumerate(expected, start=1))
@@ -105,7 +107,8 @@ def test_estimated_quartiles_are_within_half_a_percent_in_rank(spark, data_dir,
     for (code, label, count, lowest, *quartiles, highest), (key, values) in zip(
         estimates, groups, strict=True
     ):
-        assert (code, label, count, lowest, highest) == (*key, len(values), min(values), max(values))
+        assert (code, label) == key
+        assert (count, lowest, highest) == (len(values), min(values), max(values))
         for estimate, probability in zip(quartiles, (0.25, 0.5, 0.75)):
             assert_near_rank(values, estimate, probability, slack=0.005)
 
@@ -134,7 +137,8 @@ def test_crop_rows_are_neither_multiplied_nor_merged_by_the_join(spark):
     columns = ("year", "precip_total_mm", "rain_days")
     whole_period = [(None, 5.5, 2), (2026, 5.5, 2), (2026, 5.5, 2)]
     assert tuples(climate.crop_climate_join(crops, days), *columns) == whole_period
-    assert tuples(climate.crop_climate_join(crops, days, by_year=True), *columns) == [(2026, 1.5, 1)] * 2
+    own_year = climate.crop_climate_join(crops, days, by_year=True)
+    assert tuples(own_year, *columns) == [(2026, 1.5, 1)] * 2
     with pytest.raises(ValueError, match="crop, year"):
         climate.crop_climate_join(crops.drop("year", "crop"), days)
 

@@ -130,13 +130,15 @@ def test_late_readings_revise_add_and_remove_gold_rows_however_far_they_reach(sp
     whole = feed(spark, [row for part in parts for row in part])
     tables = {"hourly_readings": whole, "weather_daily": history, "stations": catalog(spark)}
     silver_rows = f"SELECT * EXCLUDE (action) FROM ({silver_sql.SILVER_UPSERT_SQL})"
-    assert_matches_sql(refresh.live_silver(spark, lake).read().drop("action"), silver_rows, **tables)
+    silver = refresh.live_silver(spark, lake).read().drop("action")
+    assert_matches_sql(silver, silver_rows, **tables)
     gold = refresh.live_gold(spark, lake).read()
     assert_matches_sql(gold, streams_sql.INCREMENTAL_REFRESH_SQL, **tables)
 
 
 def test_a_revised_api_hour_can_lower_a_day_but_an_older_answer_cannot(spark, lake, deliver):
-    first = response(1, api_body([at(1, 0), at(1, 1), at(2)], precipitation=[5, 5, 5]), fetched_at=at(3))
+    wet_hours = api_body([at(1, 0), at(1, 1), at(2)], precipitation=[5, 5, 5])
+    first = response(1, wet_hours, fetched_at=at(3))
     revision = response(2, api_body([at(1, 1)], precipitation=[None]), fetched_at=at(5))
     outdated = response(3, api_body([at(1, 1), at(1, 2)], precipitation=[9, 1]), fetched_at=at(4))
     parts = [[first, revision], [response(4, "", status=502)], [outdated]]
@@ -151,7 +153,8 @@ def test_a_revised_api_hour_can_lower_a_day_but_an_older_answer_cannot(spark, la
 
 
 def test_each_arriving_file_is_loaded_once_however_old_it_is(spark, lake, deliver):
-    parts = [{"bad.csv": b"x"}, {"a.csv": station_file(), "a.txt": b"x"}, {"copy.csv": station_file()}]
+    good = station_file()
+    parts = [{"bad.csv": b"x"}, {"a.csv": good, "a.txt": b"x"}, {"copy.csv": good}]
     deliver(parts, lambda inbox: files.start_file_loads(inbox, catalog(spark), lake))
     whole = builders.files(spark, parts[0] | parts[1] | parts[2])
     tables = {"station_files": whole, "stations": catalog(spark)}
@@ -172,7 +175,8 @@ def test_each_request_is_answered_once(spark, lake, deliver, small_forest, tmp_p
         [small_frame(spark, part, FORECAST_REQUESTS) for part in parts],
         lambda inbox: forecasts.start_answering(inbox, gold, lake),
     )
-    (forecast,) = tuples(small_forest.score(gold.where("record_id = 0")), "probability", "will_rain", "status")
+    scored = small_forest.score(gold.where("record_id = 0"))
+    (forecast,) = tuples(scored, "probability", "will_rain", "status")
     assert tuples(forecasts.answer_log(gold, lake).read()) == [
         (1, None, 0, "S0", day(1), *forecast),
         (2, None, 0, "S0", day(1), *forecast),

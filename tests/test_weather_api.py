@@ -56,7 +56,8 @@ def test_the_audit_counts_hours_and_puts_the_status_first(spark):
 
 def test_hours_reach_bronze_as_plain_csv_and_failures_are_listed(spark, lake):
     hours = ingest_api_responses(responses(spark, [response(1, GOOD), response(2, "", 429)]), lake)
-    assert tuples(hours, "position", "time", "temperature_2m") == [(1, at(1), 20.5), (2, at(1, 1), None)]
+    temperatures = tuples(hours, "position", "time", "temperature_2m")
+    assert temperatures == [(1, at(1), 20.5), (2, at(1, 1), None)]
     assert set(tuples(spark.read.text(lake.api_hours))) == {
         (",".join(weather_api.API_HOURS.names),),
         ("1,1,T001,2026-01-01T00:00,20.5,1.0,1.0,1.0,7.2,1.0",),
