@@ -12,11 +12,11 @@ from garoa.models.preparation import HOLDOUT_START
 from garoa.operators import climate, profiling
 from garoa.plans import forecasting, ingestion, layers, publishing, refresh, training
 from garoa.plans.lake import Lake
-from garoa.schemas import FORECAST_REQUESTS, READINGS
+from garoa.schemas import FORECAST_REQUESTS, GOLD, ORIGIN, READINGS
 from garoa.session import build_session, small_frame
 from garoa.sources import weather_api
 from garoa.sources.catalog import read_catalog
-from garoa.sources.storage import require_path
+from garoa.sources.storage import exists, require_path
 from garoa.streaming.readings import start_lake_refresh
 from garoa.streaming.runner import Inbox
 
@@ -58,11 +58,15 @@ _OPTIONS = {
 
 
 def _gold(spark: SparkSession, options: Options) -> DataFrame:
-    if not options.live:
-        return options.lake.gold.read(spark)
-    table = refresh.live_gold(spark, options.lake)
-    require_path(spark, table.path, "live gold")
-    return table.read()
+    """The live gold if asked for, else the built one: its Parquet, or failing that its CSV."""
+    if options.live:
+        table = refresh.live_gold(spark, options.lake)
+        require_path(spark, table.path, "live gold")
+        return table.read()
+    built = options.lake.gold
+    if exists(spark, built.parquet):
+        return built.read(spark)
+    return built.read_with_fallback(spark, GOLD, optional=ORIGIN)[0]
 
 
 def _build_lake(spark: SparkSession, options: Options) -> DataFrame:

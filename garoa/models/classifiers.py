@@ -21,16 +21,17 @@ from garoa.functions.weather import RAIN_THRESHOLD
 from garoa.models.preparation import FeatureStatistics, TrainingSet
 from garoa.operators.metrics import with_decision
 from garoa.schemas import DOUBLE, LABEL, TEXT, schema_of
-from garoa.session import materialize, small_frame
+from garoa.session import materialize, run_together, small_frame
 
 SEED = 42
 LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7}
 FOREST_SETTINGS = {"numTrees": 150, "maxDepth": 6, "minInstancesPerNode": 4}
 BOOSTING_SETTINGS = {"maxIter": 120, "maxDepth": 4, "stepSize": 0.04}
 
-# Tree fits run one job per tree level, so a task should have enough rows to be worth starting, and
-# no more than it can keep in memory.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 250_000
+# The least and most rows per task. A fit runs one job per tree level, so a task should be worth
+# starting, yet fit in memory. A forest works on all its trees at once, and boosting on one.
+_FOREST_TASK_ROWS = (2_000, 250_000)
+_BOOSTING_TASK_ROWS = (10_000, 1_000_000)
 # Tells MLlib that there are two classes, whichever of them the training rows hold.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # A direction with a smaller share of the variance than this is rounding noise.
@@ -124,13 +125,26 @@ def fit_forest(training: TrainingSet, **settings: float) -> TreeModel:
     estimator = RandomForestClassifier(
         **(FOREST_SETTINGS | settings), featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
-    return TreeModel(features=training.features, classifier=estimator.fit(_tree_examples(training)))
+    forest = estimator.fit(_tree_examples(training, *_FOREST_TASK_ROWS))
+    return TreeModel(features=training.features, classifier=forest)
 
 
 def fit_boosted(training: TrainingSet, **settings: float) -> TreeModel:
     """Gradient-boosted trees with log loss; ``settings`` override ``BOOSTING_SETTINGS``."""
-    estimator = GBTClassifier(**(BOOSTING_SETTINGS | settings), lossType="logistic", seed=SEED)
-    return TreeModel(features=training.features, classifier=estimator.fit(_tree_examples(training)))
+    return fit_boosted_variants(training, [settings])[0]
+
+
+def fit_boosted_variants(
+    training: TrainingSet, variants: Iterable[dict[str, float]]
+) -> list[TreeModel]:
+    """:func:`fit_boosted` for each of several settings, side by side on the same examples."""
+    examples = _tree_examples(training, *_BOOSTING_TASK_ROWS)
+
+    def fit(settings: dict[str, float]) -> TreeModel:
+        estimator = GBTClassifier(**(BOOSTING_SETTINGS | settings), lossType="logistic", seed=SEED)
+        return TreeModel(features=training.features, classifier=estimator.fit(examples))
+
+    return run_together(examples.sparkSession, fit, variants)
 
 
 def _vector(values: Iterable[Column]) -> Column:
@@ -141,7 +155,7 @@ def _label() -> Column:
     return F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
 
 
-def _tree_examples(training: TrainingSet) -> DataFrame:
+def _tree_examples(training: TrainingSet, least_per_task: int, most_per_task: int) -> DataFrame:
     """Training examples, laid out by their content alone and checkpointed.
 
     MLlib draws its random samples by partition and position. Without a fixed layout, the same seed
@@ -152,8 +166,8 @@ def _tree_examples(training: TrainingSet) -> DataFrame:
         raise ValueError("there are no training rows")
     cores = training.rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        min(cores, math.ceil(training.row_count / _MIN_ROWS_PER_TASK)),
-        math.ceil(training.row_count / _MAX_ROWS_PER_TASK),
+        min(cores, math.ceil(training.row_count / least_per_task)),
+        math.ceil(training.row_count / most_per_task),
     )
     # Hashing the whole gold row, load order included, keeps a crowd of copies out of one task.
     fingerprint = F.xxhash64(*sorted(training.rows.columns)).alias("fingerprint")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garoa.models.classifiers import RainModel, fit_boosted, fit_logistic
+from garoa.models.classifiers import RainModel, fit_boosted_variants, fit_logistic
 from garoa.models.preparation import HOLDOUT_START, TrainingSet, prepare_training, split_by_time
 from garoa.operators.metrics import shown_skill
 from garoa.operators.ordering import rank_report
@@ -76,13 +76,12 @@ def tune_boosting(
     before_holdout, _ = split_by_time(gold, holdout_start)
     fitting, validation = split_by_time(before_holdout, validation_start)
     training = prepare_training(fitting)
-
-    def attempt(setting: tuple[int, float]) -> _Trial:
-        depth, rate = setting
-        model = fit_boosted(training, maxDepth=depth, stepSize=rate)
-        return _Trial((depth, rate, training.row_count), model, validation)
-
-    trials = run_together(spark, attempt, product(depths, learning_rates))
+    grid = list(product(depths, learning_rates))
+    variants = [{"maxDepth": depth, "stepSize": rate} for depth, rate in grid]
+    trials = [
+        _Trial((*setting, training.row_count), model, validation)
+        for setting, model in zip(grid, fit_boosted_variants(training, variants))
+    ]
     report = _measure(spark, trials, schema_of(max_depth=INT, learning_rate=DOUBLE, fit_rows=LONG))
     return (
         rank_report(report, [F.desc_nulls_last("roc_auc"), "max_depth", "learning_rate"])

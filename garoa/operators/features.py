@@ -119,8 +119,9 @@ def revised_features(
     day, first_change = F.col("date"), F.col("first_change")
     horizon = F.date_sub(first_change, lookback_days)
     changes = changed.groupBy("station_id").agg(F.min(day).alias("first_change"))
-    earliest = changes.agg(F.min(horizon)).first()[0] or date.max
-    rows = read_since(earliest).join(changes, "station_id").where(day >= horizon)
+    earliest = changes.agg(F.min(first_change)).first()[0] or date.max
+    start = date.fromordinal(max(earliest.toordinal() - lookback_days, 1))
+    rows = read_since(start).join(changes, "station_id").where(day >= horizon)
 
     has_enough = (F.count("*") >= LONG_WINDOW) & F.bool_or(~is_dry(F.col("precip_mm")))
     settled = rows.where(day < first_change).groupBy("station_id").agg(has_enough.alias("enough"))

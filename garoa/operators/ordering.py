@@ -1,4 +1,4 @@
-"""Positions in a total order."""
+"""Ordering rows, and their positions in a total order."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,12 +6,20 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.schemas import INT, LONG, schema_of
+from garoa.schemas import INT, LONG, STATION_DAY, schema_of
 from garoa.session import materialize, small_frame
 
 Order = Sequence[Column | str]
 
 
+def in_series_order(days: DataFrame) -> DataFrame:
+    """Lay rows out for writing: evenly sized files, each sorted by station and date.
+
+    Such files compress well and let a reader skip to a station. A very large station is split.
+    """
+    return days.hint("rebalance", "station_id").sortWithinPartitions(*STATION_DAY)
+
+
 def with_position(df: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number the rows of a table of any size from 1, without moving them into one task.
 

@@ -8,7 +8,7 @@ streak began. Both ways give the same values.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from garoa.operators.relational import broadcast_if_few
 
 # A series with more rows than this, some 137 years of days, is cut into blocks.
 LONG_SERIES_ROWS = 50_000
-# How many rows back or ahead a lag, lead or rolling window may look.
-REACH = 6
 
 _MAX_LISTED_STATIONS = 1_000
 _MAX_ROWS_PER_TASK = 1_000_000
@@ -34,11 +32,12 @@ class Series:
     """The row's place in its series, from 1."""
     streak: Column
     """How many consecutive rows ending here meet the streak condition."""
+    offsets: set[int] = field(default_factory=lambda: {0})
+    """The lags asked for so far, leads being negative. They decide how far blocks overlap."""
 
     def lag(self, value: Column, rows: int = 1) -> Column:
         """The value that many rows earlier, or null at the start of the series."""
-        if abs(rows) > REACH:
-            raise ValueError(f"a series window reaches at most {REACH} rows, not {abs(rows)}")
+        self.offsets.add(rows)
         return F.lag(value, rows).over(self.window)
 
     def lead(self, value: Column, rows: int = 1) -> Column:
@@ -138,18 +137,22 @@ def _derive_in_blocks(
     def block_at(offset: int) -> Column:
         return F.floor((index + offset) / block_rows)
 
+    window = Window.partitionBy("station_id", "_block").orderBy(index)
+    streak = _streak(window, index, streak_while, F.coalesce("_earlier_break", "_origin"))
+    series = Series(window, index - F.col("_origin"), streak)
+    columns = derive(series)
+
+    # A row is copied to each neighbouring block whose windows reach it.
+    needed_in = F.sequence(block_at(min(series.offsets)), block_at(max(series.offsets)))
     carried = _carried_into_blocks(numbered.withColumn("_home", block_at(0)), streak_while)
-    padded = numbered.withColumn("_block", F.explode(F.sequence(block_at(-REACH), block_at(REACH))))
     same_block = [F.equal_null("station_id", "_station"), F.col("_block") == F.col("_home")]
     # An explicit number, or adaptive execution would merge the blocks back into a few tasks.
     tasks = max(days.sparkSession.sparkContext.defaultParallelism, row_count // _MAX_ROWS_PER_TASK)
-
-    window = Window.partitionBy("station_id", "_block").orderBy(index)
-    streak = _streak(window, index, streak_while, F.coalesce("_earlier_break", "_origin"))
     return (
-        padded.join(broadcast_if_few(carried), same_block)
+        numbered.withColumn("_block", F.explode(needed_in))
+        .join(broadcast_if_few(carried), same_block)
         .repartition(tasks, "station_id", "_block")
-        .withColumns(derive(Series(window, index - F.col("_origin"), streak)))
+        .withColumns(columns)
         .where(F.col("_block") == block_at(0))
         .drop("_index", "_block", *carried.columns)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from garoa.operators import quality
 from garoa.operators.daily import roll_up, silver_by_source
 from garoa.operators.features import build_gold
+from garoa.operators.ordering import in_series_order
 from garoa.operators.stations import DECLARED_COLUMNS, with_station_attributes
 from garoa.plans.ingestion import ingest_archives
 from garoa.plans.lake import Lake, origin_columns
@@ -61,7 +62,7 @@ def write_silver(files: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
         lake.list_rejected("station_files", cleaned.rejected)
         if cleaned.usable.isEmpty():
             raise ValueError(f"no usable station file; see {lake.rejected('station_files')}")
-        return lake.silver.write(cleaned.silver)
+        return lake.silver.write(in_series_order(cleaned.silver))
 
 
 def write_gold(silver: DataFrame, lake: Lake) -> DataFrame:

@@ -18,9 +18,9 @@ class BatchLog:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as the output of one batch."""
+        """Store ``rows`` as the output of one batch, in no more files than their size calls for."""
         folder = f"{self.path}/batch_id={batch_id}"
-        rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
+        rows.select(self.schema.names).hint("rebalance").write.parquet(folder, mode="overwrite")
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""

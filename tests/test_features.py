@@ -127,9 +127,17 @@ def test_the_wet_threshold_can_be_changed(spark):
     assert tuples(gold, "rain_tomorrow", "rain_days_7d", "dry_days") == [(0, 0, 7), (0, 0, 8)]
 
 
-def test_windows_refuse_to_reach_further_than_blocks_overlap(messy):
-    with pytest.raises(ValueError, match="at most 6 rows"):
-        series.derive_unique(messy, lambda s: {"x": s.lag(F.col("lat"), 7)}, F.lit(True))
+def test_blocks_overlap_as_far_as_custom_windows_reach(messy):
+    def derive(station):
+        number = F.unix_date("date")
+        return {"month": station.rolling_mean(number, 30), "later": station.lead(number, 45)}
+
+    whole, in_blocks = (
+        series.derive_in_series(messy, derive, F.lit(True), LOAD_ORDER, limit)
+        for limit in (10_000, 0)
+    )
+    assert not whole.dropna(subset=["month", "later"]).isEmpty()
+    assert_same_rows(in_blocks, whole)
 
 
 def rows_since(silver, start):
