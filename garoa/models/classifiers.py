@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -135,10 +135,12 @@ def fit_boosted(training: TrainingSet, **settings: float) -> TreeModel:
 
 
 def fit_boosted_variants(
-    training: TrainingSet, variants: Iterable[dict[str, float]]
+    training: TrainingSet, variants: Sequence[dict[str, float]]
 ) -> list[TreeModel]:
     """:func:`fit_boosted` for each of several settings, side by side on the same examples."""
-    examples = _tree_examples(training, *_BOOSTING_TASK_ROWS)
+    least, most = _BOOSTING_TASK_ROWS
+    # The fits share the cores, so each needs fewer tasks to keep them busy.
+    examples = _tree_examples(training, least * len(variants), most)
 
     def fit(settings: dict[str, float]) -> TreeModel:
         estimator = GBTClassifier(**(BOOSTING_SETTINGS | settings), lossType="logistic", seed=SEED)

@@ -78,4 +78,5 @@ class Lake:
         """Store what a job could not use, replacing the list of the same job or stream batch."""
         path = self.rejected(kind) + ("" if batch_id is None else f"/batch_id={batch_id}")
         rows.hint("rebalance").write.parquet(path, mode="overwrite")
-        logger.info("Rejected %s are listed in %s", kind, path)
+        if count := rows.sparkSession.read.schema(rows.schema).parquet(path).count():
+            logger.warning("Rejected %s: %d, listed in %s", kind, count, path)

@@ -38,7 +38,7 @@ def test_one_member_may_serve_two_stations(spark):
     ]
 
 
-def test_unreadable_archives_are_listed_and_stop_nothing(spark, lake):
+def test_unreadable_archives_are_listed_and_stop_nothing(spark, lake, caplog):
     sound = zipped({"a_T001_x": b"payload"}, zipfile.ZIP_STORED)
     damaged = {
         "cut.zip": sound[:-30],
@@ -50,6 +50,7 @@ def test_unreadable_archives_are_listed_and_stop_nothing(spark, lake):
     assert tuples(bronze, "archive_name") == [("sound.zip",)]
     listed = spark.read.parquet(lake.rejected("archives"))
     assert tuples(listed, "archive_name") == [(name,) for name in damaged]
+    assert "Rejected archives: 4" in caplog.text
 
 
 def test_a_rerun_adds_nothing_and_a_new_version_replaces_the_old(spark, lake):
