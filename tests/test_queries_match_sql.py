@@ -15,14 +15,14 @@ def _queries_with_sql():
         queries = importlib.import_module(f"garoa.queries.{area}")
         statements = importlib.import_module(f"garoa.queries.{area}_sql")
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if sql := getattr(statements, f"{name.removesuffix('_sql').upper()}_SQL", None):
+            sql = getattr(statements, f"{name.removesuffix('_sql').upper()}_SQL", None)
+            if sql and inspect.getmodule(query) is queries:
                 yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, sql, data_dir)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
 @pytest.mark.parametrize(
