@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from garoa.functions.weather import WET_DAY_MM
 from garoa.plans.lake import Lake
 from garoa.schemas import PUBLISHED_GOLD
+from garoa.sources.storage import qualified
 
 NAMESPACE = "weather"
 TABLE = "gold_features_rain_d1"
@@ -31,7 +32,9 @@ def publish_gold(gold: DataFrame, lake: Lake, namespace: str = NAMESPACE) -> str
     metastore. Publishing again replaces the rows; dropping the table leaves the files.
     """
     spark = gold.sparkSession
-    name, folder = f"{namespace}.{TABLE}", f"{lake.published}/{TABLE}"
+    # The catalog would take a relative path to be inside its warehouse folder.
+    home = qualified(spark, lake.published)
+    name, folder = f"{namespace}.{TABLE}", f"{home}/{TABLE}"
     registered = spark.catalog.tableExists(name)
     if registered:
         _check_replaceable(spark, name)
@@ -42,7 +45,7 @@ def publish_gold(gold: DataFrame, lake: Lake, namespace: str = NAMESPACE) -> str
     # The namespace gets a folder of its own, because dropping a namespace deletes that folder.
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
-        {"namespace": namespace, "folder": f"{lake.published}/{namespace}.db"},
+        {"namespace": namespace, "folder": f"{home}/{namespace}.db"},
     )
     if registered:
         spark.sql(

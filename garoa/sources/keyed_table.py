@@ -10,7 +10,8 @@ have one writer at a time.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from pathlib import PurePosixPath
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ BY_MONTH = Partitioning("month", "left(string(date), 7)")
 BY_STATION_HASH = Partitioning("bucket", "string(pmod(xxhash64(station_id), 16))")
 
 
+class _Pending(NamedTuple):
+    """A merge whose new partitions are staged, but perhaps not all in place yet."""
+
+    staging_name: str
+    partitions: list[str]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key. It reads as empty until something is written."""
@@ -59,8 +67,8 @@ class KeyedTable:
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        in_flight = (self._pending() or {}).get("partitions", [])
-        return sorted({*self._folders(self.path), *in_flight})
+        pending = self._pending()
+        return sorted({*self._folders(self.path), *(pending.partitions if pending else ())})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. The calendar bounds how many there can be."""
@@ -70,8 +78,8 @@ class KeyedTable:
         """The table, or only the given partitions of it."""
         rows = self._scan(self.path, partitions)
         if pending := self._pending():
-            settled = rows.where(~F.col(self.partitioning.name).isin(pending["partitions"]))
-            rows = settled.unionByName(self._scan(pending["staging"], partitions))
+            settled = rows.where(~F.col(self.partitioning.name).isin(pending.partitions))
+            rows = settled.unionByName(self._scan(self._staged(pending), partitions))
         return rows.select(self.schema.names)
 
     def upsert(self, changes: DataFrame) -> None:
@@ -98,7 +106,7 @@ class KeyedTable:
     ) -> None:
         """Replace the partitions that ``changes`` touches by ``combine(their rows, changes)``."""
         if pending := self._pending():
-            self._publish(**pending)
+            self._publish(pending)
         with cached(changes):
             partitions = self.partitions_of(changes)
             if not partitions:
@@ -108,20 +116,27 @@ class KeyedTable:
                 # Only new partitions: a stop can lose nothing, so there is no need for staging.
                 self._overwrite(merged, self.path, "dynamic")
                 return
-            with storage.scratch_folder(self.spark, f"{self.path}.staging") as staging:
+            with storage.scratch_folder(self.spark, self._staging_area) as staging:
                 self._overwrite(merged, staging, "static")
-                note = json.dumps({"staging": staging, "partitions": partitions})
-                storage.write_text(self.spark, self._note, note)
-                self._publish(staging, partitions)
+                pending = _Pending(PurePosixPath(staging).name, partitions)
+                storage.write_text(self.spark, self._note, json.dumps(pending._asdict()))
+                self._publish(pending)
 
     @property
     def _note(self) -> str:
         return f"{self.path}/_PENDING"
 
-    def _pending(self) -> dict | None:
-        if not storage.exists(self.spark, self._note):
-            return None
-        return json.loads(storage.read_text(self.spark, self._note) or "null")
+    @property
+    def _staging_area(self) -> str:
+        return f"{self.path}.staging"
+
+    def _pending(self) -> _Pending | None:
+        note = storage.exists(self.spark, self._note) and storage.read_text(self.spark, self._note)
+        return _Pending(**json.loads(note)) if note else None
+
+    def _staged(self, pending: _Pending) -> str:
+        folder = f"{self._staging_area}/{pending.staging_name}"
+        return storage.require_path(self.spark, folder, "the staged rows of an unfinished merge")
 
     def _folders(self, root: str) -> dict[str, str]:
         """The folder of each partition under ``root``."""
@@ -150,10 +165,11 @@ class KeyedTable:
         writer = rows.write.option("partitionOverwriteMode", scope)
         writer.parquet(root, mode="overwrite", partitionBy=self.partitioning.name)
 
-    def _publish(self, staging: str, partitions: Sequence[str]) -> None:
-        self._overwrite(self._scan(staging), self.path, "dynamic")
+    def _publish(self, pending: _Pending) -> None:
+        staged = self._staged(pending)
+        self._overwrite(self._scan(staged), self.path, "dynamic")
         # A dynamic overwrite passes over a partition that no longer has any row.
-        for emptied in set(partitions) - self._folders(staging).keys():
+        for emptied in set(pending.partitions) - self._folders(staged).keys():
             folder = f"{self.path}/{self.partitioning.name}={emptied}"
             small_frame(self.spark, [], self.schema).write.parquet(folder, mode="overwrite")
         storage.write_text(self.spark, self._note, "")

@@ -1,6 +1,7 @@
 """Upserts into partitioned Parquet, also when they are interrupted."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -60,21 +61,36 @@ def test_a_merge_that_fails_changes_nothing(table):
     assert tuples(table.read()) == STORED
 
 
-def test_a_stop_between_dropping_and_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
-    def drop_then_stop(self, staging, partitions):
+@pytest.fixture
+def interrupted(table, monkeypatch):
+    """The table after a merge stopped between dropping January and moving the new January in."""
+
+    def drop_then_stop(self, pending):
         shutil.rmtree(Path(self.path, "month=2026-01"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "_publish", drop_then_stop)
-        table.upsert(changes(table, ("A", day(2), 9)))
-    assert tuples(table.read()) == [STORED[0], ("A", day(2), 9), STORED[2]]
+        table.upsert(changes(table, ("A", day(2), 9), ("A", day(40), 6)))
+    return table
+
 
-    table.upsert(changes(table, ("A", day(40), 7)))
-    on_disk = spark.read.parquet(table.path).drop("month")
+def test_a_stop_in_the_middle_of_a_merge_loses_nothing(spark, interrupted):
+    assert interrupted.partitions() == ["2026-01", "2026-02"]
+    assert tuples(interrupted.read()) == [STORED[0], ("A", day(2), 9), ("A", day(40), 6)]
+
+    interrupted.upsert(changes(interrupted, ("A", day(40), 7)))
+    on_disk = spark.read.parquet(interrupted.path).drop("month")
     assert tuples(on_disk) == [STORED[0], ("A", day(2), 9), ("A", day(40), 7)]
 
 
+def test_an_unfinished_merge_without_its_staged_rows_is_an_error(spark, interrupted, tmp_path):
+    copy = replace(interrupted, path=str(shutil.copytree(interrupted.path, tmp_path / "copy")))
+    with pytest.raises(FileNotFoundError, match="unfinished merge"):
+        copy.upsert(changes(copy, ("A", day(70), 1)))
+    assert tuples(spark.read.parquet(copy.path).drop("month")) == [STORED[2]]
+
+
 def test_merging_a_feed_replaces_days_whole_and_is_repeatable(spark, lake):
     seed_silver(history(spark, silver_rows([1, 1, 2], temp_avg=[1.0, 2.0, 3.0])), lake)
     readings = feed(spark, [reading(1, at(2), temp=None), reading(2, at(3), temp=5.0)])

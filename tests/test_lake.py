@@ -1,5 +1,6 @@
 """Whole-lake builds and the published table."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,8 +89,8 @@ def test_gold_from_the_archives_equals_unzipping_and_deriving_by_hand(spark, dat
 
 def test_publishing_again_replaces_the_rows_and_dropping_keeps_the_files(spark, lake):
     gold = build_gold(history(spark, silver_rows(range(1, 10))), ["record_id"])
-    elsewhere = Lake(f"{lake.root} it's elsewhere")
-    for rows, place in ((gold.limit(1), elsewhere), (gold.limit(2), lake), (gold, lake)):
+    elsewhere = Lake(os.path.relpath(f"{lake.root} it's elsewhere"))
+    for rows, place in ((gold.limit(1), elsewhere), (gold.limit(2), elsewhere), (gold, lake)):
         name = publishing.publish_gold(rows.select(sorted(gold.columns)), place, "republished")
         assert spark.table(name).count() == rows.count()
     assert spark.table(name).schema == PUBLISHED_GOLD
