@@ -3,5 +3,3 @@
 Raw hourly files (bronze) become one row per station and day (silver), which becomes a table of
 time-series features (gold) for reports, crop studies and rain classifiers.
 """
-
-__version__ = "0.1.0"

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.operators.relational import first_per_key, last_per_key
+from garoa.operators.relational import first_per_key, last_per_key, prefiltered
 
 STATION_NOT_FOUND = "station not found"
 DATE_NOT_FOUND = "date not found"
@@ -45,8 +45,8 @@ def answer_requests(
 
     order = ["date", *tie_break]
     rows = gold.withColumns({"_code": F.upper("station_id"), "_day": F.col("date")})
-    of_station = rows.join(asked.select("_code").distinct(), "_code", "left_semi")
-    of_day = rows.join(asked.select("_code", "_day").distinct(), ["_code", "_day"], "left_semi")
+    of_station = prefiltered(rows, asked, ["_code"])
+    of_day = prefiltered(rows, asked, ["_code", "_day"])
     record = F.struct(*gold.columns)
     latest = last_per_key(of_station, ["_code"], order).select("_code", record.alias("_latest"))
     dated = first_per_key(of_day, ["_code", "_day"], order).select(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # At up to a few hundred bytes per key, this many rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 200_000
+# So do this many eight-byte hashes.
+MAX_BROADCAST_HASHES = 1_000_000
 # The usual size of a Parquet row group, which only one task can read.
 _SPLIT_BYTES = 128 << 20
 
@@ -70,6 +72,19 @@ def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose key is in ``wanted``, and few others if that is cheap to arrange.
+
+    A semi-join ahead of an aggregation could send all of a hot key's rows to one task. This never
+    shuffles ``rows``: it broadcasts hashes of the wanted keys, or keeps every row if they are many.
+    """
+    digest = F.xxhash64(*keys)
+    digests = wanted.select(digest.alias("_digest")).distinct()
+    if digests.count() > MAX_BROADCAST_HASHES:
+        return rows
+    return rows.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share ``df`` among all cores ahead of costly work, if its files are too small to do that.
 

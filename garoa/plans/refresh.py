@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garoa.operators.daily import newest_days, silver_days
+from garoa.operators.daily import newest_days, roll_up, silver_days
 from garoa.operators.features import build_gold, is_complete, revised_features
 from garoa.operators.readings import READING_VERSION, current_readings, with_date
+from garoa.operators.relational import prefiltered
+from garoa.operators.stations import with_station_attributes
 from garoa.plans.lake import Lake, origin_columns
 from garoa.schemas import GOLD, READINGS, SILVER, STATION_DAY, STATION_TIME, TEXT, schema_of
 from garoa.session import cached
@@ -76,11 +78,16 @@ def merge_feed(feed: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
 
 
 def absorb_hours(hours: KeyedTable, arrivals: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Merge ``arrivals`` into a table of hours; return all hours of the station-days they touch."""
+    """Merge ``arrivals`` into a table of hours, and roll up again the station-days they touch.
+
+    A revised hour may lower a day's sum or maximum, so a stored day cannot simply be adjusted.
+    """
     hours.upsert_newest(arrivals, version)
     touched = with_date(arrivals).select(*STATION_DAY).distinct()
     stored = with_date(hours.read(hours.partitions_of(arrivals)))
-    return stored.join(touched, list(STATION_DAY), "left_semi")
+    days = roll_up(prefiltered(stored, touched, STATION_DAY), hour_count=F.count("*"))
+    # An inner join, because the optimizer may move a semi-join in front of the aggregation.
+    return days.join(touched, list(STATION_DAY))
 
 
 def fold_readings(arrivals: DataFrame, catalog: DataFrame, lake: Lake) -> None:
@@ -100,7 +107,7 @@ def fold_readings(arrivals: DataFrame, catalog: DataFrame, lake: Lake) -> None:
         return gold.without(stored, revised).unionByName(revised.where(is_complete()))
 
     with cached(current_readings(arrivals)) as readings:
-        hours = absorb_hours(live_readings(spark, lake), readings, READING_VERSION)
-        with cached(silver_days(hours, catalog)) as days:
+        measures = absorb_hours(live_readings(spark, lake), readings, READING_VERSION)
+        with cached(with_station_attributes(measures, catalog).select(SILVER.names)) as days:
             upsert_days(silver, days)
             gold.merge(revised_features(silver_since, days).select(GOLD.names), replace_rows)

@@ -158,8 +158,9 @@ class KeyedTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
+        name = self.partitioning.name
         with_partition = rows.select(*self.schema.names, self.partitioning.value)
-        return with_partition.hint("rebalance", self.partitioning.name)
+        return with_partition.hint("rebalance", name).sortWithinPartitions(name, *self.keys)
 
     def _overwrite(self, rows: DataFrame, root: str, scope: Literal["static", "dynamic"]) -> None:
         writer = rows.write.option("partitionOverwriteMode", scope)

@@ -127,7 +127,7 @@ def _typed(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Dat
     a generated method too long for the JVM ever to compile.
     """
     parsed, columns = {}, {}
-    for kind in {field.dataType for field in schema}:
+    for kind in dict.fromkeys(field.dataType for field in schema):
         names = [field.name for field in schema if field.dataType == kind]
         cells = F.array(*(F.col("cells")[schema.names.index(name)] for name in names))
         values = f"{kind.typeName()}_values"

@@ -1,10 +1,8 @@
 """The stream of logged weather API answers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from garoa.operators.daily import roll_up
 from garoa.plans.lake import Lake
 from garoa.plans.refresh import absorb_hours
 from garoa.schemas import (
@@ -38,18 +36,13 @@ def api_days(spark: SparkSession, lake: Lake) -> KeyedTable:
 
 
 def start_api_refresh(spark: SparkSession, responses: Inbox, lake: Lake) -> StreamingQuery:
-    """Maintain :func:`api_days`, listing unusable responses.
-
-    A revised hour may lower a day's sum or maximum, so the touched days are rolled up again from
-    the stored hours instead of being adjusted.
-    """
+    """Maintain :func:`api_days`, in which newer answers replace hours; list unusable responses."""
     hours, days = api_hours(spark, lake), api_days(spark, lake)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         lake.list_rejected("arriving_responses", weather_api.unusable_responses(batch), batch_id)
         with cached(weather_api.station_hours(batch)) as arrivals:
-            touched = absorb_hours(hours, arrivals, weather_api.ANSWER_VERSION)
-            days.upsert(roll_up(touched, hour_count=F.count("*")))
+            days.upsert(absorb_hours(hours, arrivals, weather_api.ANSWER_VERSION))
 
     stream = responses.rows(spark, API_RESPONSES)
     return responses.start(stream, refresh, lake.checkpoint("api_days"))

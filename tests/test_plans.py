@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from garoa.operators import relational
 from garoa.operators.lookup import answer_requests
 from garoa.operators.relational import MAX_BROADCAST_KEYS, broadcast_if_few, lookup_join, spread
 from garoa.queries import climate, gold, ingestion, silver
@@ -84,6 +85,14 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, spark_settings, plan_
         assert ("BroadcastExchange" in plan_of(joined)) == expected
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
+def test_a_prefilter_keeps_every_row_rather_than_shuffle(spark, monkeypatch, plan_of, limit, kept):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_HASHES", limit)
+    rows = relational.prefiltered(spark.range(100), spark.range(3), ["id"])
+    assert "SortMergeJoin" not in plan_of(rows)
+    assert sorted(row.id for row in rows.collect()) == list(range(kept))
+
+
 def test_only_a_small_input_is_spread(spark):
     large, small = spark.range(10**12), spark.range(1000, numPartitions=1)
     assert spread(large) is large
