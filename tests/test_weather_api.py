@@ -3,6 +3,7 @@
 import io
 import urllib.error
 import urllib.request
+import urllib.response
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -100,6 +101,15 @@ def test_each_distinct_request_is_called_once_and_logged(spark, lake):
     }
 
 
+def test_a_call_passes_on_the_url_and_timeout(monkeypatch):
+    def answer(url, timeout):
+        return urllib.response.addinfourl(io.BytesIO(f"{url} {timeout} °C".encode()), {}, url, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    status, body = weather_api.http_get({"url": "https://api.invalid"}, 20)
+    assert (status, body) == (200, "https://api.invalid 20 °C")
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [
