@@ -35,9 +35,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once even if ``use`` reads it for every array element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -49,9 +49,9 @@ def identified(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return docs
-    row = F.struct(*map(named, docs.columns))
-    winner = F.max_by(row, F.struct("text", F.to_json(row).alias("rest")))
-    return docs.groupBy("doc_id").agg(winner.alias("row")).select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    winner = F.max_by("row", F.struct("row.text", F.to_json("row").alias("rest")))
+    return rows.groupBy("doc_id").agg(winner.alias("row")).select("row.*")
 
 
 def text_slices(

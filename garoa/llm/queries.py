@@ -1,15 +1,31 @@
 """Ready-made queries that apply each operator to a whole table in a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garoa.llm import pieces, quality_rules, token_files
+from garoa.llm import (
+    decontamination,
+    jaccard_join,
+    passages,
+    pieces,
+    prefix_counts,
+    quality_rules,
+    rule_ensemble,
+    token_files,
+    toxicity,
+    warc,
+)
 from garoa.llm.corpus import tokenizer_path
+from garoa.llm.labelled import in_fold
 from garoa.llm.tables import read_table
 from garoa.session import new_workspace
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
+WORD_TOKENIZER, CONTEXT_TOKENS = "word_bpe_49k.json", 2048
+# The number of folds and the one whose labels each classifier never sees.
+TOXICITY_HOLDOUT, QUALITY_HOLDOUT = (4, 2), (5, 0)
+QUALITY_THRESHOLD = 0.3
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +63,84 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "failed_rules",
         "policy_version",
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word quotations of which benchmark items."""
+    found = decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC bundles, and describe each record as it is read back."""
+    path = new_workspace(spark)
+    warc.write_archive(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archive(spark, path).select(
+        "page_id",
+        F.coalesce(F.length("payload"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents are at least 0.8 alike."""
+    return jaccard_join.jaccard_join(read_table(spark, data_dir, "documents")).classes()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one nearly has too."""
+    lengths = F.transform("passages", lambda each: each["end_word"] - each["first_word"])
+    return passages.report_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.size("passages") > 0).alias("has_repeats"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_words_removed"),
+        "passages",
+        "text",
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    tokens = prefix_counts.total_tokens(F.col("prefix_tokens"))
+    return prefix_counts.prefix_tables(docs, tokenizer_path(WORD_TOKENIZER)).select(
+        "doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > CONTEXT_TOKENS).alias("over_limit")
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that the folder's labelled documents teach, but for the held-out quarter."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    score = toxicity_model(spark, data_dir).score().alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", score)
+    return _decided(scored, in_fold(*TOXICITY_HOLDOUT), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, and whether its label was held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*QUALITY_HOLDOUT)
+    model = rule_ensemble.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _decided(model.score(docs), held_out, QUALITY_THRESHOLD)
+
+
+def _decided(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.llm.corpus import text_or_empty
+from garoa.llm.corpus import let, text_or_empty
 
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -28,11 +28,6 @@ def measure(docs: DataFrame, *carried: str) -> DataFrame:
     return docs.select(*carried, F.inline_outer(counts))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value once even if ``use`` reads it for every array element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _counts(text: Column) -> Column:
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -62,7 +57,7 @@ def _counts(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), count)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), count)
 
 
 def _repeat_words(words: Column) -> Column:
@@ -72,10 +67,10 @@ def _repeat_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        return F.when(all_differ, 0).otherwise(_let(F.sort_array(placed), _words_in_twins))
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), _words_in_twins))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
 
 
 def _words_in_twins(ordered: Column) -> Column:
