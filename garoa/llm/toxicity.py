@@ -5,8 +5,8 @@ as in Joulin et al. (2017). A misspelling that training never saw thus shares mo
 with the word that it imitates.
 
 Insults are a tiny share of a toxic text, and a vector for every n-gram would sooner memorise the
-rest. So Spark first counts in how many documents of each class each n-gram occurs, and only those
-that are clearly commoner in toxic ones get a vector. The others are zero, but count in the average.
+rest. So Spark first counts each n-gram's uses in the documents of each class, and only those that
+are clearly commoner in toxic ones get a vector. The others are zero, but count in the average.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,7 +36,9 @@ _SLICE_BYTES = 512 << 10
 # The G statistic that about one in 100,000 n-grams exceeds by chance, and how many times commoner
 # in toxic documents an n-gram must be.
 _LEAST_EVIDENCE, _LEAST_LIFT = 20, 4
-_LEARNING_RATE = 0.4
+# A document has so many votes for an n-gram, one per use: a long one cannot outvote the others.
+_VOTES = 5
+_LEARNING_RATE = 0.3
 
 
 @dataclass(frozen=True)
@@ -154,20 +156,22 @@ def _gram_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for rows in text_slices(batches, _SLICE_BYTES):
         subwords = _Subwords(rows["text"])
         codes, grams = pd.factorize(subwords.hashes)
-        row, held, _ = subwords.count(codes)
-        counts = np.bincount(2 * held + rows["label"].to_numpy()[row], minlength=2 * len(grams))
+        row, held, uses = subwords.count(codes)
+        cells = 2 * held + rows["label"].to_numpy()[row]
+        counts = np.bincount(cells, np.minimum(uses, _VOTES), 2 * len(grams)).astype(np.int64)
         yield batch_of(_FREQUENCIES, gram=grams, clean=counts[::2], toxic=counts[1::2])
 
 
 def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that most surely mark toxic documents, and the toxic share of each one's."""
-    toxic_docs, docs = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    """The n-grams that most surely mark toxic documents, and the toxic share of their votes."""
+    label = F.col("label")
+    toxic_docs, clean_docs = sample.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
 
     def likelihood(toxic: Column, clean: Column) -> Column:
         parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
         return sum(parts, F.lit(0.0))
 
-    all_toxic, all_clean = F.lit(toxic_docs), F.lit(docs - toxic_docs)
+    all_toxic, all_clean = F.lit(float(_VOTES * toxic_docs)), F.lit(float(_VOTES * clean_docs))
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = likelihood(toxic, clean) + likelihood(all_toxic - toxic, all_clean - clean)
     best = (
@@ -197,7 +201,8 @@ def _train(
     An n-gram that clean documents hold too learns more slowly, so that it only supports others.
     """
     held, shares, offsets = bags
-    parameters, paces = (model.embeddings, model.weights, model.bias), (precisions[:, None] ** 2, 1, 1)
+    parameters = model.embeddings, model.weights, model.bias
+    paces = precisions[:, None] ** 3, 1, 1
     means, squares = ([np.zeros_like(each) for each in parameters] for _ in range(2))
     row, targets = rows_of(offsets), np.eye(2)[truth]
     for rate in np.linspace(_LEARNING_RATE, 0, epochs):
