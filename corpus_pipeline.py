@@ -6,8 +6,12 @@ on all that the stage before it kept. All but the last return the columns that t
 In every stage a document is known by its ``doc_id``: a row without one is left out, and of rows
 that share one, the one with the greatest text stays. A null text counts as empty, texts of any
 length are read whole, other columns may be null or have any name, and no documents give no rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from garoa.llm import decontamination, jaccard_join, passages, pieces, toxicity
 from garoa.llm.corpus import identified, scratch, stored, tokenizer_path
 from garoa.llm.queries import PIECE_MODEL, toxicity_model
 from garoa.llm.tables import read_table
+from garoa.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +61,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's documents through all stages, each written as Parquet and read again.
+
+    The last stage's rows stay at ``output``, or else in the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with scratch(spark) as folder:
         for name, stage in STAGES[:-1]:
             docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
         _, last_stage = STAGES[-1]
-        return stored(last_stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables, options.output)

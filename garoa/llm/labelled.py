@@ -20,6 +20,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
 
     They are picked by a hash of the id, so the sample does not depend on the tables' layout. Labels
     other than 0 and 1, and those of unknown documents, are ignored. Of conflicting labels, 1 wins.
+    The sample is stored, so the corpus's texts are scanned once however often a fit reads it.
     """
     chosen = stored(
         labels.where(F.col(target).isin(0, 1))
@@ -29,7 +30,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return identified(texts_of(docs).join(broadcast_if_few(chosen, max_rows), "doc_id"))
+    sample = texts_of(docs).join(broadcast_if_few(chosen, max_rows), "doc_id")
+    return identified(stored(sample.hint("rebalance")))
 
 
 def base_rate(positives: int, rows: int) -> float:
