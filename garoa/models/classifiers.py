@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from garoa.functions.weather import RAIN_THRESHOLD
 from garoa.models.preparation import FeatureStatistics, TrainingSet
 from garoa.operators.metrics import with_decision
+from garoa.operators.ordering import rank_report
 from garoa.schemas import DOUBLE, LABEL, TEXT, schema_of
 from garoa.session import materialize, run_together, small_frame
 
@@ -27,11 +28,14 @@ SEED = 42
 LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7}
 FOREST_SETTINGS = {"numTrees": 150, "maxDepth": 6, "minInstancesPerNode": 4}
 BOOSTING_SETTINGS = {"maxIter": 120, "maxDepth": 4, "stepSize": 0.04}
+TOP_FEATURES = 15
 
 # The least and most rows per task. A fit runs one job per tree level, so a task should be worth
 # starting, yet fit in memory. A forest works on all its trees at once, and boosting on one.
 _FOREST_TASK_ROWS = (2_000, 250_000)
-_BOOSTING_TASK_ROWS = (10_000, 1_000_000)
+_BOOSTING_TASK_ROWS = (20_000, 1_000_000)
+# Tasks grow from the least to the most rows once there are so many of them.
+_SMALL_FIT_TASKS = 8
 # Tells MLlib that there are two classes, whichever of them the training rows hold.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # A direction with a smaller share of the variance than this is rounding noise.
@@ -86,6 +90,15 @@ class TreeModel(RainModel):
         shares = self._by_feature(self.classifier.featureImportances.toArray().tolist())
         return small_frame(spark, shares, schema_of(feature=TEXT, importance=DOUBLE))
 
+    def ranked_features(self, spark: SparkSession) -> DataFrame:
+        """The importances with their ``position``: the greatest first, and ties by name."""
+        return rank_report(self.importances(spark), [F.desc("importance"), "feature"])
+
+    def top_features(self, spark: SparkSession, count: int = TOP_FEATURES) -> DataFrame:
+        """The first of :meth:`ranked_features`, with the ``position`` in front."""
+        best = self.ranked_features(spark).where(F.col("position") <= count)
+        return best.select("position", "feature", "importance")
+
     def _with_probability(self, gold: DataFrame) -> DataFrame:
         unwanted = {self.classifier.rawPredictionCol: "", self.classifier.predictionCol: ""}
         inputs = gold.withColumn("features", _vector(each.filled() for each in self.features))
@@ -138,9 +151,7 @@ def fit_boosted_variants(
     training: TrainingSet, variants: Sequence[dict[str, float]]
 ) -> list[TreeModel]:
     """:func:`fit_boosted` for each of several settings, side by side on the same examples."""
-    least, most = _BOOSTING_TASK_ROWS
-    # The fits share the cores, so each needs fewer tasks to keep them busy.
-    examples = _tree_examples(training, least * len(variants), most)
+    examples = _tree_examples(training, *_BOOSTING_TASK_ROWS)
 
     def fit(settings: dict[str, float]) -> TreeModel:
         estimator = GBTClassifier(**(BOOSTING_SETTINGS | settings), lossType="logistic", seed=SEED)
@@ -161,14 +172,13 @@ def _tree_examples(training: TrainingSet, least_per_task: int, most_per_task: in
     """Training examples, laid out by their content alone and checkpointed.
 
     MLlib draws its random samples by partition and position. Without a fixed layout, the same seed
-    would give another model whenever the same rows were stored in other files, or an executor was
-    lost during the hundreds of jobs of a fit.
+    would give another model whenever the same rows were stored in other files, the cluster had
+    another size, or an executor was lost during the hundreds of jobs of a fit.
     """
     if not training.row_count:
         raise ValueError("there are no training rows")
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        min(cores, math.ceil(training.row_count / least_per_task)),
+        min(_SMALL_FIT_TASKS, math.ceil(training.row_count / least_per_task)),
         math.ceil(training.row_count / most_per_task),
     )
     # Hashing the whole gold row, load order included, keeps a crowd of copies out of one task.
