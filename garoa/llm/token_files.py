@@ -22,26 +22,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
-from tokenizers import Tokenizer, pre_tokenizers
 
 from garoa.llm import stream_vbyte
-from garoa.llm.arrays import (
-    bounded_slices,
-    list_parts,
-    lists_from,
-    offsets_of,
-    string_parts,
-    strings_from,
-)
+from garoa.llm.arrays import lists_from, offsets_of, strings_from
 from garoa.llm.corpus import PerWorker, batch_of, text_slices, texts_of
 from garoa.llm.files import create, new_folder, open_seekable, task_file_name
-from garoa.llm.word_memo import WordMemo
+from garoa.llm.text_encoder import TextEncoder
 from garoa.schemas import BYTES, INT, LONG, TEXT, schema_of
 from garoa.sources.storage import qualified
 
 _MAGIC = b"GTOK0001"
 _FILE_HEAD, _BLOCK_HEAD = "<8sI", "<III"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
+# The more text is tokenized at once, the smaller the share of its words that are distinct.
+_BLOCK_TEXT_BYTES = 6 << 20
 
 _COUNTS = schema_of(id=INT, count=LONG)
 _WRITTEN = schema_of(file=TEXT, n_docs=LONG, n_tokens=LONG, n_bytes=LONG)
@@ -65,7 +59,7 @@ def write_token_files(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = np.zeros(ranked_ids.max(initial=0) + 1, np.uint32)
         ranks[ranked_ids] = np.arange(len(ranked_ids))
-        slices = text_slices(batches)
+        slices = text_slices(batches, _BLOCK_TEXT_BYTES)
         for number, first in enumerate(slices):
             name, n_docs, n_tokens = task_file_name(number, ".tok"), 0, 0
             with create(f"{folder}/{name}") as out:
@@ -133,7 +127,7 @@ def _rank_by_frequency(texts: DataFrame, shared: PerWorker) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _BLOCK_TEXT_BYTES):
             counts = np.bincount(shared.get().encode(rows["text"])[0], minlength=len(totals))
             totals = counts + np.pad(totals, (0, len(counts) - len(totals)))
         seen = np.flatnonzero(totals)
@@ -174,50 +168,3 @@ def _read_blocks(uri: str, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
             if zlib.crc32(entries.tobytes() + control + data) != checksum:
                 raise ValueError(f"{uri} is damaged before byte {stream.tell()}")
             yield entries, ranked_ids.take(stream_vbyte.decode(control, data, count))
-
-
-class TextEncoder:
-    """A tokenizer of the tokenizers library that ends each text with ``end_id``.
-
-    Where no token can reach from a word into the space after it, as in plain byte-level
-    vocabularies, the library sees each distinct word only once. The ids are the same either way.
-    """
-
-    def __init__(self, file: bytes, end_id: int) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
-        self._memo, self._end_id = WordMemo(self._ask_library) if by_word else None, end_id
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and each text's offset."""
-        if self._memo:
-            data, bounds = string_parts(texts)
-            ids, offsets = self._memo.expand(data, bounds, _spaces_after_words(data))
-        else:
-            ids, offsets = list_parts(self._ask_library(texts))
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        parts = []
-        # The library holds about a hundred bytes per token, so it gets little text at a time.
-        for part in bounded_slices(np.diff(string_parts(texts)[1]), 64 << 10):
-            strings = texts[part].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Spaces that surely follow no white space, whose UTF-8 is ASCII or starts with C2 or E1-E3."""
-    spaces = np.flatnonzero(data[3:] == 0x20) + 3
-    three_before = data[spaces - 3]
-    wide_space = (data[spaces - 2] == 0xC2) | ((three_before >= 0xE1) & (three_before <= 0xE3))
-    return spaces[(data[spaces - 1] > 0x20) & ~wide_space]
