@@ -9,14 +9,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.models.preparation import HOLDOUT_START
-from garoa.operators import climate, profiling
-from garoa.plans import forecasting, ingestion, layers, publishing, refresh, training
+from garoa.operators import climate, lookup, profiling
+from garoa.plans import (
+    backfill,
+    forecasting,
+    ingestion,
+    layers,
+    live,
+    publishing,
+    refresh,
+    training,
+)
 from garoa.plans.lake import Lake
 from garoa.schemas import FORECAST_REQUESTS, GOLD, ORIGIN, READINGS
 from garoa.session import build_session, small_frame
-from garoa.sources import weather_api
 from garoa.sources.catalog import read_catalog
+from garoa.sources.raw_files import read_files
 from garoa.sources.storage import exists, require_path
+from garoa.sources.weather_api import MAX_CALLS
 from garoa.streaming.readings import start_lake_refresh
 from garoa.streaming.runner import Inbox
 
@@ -37,9 +47,14 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--lake": {"required": True, "type": Lake, "help": "the lake folder"},
     "--show": {"type": int, "default": 20, "help": "how many result rows to print"},
-    "--catalog": {"help": "station catalog (Parquet or CSV); default: ten southern stations"},
+    "--catalog": {"required": True, "help": "the station catalog, as Parquet or CSV"},
     "--archives": {"help": "a ZIP archive, a folder of them, or a Parquet table of them"},
     "--bronze": {"help": "station files to use without archives; default: the lake's own"},
+    "--gate": {"action": "store_true", "help": "leave out stations that miss over 30%% of values"},
+    "--files": {"help": "loose station files, or a Parquet table of them"},
+    "--exports": {"help": "older decimal-comma exports of silver, or a Parquet table of them"},
+    "--again": {"action": "store_true", "help": "ask for the whole period, known hours included"},
+    "--max-calls": {"type": int, "default": MAX_CALLS, "help": "API calls in flight at once"},
     "--start": {**_DAY, "required": True, "help": "first day"},
     "--end": {**_DAY, "required": True, "help": "last day"},
     "--live": {"action": "store_true", "help": "use the gold that 'refresh' maintains"},
@@ -60,9 +75,8 @@ _OPTIONS = {
 def _gold(spark: SparkSession, options: Options) -> DataFrame:
     """The live gold if asked for, else the built one: its Parquet, or failing that its CSV."""
     if options.live:
-        table = refresh.live_gold(spark, options.lake)
-        require_path(spark, table.path, "live gold")
-        return table.read()
+        require_path(spark, live.live_silver(spark, options.lake).path, "live silver")
+        return live.current_gold(spark, options.lake).drop("source")
     built = options.lake.gold
     if exists(spark, built.parquet):
         return built.read(spark)
@@ -72,7 +86,8 @@ def _gold(spark: SparkSession, options: Options) -> DataFrame:
 def _build_lake(spark: SparkSession, options: Options) -> DataFrame:
     """Build bronze, silver and gold from ZIP archives, or from existing station files."""
     catalog = read_catalog(spark, options.catalog)
-    return layers.build_lake(spark, options.lake, catalog, options.archives, options.bronze)
+    build = layers.build_gated_lake if options.gate else layers.build_lake
+    return build(spark, options.lake, catalog, options.archives, options.bronze)
 
 
 def _build_gold(spark: SparkSession, options: Options) -> DataFrame:
@@ -81,20 +96,34 @@ def _build_gold(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _fetch_weather(spark: SparkSession, options: Options) -> DataFrame:
-    """Download every catalog station's hours from the weather API into bronze."""
-    catalog = read_catalog(spark, options.catalog)
-    requests = weather_api.requests_for(catalog, options.start, options.end)
-    calls = ingestion.download_weather(requests, options.lake)
-    ingestion.ingest_api_responses(calls, options.lake)
-    return weather_api.audit_responses(calls)
+    """Download the hours that stations lack from the weather API, and fold them into live gold."""
+    lake, catalog = options.lake, read_catalog(spark, options.catalog)
+    refresh.follow_built_silver(spark, lake)
+    gold = refresh.complete_from_api(
+        catalog, lake, options.start, options.end, again=options.again, max_calls=options.max_calls
+    )
+    return gold.groupBy("source").count()
+
+
+def _backfill(spark: SparkSession, options: Options) -> DataFrame:
+    """Add further years from archives, station files and exports to live silver and gold."""
+
+    def read(path: str | None, name_column: str = "file_name") -> DataFrame | None:
+        return read_files(spark, path, name_column) if path else None
+
+    sources = read(options.archives, "archive_name"), read(options.files), read(options.exports)
+    refresh.follow_built_silver(spark, options.lake)
+    gold = backfill.backfill_history(read_catalog(spark, options.catalog), options.lake, *sources)
+    return gold.groupBy("source").count()
 
 
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     """Fold newly arrived hourly readings into the live silver and gold tables."""
     lake, feed = options.lake, Inbox(options.feed, options.interval)
-    refresh.seed_silver(lake.silver.read(spark), lake)
-    start_lake_refresh(feed, read_catalog(spark, options.catalog), lake).awaitTermination()
-    return profiling.dataset_overview(refresh.live_gold(spark, lake).read())
+    refresh.follow_built_silver(spark, lake)
+    catalog = read_catalog(spark, options.catalog)
+    start_lake_refresh(feed, catalog, lake, known_altitudes=True).awaitTermination()
+    return profiling.dataset_overview(live.current_gold(spark, lake).drop("source"))
 
 
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
@@ -114,7 +143,7 @@ def _join_crops(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
-    """Train and compare the three rain classifiers, and save the forest."""
+    """Train and compare the three rain classifiers, report on them and save the forest."""
     return training.train_and_export(
         _gold(spark, options), options.lake, options.cutoff, labelled_only=options.labelled_only
     )
@@ -123,8 +152,8 @@ def _train(spark: SparkSession, options: Options) -> DataFrame:
 def _ask(spark: SparkSession, options: Options) -> DataFrame:
     """Print one station's rain forecast as a JSON record."""
     request = small_frame(spark, [(1, options.station, options.date)], FORECAST_REQUESTS)
-    records = forecasting.forecast_records(request, _gold(spark, options), options.lake)
-    return records.select(forecasting.as_json())
+    gold = lookup.of_station(_gold(spark, options), options.station)
+    return forecasting.forecast_records(request, gold, options.lake).select(forecasting.as_json())
 
 
 def _answer(spark: SparkSession, options: Options) -> DataFrame:
@@ -135,17 +164,23 @@ def _answer(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _forecast_daily(spark: SparkSession, options: Options) -> DataFrame:
-    """Merge whole days of readings into live silver and forecast for every station."""
-    lake = options.lake
+    """Fold new and late readings into the live tables and forecast for every station."""
+    lake, catalog = options.lake, read_catalog(spark, options.catalog)
     feed = spark.read.schema(READINGS).parquet(require_path(spark, options.feed, "feed"))
-    refresh.seed_silver(lake.silver.read(spark), lake)
-    return forecasting.run_daily_forecast(feed, read_catalog(spark, options.catalog), lake)
+    refresh.follow_built_silver(spark, lake)
+    return forecasting.run_daily_forecast(feed, catalog, lake, known_altitudes=True)
+
+
+def _verify(spark: SparkSession, options: Options) -> DataFrame:
+    """Hold the forecasts from all newly arrived days against the rain that followed."""
+    return forecasting.verify_forecasts(spark, options.lake).groupBy("source", "outcome").count()
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "build-lake": (_build_lake, ["--catalog", "--archives", "--bronze"]),
+    "build-lake": (_build_lake, ["--catalog", "--archives", "--bronze", "--gate"]),
     "build-gold": (_build_gold, []),
-    "fetch-weather": (_fetch_weather, ["--catalog", "--start", "--end"]),
+    "fetch-weather": (_fetch_weather, ["--catalog", "--start", "--end", "--again", "--max-calls"]),
+    "backfill": (_backfill, ["--catalog", "--archives", "--files", "--exports"]),
     "refresh": (_refresh, ["--catalog", "--feed", "--interval"]),
     "publish": (_publish, ["--live"]),
     "report": (_report, ["--name", "--live", "--output"]),
@@ -154,6 +189,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "ask": (_ask, ["--station", "--date", "--live"]),
     "answer": (_answer, ["--requests", "--live"]),
     "forecast-daily": (_forecast_daily, ["--catalog", "--feed"]),
+    "verify": (_verify, []),
 }
 
 

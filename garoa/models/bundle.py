@@ -1,6 +1,5 @@
 """The saved forest: its trees, feature order, medians and threshold in one folder."""
 
-import json
 import uuid
 from dataclasses import asdict
 
@@ -11,13 +10,13 @@ from garoa.models.classifiers import TreeModel
 from garoa.models.preparation import FeatureStatistics
 from garoa.sources import storage
 
-_MANIFEST = "bundle.json"
+_MANIFESTS = "manifests"
 
 
 def save_bundle(spark: SparkSession, forest: TreeModel, path: str) -> None:
     """Save a fitted forest in place of an earlier bundle.
 
-    The trees go to a new folder and the manifest that names it is written last, so forecasts keep
+    The trees go to a new folder and a new manifest that names it appears last, so forecasts keep
     using the earlier bundle, whole, until the new one is complete.
     """
     manifest = {
@@ -26,13 +25,14 @@ def save_bundle(spark: SparkSession, forest: TreeModel, path: str) -> None:
         "features": [asdict(feature) for feature in forest.features],
     }
     forest.classifier.save(f"{path}/{manifest['trees']}")
-    storage.write_text(spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
+    storage.publish_note(spark, f"{path}/{_MANIFESTS}", manifest)
 
 
 def load_bundle(spark: SparkSession, path: str) -> TreeModel:
     """The forest saved at ``path``; ``FileNotFoundError`` if there is none."""
-    manifest_path = storage.require_path(spark, f"{path}/{_MANIFEST}", "model bundle")
-    manifest = json.loads(storage.read_text(spark, manifest_path))
+    manifest = storage.newest_note(spark, f"{path}/{_MANIFESTS}")
+    if manifest is None:
+        raise FileNotFoundError(f"model bundle not found at {path}")
     return TreeModel(
         features=tuple(FeatureStatistics(**feature) for feature in manifest["features"]),
         classifier=RandomForestClassificationModel.load(f"{path}/{manifest['trees']}"),

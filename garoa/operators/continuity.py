@@ -1,5 +1,6 @@
 """Runs and breaks in the series: absent days and hours, dry spells and the rows that gold loses."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +9,12 @@ from pyspark.sql import functions as F
 from garoa.functions.weather import WET_DAY_MM, is_dry
 from garoa.operators.features import LONG_WINDOW, gold_columns
 from garoa.operators.readings import reported_hours
-from garoa.operators.series import (
-    LONG_SERIES_ROWS,
-    Series,
-    by_date,
-    consecutive_run,
-    derive_in_series,
-)
+from garoa.operators.series import LONG_SERIES_ROWS, Series, by_date, derive_in_series
 from garoa.schemas import API_REQUESTS, HOURS_PER_DAY, STATION_DAY, STATION_TIME
 
+# The most days that one weather API request asks for.
+REQUEST_DAYS = 31
+
 
 def series_gaps(silver: DataFrame) -> DataFrame:
     """Each run of calendar days that is absent between two of a station's dates."""
@@ -35,30 +33,58 @@ def series_gaps(silver: DataFrame) -> DataFrame:
     )
 
 
-def backfill_requests(feed: DataFrame, api_hours: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The weather API requests that would complete each catalog station's hourly record.
+def feed_period(feed: DataFrame) -> tuple[datetime.date | None, datetime.date | None]:
+    """The first and last day that a feed covers. Arrival times keep wrong clocks from widening it."""
+    timed = feed.where(F.col("ts").isNotNull())
+    ends = F.min("received_at"), F.max(F.least("ts", "received_at"))
+    return tuple(timed.agg(*(end.cast("date") for end in ends)).first())
+
 
-    One request covers a run of days, between the station's first and last, that each lack some hour
-    in both sources.
+def backfill_requests(
+    hours: DataFrame,
+    catalog: DataFrame,
+    start: datetime.date | None,
+    end: datetime.date | None,
+    request_days: int = REQUEST_DAYS,
+) -> DataFrame:
+    """The weather API requests that would complete every catalog station from ``start`` to ``end``.
+
+    ``hours`` holds the stations and times that are known, from any source. A request covers a run
+    of days that each lack some hour, and a run longer than ``request_days`` takes several. A
+    station without any hours lacks the whole period. Without a period there are no requests.
     """
-    date, missing = F.col("date"), F.col("missing_hours")
-    known = reported_hours(feed.select(*STATION_TIME).unionByName(api_hours.select(*STATION_TIME)))
-    before_next = F.coalesce(F.date_sub(F.lead(date).over(by_date()), 1), date)
-    held = F.when(F.col("days_later") == 0, F.bit_count("reported")).otherwise(0)
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    date, held, start_date = F.col("date"), F.col("held"), F.col("start_date")
+    known = reported_hours(hours.select(*STATION_TIME)).where(date.between(first, last))
+    # A run lies between two complete days. The eve of the period counts as one, for every station.
+    eves = catalog.select("station_id", F.date_sub(first, 1), F.lit(HOURS_PER_DAY))
+    days = known.select(*STATION_DAY, F.bit_count("reported").alias("held")).union(eves)
+
+    complete = held == HOURS_PER_DAY
+    next_complete = F.lead(date).over(by_date())
+    run_end = F.coalesce(F.date_sub(next_complete, 1), last).alias("run_end")
+    starts = F.sequence(F.unix_date(date) + 1, F.unix_date("run_end"), F.lit(request_days))
+    requests = (
+        days.where(complete)
+        .select(*STATION_DAY, run_end)
+        .where(date < F.col("run_end"))
+        .withColumn("start_date", F.explode(F.transform(starts, F.date_from_unix_date)))
+        .withColumn("end_date", F.least("run_end", F.date_add(start_date, request_days - 1)))
+    )
+
+    into_run = F.datediff(date, F.max(F.when(complete, date)).over(by_date())) - 1
+    partly_held = (
+        days.withColumn("start_date", F.date_sub(date, into_run % request_days))
+        .where(~complete)
+        .groupBy("station_id", "start_date")
+        .agg(F.sum(held).alias("hours_held"))
+    )
+    hours_asked = (F.datediff("end_date", start_date) + 1) * HOURS_PER_DAY
     return (
-        known.withColumn("days", F.sequence(date, before_next))
-        .select("station_id", "reported", F.posexplode("days").alias("days_later", "date"))
-        .withColumn("missing_hours", HOURS_PER_DAY - held)
-        .where(missing > 0)
-        .withColumn("run", consecutive_run())
-        .groupBy("station_id", "run")
-        .agg(
-            F.min(date).alias("start_date"),
-            F.max(date).alias("end_date"),
-            F.sum(missing).alias("missing_hours"),
-        )
+        requests.join(partly_held, ["station_id", "start_date"], "left")
         .join(catalog, "station_id")
-        .select(*API_REQUESTS.names, missing)
+        .withColumn("missing_hours", hours_asked - F.zeroifnull("hours_held"))
+        .select(*API_REQUESTS.names, "missing_hours")
     )
 
 

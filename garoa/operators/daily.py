@@ -113,8 +113,15 @@ def silver_by_source(feed: DataFrame, api_hours: DataFrame, catalog: DataFrame)
 
 def gap_filled_days(feed: DataFrame, api_hours: DataFrame) -> DataFrame:
     """Daily measures from the stations' feed, with API hours where a station sent nothing."""
-    substitutes = tag_source(unreported_hours(api_hours, feed), "api")
-    hours = tag_source(current_readings(feed), "station").unionByName(substitutes)
+    return filled_days(current_readings(feed), api_hours, reported=feed)
+
+
+def filled_days(
+    readings: DataFrame, api_hours: DataFrame, reported: DataFrame | None = None
+) -> DataFrame:
+    """:func:`gap_filled_days` for current readings. ``reported`` has their times, if cheaper."""
+    unreported = unreported_hours(api_hours, readings if reported is None else reported)
+    hours = tag_source(readings, "station").unionByName(tag_source(unreported, "api"))
     return roll_up(
         with_date(hours),
         station_rows=F.count_if(F.col("source") == "station"),

@@ -1,10 +1,9 @@
 """Silver to gold: the next-day rain label and the features that predict it."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry, is_wet, seasonal_encoding
@@ -17,10 +16,9 @@ from garoa.operators.series import (
     derive_in_series,
     derive_unique,
 )
+from garoa.session import materialize
 
 SHORT_WINDOW, LONG_WINDOW = 3, 7
-# How far before a change a refresh looks first. It affects the cost, never the result.
-LOOKBACK_DAYS = 60
 
 
 def gold_columns(series: Series, wet_mm: float = WET_DAY_MM) -> dict[str, Column]:
@@ -102,37 +100,57 @@ def build_calendar_gold(days: DataFrame, *, wet_mm: float = WET_DAY_MM) -> DataF
     return drop_unlabelled(featured.where(is_complete())).drop("_run")
 
 
+def station_months(days: DataFrame) -> DataFrame:
+    """For each station and month, dated by its first day: its ``days``, and if ``any_break``.
+
+    A break is a day that is not dry. This small table tells how far a change can reach.
+    """
+    return days.groupBy("station_id", F.trunc("date", "month").alias("date")).agg(
+        F.count("*").alias("days"), F.bool_or(~is_dry(F.col("precip_mm"))).alias("any_break")
+    )
+
+
 def revised_features(
-    read_since: Callable[[date | None], DataFrame],
-    changed: DataFrame,
-    lookback_days: int = LOOKBACK_DAYS,
+    read_months: Callable[[list[str]], DataFrame], months: DataFrame, changed: DataFrame
 ) -> DataFrame:
     """The rows of :func:`add_features` that a change to the given station-days can affect.
 
-    Those are a station's rows from its first changed day on, and the one before, whose label looks
-    ahead. ``read_since(day)`` gives the unique silver rows from at least that day on, and
-    ``read_since(None)`` all of them.
-
-    The weeks before a change nearly always hold a full window and a row that was not dry, and then
-    nothing older matters. Only for the other stations is the history read, however far it goes.
+    Those are the row before a station's first change, whose label looks ahead, and the rows from
+    there until a full window and a break have passed after its last change. ``months`` are the
+    :func:`station_months` of silver with the changes made. Only the months that they name as needed
+    are asked of ``read_months``, as ``yyyy-MM``: a new station needs no old one.
     """
     day, first_change = F.col("date"), F.col("first_change")
-    horizon = F.date_sub(first_change, lookback_days)
-    changes = changed.groupBy("station_id").agg(F.min(day).alias("first_change"))
-    earliest = changes.agg(F.min(first_change)).first()[0] or date.max
-    start = date.fromordinal(max(earliest.toordinal() - lookback_days, 1))
-    rows = read_since(start).join(changes, "station_id").where(day >= horizon)
-
-    has_enough = (F.count("*") >= LONG_WINDOW) & F.bool_or(~is_dry(F.col("precip_mm")))
-    settled = rows.where(day < first_change).groupBy("station_id").agg(has_enough.alias("enough"))
-    unsettled = changes.join(settled.where("enough"), "station_id", "left_anti")
-    if count := unsettled.count():
-        history = read_since(None).join(broadcast_if_few(unsettled, count), "station_id")
-        rows = rows.unionByName(history.where(day < horizon))
+    changes = changed.groupBy("station_id").agg(
+        F.min(day).alias("first_change"), F.max(day).alias("last_change")
+    )
+
+    def shielded(side: Column, towards_change: WindowSpec) -> Column:
+        """Whether the months between this one and the changes hold a full window and a break."""
+        days = F.sum(F.when(side, F.col("days"))).over(towards_change)
+        any_break = F.bool_or(side & F.col("any_break")).over(towards_change)
+        return (side & (days >= LONG_WINDOW) & any_break).eqNullSafe(True)
+
+    backwards = Window.partitionBy("station_id").orderBy(day.desc())
+    passed = Window.unboundedPreceding, -1
+    too_early = shielded(day < F.trunc(first_change, "month"), backwards.rowsBetween(*passed))
+    too_late = shielded(day > F.col("last_change"), by_date().rowsBetween(*passed))
+    needed = materialize(
+        months.join(broadcast_if_few(changes), "station_id")
+        .withColumns({"far": too_early | too_late, "final": F.lead(day).over(by_date()).isNull()})
+        .where(~F.col("far"))
+        .select("station_id", day.alias("month"), first_change, "final")
+    )
+    # The calendar bounds this list.
+    names = sorted(row[0] for row in needed.selectExpr("left(string(month), 7)").distinct().collect())
+    rows = read_months(names).withColumn("month", F.trunc(day, "month"))
 
     next_day = F.lead(day).over(by_date())
+    has_tomorrow = next_day.isNotNull() | F.col("final")
     return (
-        add_features(rows.withColumn("affected", F.coalesce(next_day, day) >= first_change))
+        rows.join(broadcast_if_few(needed), ["station_id", "month"])
+        .withColumn("affected", (F.coalesce(next_day, day) >= first_change) & has_tomorrow)
+        .transform(add_features)
         .where("affected")
-        .drop("affected", "first_change")
+        .drop("affected", "first_change", "month", "final")
     )

@@ -6,16 +6,18 @@ distinct question is answered once, and the answer is then handed to its request
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.operators.relational import first_per_key, last_per_key, prefiltered
+from garoa.operators.relational import last_per_key, prefiltered, with_wanted_flag
 
 STATION_NOT_FOUND = "station not found"
 DATE_NOT_FOUND = "date not found"
 
 # The requests of one question are shared among up to this many join keys.
 _SALTS = 1024
+# Up to so many station codes are listed in a filter, which Parquet can skip row groups by.
+MAX_LISTED_CODES = 100
 
 
 def latest_observation(gold: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -23,6 +25,28 @@ def latest_observation(gold: DataFrame, tie_break: Sequence[str] = ()) -> DataFr
     return last_per_key(gold, ["station_id"], ["date", *tie_break])
 
 
+def listed_codes(rows: DataFrame, code: Column) -> list[str] | None:
+    """The distinct values of ``code``, or ``None`` if they are too many to list in a filter."""
+    codes = [row[0] for row in rows.select(code).distinct().take(MAX_LISTED_CODES + 1)]
+    return codes if len(codes) <= MAX_LISTED_CODES else None
+
+
+def of_asked_stations(days: DataFrame, requests: DataFrame) -> DataFrame:
+    """At least the rows of the stations that are asked about, in any case, without a shuffle.
+
+    Applied to silver, it spares the gold windows all other stations.
+    """
+    code = F.upper("station_id").alias("_code")
+    return prefiltered(days.select("*", code), requests.select(code), ["_code"]).drop("_code")
+
+
+def of_station(stored: DataFrame, station_id: str) -> DataFrame:
+    """One station's rows, in any case. A scan of the codes alone makes it a filter to push down."""
+    is_station = F.upper("station_id") == F.upper(F.lit(station_id))
+    spellings = listed_codes(stored.where(is_station), F.col("station_id"))
+    return stored.where(is_station if spellings is None else F.col("station_id").isin(spellings))
+
+
 def answer_requests(
     requests: DataFrame,
     gold: DataFrame,
@@ -33,7 +57,7 @@ def answer_requests(
 
     Station codes match in any case. A request with a date gets the first row of that day, and one
     without gets the station's last row. ``enrich`` may add columns, such as a forecast, to the gold
-    rows that were asked for. On an error all those columns are null.
+    rows that were asked for. On an error all those columns are null. ``gold`` is read once.
     """
     asked = requests.select(
         "request_id",
@@ -43,22 +67,27 @@ def answer_requests(
     )
     questions = asked.groupBy("_code", "_day").agg(F.collect_set("_salt").alias("_salts"))
 
-    order = ["date", *tie_break]
+    # Days that nobody asks about are pooled under a null day, where only the station's last stays.
+    day, order = F.col("_day"), F.struct("date", *tie_break)
     rows = gold.withColumns({"_code": F.upper("station_id"), "_day": F.col("date")})
-    of_station = prefiltered(rows, asked, ["_code"])
-    of_day = prefiltered(rows, asked, ["_code", "_day"])
     record = F.struct(*gold.columns)
-    latest = last_per_key(of_station, ["_code"], order).select("_code", record.alias("_latest"))
-    dated = first_per_key(of_day, ["_code", "_day"], order).select(
-        "_code", "_day", record.alias("_dated")
+    held = (
+        with_wanted_flag(rows, asked, ["_code", "_day"], "_asked")
+        .groupBy("_code", F.when(F.col("_asked"), day).alias("_day"))
+        .agg(F.min_by(record, order).alias("_first"), F.max_by(record, order).alias("_last"))
     )
 
-    found = F.when(F.col("_day").isNull(), F.col("_latest")).otherwise(F.col("_dated"))
-    error = F.when(F.isnull("_latest"), STATION_NOT_FOUND).when(found.isNull(), DATE_NOT_FOUND)
+    # A station has at most two rows per calendar day here, so its window is small.
+    station = Window.partitionBy("_code").orderBy(day)
+    whole = station.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = F.max_by("_last", "_last.date").over(whole)
+    dated = F.first("_first", ignorenulls=True).over(station.rangeBetween(0, 0))
+    found = F.when(day.isNull(), latest).otherwise(dated)
+    error = F.when(latest.isNull(), STATION_NOT_FOUND).when(found.isNull(), DATE_NOT_FOUND)
     resolved = (
-        questions.join(dated, ["_code", "_day"], "left")
-        .join(latest, "_code", "left")
+        questions.unionByName(held, allowMissingColumns=True)
         .select(*questions.columns, error.alias("error"), found.alias("_found"))
+        .where(F.isnotnull("_salts"))
         .select(*questions.columns, "error", "_found.*")
     )
     answers = enrich(resolved).withColumn("_salt", F.explode("_salts")).drop("_salts")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 200_000
 # So do this many eight-byte hashes.
 MAX_BROADCAST_HASHES = 1_000_000
-# The usual size of a Parquet row group, which only one task can read.
-_SPLIT_BYTES = 128 << 20
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -78,18 +76,34 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     A semi-join ahead of an aggregation could send all of a hot key's rows to one task. This never
     shuffles ``rows``: it broadcasts hashes of the wanted keys, or keeps every row if they are many.
     """
-    digest = F.xxhash64(*keys)
-    digests = wanted.select(digest.alias("_digest")).distinct()
-    if digests.count() > MAX_BROADCAST_HASHES:
+    digests = _few_digests(wanted, keys)
+    if digests is None:
         return rows
-    return rows.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+    return rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share ``df`` among all cores ahead of costly work, if its files are too small to do that.
+def with_wanted_flag(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """All ``rows``, with a ``flag`` that is true for those which :func:`prefiltered` keeps."""
+    digests = _few_digests(wanted, keys)
+    if digests is None:
+        return rows.withColumn(flag, F.lit(True))
+    joined = rows.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left")
+    return joined.withColumn(flag, F.isnotnull("_digest")).drop("_digest")
+
+
+def _few_digests(wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    digests = wanted.select(F.xxhash64(*keys).alias("_digest")).distinct()
+    return F.broadcast(digests) if digests.count() <= MAX_BROADCAST_HASHES else None
+
+
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Share ``df`` among all cores ahead of costly work, if it is read in too few splits for that.
 
-    A large input has a split for every core and is left where it is, without a shuffle.
+    An input with splits for half the cores is left where it is, whatever its size. Naming the
+    ``source`` that ``df`` derives from row by row saves planning all of ``df`` to count them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimated_bytes < cores * _SPLIT_BYTES else df
+    splits = (df if source is None else source).rdd.getNumPartitions()
+    return df.repartition(cores) if 2 * splits < cores else df

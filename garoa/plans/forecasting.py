@@ -1,13 +1,14 @@
 """Jobs that forecast tomorrow's rain with the saved bundle. They fail if there is none."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from garoa.functions.weather import is_wet
 from garoa.models.bundle import load_bundle
-from garoa.operators.features import build_gold
-from garoa.operators.lookup import answer_requests, latest_observation
+from garoa.operators.lookup import answer_requests
+from garoa.plans import live
 from garoa.plans.lake import Lake, origin_columns
-from garoa.plans.refresh import merge_feed
+from garoa.plans.refresh import fold_hours
 from garoa.schemas import STATION_DAY
 
 # The observed conditions of a forecast record: gold column and published field name.
@@ -61,15 +62,45 @@ def answer_forecast_requests(requests: DataFrame, gold: DataFrame, lake: Lake) -
     return requests.sparkSession.read.schema(records.schema).json(path)
 
 
-def run_daily_forecast(feed: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
-    """Merge the feed into live silver, then forecast from every station's latest gold row.
+def run_daily_forecast(
+    feed: DataFrame, catalog: DataFrame, lake: Lake, *, known_altitudes: bool = False
+) -> DataFrame:
+    """Fold new, late and corrected readings in, then forecast from every station's latest gold row.
 
-    The bulletin replaces that of an earlier run and is returned as stored.
+    Only the touched stations are revised. The bulletin replaces that of an earlier run and is
+    returned as stored.
     """
     spark = feed.sparkSession
     forest = load_bundle(spark, lake.bundle)
-    latest = latest_observation(build_gold(merge_feed(feed, catalog, lake)))
-    bulletin = forest.score(latest).select(*STATION_DAY, *_BULLETIN_CONDITIONS, *_BULLETIN_FORECAST)
-    path = lake.forecasts("daily.parquet")
-    bulletin.write.parquet(path, mode="overwrite")
-    return spark.read.schema(bulletin.schema).parquet(path)
+    fold_hours(catalog, lake, feed, known_altitudes=known_altitudes)
+    scored = forest.score(live.current_latest(spark, lake))
+    bulletin = scored.select(*STATION_DAY, *_BULLETIN_CONDITIONS, *_BULLETIN_FORECAST)
+    return _replace(bulletin, lake.forecasts("daily.parquet"))
+
+
+def verify_forecasts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Forecast from each live gold row that is not history, and hold it against the next day's rain.
+
+    That is the next calendar day: gold's own label would reach across a gap. The outcomes replace
+    those of an earlier run and are returned as stored.
+    """
+    forest, silver = load_bundle(spark, lake.bundle), live.live_silver(spark, lake)
+    arrived = live.current_gold(spark, lake).where(F.col("source") != live.HISTORY)
+    months = silver.partitions_of(arrived.select(F.date_add("date", 1).alias("date")))
+    observed, will_rain = F.col("observed_mm"), F.col("will_rain")
+    next_days = silver.read(months).select(
+        "station_id", F.date_sub("date", 1).alias("date"), F.col("precip_mm").alias("observed_mm")
+    )
+    outcome = (
+        F.when(observed.isNull(), "unverified")
+        .when(is_wet(observed), F.when(will_rain, "hit").otherwise("miss"))
+        .otherwise(F.when(will_rain, "false_alarm").otherwise("correct_dry"))
+    )
+    forecasts = forest.score(arrived).select(*STATION_DAY, "source", "probability", will_rain)
+    verified = forecasts.join(next_days, list(STATION_DAY), "left").withColumn("outcome", outcome)
+    return _replace(verified, lake.forecasts("verified.parquet"))
+
+
+def _replace(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

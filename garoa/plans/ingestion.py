@@ -1,47 +1,87 @@
 """Jobs that take in outside data. Each lists what it could not use and goes on."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from garoa.operators.stations import DECLARED_COLUMNS
 from garoa.plans.lake import Lake
-from garoa.schemas import API_RESPONSES, TEXT_FILES
-from garoa.session import cached, small_frame
+from garoa.schemas import API_REQUESTS, API_RESPONSES, TEXT_FILES
+from garoa.session import cached, materialize, small_frame
 from garoa.sources import archives as zips
 from garoa.sources import crop_files, station_files, weather_api
-from garoa.sources.bronze import append_to_bronze, read_bronze
+from garoa.sources.bronze import append_to_bronze, archives_to_open, read_bronze, receipts
 from garoa.sources.raw_files import read_files
-from garoa.sources.storage import first_existing
+from garoa.sources.storage import exists, first_existing
 
 
 def ingest_archives(archives: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
     """Add the catalog stations' files from ZIP archives to bronze, and return all of bronze."""
-    with cached(zips.list_members(archives)) as listing:
-        lake.list_rejected("archives", zips.unreadable_archives(listing))
-        append_to_bronze(zips.extract_members(archives, listing, catalog), lake.bronze)
-    return read_bronze(archives.sparkSession, lake.bronze)
+    spark, pending = archives.sparkSession, archives_to_open(archives, catalog, lake.bronze)
+    for extracted in zips.extraction_passes(pending, catalog):
+        append_to_bronze(extracted, lake.bronze)
+    lake.list_rejected("archives", zips.unreadable_archives(receipts(spark, lake.bronze)))
+    return read_bronze(spark, lake.bronze)
 
 
 def load_hourly_files(files: DataFrame, lake: Lake) -> DataFrame:
     """The hourly observations in station files; lines without a valid date are quarantined."""
-    lines = station_files.parse_lines(files)
-    lake.list_rejected("lines", station_files.undated_lines(lines))
-    return station_files.hourly_rows(lines)
+    lines = station_files.parse_lines(files).drop("status", *DECLARED_COLUMNS)
+    # Parsed once into a table for both outputs. Only a quarantined line keeps its text.
+    lines = lines.withColumn("line", F.when(F.isnull("date"), F.col("line")))
+    lines.write.parquet(lake.parsed_lines, mode="overwrite")
+    stored = files.sparkSession.read.schema(lines.schema).parquet(lake.parsed_lines)
+    lake.list_rejected("lines", station_files.undated_lines(stored))
+    return station_files.hourly_rows(stored)
 
 
 def download_weather(
-    requests: DataFrame, lake: Lake, transport: weather_api.Transport = weather_api.http_get
+    requests: DataFrame,
+    lake: Lake,
+    transport: weather_api.Transport = weather_api.http_get,
+    *,
+    again: bool = False,
+    max_calls: int = weather_api.MAX_CALLS,
+    calls_per_commit: int = 10_000,
 ) -> DataFrame:
-    """Call the weather API for each request, add the answers to the call log and return the log."""
-    weather_api.fetch_responses(requests, transport).write.parquet(lake.api_calls, mode="append")
-    return requests.sparkSession.read.schema(API_RESPONSES).parquet(lake.api_calls)
+    """Call the weather API for each request, add the answers to the call log and return the log.
 
+    Answers are committed about ``calls_per_commit`` at a time, and a request with a usable answer
+    in the log is not made ``again`` unless that is asked for. So a stopped download resumes.
+    """
+    spark = requests.sparkSession
+    reader = spark.read.schema(API_RESPONSES)
+    if not again and exists(spark, lake.api_calls):
+        requests = weather_api.unanswered(requests, reader.parquet(lake.api_calls))
+    requests = materialize(requests)
+    commits = max(1, math.ceil(requests.count() / calls_per_commit))
+    for number in range(commits):
+        part = requests.where(F.pmod(F.xxhash64(*API_REQUESTS.names), F.lit(commits)) == number)
+        calls = weather_api.fetch_responses(part, transport, max_calls=max_calls)
+        calls.write.parquet(lake.api_calls, mode="append")
+    return reader.parquet(lake.api_calls)
 
-def ingest_api_responses(responses: DataFrame, lake: Lake) -> DataFrame:
+
+def ingest_api_responses(responses: DataFrame, lake: Lake, path: str | None = None) -> DataFrame:
     """Write the hours of all usable API answers to their own bronze folder and return them."""
-    lake.list_rejected("api_responses", weather_api.unusable_responses(responses))
-    weather_api.write_hours_csv(weather_api.flatten_responses(responses), lake.api_hours)
-    return weather_api.read_hours_csv(responses.sparkSession, lake.api_hours)
+    path = path or lake.api_hours
+    with cached(weather_api.parse_responses(responses)) as parsed:
+        weather_api.write_hours_csv(weather_api.flatten_responses(parsed), path)
+        lake.list_rejected("api_responses", weather_api.unusable_responses(parsed))
+    return weather_api.read_hours_csv(responses.sparkSession, path)
+
+
+def ingest_api_delivery(responses: DataFrame, lake: Lake) -> DataFrame:
+    """Add some API answers to bronze beside earlier ones, and return them as station hours.
+
+    The delivery's folder is named after its responses, so that a rerun adds no second copy.
+    """
+    (digest,) = responses.agg(F.hex(F.bit_xor(F.xxhash64("response_id", "fetched_at")))).first()
+    hours = ingest_api_responses(responses, lake, lake.api_delivery(digest or "empty"))
+    fetched = responses.select("response_id", "fetched_at")
+    return weather_api.as_station_hours(hours.join(fetched, "response_id"))
 
 
 def load_crops(spark: SparkSession, candidates: Sequence[str], lake: Lake) -> DataFrame:

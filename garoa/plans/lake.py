@@ -41,6 +41,13 @@ class Lake:
     def api_hours(self) -> str:
         return f"{self.root}/bronze/weather_api/hours.csv"
 
+    def api_delivery(self, name: str) -> str:
+        return f"{self.root}/bronze/weather_api/deliveries/{name}.csv"
+
+    @property
+    def parsed_lines(self) -> str:
+        return f"{self.root}/silver/parsed_lines.parquet"
+
     @property
     def silver(self) -> Layer:
         return Layer(f"{self.root}/silver/fact_weather_daily")
@@ -61,6 +68,9 @@ class Lake:
     def bundle(self) -> str:
         return f"{self.root}/models/rain_forest"
 
+    def model_report(self, name: str) -> str:
+        return f"{self.root}/models/reports/{name}.parquet"
+
     def live(self, name: str) -> str:
         """A table that is kept current by upserts instead of being rebuilt."""
         return f"{self.root}/live/{name}"

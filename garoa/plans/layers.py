@@ -5,18 +5,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.operators import quality
 from garoa.operators.daily import roll_up, silver_by_source
 from garoa.operators.features import build_gold
 from garoa.operators.ordering import in_series_order
+from garoa.operators.relational import broadcast_if_few
 from garoa.operators.stations import DECLARED_COLUMNS, with_station_attributes
 from garoa.plans.ingestion import ingest_archives
 from garoa.plans.lake import Lake, origin_columns
-from garoa.schemas import LONG, ORIGIN, SILVER, TEXT, schema_of
-from garoa.session import cached, small_frame
+from garoa.schemas import LABEL, LONG, ORIGIN, SILVER, TEXT, schema_of
+from garoa.session import cached, materialize, small_frame
 from garoa.sources import station_files, weather_api
 from garoa.sources.bronze import read_bronze
 from garoa.sources.raw_files import file_key, read_files
@@ -35,17 +36,19 @@ class CleanedFiles:
     """The key and status of each usable file."""
     rejected: DataFrame
     """The key of each other file, with the reason as ``status``."""
+    days: DataFrame
+    """The days behind ``silver``, with any further aggregates that were asked for."""
 
 
 @contextmanager
-def cleaned_files(files: DataFrame, catalog: DataFrame) -> Iterator[CleanedFiles]:
+def cleaned_files(files: DataFrame, catalog: DataFrame, **extra: Column) -> Iterator[CleanedFiles]:
     """Parse station files and roll them up to days, reading their bytes once for all outputs.
 
     Files are never merged, so a copy or an overlap repeats a station-day instead of doubling it.
     """
     key = file_key(files)
     grain = [*key, "status", "station_id", *DECLARED_COLUMNS, "date"]
-    with cached(roll_up(station_files.parse_lines(files), grain)) as days:
+    with cached(roll_up(station_files.parse_lines(files), grain, **extra)) as days:
         dated = days.where(F.col("date").isNotNull())
         verdicts = days.select(*key, "status").distinct()
         is_usable = F.col("status") == station_files.USABLE
@@ -53,18 +56,23 @@ def cleaned_files(files: DataFrame, catalog: DataFrame) -> Iterator[CleanedFiles
             silver=with_station_attributes(dated, catalog).select(*key, *SILVER.names),
             usable=verdicts.where(is_usable),
             rejected=verdicts.where(~is_usable),
+            days=dated,
         )
 
 
 def write_silver(files: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite silver from station files and return it. Fails if no file is usable."""
     with cleaned_files(files, catalog) as cleaned:
-        lake.list_rejected("station_files", cleaned.rejected)
-        if cleaned.usable.isEmpty():
-            raise ValueError(f"no usable station file; see {lake.rejected('station_files')}")
+        _list_rejected_files(cleaned, lake)
         return lake.silver.write(in_series_order(cleaned.silver))
 
 
+def _list_rejected_files(cleaned: CleanedFiles, lake: Lake) -> None:
+    lake.list_rejected("station_files", cleaned.rejected)
+    if cleaned.usable.isEmpty():
+        raise ValueError(f"no usable station file; see {lake.rejected('station_files')}")
+
+
 def write_gold(silver: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite gold from silver and return it."""
     return lake.gold.write(build_gold(silver, origin_columns(silver)))
@@ -88,10 +96,7 @@ def build_lake(
     The ``archives`` are extracted if that path exists. Otherwise the existing bronze is used: the
     files at ``bronze``, or by default the lake's own. With neither, ``FileNotFoundError``.
     """
-    if archives and exists(spark, archives):
-        files = ingest_archives(read_files(spark, archives, "archive_name"), catalog, lake)
-    else:
-        files = read_files(spark, bronze) if bronze else read_bronze(spark, lake.bronze)
+    files = _bronze_files(spark, lake, catalog, archives, bronze)
     silver = write_silver(files, catalog, lake)
     gold = write_gold(silver, lake)
 
@@ -101,6 +106,45 @@ def build_lake(
     return small_frame(spark, sizes.items(), schema_of(layer=TEXT, item_count=LONG))
 
 
+def build_gated_lake(
+    spark: SparkSession,
+    lake: Lake,
+    catalog: DataFrame,
+    archives: str | None = None,
+    bronze: str | None = None,
+    max_missing_percent: int = quality.MAX_MISSING_PERCENT,
+) -> DataFrame:
+    """Like :func:`build_lake`, but stations that miss too many values stay out of silver and gold.
+
+    A dead gauge would look dry there. Bronze keeps all files. The result has a row per station:
+    the gate's counts and verdict, and its rows in the written silver and gold.
+    """
+    files = _bronze_files(spark, lake, catalog, archives, bronze)
+    with cleaned_files(files, catalog, **quality.cell_counts()) as cleaned:
+        _list_rejected_files(cleaned, lake)
+        gate = materialize(quality.gate_from_days(cleaned.days, max_missing_percent))
+        rejected = gate.where(~F.col("kept"))
+        lake.list_rejected("stations", rejected.drop("kept"))
+        kept = cleaned.silver.join(broadcast_if_few(rejected), "station_id", "left_anti")
+        silver = lake.silver.write(in_series_order(kept.select(cleaned.silver.columns)))
+    gold = write_gold(silver, lake)
+
+    in_silver = silver.groupBy("station_id").agg(F.count("*").alias("silver_rows"))
+    in_gold = gold.groupBy("station_id").agg(
+        F.count("*").alias("gold_rows"), F.sum(LABEL).alias("rain_rows")
+    )
+    report = gate.join(in_silver, "station_id", "left").join(in_gold, "station_id", "left")
+    return report.fillna(0, ["silver_rows", "gold_rows", "rain_rows"])
+
+
+def _bronze_files(
+    spark: SparkSession, lake: Lake, catalog: DataFrame, archives: str | None, bronze: str | None
+) -> DataFrame:
+    if archives and exists(spark, archives):
+        return ingest_archives(read_files(spark, archives, "archive_name"), catalog, lake)
+    return read_files(spark, bronze) if bronze else read_bronze(spark, lake.bronze)
+
+
 def write_silver_by_source(
     feed: DataFrame, responses: DataFrame, catalog: DataFrame, lake: Lake
 ) -> DataFrame:

@@ -1,113 +1,137 @@
-"""Keeping silver and gold current by merging new hours, instead of rebuilding them."""
+"""Jobs that bring a history, and hours from the feed and the weather API, into the live tables."""
 
+import hashlib
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garoa.operators.daily import newest_days, roll_up, silver_days
-from garoa.operators.features import build_gold, is_complete, revised_features
+from garoa.operators.continuity import backfill_requests
+from garoa.operators.daily import filled_days, newest_days, roll_up
 from garoa.operators.readings import READING_VERSION, current_readings, with_date
-from garoa.operators.relational import prefiltered
+from garoa.operators.relational import last_per_key, prefiltered, union_all
 from garoa.operators.stations import with_station_attributes
+from garoa.plans import live
+from garoa.plans.ingestion import download_weather, ingest_api_delivery
 from garoa.plans.lake import Lake, origin_columns
-from garoa.schemas import GOLD, READINGS, SILVER, STATION_DAY, STATION_TIME, TEXT, schema_of
-from garoa.session import cached
-from garoa.sources.keyed_table import BY_DAY, BY_MONTH, KeyedTable
+from garoa.schemas import API_REQUESTS, SILVER, STATION_DAY, STATION_TIME
+from garoa.session import cached, materialize
+from garoa.sources import storage
+from garoa.sources.keyed_table import KeyedTable
+from garoa.sources.weather_api import ANSWER_VERSION
 
 
-def live_readings(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The valid reading for each station and time."""
-    return KeyedTable(spark, lake.live("hourly_readings"), READINGS, STATION_TIME, BY_DAY)
-
-
-def live_silver(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """Silver with unique station-days. ``action`` tells how a row last changed.
+def seed_silver(history: DataFrame, lake: Lake) -> None:
+    """Start live silver from a silver history or, if it has been started, merge the history in.
 
-    It is ``kept`` for a day of the initial history, and ``inserted`` or ``updated`` once a merge
-    has added or replaced the day.
+    New days are added and changed ones replaced, but never a day that a station's feed made.
     """
-    schema = schema_of(SILVER, action=TEXT)
-    return KeyedTable(spark, lake.live("fact_weather_daily"), schema, STATION_DAY, BY_MONTH)
-
-
-def live_gold(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The gold of :func:`live_silver`."""
-    return KeyedTable(spark, lake.live("features_rain_d1"), GOLD, STATION_DAY, BY_MONTH)
-
-
-def seed_silver(history: DataFrame, lake: Lake) -> None:
-    """Start live silver from a silver history, unless that has been done before."""
-    silver = live_silver(history.sparkSession, lake)
-    if not silver.is_loaded():
-        days = newest_days(history, origin_columns(history))
+    spark = history.sparkSession
+    silver = live.live_silver(spark, lake)
+    order = ["date", *origin_columns(history)]
+    last_days = last_per_key(history.select("station_id", *order, "altitude"), ["station_id"], order)
+    live.live_altitudes(spark, lake).upsert_newest(last_days.drop(*order[1:]), ["date"])
+
+    days = newest_days(history, order).select(*SILVER.names, F.lit(live.HISTORY).alias("source"))
+    if silver.is_loaded() or live.live_months(spark, lake).is_loaded():
+        from_feed = F.col("stored_source").isin("station", "mixed")
+        live.change_silver(days, lake, replaces=~from_feed)
+    else:
         silver.load(days.withColumn("action", F.lit("kept")))
 
 
-def _seeded_silver(spark: SparkSession, lake: Lake) -> KeyedTable:
-    silver = live_silver(spark, lake)
-    if not silver.is_loaded():
-        raise FileNotFoundError(f"live silver at {silver.path} has not been seeded")
-    return silver
-
-
-def seed_gold(spark: SparkSession, lake: Lake) -> None:
-    """Start live gold from live silver, unless that has been done before."""
-    gold = live_gold(spark, lake)
-    if not gold.is_loaded():
-        gold.load(build_gold(_seeded_silver(spark, lake).read()))
+def follow_built_silver(spark: SparkSession, lake: Lake) -> None:
+    """:func:`seed_silver` with the lake's built silver, once each time that has been rebuilt."""
+    if not storage.exists(spark, lake.silver.parquet):
+        return
+    built, notes = lake.silver.read(spark), lake.live("followed")
+    files = {"files": hashlib.sha256("\n".join(sorted(built.inputFiles())).encode()).hexdigest()}
+    if storage.newest_note(spark, notes) != files:
+        seed_silver(built, lake)
+        storage.publish_note(spark, notes, files)
 
 
-def upsert_days(silver: KeyedTable, days: DataFrame) -> None:
-    """Merge new days into live silver. A new day replaces a stored one whole, nulls included."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        known = stored.select(*STATION_DAY, F.lit("updated").alias("action"))
-        marked = new.join(known, list(STATION_DAY), "left").fillna({"action": "inserted"})
-        return silver.without(stored, new).unionByName(marked)
-
-    silver.merge(days, combine)
-
+def absorb_hours(hours: KeyedTable, arrivals: DataFrame, version: Sequence[str]) -> DataFrame:
+    """Merge ``arrivals`` into a table of hours, and return the station-days that they touch."""
+    with cached(arrivals):
+        hours.upsert_newest(arrivals, version)
+        return materialize(with_date(arrivals).select(*STATION_DAY).distinct())
 
-def merge_feed(feed: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
-    """Upsert the days of a feed that holds them in full into live silver, and return all of it."""
-    silver = _seeded_silver(feed.sparkSession, lake)
-    upsert_days(silver, silver_days(current_readings(feed), catalog))
-    return silver.read()
 
+def hours_of_days(hours: KeyedTable, touched: DataFrame) -> DataFrame:
+    """At least the stored hours of some station-days, from only those dates' partitions."""
+    dates = hours.partitions_of(touched.select(F.col("date").alias("ts")))
+    return prefiltered(with_date(hours.read(dates)), touched, STATION_DAY).drop("date")
 
-def absorb_hours(hours: KeyedTable, arrivals: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Merge ``arrivals`` into a table of hours, and roll up again the station-days they touch.
 
-    A revised hour may lower a day's sum or maximum, so a stored day cannot simply be adjusted.
-    """
-    hours.upsert_newest(arrivals, version)
-    touched = with_date(arrivals).select(*STATION_DAY).distinct()
-    stored = with_date(hours.read(hours.partitions_of(arrivals)))
-    days = roll_up(prefiltered(stored, touched, STATION_DAY), hour_count=F.count("*"))
+def rolled_up_again(hours: KeyedTable, touched: DataFrame) -> DataFrame:
+    """Some station-days from all their stored hours: a revised hour may lower a sum or maximum."""
+    days = roll_up(with_date(hours_of_days(hours, touched)), hour_count=F.count("*"))
     # An inner join, because the optimizer may move a semi-join in front of the aggregation.
     return days.join(touched, list(STATION_DAY))
 
 
-def fold_readings(arrivals: DataFrame, catalog: DataFrame, lake: Lake) -> None:
-    """Bring live readings, silver and gold up to date with any new, late or corrected readings.
-
-    Each step derives its rows from what is stored, so repeating a fold, whole or after a stop at
-    any point, leaves the same values.
+def fold_hours(
+    catalog: DataFrame,
+    lake: Lake,
+    readings: DataFrame | None = None,
+    api_hours: DataFrame | None = None,
+    *,
+    known_altitudes: bool = False,
+) -> None:
+    """Bring the live tables up to date with new, late or corrected hours from either source.
+
+    The touched days are rolled up again from all their stored hours, so a day may arrive in any
+    number of parts. API hours stand in for those that the station never sent, but a day of API
+    hours alone does not replace a recorded one. With ``known_altitudes``, a new day has the
+    altitude of its station's latest day in the history instead of the default.
     """
     spark = catalog.sparkSession
-    silver, gold = _seeded_silver(spark, lake), live_gold(spark, lake)
+    feed, api = live.live_readings(spark, lake), live.live_api_hours(spark, lake)
+    touched = []
+    if readings is not None:
+        touched.append(absorb_hours(feed, current_readings(readings), READING_VERSION))
+    if api_hours is not None:
+        touched.append(absorb_hours(api, api_hours, ANSWER_VERSION))
+    if not touched:
+        return
+    touched = union_all(touched).distinct()
+
+    substitutes = hours_of_days(api, touched) if api.is_loaded() else api.read()
+    measures = filled_days(hours_of_days(feed, touched), substitutes).join(touched, list(STATION_DAY))
+    source = F.when(F.col("api_rows") == 0, "station").when(F.col("station_rows") == 0, "api")
+    days = with_station_attributes(measures, catalog).withColumn("source", source.otherwise("mixed"))
+    if known_altitudes:
+        known = live.live_altitudes(spark, lake).read().selectExpr("station_id", "altitude AS known")
+        altitude = F.coalesce("known", "altitude")
+        days = days.join(known, "station_id", "left").withColumn("altitude", altitude)
+    recorded = F.col("stored_source").isin(*live.RECORDED_SOURCES)
+    live.change_silver(days, lake, replaces=~(recorded & (F.col("source") == "api")))
+
+
+def refresh_with_api(
+    responses: DataFrame, catalog: DataFrame, lake: Lake, feed: DataFrame | None = None
+) -> DataFrame:
+    """Carry API answers through bronze, with any feed, into live silver. Returns live gold.
+
+    The lake may be empty, so the API alone is enough to train and to forecast.
+    """
+    fold_hours(catalog, lake, feed, ingest_api_delivery(responses, lake), known_altitudes=True)
+    return live.current_gold(catalog.sparkSession, lake)
 
-    def silver_since(day: date | None) -> DataFrame:
-        first_month = day.isoformat()[:7] if day else ""
-        return silver.read([month for month in silver.partitions() if month >= first_month])
 
-    def replace_rows(stored: DataFrame, revised: DataFrame) -> DataFrame:
-        return gold.without(stored, revised).unionByName(revised.where(is_complete()))
+def complete_from_api(
+    catalog: DataFrame, lake: Lake, start: date, end: date, *, again: bool = False, **download
+) -> DataFrame:
+    """Download the hours that catalog stations lack in a period and fold them in. Returns live gold.
 
-    with cached(current_readings(arrivals)) as readings:
-        measures = absorb_hours(live_readings(spark, lake), readings, READING_VERSION)
-        with cached(with_station_attributes(measures, catalog).select(SILVER.names)) as days:
-            upsert_days(silver, days)
-            gold.merge(revised_features(silver_since, days).select(GOLD.names), replace_rows)
+    With ``again``, all hours are asked for anew. ``download`` goes to :func:`download_weather`.
+    """
+    spark = catalog.sparkSession
+    dates = [] if again else [str(start + timedelta(n)) for n in range((end - start).days + 1)]
+    tables = live.live_readings(spark, lake), live.live_api_hours(spark, lake)
+    known = union_all(table.read(dates).select(*STATION_TIME) for table in tables)
+    requests = materialize(backfill_requests(known, catalog, start, end).select(API_REQUESTS.names))
+    log = download_weather(requests, lake, again=again, **download)
+    return refresh_with_api(prefiltered(log, requests, API_REQUESTS.names), catalog, lake)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garoa.models.bundle import save_bundle
-from garoa.models.classifiers import fit_boosted, fit_forest, fit_logistic
-from garoa.models.preparation import HOLDOUT_START, prepare_training, split_by_time
+from garoa.models.classifiers import RainModel, fit_boosted, fit_forest, fit_logistic
+from garoa.models.preparation import HOLDOUT_START, TrainingSet, prepare_training, split_by_time
 from garoa.models.validation import compare_models
 from garoa.operators.features import drop_unlabelled
+from garoa.operators.metrics import classification_report
+from garoa.operators.relational import union_all
 from garoa.plans.lake import Lake
+from garoa.schemas import LABEL
 from garoa.session import run_together
 
 FITS = {"logistic": fit_logistic, "forest": fit_forest, "boosted": fit_boosted}
@@ -23,18 +26,52 @@ def train_and_export(
     """Fit all three models on the days before ``cutoff`` and compare them on the rest.
 
     The forest is the one saved, whatever the scores, so that forecasts do not change character from
-    one training run to the next. ``labelled_only`` leaves out rows whose tomorrow is unknown.
+    one training run to the next. ``labelled_only`` leaves out rows whose tomorrow is unknown. The
+    reports of :func:`train_and_report` on these same fits are written too.
     """
     spark = gold.sparkSession
     train, holdout = split_by_time(drop_unlabelled(gold) if labelled_only else gold, cutoff)
     training = prepare_training(train)
-    models = dict(zip(FITS, run_together(spark, lambda fit: fit(training), FITS.values())))
+    models = _fit_all(training)
+    _write_reports(models, holdout, lake)
     save_bundle(spark, models[EXPORTED], lake.bundle)
     report = compare_models(models, training, holdout)
     return report.withColumn("exported", F.col("model") == EXPORTED)
 
 
+def train_and_report(gold: DataFrame, lake: Lake, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Fit all three models and report on them, leaving the saved bundle as it is.
+
+    Returns each model's precision, recall and F1 per class on the holdout, as written to the lake.
+    The forest's importances and the boosted trees' top features are written beside it.
+    """
+    train, holdout = split_by_time(gold, cutoff)
+    return _write_reports(_fit_all(prepare_training(train)), holdout, lake)
+
+
 def export_forest(gold: DataFrame, lake: Lake, cutoff: date = HOLDOUT_START) -> None:
     """Save the same bundle as :func:`train_and_export`, without fitting the other two models."""
     train, _ = split_by_time(gold, cutoff)
     save_bundle(gold.sparkSession, fit_forest(prepare_training(train)), lake.bundle)
+
+
+def _fit_all(training: TrainingSet) -> dict[str, RainModel]:
+    fitted = run_together(training.rows.sparkSession, lambda fit: fit(training), FITS.values())
+    return dict(zip(FITS, fitted))
+
+
+def _write_reports(models: dict[str, RainModel], holdout: DataFrame, lake: Lake) -> DataFrame:
+    spark = holdout.sparkSession
+
+    def write(name: str, report: DataFrame) -> DataFrame:
+        report.write.parquet(lake.model_report(name), mode="overwrite")
+        return spark.read.schema(report.schema).parquet(lake.model_report(name))
+
+    write("forest_importances", models["forest"].ranked_features(spark))
+    write("boosted_top_features", models["boosted"].top_features(spark))
+    label = F.col(LABEL).alias("label")
+    scores = union_all(
+        model.score(holdout).select(F.lit(name).alias("model"), "probability", label)
+        for name, model in models.items()
+    )
+    return write("classes", classification_report(scores, ["model"]))

@@ -6,7 +6,7 @@ from garoa.operators import continuity, lookup
 from garoa.operators.daily import newest_days
 from garoa.operators.features import build_calendar_gold, build_gold
 from garoa.operators.ordering import top_rows
-from garoa.plans import layers
+from garoa.plans import backfill, layers, refresh
 from garoa.plans.forecasting import OBSERVED_FIELDS
 from garoa.plans.lake import Lake
 from garoa.plans.publishing import publish_gold
@@ -49,6 +49,37 @@ def lake_build_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read(spark)
 
 
+def quality_gated_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake without the stations that miss over 30% of their values; report on each."""
+    lake, catalog = Lake.temporary(spark), read_table(spark, data_dir, "stations")
+    return layers.build_gated_lake(spark, lake, catalog, table_path(data_dir, "station_archives"))
+
+
+def lake_refresh_with_api(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Gold, with each row's source, after carrying the feed and the API hours into the history."""
+    lake = lake or Lake.temporary(spark)
+    refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
+    return refresh.refresh_with_api(
+        read_table(spark, data_dir, "api_responses"),
+        read_table(spark, data_dir, "stations"),
+        lake,
+        read_table(spark, data_dir, "hourly_readings"),
+    )
+
+
+def lake_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold, with each row's source, after adding the days of archives, files and older exports."""
+    lake = Lake.temporary(spark)
+    refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
+    return backfill.backfill_history(
+        read_table(spark, data_dir, "stations"),
+        lake,
+        archives=read_table(spark, data_dir, "station_archives"),
+        files=read_table(spark, data_dir, "station_files"),
+        exports=read_table(spark, data_dir, "daily_csv_files"),
+    )
+
+
 def lake_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from existing bronze files and return each layer's size."""
     lake, catalog = Lake.temporary(spark), read_table(spark, data_dir, "stations")
@@ -77,8 +108,9 @@ def latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold row that each forecast request asks about, or why there is none."""
-    observations = gold_rows(spark, data_dir).select(
+    requests = read_table(spark, data_dir, "forecast_requests")
+    silver = lookup.of_asked_stations(read_table(spark, data_dir, "weather_daily"), requests)
+    observations = build_gold(silver, LOAD_ORDER).select(
         *LOAD_ORDER, "station_id", "codigo_ibge", "municipio", "date", *OBSERVED_FIELDS
     )
-    requests = read_table(spark, data_dir, "forecast_requests")
     return lookup.answer_requests(requests, observations, LOAD_ORDER)

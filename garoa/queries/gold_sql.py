@@ -3,11 +3,12 @@
 from garoa.queries.silver_sql import (
     BRONZE_TO_SILVER_SQL,
     CLEAN_FEED_SQL,
+    GAP_FILLED_DAILY_SQL,
     NEWEST_DAYS_SQL,
     STATION_QUALITY_GATE_SQL,
     silver_sql,
 )
-from garoa.schemas import PUBLISHED_GOLD
+from garoa.schemas import DAILY_MEASURES, PUBLISHED_GOLD
 
 
 def gold_sql(silver: str, order: str = "date") -> str:
@@ -65,6 +66,28 @@ UNION ALL SELECT 'silver', count(*) FROM silver
 UNION ALL SELECT 'gold', count(*) FROM ({gold_sql("SELECT * FROM silver", "date, file_name")})
 """
 
+SILVER_WITH_API_SQL = f"""
+WITH history AS ({NEWEST_DAYS_SQL}), fresh AS (
+    SELECT date, {", ".join(DAILY_MEASURES)}, station_id,
+           coalesce(codigo_ibge, 4300000) AS codigo_ibge, coalesce(municipio, 'N/A') AS municipio,
+           coalesce(lat, -31) AS lat, coalesce(lon, -52) AS lon, coalesce(known, 50) AS altitude,
+           CASE WHEN api_rows = 0 THEN 'station' WHEN station_rows = 0 THEN 'api' ELSE 'mixed' END
+               AS source
+    FROM ({GAP_FILLED_DAILY_SQL}) days
+    LEFT JOIN stations USING (station_id)
+    LEFT JOIN (SELECT station_id, arg_max(altitude, date) AS known FROM history GROUP BY ALL)
+        USING (station_id)
+    WHERE station_rows > 0 OR NOT EXISTS (
+        SELECT 1 FROM history WHERE history.station_id = days.station_id AND history.date = days.date)
+)
+SELECT * FROM fresh
+UNION ALL
+SELECT * EXCLUDE (record_id), 'history' FROM history ANTI JOIN fresh USING (station_id, date)
+"""
+LAKE_REFRESH_WITH_API_SQL = (
+    f"SELECT * EXCLUDE (source), source FROM ({gold_sql(SILVER_WITH_API_SQL)})"
+)
+
 PUBLISH_GOLD_TABLE_SQL = f"""{WITH_GOLD}
 SELECT * REPLACE (date::VARCHAR AS date) FROM (SELECT {", ".join(PUBLISHED_GOLD.names)} FROM gold)
 """

@@ -3,22 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from garoa.models import classifiers, preparation, validation
 from garoa.models.classifiers import RainModel
 from garoa.models.preparation import TrainingSet
 from garoa.operators.distributions import approx_medians
-from garoa.operators.ordering import rank_report, top_rows
 from garoa.plans import forecasting, training
 from garoa.plans.lake import Lake
 from garoa.plans.refresh import seed_silver
-from garoa.queries.gold import LOAD_ORDER, gold_rows
+from garoa.queries.gold import LOAD_ORDER, gold_rows, lake_refresh_with_api
 from garoa.schemas import FEATURES, LABEL, STATION_DAY
 from garoa.sources.tables import read_table
 
-TOP_FEATURES = 15
-
 
 def stored_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The gold of the daily table, stored in ``lake`` or a new one, as training rereads it."""
@@ -91,15 +87,13 @@ def boosted_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by how much the random forest relies on them."""
     training_set, _ = _training_and_holdout(spark, data_dir)
-    importances = classifiers.fit_forest(training_set).importances(spark)
-    return rank_report(importances, [F.desc("importance"), "feature"])
+    return classifiers.fit_forest(training_set).ranked_features(spark)
 
 
 def boosted_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that matter most to the boosted trees."""
     training_set, _ = _training_and_holdout(spark, data_dir)
-    importances = classifiers.fit_boosted(training_set).importances(spark)
-    return top_rows(importances, [F.desc("importance"), "feature"], TOP_FEATURES)
+    return classifiers.fit_boosted(training_set).top_features(spark)
 
 
 def boosted_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +112,19 @@ def train_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_export(stored_gold(spark, data_dir, lake), lake)
 
 
+def trained_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the three classifiers and report their holdout scores for dry and rainy days."""
+    lake = Lake.temporary(spark)
+    return training.train_and_report(stored_gold(spark, data_dir, lake), lake)
+
+
+def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved forest's forecast from every newly arrived day, and how it turned out."""
+    lake = lake_with_bundle(spark, data_dir)
+    lake_refresh_with_api(spark, data_dir, lake)
+    return forecasting.verify_forecasts(spark, lake)
+
+
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to every forecast request, as nested records."""
     lake = lake_with_bundle(spark, data_dir)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.operators import continuity, daily, quality, readings
-from garoa.plans import layers, refresh
+from garoa.plans import layers, live, refresh
 from garoa.plans.lake import Lake
+from garoa.schemas import STATION_TIME
 from garoa.sources import weather_api
 from garoa.sources.tables import read_table, table_path
 
@@ -55,12 +56,12 @@ def gap_filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What to ask the weather API for next: the days that still lack hours in both sources."""
-    return continuity.backfill_requests(
-        read_table(spark, data_dir, "hourly_readings"),
-        weather_api.station_hours(read_table(spark, data_dir, "api_responses")),
-        read_table(spark, data_dir, "stations"),
-    )
+    """What to ask the weather API to complete every catalog station over the feed's period."""
+    feed = read_table(spark, data_dir, "hourly_readings")
+    api_hours = weather_api.station_hours(read_table(spark, data_dir, "api_responses"))
+    known = feed.select(*STATION_TIME).unionByName(api_hours.select(*STATION_TIME))
+    catalog = read_table(spark, data_dir, "stations")
+    return continuity.backfill_requests(known, catalog, *continuity.feed_period(feed))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
     feed = read_table(spark, data_dir, "hourly_readings")
-    return refresh.merge_feed(feed, read_table(spark, data_dir, "stations"), lake)
+    refresh.fold_hours(read_table(spark, data_dir, "stations"), lake, feed)
+    return live.live_silver(spark, lake).read().drop("source")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

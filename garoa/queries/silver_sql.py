@@ -84,15 +84,19 @@ WITH held AS (
     SELECT station_id, date, 24 - coalesce(hour_count, 0) AS lacking,
            count(*) FILTER (hour_count = 24) OVER (PARTITION BY station_id ORDER BY date)
                AS full_days
-    FROM (SELECT station_id,
-                 unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
-          FROM held GROUP BY station_id)
+    FROM stations
+    CROSS JOIN (SELECT unnest(generate_series(min(received_at)::DATE,
+                       max(least(ts, received_at))::DATE, INTERVAL 1 DAY))::DATE AS date
+                FROM hourly_readings WHERE ts IS NOT NULL)
     LEFT JOIN held USING (station_id, date)
+), asked AS (
+    SELECT *, (row_number() OVER (PARTITION BY station_id, full_days ORDER BY date) - 1) // 31 AS part
+    FROM days WHERE lacking > 0
 )
 SELECT station_id, lat, lon, min(date) AS start_date, max(date) AS end_date,
        sum(lacking)::BIGINT AS missing_hours
-FROM days JOIN stations USING (station_id)
-WHERE lacking > 0 GROUP BY station_id, lat, lon, full_days
+FROM asked JOIN stations USING (station_id)
+GROUP BY station_id, lat, lon, full_days, part
 """
 
 NEWEST_DAYS_SQL = """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.plans import refresh
+from garoa.plans import live, refresh
 from garoa.plans.lake import Lake
 from garoa.queries.models import lake_with_bundle
 from garoa.schemas import DAILY_MEASURES, STATION_DAY
@@ -22,7 +22,7 @@ def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table of hourly readings, maintained from the feed."""
     lake, feed = Lake.temporary(spark), Inbox(table_path(data_dir, "hourly_readings"))
     readings.start_reading_upserts(spark, feed, lake).awaitTermination()
-    return refresh.live_readings(spark, lake).read()
+    return live.live_readings(spark, lake).read()
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
     catalog = read_table(spark, data_dir, "stations")
     readings.start_lake_refresh(feed, catalog, lake).awaitTermination()
-    return refresh.live_gold(spark, lake).read()
+    return live.current_gold(spark, lake).drop("source")
 
 
 def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:

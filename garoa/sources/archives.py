@@ -1,12 +1,15 @@
 """ZIP archives of station files.
 
-Python only opens the archives, inside Spark tasks. Deciding which member belongs to which station
-is a join between member names and the catalog, so the catalog may be of any size, and only the
-chosen members' bytes ever leave a task.
+Python only opens the archives, inside Spark tasks, and an archive's bytes never leave the task that
+read them. One pass verifies every member and keeps the wanted ones. All other decisions are joins
+on names.
 """
 
+import hashlib
 import io
 import lzma
+import math
+import re
 import sys
 import zipfile
 import zlib
@@ -17,19 +20,26 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from garoa.operators.relational import broadcast_if_few, spread
 from garoa.schemas import BYTES, INT, LONG, TEXT, schema_of
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LISTING = schema_of(archive_name=TEXT, position=INT, member_name=TEXT, size_bytes=LONG, error=TEXT)
-_EXTRACTED = schema_of(
-    archive_name=TEXT, station_id=TEXT, member_name=TEXT, file_name=TEXT, content=BYTES
+# An extracted file or, without a station, the receipt for an archive: its checksum, and either the
+# codes in its members' names or the error that made it unreadable.
+EXTRACTED = schema_of(
+    schema_of(archive_name=TEXT, station_id=TEXT, member_name=TEXT, file_name=TEXT),
+    schema_of(size_bytes=LONG, sha256=TEXT, codes=ArrayType(TEXT), error=TEXT, content=BYTES),
 )
 
+# So many codes and file names make a broadcast of some tens of megabytes.
+STATIONS_PER_PASS = 500_000
+# Station codes contain no underscore, so a name's candidates are its inner parts.
+_CODE = "_([^_]+)(?=_)"
+
 # What zipfile raises for a cut-off, corrupt, encrypted or unsupported archive.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -42,6 +52,8 @@ _DAMAGE = (
     ValueError,
 )
 _READ_BYTES = 1 << 20
+# Wanted members wait in memory until their archive proves sound. Those beyond this are read again.
+_HELD_BYTES = 256 << 20
 _BATCH_BYTES, _BATCH_ROWS = 32 << 20, 10_000
 
 
@@ -52,7 +64,7 @@ def bronze_file_name(station_id: Column, municipio: Column) -> Column:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per entry of each sound archive, and one row with an ``error`` for each other."""
-    return spread(archives.select("archive_name", "content")).mapInArrow(_list_batches, _LISTING)
+    return archives.select("archive_name", "content").mapInArrow(_list_batches, _LISTING)
 
 
 def unreadable_archives(listing: DataFrame) -> DataFrame:
@@ -63,23 +75,16 @@ def unreadable_archives(listing: DataFrame) -> DataFrame:
 def _candidate_codes(listing: DataFrame) -> DataFrame:
     """A row per member and ``station_id`` that its name could hold between two underscores.
 
-    Station codes contain no underscore, so the candidates are the inner parts of the name. That
-    makes matching an equi-join instead of a substring test of every name against every station.
+    That makes matching an equi-join instead of a substring test of every name and every station.
     """
-    codes = F.array_distinct(F.regexp_extract_all("member_name", F.lit("_([^_]+)(?=_)"), 1))
+    codes = F.array_distinct(F.regexp_extract_all("member_name", F.lit(_CODE), 1))
     return listing.withColumn("station_id", F.explode(codes))
 
 
-def first_matches(listing: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per archive and catalog station: its first member's ``position``, and a ``file_name``."""
-    file_name = bronze_file_name(F.col("station_id"), F.col("municipio")).alias("file_name")
-    return (
-        _candidate_codes(listing)
-        .groupBy("archive_name", "station_id")
-        .agg(F.min("position").alias("position"))
-        .join(catalog, "station_id")
-        .select("archive_name", "station_id", "position", file_name)
-    )
+def file_names(catalog: DataFrame) -> DataFrame:
+    """Each catalog station's ``file_name`` in bronze."""
+    file_name = bronze_file_name(F.col("station_id"), F.col("municipio"))
+    return catalog.select("station_id", file_name.alias("file_name"))
 
 
 def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -87,7 +92,8 @@ def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     member = ["archive_name", "position"]
     matches = _candidate_codes(listing).join(catalog, "station_id", "left_semi")
     codes = matches.groupBy(member).agg(F.sort_array(F.collect_set("station_id")).alias("codes"))
-    chosen = first_matches(listing, catalog).select(*member, F.lit(True).alias("chosen")).distinct()
+    firsts = matches.groupBy("archive_name", "station_id").agg(F.min("position").alias("position"))
+    chosen = firsts.select(*member, F.lit(True).alias("chosen")).distinct()
     return (
         listing.where(F.col("error").isNull())
         .join(codes, member, "left")
@@ -102,15 +108,29 @@ def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def extract_members(archives: DataFrame, listing: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The unchanged bytes of each catalog station's first member in each archive."""
-    wanted = (
-        broadcast_if_few(first_matches(listing, catalog))
-        .groupBy("archive_name")
-        .agg(F.collect_list(F.struct("position", "station_id", "file_name")).alias("wanted"))
-    )
-    orders = spread(archives.select("archive_name", "content")).join(wanted, "archive_name")
-    return orders.mapInArrow(_extract_batches, _EXTRACTED)
+def extraction_passes(
+    archives: DataFrame, catalog: DataFrame, stations_per_pass: int = STATIONS_PER_PASS
+) -> Iterator[DataFrame]:
+    """``EXTRACTED`` rows: each catalog station's first member in each archive, and the receipts.
+
+    Tasks get the stations by broadcast. A catalog too large for that is taken in several passes,
+    of which each should be stored before the next is asked for. Receipts come with the last.
+    """
+    passes = max(1, math.ceil(catalog.count() / stations_per_pass))
+    for number in range(passes):
+        part = catalog.where(F.pmod(F.xxhash64("station_id"), F.lit(passes)) == number)
+        extracted = _extract(archives, dict(file_names(part).collect()))
+        yield extracted if number == passes - 1 else extracted.where(F.isnotnull("station_id"))
+
+
+def _extract(archives: DataFrame, names: dict[str, str]) -> DataFrame:
+    shared = archives.sparkSession.sparkContext.broadcast(names)
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for archive in _rows(batches) for row in _unpack(shared.value, **archive))
+        return _batched(rows, EXTRACTED)
+
+    return archives.select("archive_name", "content").mapInArrow(extract, EXTRACTED)
 
 
 def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,22 +138,25 @@ def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return _batched(entries, _LISTING)
 
 
-def _extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file for archive in _rows(batches) for file in _wanted_files(**archive))
-    return _batched(files, _EXTRACTED)
+def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
+    """Read a member to its end, which checks its checksum, without keeping it."""
+    with archive.open(member) as stream:
+        while stream.read(_READ_BYTES):
+            pass
+
+
+def _failure(archive_name: str, damage: Exception) -> dict:
+    return {"archive_name": archive_name, "error": f"{type(damage).__name__}: {damage}"}
 
 
 def _entries(archive_name: str, content: bytes) -> list[dict]:
-    """An archive's entries, after reading each to its end so that its checksum is verified."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             members = archive.infolist()
             for member in members:
-                with archive.open(member) as stream:
-                    while stream.read(_READ_BYTES):
-                        pass
+                _verify(archive, member)
     except _DAMAGE as damage:
-        return [{"archive_name": archive_name, "error": f"{type(damage).__name__}: {damage}"}]
+        return [_failure(archive_name, damage)]
     return [
         {
             "archive_name": archive_name,
@@ -145,17 +168,34 @@ def _entries(archive_name: str, content: bytes) -> list[dict]:
     ]
 
 
-def _wanted_files(archive_name: str, content: bytes, wanted: list[dict]) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = archive.infolist()
-        for order in wanted:
-            member = members[order["position"] - 1]
-            yield {
-                **order,
-                "archive_name": archive_name,
-                "member_name": member.filename,
-                "content": archive.read(member),
-            }
+def _unpack(names: dict[str, str], archive_name: str, content: bytes) -> Iterator[dict]:
+    checksum = hashlib.sha256(content or b"").hexdigest()
+    seen, wanted, held = set(), [], 0
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for member in archive.infolist():
+            codes = set(re.findall(_CODE, member.filename)) - seen
+            seen |= codes
+            stations = sorted(code for code in codes if code in names)
+            held += member.file_size if stations else 0
+            keep = stations and held <= _HELD_BYTES
+            data = archive.read(member) if keep else _verify(archive, member)
+            wanted += [(station, member, data) for station in stations]
+    except _DAMAGE as damage:
+        yield {**_failure(archive_name, damage), "sha256": checksum}
+        return
+    for station, member, data in wanted:
+        data = archive.read(member) if data is None else data
+        yield {
+            "archive_name": archive_name,
+            "station_id": station,
+            "member_name": member.filename,
+            "file_name": names[station],
+            "size_bytes": len(data),
+            "sha256": hashlib.sha256(data).hexdigest(),
+            "content": data,
+        }
+    yield {"archive_name": archive_name, "sha256": checksum, "codes": sorted(seen)}
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -1,50 +1,82 @@
 """The bronze table: extracted station files, byte for byte, in Parquet.
 
-It is only ever appended to. A file that is stored already is not added again, and one that an
-archive now has in a different version (the running year's archive keeps growing) is added under a
-higher ``load_no``, which hides the earlier version from readers.
+It is only ever appended to. Beside the files it holds a receipt for each archive, by which a later
+run knows that it need not open that archive again. A file that an archive now has in a different
+version (the running year's archive keeps growing) is added under a higher ``load_no``, which hides
+the earlier version from readers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garoa.operators.relational import broadcast_if_few, last_per_key
-from garoa.schemas import BYTES, LONG, TEXT, schema_of
+from garoa.operators import relational
+from garoa.operators.relational import broadcast_if_few, last_per_key, prefiltered
+from garoa.schemas import LONG, schema_of
+from garoa.session import materialize
+from garoa.sources.archives import EXTRACTED, file_names
 from garoa.sources.storage import exists, require_path
 
-BRONZE = schema_of(
-    schema_of(archive_name=TEXT, station_id=TEXT, member_name=TEXT, file_name=TEXT),
-    schema_of(size_bytes=LONG, sha256=TEXT, load_no=LONG, content=BYTES),
-)
+BRONZE = schema_of(EXTRACTED, load_no=LONG)
 
 _FILE = ["archive_name", "station_id"]
 # A reader decodes a row group's files together, so row groups are kept well under the usual size.
 _ROW_GROUP_BYTES = 16 << 20
 
 
-def _all_versions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(BRONZE).parquet(path)
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.schema(BRONZE).parquet(path)
+    return stored.where(F.col("station_id").isNotNull()).drop("codes", "error")
 
 
-def append_to_bronze(extracted: DataFrame, path: str) -> None:
-    """Store the extracted files that bronze does not hold in this version yet."""
-    spark = extracted.sparkSession
-    files = extracted.withColumns(
-        {"size_bytes": F.octet_length("content"), "sha256": F.sha2("content", 256)}
+def _current_names(spark: SparkSession, path: str) -> DataFrame:
+    names = _files(spark, path).select(*_FILE, "member_name", "file_name", "sha256", "load_no")
+    return last_per_key(names, _FILE, ["load_no"]).drop("load_no")
+
+
+def receipts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``sha256``, ``codes``, ``error`` and ``load_no`` of each archive as it was last opened."""
+    stored = spark.read.schema(BRONZE).parquet(path).where(F.col("station_id").isNull())
+    opened = stored.select("archive_name", "sha256", "codes", "error", "load_no")
+    return last_per_key(opened, ["archive_name"], ["load_no"])
+
+
+def archives_to_open(archives: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """At least the archives that are new or changed, or hold a station that bronze lacks."""
+    spark = archives.sparkSession
+    if not exists(spark, path):
+        return archives
+    opened = receipts(spark, path)
+    # Stored, or the optimizer would move the join below the hashing and shuffle the bytes.
+    checksums = materialize(archives.select("archive_name", F.sha2("content", 256).alias("sha256")))
+    changed = checksums.join(opened, checksums.columns, "left_anti")
+    incomplete = (
+        opened.select("archive_name", F.explode("codes").alias("station_id"))
+        .join(file_names(catalog), "station_id")
+        .join(_current_names(spark, path), [*_FILE, "file_name"], "left_anti")
     )
-    last_load = 0
+    names = changed.select("archive_name").union(incomplete.select("archive_name"))
+    return prefiltered(archives, names, ["archive_name"])
+
+
+def append_to_bronze(extracted: DataFrame, path: str) -> None:
+    """Store extracted files and their archives' receipts, in one write and without a shuffle.
+
+    Files that are stored in this version already are left out while their names are few enough to
+    broadcast. Beyond that they are stored again, which readers do not notice.
+    """
+    spark, last_load = extracted.sparkSession, 0
     if exists(spark, path):
-        stored = _all_versions(spark, path).select(*_FILE, "file_name", "sha256", "load_no")
-        last_load = stored.agg(F.max("load_no")).first()[0] or 0
-        current = last_per_key(stored, _FILE, ["load_no"]).drop("load_no")
-        files = files.join(broadcast_if_few(current), current.columns, "left_anti")
-    loaded = files.withColumn("load_no", F.lit(last_load + 1)).to(BRONZE)
+        last_load = spark.read.schema(BRONZE).parquet(path).agg(F.max("load_no")).first()[0] or 0
+        current = _current_names(spark, path)
+        if current.count() <= relational.MAX_BROADCAST_KEYS:
+            extracted = extracted.join(F.broadcast(current), current.columns, "left_anti")
+    loaded = extracted.withColumn("load_no", F.lit(last_load + 1)).to(BRONZE)
     loaded.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="append")
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The current version of every stored file."""
-    stored = _all_versions(spark, require_path(spark, path, "bronze"))
+    stored = _files(spark, require_path(spark, path, "bronze"))
     versions = stored.select(*_FILE, "load_no")
     newest_first = F.sort_array(F.collect_set("load_no"), asc=False)
     superseded = (
@@ -52,4 +84,6 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
         .agg(newest_first.alias("loads"))
         .select(*_FILE, F.explode(F.slice("loads", 2, F.size("loads"))).alias("load_no"))
     )
-    return stored.join(broadcast_if_few(superseded), versions.columns, "left_anti").drop("load_no")
+    if count := superseded.count():
+        stored = stored.join(broadcast_if_few(superseded, count), versions.columns, "left_anti")
+    return stored.drop("load_no")

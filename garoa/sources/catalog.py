@@ -4,29 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garoa.operators.relational import require_columns
 from garoa.schemas import CATALOG
-from garoa.session import small_frame
 from garoa.sources.locale_csv import read_locale_csv
 from garoa.sources.raw_files import is_table
 
-# Automatic stations around Pelotas and Bagé: code, IBGE code, municipality, latitude, longitude.
-SOUTHERN_STATIONS = (
-    ("A887", 4314407, "Pelotas / Capao do Leao", -31.7447, -52.3783),
-    ("A827", 4301602, "Bage", -31.3283, -54.1069),
-    ("A802", 4315602, "Rio Grande", -32.0353, -52.0986),
-    ("A899", 4317301, "Santa Vitoria do Palmar", -33.5189, -53.3686),
-    ("A838", 4303509, "Camaqua", -30.8517, -51.8117),
-    ("A836", 4311007, "Jaguarao", -32.5661, -53.3769),
-    ("A811", 4304507, "Cangucu", -31.3956, -52.6756),
-    ("B823", 4314506, "Pinheiro Machado", -31.5794, -53.3811),
-    ("B828", 4300034, "Acegua", -31.8667, -54.1667),
-    ("B826", 4309605, "Herval", -32.0239, -53.3942),
-)
 
-
-def read_catalog(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """The catalog from Parquet or decimal-comma CSV; without a path, the ``SOUTHERN_STATIONS``."""
-    if path is None:
-        return small_frame(spark, SOUTHERN_STATIONS, CATALOG)
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog from Parquet or from decimal-comma CSV."""
     if is_table(path):
         return require_columns(spark.read.parquet(path), CATALOG.names).to(CATALOG)
     return read_locale_csv(spark, path, CATALOG)

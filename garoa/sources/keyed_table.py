@@ -1,23 +1,20 @@
-"""Upserts into a plain partitioned Parquet folder.
+"""Upserts into partitioned Parquet.
 
-A merge rewrites only the partitions that its rows fall in, by Spark's dynamic partition overwrite.
-That drops a partition before it moves the new one in, so a stop in between would lose data. The new
-partitions are therefore written to a staging folder first, and a note in the table points to them
-until they are in place. Readers honour the note, and the next merge finishes the job. A table may
-have one writer at a time.
+A merge rewrites only the partitions that its rows fall in, and writes them once. Each partition has
+two slots: the merge overwrites the spare one, and then publishes a note that says which slot of
+each partition is current. So a stop at any point loses nothing, and the table takes at most twice
+its size. A table may have one writer at a time.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garoa.schemas import TEXT, schema_of
+from garoa.schemas import INT, TEXT, schema_of
 from garoa.session import cached, small_frame
 from garoa.sources import storage
 
@@ -36,16 +33,10 @@ class Partitioning:
 
 BY_DAY = Partitioning("day", "string(date(ts))")
 BY_MONTH = Partitioning("month", "left(string(date), 7)")
+BY_YEAR = Partitioning("year", "string(year(date))")
 BY_STATION_HASH = Partitioning("bucket", "string(pmod(xxhash64(station_id), 16))")
 
 
-class _Pending(NamedTuple):
-    """A merge whose new partitions are staged, but perhaps not all in place yet."""
-
-    staging_name: str
-    partitions: list[str]
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key. It reads as empty until something is written."""
@@ -57,30 +48,38 @@ class KeyedTable:
     partitioning: Partitioning
 
     def is_loaded(self) -> bool:
-        """Whether :meth:`load` has run to its end."""
-        return storage.exists(self.spark, f"{self.path}/_LOADED")
+        """Whether a load or a merge has run to its end."""
+        return storage.newest_note(self.spark, self._notes) is not None
 
     def load(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._overwrite(self._placed(rows), self.path, "static")
-        storage.write_text(self.spark, f"{self.path}/_LOADED", "")
+        """Make ``rows`` the first content of the table."""
+        if self.is_loaded():
+            raise FileExistsError(f"the table at {self.path} is loaded already")
+        self._write(rows, F.lit(0), "static")
+        first_slot, prefix = f"{self._data}/slot=0", f"{self.partitioning.name}="
+        names = storage.child_names(self.spark, first_slot)
+        slots = {name.removeprefix(prefix): 0 for name in names if name.startswith(prefix)}
+        storage.publish_note(self.spark, self._notes, slots)
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        pending = self._pending()
-        return sorted({*self._folders(self.path), *(pending.partitions if pending else ())})
+        return sorted(self._slots())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. The calendar bounds how many there can be."""
         return sorted(row[0] for row in rows.select(self.partitioning.value).distinct().collect())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The table, or only the given partitions of it."""
-        rows = self._scan(self.path, partitions)
-        if pending := self._pending():
-            settled = rows.where(~F.col(self.partitioning.name).isin(pending.partitions))
-            rows = settled.unionByName(self._scan(self._staged(pending), partitions))
-        return rows.select(self.schema.names)
+        """The table, or only the given partitions of it. The result outlasts one more merge."""
+        slots = self._slots()
+        wanted = sorted(slots if partitions is None else slots.keys() & set(partitions))
+        if not wanted:
+            return small_frame(self.spark, [], self.schema)
+        # Naming the folders spares Spark from listing the files of all the other partitions.
+        schema = schema_of(self.schema, slot=INT, **{self.partitioning.name: TEXT})
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        folders = (self._folder(partition, slots[partition]) for partition in wanted)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert ``changes``, one row per key, replacing whole any stored row with that key."""
@@ -105,72 +104,48 @@ class KeyedTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions that ``changes`` touches by ``combine(their rows, changes)``."""
-        if pending := self._pending():
-            self._publish(pending)
         with cached(changes):
-            partitions = self.partitions_of(changes)
+            partitions, slots = self.partitions_of(changes), self._slots()
             if not partitions:
                 return
-            merged = self._placed(combine(self.read(partitions), changes))
-            if self._folders(self.path).keys().isdisjoint(partitions):
-                # Only new partitions: a stop can lose nothing, so there is no need for staging.
-                self._overwrite(merged, self.path, "dynamic")
-                return
-            with storage.scratch_folder(self.spark, self._staging_area) as staging:
-                self._overwrite(merged, staging, "static")
-                pending = _Pending(PurePosixPath(staging).name, partitions)
-                storage.write_text(self.spark, self._note, json.dumps(pending._asdict()))
-                self._publish(pending)
+            spare = {partition: 1 - slots.get(partition, 1) for partition in partitions}
+            left_over = {partition: self._files(partition, spare[partition]) for partition in spare}
+            in_second = F.col(self.partitioning.name).isin([p for p in spare if spare[p]])
+            self._write(combine(self.read(partitions), changes), in_second.cast("int"), "dynamic")
+        for partition, slot in spare.items():
+            # A dynamic overwrite passes over a partition that no longer has any row.
+            if self._files(partition, slot) == left_over[partition]:
+                slots.pop(partition, None)
+            else:
+                slots[partition] = slot
+        storage.publish_note(self.spark, self._notes, slots)
 
     @property
-    def _note(self) -> str:
-        return f"{self.path}/_PENDING"
+    def _notes(self) -> str:
+        return f"{self.path}/_current"
 
     @property
-    def _staging_area(self) -> str:
-        return f"{self.path}.staging"
-
-    def _pending(self) -> _Pending | None:
-        note = storage.exists(self.spark, self._note) and storage.read_text(self.spark, self._note)
-        return _Pending(**json.loads(note)) if note else None
-
-    def _staged(self, pending: _Pending) -> str:
-        folder = f"{self._staging_area}/{pending.staging_name}"
-        return storage.require_path(self.spark, folder, "the staged rows of an unfinished merge")
-
-    def _folders(self, root: str) -> dict[str, str]:
-        """The folder of each partition under ``root``."""
-        prefix = f"{self.partitioning.name}="
-        names = storage.child_names(self.spark, root) if storage.exists(self.spark, root) else []
-        return {
-            name.removeprefix(prefix): f"{root}/{name}" for name in names if name.startswith(prefix)
-        }
-
-    def _scan(self, root: str, partitions: Sequence[str] | None = None) -> DataFrame:
-        # Naming the folders spares Spark from listing the files of all the other partitions.
-        schema = schema_of(self.schema, **{self.partitioning.name: TEXT})
-        folders = self._folders(root)
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        if not wanted:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(folders[partition] for partition in sorted(wanted)))
+    def _data(self) -> str:
+        # The underscore hides it from a plain read of the folder, which would see both slots.
+        return f"{self.path}/_slots"
+
+    def _slots(self) -> dict[str, int]:
+        return storage.newest_note(self.spark, self._notes) or {}
+
+    def _folder(self, partition: str, slot: int) -> str:
+        return f"{self._data}/slot={slot}/{self.partitioning.name}={partition}"
+
+    def _files(self, partition: str, slot: int) -> set[str]:
+        return set(storage.child_names(self.spark, self._folder(partition, slot)))
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, slot: Column, scope: Literal["static", "dynamic"]) -> None:
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
         name = self.partitioning.name
-        with_partition = rows.select(*self.schema.names, self.partitioning.value)
-        return with_partition.hint("rebalance", name).sortWithinPartitions(name, *self.keys)
-
-    def _overwrite(self, rows: DataFrame, root: str, scope: Literal["static", "dynamic"]) -> None:
-        writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.parquet(root, mode="overwrite", partitionBy=self.partitioning.name)
-
-    def _publish(self, pending: _Pending) -> None:
-        staged = self._staged(pending)
-        self._overwrite(self._scan(staged), self.path, "dynamic")
-        # A dynamic overwrite passes over a partition that no longer has any row.
-        for emptied in set(pending.partitions) - self._folders(staged).keys():
-            folder = f"{self.path}/{self.partitioning.name}={emptied}"
-            small_frame(self.spark, [], self.schema).write.parquet(folder, mode="overwrite")
-        storage.write_text(self.spark, self._note, "")
+        placed = (
+            rows.select(*self.schema.names, self.partitioning.value)
+            .hint("rebalance", name)
+            .withColumn("slot", slot)
+            .sortWithinPartitions("slot", name, *self.keys)
+        )
+        writer = placed.write.option("partitionOverwriteMode", scope)
+        writer.parquet(self._data, mode="overwrite", partitionBy=["slot", name])

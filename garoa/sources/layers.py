@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from garoa.operators.relational import require_columns
 from garoa.schemas import NO_COLUMNS, present_in, schema_of
 from garoa.sources.locale_csv import read_locale_csv, write_locale_csv
-from garoa.sources.storage import exists, require_path
+from garoa.sources.storage import exists, read_text, require_path, write_text
 
 logger = logging.getLogger(__name__)
 
 # Spark's error conditions for files that are no readable Parquet of the expected types. Any other
 # failure, such as a lost cluster, is no reason to fall back.
 _DAMAGE_CONDITIONS = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "PARQUET_TYPE_ILLEGAL")
+_CURRENT = "current"
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,13 @@ class Layer:
     def csv(self) -> str:
         return f"{self.stem}.csv"
 
+    @property
+    def _csv_state(self) -> str:
+        return f"{self.stem}.csv.state"
+
     def write_parquet(self, df: DataFrame) -> DataFrame:
-        """Overwrite the Parquet copy alone and return it as stored."""
+        """Overwrite the Parquet copy alone and return it as stored. The CSV is then out of date."""
+        write_text(df.sparkSession, self._csv_state, "out of date")
         df.write.parquet(self.parquet, mode="overwrite", compression="snappy")
         return df.sparkSession.read.schema(df.schema).parquet(self.parquet)
 
@@ -46,6 +52,7 @@ class Layer:
         """
         stored = self.write_parquet(df)
         write_locale_csv(stored, self.csv)
+        write_text(df.sparkSession, self._csv_state, _CURRENT)
         return stored
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -59,7 +66,7 @@ class Layer:
 
         Either way it has the ``optional`` columns that are stored, then those of ``schema``. Scans
         are lazy, so the Parquet is decoded once up front; otherwise a damaged page would only show
-        in the middle of a later job.
+        in the middle of a later job. A CSV that the last write did not get to is never used.
         """
         try:
             stored = require_columns(self.read(spark), schema.names)
@@ -75,5 +82,9 @@ class Layer:
                 raise
         if not exists(spark, self.csv):
             raise FileNotFoundError(f"no readable copy of {self.stem}: {reason}, and no CSV")
+        if exists(spark, self._csv_state) and read_text(spark, self._csv_state) != _CURRENT:
+            raise FileNotFoundError(
+                f"no readable copy of {self.stem}: {reason}, and the CSV is out of date"
+            )
         logger.warning("Cannot read %s (%s); using %s", self.parquet, reason, self.csv)
         return read_locale_csv(spark, self.csv, schema, optional), "csv"

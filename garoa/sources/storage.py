@@ -1,6 +1,8 @@
 """Small file operations on whatever file system Spark is configured for: local, HDFS or S3."""
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
@@ -37,8 +39,10 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder."""
+    """The names directly inside a folder. An absent folder has none."""
     system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
@@ -56,6 +60,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def publish_note(spark: SparkSession, folder: str, note: dict) -> None:
+    """Make ``note`` the newest in a folder of numbered JSON notes, whole or not at all.
+
+    It is written under a passing name and then renamed, and no earlier note is touched.
+    """
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(note, indent=2))
+    system, source = _locate(spark, draft)
+    _, target = _locate(spark, _note_path(folder, _note_count(spark, folder) + 1))
+    if not system.rename(source, target):
+        raise OSError(f"cannot publish a note in {folder}")
+
+
+def newest_note(spark: SparkSession, folder: str) -> dict | None:
+    """What :func:`publish_note` last published in a folder, if anything."""
+    count = _note_count(spark, folder)
+    return json.loads(read_text(spark, _note_path(folder, count))) if count else None
+
+
+def _note_path(folder: str, number: int) -> str:
+    return f"{folder}/{number:010d}.json"
+
+
+def _note_count(spark: SparkSession, folder: str) -> int:
+    """Notes are numbered without gaps, so a few probes find the last without listing them all."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, _note_path(folder, number))
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent`` that is removed after the block, unless the block fails."""

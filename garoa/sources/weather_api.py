@@ -18,11 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from garoa.functions.text import evaluated_once
-from garoa.operators.relational import last_per_key, spread
+from garoa.operators.relational import last_per_key, prefiltered, spread
 from garoa.schemas import (
     API_REQUESTS,
     API_RESPONSES,
-    BOOLEAN,
     DOUBLE,
     HOURLY_MEASURES,
     HOURS_PER_DAY,
@@ -42,6 +41,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENDPOINT = "https://archive-api.open-meteo.com/v1/archive"
 TIME_ZONE = "America/Sao_Paulo"
 TIMEOUT_SECONDS = 20
+# How many calls may be in flight at once, on a cluster of any size.
+MAX_CALLS = 16
 # The hourly variables that are asked for, by the API's names.
 VARIABLES = (
     "temperature_2m",
@@ -68,13 +69,13 @@ STATION_HOURS = schema_of(
 Transport = Callable[[dict, float], tuple[int | None, str | None]]
 
 _CALLS = schema_of(API_REQUESTS, fetched_at=TIME, http_status=INT, body=TEXT)
-_CALLS_PER_BATCH = 64
+_CALLS_PER_BATCH, _CALLS_PER_TASK = 64, 4
 _HTTP_OK = 200
 _KMH_PER_MS = 3.6
 _CSV_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm"}
 
 _HOURLY = schema_of(time=ArrayType(TEXT), **dict.fromkeys(VARIABLES, ArrayType(DOUBLE)))
-_ENVELOPE = schema_of(bodies=ArrayType(schema_of(hourly=_HOURLY)), ended=BOOLEAN, junk=TEXT)
+_ENVELOPE = schema_of(bodies=ArrayType(schema_of(hourly=_HOURLY, seal=TEXT)), junk=TEXT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -120,15 +121,15 @@ def fetch_responses(
     transport: Transport = http_get,
     *,
     endpoint: str = ENDPOINT,
-    tasks: int | None = None,
-    calls_per_task: int = 4,
+    max_calls: int = MAX_CALLS,
 ) -> DataFrame:
     """Call the API once per distinct request and log every status and body.
 
-    At most ``tasks`` (by default one per core) times ``calls_per_task`` calls are in flight. The
-    calls are made whenever the result is computed, so store it before using it twice.
+    At most ``max_calls`` are in flight. The calls are made whenever the result is computed, so
+    store it before using it twice.
     """
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    calls_per_task = min(max_calls, _CALLS_PER_TASK)
+    tasks = max_calls // calls_per_task
     calls = (
         requests.dropDuplicates(API_REQUESTS.names)
         .withColumn("url", request_url(endpoint))
@@ -155,13 +156,22 @@ def _call_batches(
                 yield pa.RecordBatch.from_pylist(list(pool.map(call, requests)), schema)
 
 
-def _with_outcome(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and, if it is usable, the parallel arrays as ``hourly``."""
-    status = F.col("http_status")
-    # from_json stops after the first value. In an envelope, whatever trails the body is an error.
-    enveloped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"ended":true}'))
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace each ``body`` by an ``outcome`` and, if it is usable, its arrays as ``hourly``.
+
+    The functions below take responses either way, so a job that needs several parses only once.
+    """
+    if "body" not in responses.columns:
+        return responses
+    status, seal = F.col("http_status"), F.col("seal")
+    # from_json stops after the first value. Between two seals that it cannot hold, since they are
+    # its own hash, a body must be exactly one value.
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    enveloped = F.concat(F.lit('{"bodies":['), F.concat_ws(",", sealed, "body", sealed), F.lit("]}"))
     parsed = F.from_json(F.when(status == _HTTP_OK, enveloped), _ENVELOPE, _STRICT_JSON)
-    well_formed = F.col("parsed.ended") & F.isnull("parsed.junk") & (F.size("parsed.bodies") == 1)
+    seals = F.col("parsed.bodies.seal")
+    intact = (F.size(seals) == 3) & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)
+    well_formed = intact & F.isnull("parsed.junk")
 
     hours = F.array_size("arrays.time")
     equally_long = reduce(and_, (F.array_size(f"arrays.{name}") == hours for name in VARIABLES))
@@ -173,10 +183,12 @@ def _with_outcome(responses: DataFrame) -> DataFrame:
     )
     return (
         spread(responses)
+        .withColumn("seal", evaluated_once(F.md5("body")))
         .withColumn("parsed", evaluated_once(parsed))
-        .withColumn("arrays", evaluated_once(F.when(well_formed, F.get("parsed.bodies.hourly", 0))))
+        .withColumn("arrays", evaluated_once(F.when(well_formed, F.get("parsed.bodies.hourly", 1))))
         .withColumn("hourly", evaluated_once(F.when(equally_long, F.col("arrays"))))
         .withColumn("outcome", outcome)
+        .drop("body", "seal", "parsed", "arrays")
     )
 
 
@@ -186,7 +198,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     complete = F.filter(
         _hours(), lambda hour: reduce(and_, (hour[name].isNotNull() for name in VARIABLES))
     )
-    return _with_outcome(responses).select(
+    return parse_responses(responses).select(
         "response_id",
         "station_id",
         "outcome",
@@ -203,7 +215,7 @@ def _hours() -> Column:
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The calls that gave no usable answer, with their status and enough to ask again."""
-    failed = _with_outcome(responses).where(F.col("outcome") != USABLE)
+    failed = parse_responses(responses).where(F.col("outcome") != USABLE)
     return failed.select("response_id", *API_REQUESTS.names, "http_status", "outcome")
 
 
@@ -211,7 +223,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     """One row per usable response and hour, in the API's units: ``API_HOURS``, ``fetched_at``."""
     hours = F.posexplode(_hours()).alias("index", "hour")
     return (
-        _with_outcome(responses)
+        parse_responses(responses)
         .select("response_id", "station_id", "fetched_at", hours)
         .select(
             "response_id",
@@ -224,14 +236,26 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def unanswered(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The requests to which the call log holds no usable answer."""
+    key = API_REQUESTS.names
+    earlier = parse_responses(prefiltered(log, requests, key))
+    return requests.join(earlier.where(F.col("outcome") == USABLE).select(key), key, "left_anti")
+
+
 def station_hours(responses: DataFrame) -> DataFrame:
-    """The newest API answer for each station and hour, in the stations' own measures and units.
+    """The newest API answer for each station and hour, in the stations' own measures and units."""
+    return as_station_hours(flatten_responses(responses))
+
+
+def as_station_hours(hours: DataFrame) -> DataFrame:
+    """:func:`station_hours` from the rows of :func:`flatten_responses`.
 
     The API has one temperature per hour, which also stands for the hour's extremes. Radiation stays
     null: the API gives direct normal irradiance, while stations measure global radiation.
     """
     temperature = F.col("temperature_2m")
-    converted = flatten_responses(responses).withColumns(
+    converted = hours.withColumns(
         {
             "ts": F.col("time"),
             "precip": F.col("precipitation"),

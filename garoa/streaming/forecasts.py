@@ -8,6 +8,7 @@ from garoa.operators.lookup import answer_requests
 from garoa.plans.lake import Lake, origin_columns
 from garoa.schemas import BOOLEAN, DOUBLE, FORECAST_REQUESTS, LONG, STATION_DAY, TEXT, schema_of
 from garoa.sources.batch_log import BatchLog
+from garoa.sources.serving import ServedGold
 from garoa.streaming.runner import Inbox
 
 
@@ -22,12 +23,14 @@ def answer_log(gold: DataFrame, lake: Lake) -> BatchLog:
 
 
 def start_answering(requests: Inbox, gold: DataFrame, lake: Lake) -> StreamingQuery:
-    """Answer each arriving request exactly once, with the bundle that is saved at the start."""
+    """Answer each arriving request exactly once, from gold and the bundle as of the start."""
     spark = gold.sparkSession
     forest, log = load_bundle(spark, lake.bundle), answer_log(gold, lake)
+    tie_break = origin_columns(gold)
+    served = ServedGold.write(gold, tie_break, lake.forecasts("served_gold"))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        log.append(answer_requests(batch, gold, origin_columns(gold), forest.score), batch_id)
+        log.append(answer_requests(batch, served.rows_for(batch), tie_break, forest.score), batch_id)
 
     stream = requests.rows(spark, FORECAST_REQUESTS)
     return requests.start(stream, answer, lake.checkpoint("answer_log"))

@@ -8,7 +8,8 @@ from garoa.operators.daily import TOTALS, combined_totals, daily_measures, daily
 from garoa.operators.quality import station_status
 from garoa.operators.readings import READING_VERSION, current_readings, with_date
 from garoa.plans.lake import Lake
-from garoa.plans.refresh import fold_readings, live_readings, seed_gold
+from garoa.plans.live import current_gold, live_readings
+from garoa.plans.refresh import fold_hours
 from garoa.schemas import (
     BOOLEAN,
     DAILY_MEASURES,
@@ -94,12 +95,14 @@ def start_station_status(spark: SparkSession, feed: Inbox, lake: Lake) -> Stream
     return feed.start(status, upsert, lake.checkpoint("station_status"), output_mode="update")
 
 
-def start_lake_refresh(feed: Inbox, catalog: DataFrame, lake: Lake) -> StreamingQuery:
+def start_lake_refresh(
+    feed: Inbox, catalog: DataFrame, lake: Lake, *, known_altitudes: bool = False
+) -> StreamingQuery:
     """Fold each batch of the feed into live silver and gold, which then equal a batch run."""
     spark = catalog.sparkSession
-    seed_gold(spark, lake)
+    current_gold(spark, lake)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        fold_readings(batch, catalog, lake)
+        fold_hours(catalog, lake, batch, known_altitudes=known_altitudes)
 
     return feed.start(feed.rows(spark, READINGS), fold, lake.checkpoint("lake_refresh"))

@@ -4,45 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from garoa.plans.lake import Lake
-from garoa.plans.refresh import absorb_hours
+from garoa.plans.live import live_api_hours
+from garoa.plans.refresh import absorb_hours, rolled_up_again
 from garoa.schemas import (
     API_RESPONSES,
     DAILY_MEASURES,
     DATE,
     LONG,
     STATION_DAY,
-    STATION_TIME,
     TEXT,
     doubles,
     schema_of,
 )
 from garoa.session import cached
 from garoa.sources import weather_api
-from garoa.sources.keyed_table import BY_DAY, BY_MONTH, KeyedTable
+from garoa.sources.keyed_table import BY_MONTH, KeyedTable
 from garoa.streaming.runner import Inbox
 
 _DAYS = schema_of(schema_of(station_id=TEXT, date=DATE, hour_count=LONG), doubles(*DAILY_MEASURES))
 
 
-def api_hours(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The newest API answer for each station and hour."""
-    schema = weather_api.STATION_HOURS
-    return KeyedTable(spark, lake.live("api_hours"), schema, STATION_TIME, BY_DAY)
-
-
 def api_days(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The daily measures of :func:`api_hours`."""
+    """The daily measures of the newest API answers for each station and hour."""
     return KeyedTable(spark, lake.live("api_days"), _DAYS, STATION_DAY, BY_MONTH)
 
 
 def start_api_refresh(spark: SparkSession, responses: Inbox, lake: Lake) -> StreamingQuery:
     """Maintain :func:`api_days`, in which newer answers replace hours; list unusable responses."""
-    hours, days = api_hours(spark, lake), api_days(spark, lake)
+    hours, days = live_api_hours(spark, lake), api_days(spark, lake)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        lake.list_rejected("arriving_responses", weather_api.unusable_responses(batch), batch_id)
-        with cached(weather_api.station_hours(batch)) as arrivals:
-            days.upsert(absorb_hours(hours, arrivals, weather_api.ANSWER_VERSION))
+        with cached(weather_api.parse_responses(batch)) as parsed:
+            unusable = weather_api.unusable_responses(parsed)
+            lake.list_rejected("arriving_responses", unusable, batch_id)
+            arrivals = weather_api.station_hours(parsed)
+            touched = absorb_hours(hours, arrivals, weather_api.ANSWER_VERSION)
+        days.upsert(rolled_up_again(hours, touched))
 
     stream = responses.rows(spark, API_RESPONSES)
     return responses.start(stream, refresh, lake.checkpoint("api_days"))

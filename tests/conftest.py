@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folders of input tables."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from garoa.models.classifiers import fit_forest
 from garoa.models.preparation import prepare_training
 from garoa.plans.lake import Lake
 from garoa.session import build_session
+from garoa.sources import storage
 from tests.builders import planted_gold
 
 
@@ -35,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,6 +67,24 @@ def spark_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stop_in_next_text_write(monkeypatch):
+    """A block that is stopped halfway through the first small file that it writes."""
+    write_text = storage.write_text
+
+    def write_half(spark, path, text):
+        write_text(spark, path, text[: len(text) // 2])
+        raise InterruptedError
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, "write_text", write_half)
+            yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def small_forest(spark):
     """A forest that is quick to fit, for tests of what is done with a model."""

@@ -3,6 +3,9 @@
 import hashlib
 import zipfile
 
+from pyspark.sql import DataFrameWriter
+
+from garoa.operators import relational
 from garoa.plans.ingestion import ingest_archives
 from garoa.queries import ingestion
 from garoa.schemas import ARCHIVES
@@ -14,8 +17,9 @@ from tests.builders import catalog, zipped
 from tests.compare import records, tuples
 
 
-def ingest(spark, lake, contents):
-    return ingest_archives(small_frame(spark, contents.items(), ARCHIVES), catalog(spark), lake)
+def ingest(spark, lake, contents, stations="true"):
+    wanted = catalog(spark).where(stations)
+    return ingest_archives(small_frame(spark, contents.items(), ARCHIVES), wanted, lake)
 
 
 def test_each_stations_first_member_is_stored_unchanged(spark, lake):
@@ -57,7 +61,7 @@ def test_a_rerun_adds_nothing_and_a_new_version_replaces_the_old(spark, lake):
     first = {"2025.zip": zipped({"a_T001_x": b"old"}), "2026.zip": zipped({"a_T001_x": b"jan"})}
     ingest(spark, lake, first)
     ingest(spark, lake, first)
-    assert spark.read.parquet(lake.bronze).count() == 2
+    assert spark.read.parquet(lake.bronze).where("content IS NOT NULL").count() == 2
 
     for content in (b"jan+feb", b"jan"):
         bronze = ingest(spark, lake, {"2026.zip": zipped({"a_T001_x": content})})
@@ -65,6 +69,50 @@ def test_a_rerun_adds_nothing_and_a_new_version_replaces_the_old(spark, lake):
         assert stored == [("2025.zip", b"old"), ("2026.zip", content)]
 
 
+def test_an_archive_is_opened_again_only_for_a_newly_wanted_station(spark, lake):
+    contents = {
+        "both.zip": zipped({"a_T001_x": b"1", "a_T002_x": b"2"}),
+        "one.zip": zipped({"a_T001_x": b"1"}),
+        "page.zip": b"<html>busy</html>",
+    }
+    for stations in ("station_id = 'T001'", "station_id = 'T001'", "true"):
+        bronze = ingest(spark, lake, contents, stations)
+    assert bronze.count() == 3
+    opened = spark.read.parquet(lake.bronze).where("station_id IS NULL")
+    assert tuples(opened, "archive_name") == [("both.zip",), *((name,) for name in contents)]
+    assert tuples(spark.read.parquet(lake.rejected("archives")), "archive_name") == [("page.zip",)]
+
+
+def test_no_exchange_carries_content_even_if_nothing_may_be_broadcast(
+    spark, lake, spark_settings, monkeypatch, capsys
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_HASHES", 0)
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        if path == lake.bronze:
+            writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    for content in (b"jan", b"jan+feb"):
+        bronze = ingest(spark, lake, {"2026.zip": zipped({"a_T001_x": content, "a_T002_x": b"2"})})
+    assert tuples(bronze, "content") == [(b"2",), (b"jan+feb",)]
+    plans = capsys.readouterr().out
+    assert plans.count("MapInArrow") == 2 and "Exchange" not in plans
+
+
+def test_a_large_catalog_and_large_members_give_the_same_files(spark, monkeypatch):
+    content = zipped({"a_T001_x": b"1" * 50, "a_T002_x": b"2" * 50})
+    downloads = small_frame(spark, [("y.zip", content)], ARCHIVES)
+    (whole,) = map(tuples, archives.extraction_passes(downloads, catalog(spark)))
+    monkeypatch.setattr(archives, "_HELD_BYTES", 10)
+    first, second = archives.extraction_passes(downloads, catalog(spark), stations_per_pass=1)
+    assert tuples(first.union(second)) == whole and len(whole) == 3
+
+
 def test_queries_agree_with_opening_every_archive_by_hand(spark, data_dir):
     stations = records(read_table(spark, data_dir, "stations"))
     inventory, bronze = [], []

@@ -61,14 +61,22 @@ def test_a_reading_blocks_the_api_for_its_clock_hour_even_if_empty(spark):
     ]
 
 
-def test_backfill_asks_for_runs_of_days_that_neither_source_completes(spark):
-    hours = [(1, h) for h in range(23)] + [(2, 0), (2, 0.5), (6, 5)] + [(5, h) for h in range(24)]
-    rows = [reading(n, at(*when)) for n, when in enumerate(hours)] + [reading(99, at(1), "X9")]
-    api_hours = station_hours(responses(spark, [response(1, api_body([at(1, 23)]))]))
-    assert tuples(continuity.backfill_requests(feed(spark, rows), api_hours, catalog(spark))) == [
+def test_backfill_covers_gaps_ends_and_silent_stations_but_no_wrong_clock(spark):
+    hours = [(n, h) for n in (1, 6) for h in range(24)] + [(2, 0), (2, 0.5), (5, 1), (7, 5)]
+    rows = [reading(n, at(*when)) for n, when in enumerate(hours)] + [reading(99, at(8), "X9")]
+    known = feed(spark, [*rows, reading(100, at(27_000), received_at=at(3))])
+    assert continuity.feed_period(known) == (day(1), day(8))
+
+    requests = continuity.backfill_requests(known, catalog(spark), day(1), day(8), request_days=3)
+    assert tuples(requests) == [
         ("T001", -31.5, -52.5, day(2), day(4), 23 + 24 + 24),
-        ("T001", -31.5, -52.5, day(6), day(6), 23),
+        ("T001", -31.5, -52.5, day(5), day(5), 23),
+        ("T001", -31.5, -52.5, day(7), day(8), 23 + 24),
+        ("T002", -32.0, -53.0, day(1), day(3), 72),
+        ("T002", -32.0, -53.0, day(4), day(6), 72),
+        ("T002", -32.0, -53.0, day(7), day(8), 48),
     ]
+    assert continuity.backfill_requests(known, catalog(spark), None, None).isEmpty()
 
 
 @pytest.fixture

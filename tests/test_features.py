@@ -1,7 +1,6 @@
 """Silver to gold, and the other series operators."""
 
 import random
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from garoa.operators.features import (
     build_gold,
     drop_unlabelled,
     revised_features,
+    station_months,
 )
 from garoa.queries.gold_sql import CALENDAR_GOLD_SQL, GOLD_DROP_AUDIT_SQL
 from garoa.queries.silver_sql import DRY_SPELLS_SQL, SERIES_GAPS_SQL
@@ -140,40 +140,40 @@ def test_blocks_overlap_as_far_as_custom_windows_reach(messy):
     assert_same_rows(in_blocks, whole)
 
 
-def rows_since(silver, start):
-    return silver.where(silver.date >= start) if start else silver
+def revise(silver, changed):
+    """The revised rows, and the months that were read for them."""
+    read = []
 
+    def read_months(months):
+        read.extend(months)
+        return silver.where(F.date_format("date", "yyyy-MM").isin(months))
 
-@pytest.mark.parametrize("lookback_days", [0, 8, 20, 60])
-def test_revised_features_equal_the_tail_of_a_full_recompute(spark, messy, lookback_days):
-    silver = newest_days(messy, LOAD_ORDER)
-    dates = {}
-    for station, date in tuples(silver.where("station_id != 'B'"), "station_id", "date"):
-        dates.setdefault(station, []).append(date)
-    draw = random.Random(lookback_days)
-    picks = {station: draw.randrange(len(days)) for station, days in dates.items()}
-    changed = history(spark, [{"station_id": s, "date": dates[s][i]} for s, i in picks.items()])
+    return revised_features(read_months, station_months(silver), changed), read
 
-    first_affected = {station: dates[station][max(i - 1, 0)] for station, i in picks.items()}
-    expected = [
-        row
-        for row in records(add_features(silver))
-        if row["station_id"] in dates and row["date"] >= first_affected[row["station_id"]]
-    ]
-    revised = revised_features(partial(rows_since, silver), changed, lookback_days)
-    assert_same_rows(revised.select(*expected[0]), expected)
 
+@pytest.mark.parametrize("seed", range(4))
+def test_revised_features_bring_old_ones_up_to_a_full_recompute(spark, seed):
+    rows = messy_silver_rows(seed, {f"S{size}": size for size in range(3, 250, 12)}, span=300)
+    before = {(row["station_id"], row["date"]): row for row in rows}
+    changes = messy_silver_rows(-seed - 1, {f"S{size}": 1 + size % 2 for size in range(3, 260, 3)}, 300)
+    after = before | {(row["station_id"], row["date"]): row for row in changes}
 
-@pytest.mark.parametrize(("last_rain", "reads"), [(190, 1), (5, 2)])
-def test_old_history_is_read_only_when_a_dry_spell_reaches_into_it(spark, last_rain, reads):
-    rain = [9.0 * (number == last_rain) for number in range(1, 201)]
-    silver, asked = history(spark, silver_rows(range(1, 201), precip_mm=rain)), []
+    def by_day(featured):
+        return {(row["station_id"], row["date"]): row for row in records(featured.select(GOLD.names))}
 
-    def read_since(start):
-        asked.append(start)
-        return rows_since(silver, start)
+    old, new = (history(spark, days.values()) for days in (before, after))
+    revised, _ = revise(new, history(spark, changes))
+    assert by_day(add_features(old)) | by_day(revised) == by_day(add_features(new))
 
-    revised = revised_features(read_since, history(spark, silver_rows([200])))
-    assert tuples(revised, "dry_days") == [(199 - last_rain,), (200 - last_rain,)]
-    assert asked[0] == day(140) and len(asked) == reads
-    assert revised_features(read_since, history(spark, [])).isEmpty()
+
+@pytest.mark.parametrize(
+    ("rain", "changed", "months"),
+    [([170], 200, [6, 7]), ([5], 200, range(1, 8)), ([50, 130], 70, range(2, 6))],
+)
+def test_other_months_are_read_only_as_far_as_a_dry_spell_reaches(spark, rain, changed, months):
+    days = range(1, 201)
+    silver = history(spark, silver_rows(days, precip_mm=[9.0 * (number in rain) for number in days]))
+    revised, read = revise(silver, history(spark, silver_rows([changed])))
+    assert read == [f"2026-{month:02d}" for month in months]
+    assert tuples(revised, "date", "dry_days")[0] == (day(changed - 1), changed - 1 - rain[0])
+    assert revise(silver, history(spark, []))[0].isEmpty()

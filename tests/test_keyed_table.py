@@ -1,18 +1,17 @@
 """Upserts into partitioned Parquet, also when they are interrupted."""
 
-import shutil
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from garoa.plans.refresh import merge_feed, seed_silver
 from garoa.schemas import DATE, INT, STATION_DAY, TEXT, schema_of
 from garoa.session import small_frame
+from garoa.sources import storage
 from garoa.sources.keyed_table import BY_MONTH, KeyedTable
-from tests.builders import at, catalog, day, feed, history, reading, silver_rows
+from tests.builders import day
 from tests.compare import tuples
 
 SCHEMA = schema_of(station_id=TEXT, date=DATE, version=INT)
@@ -31,14 +30,22 @@ def changes(table, *rows):
     return small_frame(table.spark, rows, SCHEMA)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    february = set(Path(table.path, "month=2026-02").iterdir())
+def test_an_upsert_rewrites_only_the_partitions_it_touches_and_only_once(table, monkeypatch):
+    february, write, writes = table.read(["2026-02"]).inputFiles(), DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: writes.append(write(*a, **k)))
     table.upsert(changes(table, ("A", day(2), None), ("B", day(70), 1)))
     table.upsert(changes(table))
-    expected = [STORED[0], ("A", day(2), None), STORED[2], ("B", day(70), 1)]
-    assert tuples(table.read()) == tuples(spark.read.parquet(table.path).drop("month")) == expected
-    assert set(Path(table.path, "month=2026-02").iterdir()) == february
-    assert table.is_loaded() and not any(Path(f"{table.path}.staging").iterdir())
+    assert tuples(table.read()) == [STORED[0], ("A", day(2), None), STORED[2], ("B", day(70), 1)]
+    assert table.read(["2026-02"]).inputFiles() == february
+    assert table.is_loaded() and len(writes) == 1
+
+
+def test_merges_keep_at_most_two_copies_and_a_plain_read_cannot_mix_them(spark, table):
+    for version in range(3):
+        table.upsert(changes(table, ("A", day(2), version)))
+    assert len(list(Path(table.path).glob("**/month=2026-01/*.parquet"))) == 2
+    with pytest.raises(PySparkException):
+        spark.read.parquet(table.path)
 
 
 def test_an_older_version_never_replaces_a_newer_one(table):
@@ -47,9 +54,10 @@ def test_an_older_version_never_replaces_a_newer_one(table):
     assert tuples(table.read(["2026-01"])) == [STORED[0], ("A", day(2), 6), ("A", day(3), 1)]
 
 
-def test_a_merge_can_empty_a_partition(table):
+def test_a_merge_can_empty_a_partition_without_reviving_its_older_copy(table):
+    table.upsert(changes(table, ("A", day(40), 6)))
     table.merge(changes(table, ("A", day(40), 0)), table.without)
-    assert tuples(table.read()) == STORED[:2]
+    assert tuples(table.read()) == STORED[:2] and table.partitions() == ["2026-01"]
 
 
 def test_a_merge_that_fails_changes_nothing(table):
@@ -61,45 +69,23 @@ def test_a_merge_that_fails_changes_nothing(table):
     assert tuples(table.read()) == STORED
 
 
-@pytest.fixture
-def interrupted(table, monkeypatch):
-    """The table after a merge stopped between dropping January and moving the new January in."""
-
-    def drop_then_stop(self, pending):
-        shutil.rmtree(Path(self.path, "month=2026-01"))
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish", drop_then_stop)
+def test_a_stop_in_the_middle_of_a_merge_loses_nothing(table, stop_in_next_text_write):
+    with stop_in_next_text_write():
         table.upsert(changes(table, ("A", day(2), 9), ("A", day(40), 6)))
-    return table
-
-
-def test_a_stop_in_the_middle_of_a_merge_loses_nothing(spark, interrupted):
-    assert interrupted.partitions() == ["2026-01", "2026-02"]
-    assert tuples(interrupted.read()) == [STORED[0], ("A", day(2), 9), ("A", day(40), 6)]
+    assert tuples(table.read()) == STORED
 
-    interrupted.upsert(changes(interrupted, ("A", day(40), 7)))
-    on_disk = spark.read.parquet(interrupted.path).drop("month")
-    assert tuples(on_disk) == [STORED[0], ("A", day(2), 9), ("A", day(40), 7)]
+    table.upsert(changes(table, ("A", day(40), 7)))
+    assert tuples(table.read()) == [*STORED[:2], ("A", day(40), 7)]
 
 
-def test_an_unfinished_merge_without_its_staged_rows_is_an_error(spark, interrupted, tmp_path):
-    copy = replace(interrupted, path=str(shutil.copytree(interrupted.path, tmp_path / "copy")))
-    with pytest.raises(FileNotFoundError, match="unfinished merge"):
-        copy.upsert(changes(copy, ("A", day(70), 1)))
-    assert tuples(spark.read.parquet(copy.path).drop("month")) == [STORED[2]]
+def test_a_lost_partition_is_an_error_rather_than_an_empty_one(table, tmp_path):
+    next(Path(table.path).glob("**/month=2026-01")).rename(tmp_path / "mislaid")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        table.upsert(changes(table, ("A", day(3), 1)))
 
 
-def test_merging_a_feed_replaces_days_whole_and_is_repeatable(spark, lake):
-    seed_silver(history(spark, silver_rows([1, 1, 2], temp_avg=[1.0, 2.0, 3.0])), lake)
-    readings = feed(spark, [reading(1, at(2), temp=None), reading(2, at(3), temp=5.0)])
-    merged = tuples(merge_feed(readings, catalog(spark), lake))
-    assert [(row[0], row[4], row[-1]) for row in merged] == [
-        (day(1), 2.0, "kept"),
-        (day(2), None, "updated"),
-        (day(3), 5.0, "inserted"),
-    ]
-    seed_silver(history(spark, []), lake)
-    again = merge_feed(readings, catalog(spark), lake).drop("action")
-    assert tuples(again) == [row[:-1] for row in merged]
+def test_the_newest_of_any_number_of_notes_is_found(spark, tmp_path):
+    assert storage.newest_note(spark, str(tmp_path)) is None
+    for number in range(10):
+        storage.publish_note(spark, str(tmp_path), {"number": number})
+        assert storage.newest_note(spark, str(tmp_path)) == {"number": number}

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from garoa.operators.features import build_gold
 from garoa.plans import layers, publishing
@@ -14,6 +15,7 @@ from garoa.queries import gold as gold_queries
 from garoa.queries import ingestion
 from garoa.queries.silver_sql import BRONZE_TO_SILVER_SQL
 from garoa.schemas import PUBLISHED_GOLD
+from garoa.sources.bronze import read_bronze
 from garoa.sources.locale_csv import read_locale_csv, write_locale_csv
 from garoa.sources.tables import read_table
 from tests import by_hand
@@ -68,6 +70,36 @@ def test_gold_can_be_rebuilt_from_the_csv_copy_of_silver(spark, lake):
     assert_same_rows(layers.rebuild_gold(spark, lake), by_hand.gold(records(silver)))
 
 
+def test_gold_is_never_built_from_the_csv_that_a_failed_write_left_behind(spark, lake):
+    silver = history(spark, silver_rows(range(9))).repartition(2)
+    lake.silver.write(silver)
+    with pytest.raises(PySparkException, match="disk full"):
+        lake.silver.write(silver.selectExpr("*", "int(raise_error('disk full')) AS broken"))
+    with pytest.raises(FileNotFoundError, match="out of date"):
+        layers.rebuild_gold(spark, lake)
+
+
+def test_the_gate_pools_a_stations_files_and_keeps_it_out_of_silver_and_gold(spark, lake, tmp_path):
+    def file(code, alive, dead):
+        lines = lines_for(alive, rain="2,0") + [f"{day(n)};1300;;;;;;;;;" for n in dead]
+        return station_file([*lines, "no date;;;"], preamble={"CODIGO (WMO)": code})
+
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    first = {f"x_{code}_": file(code, range(1, 15), range(1, 7)) for code in ("T001", "T002")}
+    (folder / "a.zip").write_bytes(zipped(first))
+    (folder / "b.zip").write_bytes(zipped({"x_T002_": file("T002", [], [20])}))
+    layers.build_lake(spark, lake, catalog(spark), str(folder))
+
+    assert tuples(layers.build_gated_lake(spark, lake, catalog(spark), str(folder))) == [
+        ("T001", 160, 48, 0.3, True, 14, 8, 7),
+        ("T002", 168, 56, 1 / 3, False, 0, 0, 0),
+    ]
+    assert tuples(spark.read.parquet(lake.rejected("stations"))) == [("T002", 168, 56, 1 / 3)]
+    assert read_locale_csv(spark, lake.silver.csv, lake.silver.read(spark).schema).count() == 14
+    assert read_bronze(spark, lake.bronze).count() == 3
+
+
 def test_gold_from_the_archives_equals_unzipping_and_deriving_by_hand(spark, data_dir):
     contents = dict(tuples(read_table(spark, data_dir, "station_archives")))
     files = [

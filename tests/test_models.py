@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from garoa.models import classifiers, preparation, validation
@@ -112,6 +113,9 @@ def test_tree_models_hold_up_on_the_holdout(spark, gold, training, optimum, fit,
     assert min(shares.values()) >= 0 and sum(shares.values()) == pytest.approx(1)
     correlations = np.corrcoef(optimum.inputs[:, :-1].T, optimum.labels)[-1, :-1]
     assert FEATURES[np.abs(correlations).argmax()] in sorted(shares, key=shares.get)[-3:]
+    ranked = list(enumerate(sorted(shares, key=lambda name: (-shares[name], name)), 1))
+    assert tuples(model.ranked_features(spark), "position", "feature") == ranked
+    assert tuples(model.top_features(spark), "position", "feature") == ranked[:15]
 
 
 def test_the_forest_does_not_depend_on_how_rows_are_stored(planted):
@@ -122,6 +126,21 @@ def test_the_forest_does_not_depend_on_how_rows_are_stored(planted):
     assert scores(planted.repartition(5)) == scores(planted.orderBy(F.desc("temp_max")))
 
 
+def test_tree_models_do_not_depend_on_the_size_of_the_cluster(planted, monkeypatch):
+    for limits in ("_FOREST_TASK_ROWS", "_BOOSTING_TASK_ROWS"):
+        monkeypatch.setattr(classifiers, limits, (300, 1000))
+    training = preparation.prepare_training(planted)
+
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = classifiers.fit_forest(training, numTrees=5)
+        *_, boosted = classifiers.fit_boosted_variants(training, [{"maxIter": 3}] * (cores // 2))
+        return [tuples(each.score(planted), "record_id", "probability") for each in (forest, boosted)]
+
+    for few, many in zip(scores(2), scores(6)):
+        assert np.allclose(few, many, rtol=0, atol=1e-12)
+
+
 def test_training_finds_a_planted_signal_and_exports_the_forest_it_measured(spark, lake, planted):
     report = {row.pop("model"): row for row in records(train_and_export(planted, lake, CUTOFF))}
     train, holdout = preparation.split_by_time(planted, CUTOFF)
@@ -135,6 +154,14 @@ def test_training_finds_a_planted_signal_and_exports_the_forest_it_measured(spar
         expected = measure(rescored.probability, rescored[LABEL])
         assert report["forest"][name] == pytest.approx(expected, abs=5.1e-5)
 
+    classes = spark.read.parquet(lake.model_report("classes"))
+    assert classes.count() == 15
+    for name, f1, support in tuples(classes.where("line = 'Chuva'"), "model", "f1", "support"):
+        assert (f1, support) == (pytest.approx(report[name]["f1"], abs=5.1e-5), rescored[LABEL].sum())
+    for name, size in {"forest_importances": 22, "boosted_top_features": 15}.items():
+        ranked = tuples(spark.read.parquet(lake.model_report(name)), "position", "feature")
+        assert (len(ranked), ranked[0]) == (size, (1, "pressure_change_24h"))
+
 
 def test_tuning_chooses_on_the_validation_days_alone(planted):
     periods = {"validation_start": day(120), "holdout_start": CUTOFF}
@@ -146,6 +173,17 @@ def test_tuning_chooses_on_the_validation_days_alone(planted):
     assert len(report) == 4 and best["max_depth"] == 1 and best["roc_auc"] > 0.85
 
 
+def test_the_tuned_trees_come_close_to_the_exact_logistic_optimum(gold):
+    report = records(validation.tune_boosting(gold))
+    grid = sorted((row["max_depth"], row["learning_rate"]) for row in report)
+    assert grid == [(4, 0.04), (4, 0.1), (6, 0.04), (6, 0.1)]
+    rows = frame(gold)
+    june = rows[rows.date.dt.strftime("%Y-%m") == "2026-06"]
+    optimum = by_hand.Logistic(rows[rows.date < "2026-06-01"]).probabilities(june)
+    (chosen,) = (row["roc_auc"] for row in report if row["chosen"])
+    assert chosen == pytest.approx(by_hand.roc_auc(optimum, june[LABEL]), abs=0.05)
+
+
 def test_the_backtest_equals_refitting_each_month_by_hand(gold):
     rows = frame(gold)
     months = rows.date.dt.strftime("%Y-%m")

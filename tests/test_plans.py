@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from garoa.operators import relational
-from garoa.operators.lookup import answer_requests
+from garoa.operators.lookup import answer_requests, of_station
 from garoa.operators.relational import MAX_BROADCAST_KEYS, broadcast_if_few, lookup_join, spread
 from garoa.queries import climate, gold, ingestion, silver
-from garoa.session import shared_folder
-from tests.builders import history, silver_rows
+from garoa.schemas import FORECAST_REQUESTS
+from garoa.session import shared_folder, small_frame
+from garoa.sources.serving import ServedGold
+from tests.builders import day, history, silver_rows
+from tests.compare import tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -34,6 +37,24 @@ def test_all_gold_windows_share_one_shuffle_and_one_sort(spark, data_dir, plan_o
     assert (count_nodes(plan, "Exchange"), count_nodes(plan, "Sort")) == (1, 1)
 
 
+def test_a_lookup_runs_the_gold_windows_once_and_on_the_asked_stations(spark, data_dir, capsys):
+    gold.observation_lookup(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("weather_daily") == 1 and plan.count("lag(pressure_avg") == 1
+    assert "LeftSemi" in plan[plan.index("lag(pressure_avg") : plan.index("weather_daily")]
+
+
+def test_a_few_requests_read_only_their_months_and_stations(spark, tmp_path, plan_of):
+    rows = history(spark, silver_rows([1, 40, 70, 99]) + silver_rows([40, 70], station_id="t002"))
+    served = ServedGold.write(rows, ["record_id"], str(tmp_path / "served"))
+    needed = served.rows_for(small_frame(spark, [(1, "t001", day(40))], FORECAST_REQUESTS))
+    assert tuples(needed, "station_id", "date") == [("T001", day(40)), ("T001", day(99))]
+    assert re.search(r"PartitionFilters: .*2026-02.*\nPushedFilters: .*code,T001", plan_of(needed))
+
+    one = of_station(served.rows.where("month != 'latest'"), "T002")
+    assert one.count() == 2 and "EqualTo(station_id,t002)" in plan_of(one)
+
+
 def test_a_report_on_gold_reads_only_the_columns_it_needs(spark, data_dir, plan_of):
     plan = plan_of(climate.climate_summary(spark, data_dir))
     assert "solar_radiation" in plan and "municipio" not in plan and "humidity_avg" not in plan
@@ -93,15 +114,16 @@ def test_a_prefilter_keeps_every_row_rather_than_shuffle(spark, monkeypatch, pla
     assert sorted(row.id for row in rows.collect()) == list(range(kept))
 
 
-def test_only_a_small_input_is_spread(spark):
-    large, small = spark.range(10**12), spark.range(1000, numPartitions=1)
-    assert spread(large) is large
+def test_only_an_input_with_few_splits_is_spread(spark):
+    well_split, small = spark.range(1000), spark.range(1000, numPartitions=1)
+    assert spread(well_split) is well_split
     tasks = spread(small).select(F.spark_partition_id()).distinct().count()
     assert tasks == spark.sparkContext.defaultParallelism
 
 
-def test_a_cluster_must_name_its_shared_folder(spark):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(spark, master):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from garoa.models.bundle import save_bundle
-from garoa.plans import refresh
+from garoa.plans import live, refresh
 from garoa.queries import silver_sql, streams_sql
 from garoa.schemas import DAILY_MEASURES, FORECAST_REQUESTS, STATION_DAY
 from garoa.session import small_frame
@@ -88,7 +88,7 @@ def messy_feed(spark):
 def test_hourly_upserts(spark, lake, deliver, messy_feed):
     whole, parts = messy_feed
     deliver(parts, lambda inbox: readings.start_reading_upserts(spark, inbox, lake))
-    stored = refresh.live_readings(spark, lake).read()
+    stored = live.live_readings(spark, lake).read()
     assert_matches_sql(stored, streams_sql.STREAM_HOURLY_UPSERT_SQL, hourly_readings=whole)
 
 
@@ -130,9 +130,9 @@ def test_late_readings_revise_add_and_remove_gold_rows_however_far_they_reach(sp
     whole = feed(spark, [row for part in parts for row in part])
     tables = {"hourly_readings": whole, "weather_daily": history, "stations": catalog(spark)}
     silver_rows = f"SELECT * EXCLUDE (action) FROM ({silver_sql.SILVER_UPSERT_SQL})"
-    silver = refresh.live_silver(spark, lake).read().drop("action")
+    silver = live.live_silver(spark, lake).read().drop("source", "action")
     assert_matches_sql(silver, silver_rows, **tables)
-    gold = refresh.live_gold(spark, lake).read()
+    gold = live.live_gold(spark, lake).read().drop("source")
     assert_matches_sql(gold, streams_sql.INCREMENTAL_REFRESH_SQL, **tables)
 
 
@@ -192,5 +192,5 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, lake, messy_feed, tmp
     query = readings.start_reading_upserts(spark, inbox, lake)
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
-    stored = refresh.live_readings(spark, lake).read()
+    stored = live.live_readings(spark, lake).read()
     assert_matches_sql(stored, streams_sql.STREAM_HOURLY_UPSERT_SQL, hourly_readings=whole)

@@ -1,6 +1,7 @@
 """The weather API source. All answers here, the broken ones too, are made up; no call is made."""
 
 import io
+import time
 import urllib.error
 import urllib.request
 import urllib.response
@@ -24,6 +25,10 @@ BAD_BODIES = [
     GOOD + "}",
     f"{GOOD},{GOOD}",
     f"[{GOOD}]",
+    GOOD + '],"x":[1',
+    GOOD + '],"ended":true} <html>',
+    GOOD + ",{}]} <html>",
+    GOOD + '],"bodies":[{},' + GOOD,
     GOOD.replace('"', "'"),
     GOOD.replace("20.5", "NaN"),
     GOOD.replace("precipitation", "rain"),
@@ -101,6 +106,32 @@ def test_each_distinct_request_is_called_once_and_logged(spark, lake):
     }
 
 
+def test_a_stopped_download_resumes_with_what_is_still_unanswered(spark, lake):
+    good = GOOD
+    requests = weather_api.requests_for(catalog(spark), day(1), day(1))
+
+    def calls(transport, **options):
+        return tuples(download_weather(requests, lake, transport, **options), "station_id", "body")
+
+    calls(lambda request, _: (200, good if request["station_id"] == "T001" else "cut off"))
+    resumed = [("T001", GOOD), ("T002", "cut off"), ("T002", GOOD)]
+    assert calls(lambda *_: (200, good), calls_per_commit=1) == resumed
+    assert calls(lambda *_: (200, good)) == resumed
+    assert len(calls(lambda *_: (200, good), again=True)) == 5
+
+
+def test_calls_in_flight_are_bounded_whatever_the_cores(spark):
+    def timed(request, timeout):
+        start = time.time()
+        time.sleep(0.05)
+        return 200, f"{start} {time.time()}"
+
+    requests = responses(spark, [response(n, None, start_date=day(n)) for n in range(30)])
+    log = weather_api.fetch_responses(requests, timed, max_calls=3)
+    spans = [tuple(map(float, body.split())) for (body,) in tuples(log, "body")]
+    assert max(sum(start <= now < end for start, end in spans) for now, _ in spans) == 3
+
+
 def test_a_call_passes_on_the_url_and_timeout(monkeypatch):
     def answer(url, timeout):
         return urllib.response.addinfourl(io.BytesIO(f"{url} {timeout} °C".encode()), {}, url, 200)
