@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on all that the stage before it kept. All but the last return the columns that they were given.
 
 In every stage a document is known by its ``doc_id``: a row without one is left out, and of rows
 that share one, the one with the greatest text stays. A null text counts as empty, texts of any
@@ -34,11 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too, and bring ``n_chars`` up to date."""
-    cut = passages.remove_passages(docs)
-    if "n_chars" not in docs.columns:
-        return cut
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return passages.remove_passages(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

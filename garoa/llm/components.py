@@ -16,7 +16,7 @@ from garoa.operators.relational import lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``doc_id`` at either end of edges ``(a, b)``, and its component's least as ``class_id``."""
+    """Each ``doc_id`` in the edges ``(a, b)``, with its component's least id as ``class_id``."""
     with scratch(edges.sparkSession) as folder:
         merges = []
         for step in count():

@@ -1,4 +1,4 @@
-"""Reading documents, handing their texts to tasks in bounded slices, and storing what comes back."""
+"""Reading documents, handing their texts to tasks in bounded slices, and storing the results."""
 
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -57,7 +57,7 @@ def identified(docs: DataFrame) -> DataFrame:
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most ``max_bytes`` of text. A longer text comes alone, whole."""
+    """The same rows in slices of at most ``max_bytes`` of text. A longer text comes alone."""
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch[rows]

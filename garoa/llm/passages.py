@@ -91,12 +91,18 @@ def report_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
 def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """The documents without their repeated passages, so that only the first use of each stays.
 
-    A document that loses all its words is dropped. One that loses none is unchanged, null or not.
+    A document that loses all its words is dropped, and one that loses some gets a new ``n_chars``
+    if it has that column. One that loses none is unchanged, null or not.
     """
-    text = _without(F.col("doc.text"), F.col("passages"))
-    cut = _with_passages(docs, settings).withColumn("doc", F.col("doc").withField("text", text))
-    has_word = F.col("doc.text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
-    return cut.where((F.size("passages") == 0) | has_word).select("doc.*")
+    doc, passages = F.col("doc"), F.col("passages")
+    cut = _with_passages(docs, settings)
+    cut = cut.withColumn("doc", doc.withField("text", _without(doc["text"], passages)))
+    if "n_chars" in docs.columns:
+        length = F.length(doc["text"]).cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.size(passages) > 0, length).otherwise(doc["n_chars"])
+        cut = cut.withColumn("doc", doc.withField("n_chars", n_chars))
+    has_word = doc["text"].rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
+    return cut.where((F.size(passages) == 0) | has_word).select("doc.*")
 
 
 def _with_passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -124,7 +130,8 @@ def _without(text: Column, passages: Column) -> Column:
 def _find(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     with scratch(texts.sparkSession) as folder:
         with scratch(texts.sparkSession) as brief:
-            collisions = _collisions(stored(_windows(texts, settings), f"{brief}/windows"), settings)
+            windows = stored(_windows(texts, settings), f"{brief}/windows")
+            collisions = _collisions(windows, settings)
             candidates = stored(_interval_join(collisions, settings), f"{folder}/candidates")
         verified = stored(_verify(texts, candidates, settings), f"{folder}/verified")
 

@@ -33,7 +33,7 @@ from garoa.schemas import INT, LONG, schema_of
 _TABLES = schema_of(doc_id=LONG, n_bytes=LONG, prefix_tokens=ArrayType(INT))
 
 # A character with the marks and Hangul vowels and finals that may compose with it.
-_CLUSTER = regex.compile(r"(?s).[\p{M}ᅠ-ᇿ]*")
+_CLUSTER = regex.compile(r"(?s).[\p{M}\u1160-\u11FF]*")
 # The endings that the tokenizer splits off as a whole, but splits in two while they are unfinished.
 _LONG_CONTRACTION = regex.compile("'re|'ve|'ll")
 # How a text is split more than so many characters before its end cannot change as it grows.

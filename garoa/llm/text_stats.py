@@ -52,8 +52,8 @@ def _counts(text: Column) -> Column:
             "n_capitals": matches(r"\p{Lu}"),
             "n_sentence_ends": matches("[.!?]+"),
             "n_lines": F.size(lines),
-            "n_bullet_lines": lines_where(lambda line: line.substr(1, 2).isin("- ", "* ", "• ")),
-            "n_ellipsis_lines": lines_where(lambda line: line.endswith("...") | line.endswith("…")),
+            "n_bullet_lines": lines_where(lambda it: it.substr(1, 2).isin("- ", "* ", "• ")),
+            "n_ellipsis_lines": lines_where(lambda it: it.endswith("...") | it.endswith("…")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

@@ -43,7 +43,7 @@ _LEARNING_RATE = 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An embedding for each n-gram hash in ``grams``, and the softmax's ``weights`` and ``bias``."""
+    """An embedding for each n-gram hash in ``grams``, and the softmax's weights and bias."""
 
     grams: np.ndarray
     embeddings: np.ndarray
@@ -62,7 +62,9 @@ class ToxicityModel:
 
         return toxicity(text_or_empty(text))
 
-    def probabilities(self, held: np.ndarray, shares: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def probabilities(
+        self, held: np.ndarray, shares: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         """For bags of n-gram numbers and their shares: the probabilities of clean and toxic."""
         # Averaging is linear, so the embeddings are projected first, which is less work.
         projected, row = self.embeddings @ self.weights, rows_of(offsets)
@@ -203,7 +205,7 @@ def _train(
     held, shares, offsets = bags
     parameters = model.embeddings, model.weights, model.bias
     paces = precisions[:, None] ** 3, 1, 1
-    means, squares = ([np.zeros_like(each) for each in parameters] for _ in range(2))
+    moments = [np.zeros((2, *each.shape)) for each in parameters]
     row, targets = rows_of(offsets), np.eye(2)[truth]
     for rate in np.linspace(_LEARNING_RATE, 0, epochs):
         errors = model.probabilities(*bags) - targets
@@ -211,7 +213,7 @@ def _train(
             [np.bincount(held, shares * each[row], len(model.grams)) for each in errors.T]
         )
         gradients = per_gram @ model.weights.T, model.embeddings.T @ per_gram, errors.sum(axis=0)
-        for value, pace, gradient, mean, square in zip(parameters, paces, gradients, means, squares):
+        for value, pace, gradient, (mean, square) in zip(parameters, paces, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
             value -= rate * pace * mean / (np.sqrt(square) + 1e-12)

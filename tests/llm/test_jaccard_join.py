@@ -66,7 +66,7 @@ def test_large_families_cut_into_many_blocks_lose_no_link(spark):
 
 def test_the_threshold_is_inclusive_and_case_and_punctuation_do_not_count(spark):
     tokens = [f"w{at}" for at in range(104)]
-    some = [" ".join(tokens), " ".join(tokens[:84]), " ".join(tokens[21:]), ", ".join(tokens).upper()]
+    some = [*map(" ".join, (tokens, tokens[:84], tokens[21:])), ", ".join(tokens).upper()]
     assert tuples(jaccard_join(documents(spark, some)).classes()) == [
         (0, 0, 2),
         (1, 0, 2),

@@ -99,8 +99,8 @@ def test_overlapping_excerpts_leave_no_verbatim_repeat(spark):
         for at, (start, length) in enumerate(zip(starts, lengths))
     ]
     some += [" ".join(book), "preface " + " ".join(book[3:])]
-    found = find_passages(documents(spark, some, 3))
-    assert_complete_and_sound(dict(enumerate(some)), tuples(found, "doc_id", "first_word", "end_word"))
+    found = tuples(find_passages(documents(spark, some, 3)), "doc_id", "first_word", "end_word")
+    assert_complete_and_sound(dict(enumerate(some)), found)
 
 
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):

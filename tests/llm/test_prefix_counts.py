@@ -33,7 +33,7 @@ def count():
 
 @settings(deadline=None, max_examples=400)
 @given(st.lists(texts.tricky_texts | st.text(), min_size=1, max_size=3))
-@example(["a" * 200, "é" * 60, "!" * 70 + "'re" + "?" * 9 + "<|endoftext|>they'll"])
+@example(["a" * 200, "e\u0301" * 60, "!" * 70 + "'re" + "?" * 9 + "<|endoftext|>they'll"])
 @example([texts.prose(150, "spaced"), "".join(texts.words(60, "unspaced")) + "'ve"])
 def test_every_prefix_has_the_librarys_count(counter, count, some):
     tables, offsets = counter.count(*string_parts(pa.array(some)))

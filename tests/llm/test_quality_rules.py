@@ -1,4 +1,4 @@
-"""The ledger's measurements equal a count by hand, and policies and ablations follow from its bits."""
+"""The ledger equals a count by hand, and policies and ablations follow from its bits."""
 
 import random
 import re

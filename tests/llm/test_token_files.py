@@ -98,7 +98,7 @@ def test_ids_are_ranked_by_frequency_and_damage_is_noticed(spark, tmp_path, libr
     (file,) = (tmp_path / "tokens").glob("*.tok")
     content, counts = file.read_bytes(), Counter(laid_out(library, rows)[0][3])
     ranked = sorted(counts, key=lambda token: (-counts[token], token))
-    assert content.startswith(b"GTOK0001" + struct.pack(f"<{1 + len(ranked)}I", len(ranked), *ranked))
+    assert content.startswith(struct.pack(f"<8sI{len(ranked)}I", b"GTOK0001", len(ranked), *ranked))
 
     # The damage is made up for the test.
     file.write_bytes(content[:-9] + bytes([content[-9] ^ 1]) + content[-8:])

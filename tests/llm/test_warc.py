@@ -73,8 +73,9 @@ def test_a_record_is_fetched_without_reading_other_frames(spark, tmp_path):
 
     place = next(row for row in records(index) if row["frame"] == 1 and row["offset"] > 0)
     bundle = path / place["bundle"]
-    reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
-    assert reader.read().startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    plain = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+    listed = index.where(index.bundle == place["bundle"]).count()
+    assert plain.read().count(b"WARC/1.1\r\nWARC-Type: response\r\n") == listed
 
     # The damage to the first frame is made up for the test.
     bundle.write_bytes(bundle.read_bytes()[:50] + bytes(20) + bundle.read_bytes()[70:])

@@ -20,11 +20,11 @@ CLASHING = ("score", "label", "class_id", "passages", "doc", "row", "n_words", "
 
 # Pieces of text on which tokenizers, normalizers and word splitters are known to differ.
 FRAGMENTS = [
-    *["the", "Then", "ing", "aaaa", "a", "e", "s", "re", "ll", "7", "2024", "'", "'re", "'ll", "'s"],
-    *[" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\xa0", " ", "　"],
+    *["the", "Then", "ing", "aaaa", "a", "e", "s", "re", "ll", "7", "42", "'", "'re", "'ll", "'s"],
+    *[" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u2003", "\u3000"],
     *[".", ",", "!", "<", "|", ">", "</w>", "<s>", "<|endoftext|>", "<|startoftext|>", "<0x41>"],
-    *["▁", "é", "́", "̣", "̸", "İ", "Σ", "ß", "K", "ᄀ", "ᅡ"],
-    *["ᆨ", "日本語", "ไม่", "\U0001f327", "\U0001d4b3", "�"],
+    *["\u2581", "é", "\u0301", "\u0323", "\u0338", "İ", "Σ", "ß", "\u212a", "\u1100", "\u1161"],
+    *["\u11a8", "日本語", "\u0e44\u0e21\u0e48", "\U0001f327", "\U0001d4b3", "\ufffd"],
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
