@@ -16,7 +16,7 @@ from garoa.session import small_frame
 # The first day of the holdout period.
 HOLDOUT_START = date(2026, 7, 1)
 
-# A sketch's ranks are off by at most one in so many, so these two of its quantiles enclose the middle.
+# A sketch's ranks are off by at most one in so many, so these two quantiles enclose the middle.
 _SKETCH_ACCURACY = 500
 _AROUND_MEDIAN = [0.49, 0.51]
 

@@ -34,7 +34,7 @@ def series_gaps(silver: DataFrame) -> DataFrame:
 
 
 def feed_period(feed: DataFrame) -> tuple[datetime.date | None, datetime.date | None]:
-    """The first and last day that a feed covers. Arrival times keep wrong clocks from widening it."""
+    """A feed's first and last day. Arrival times keep wrong clocks from widening the period."""
     timed = feed.where(F.col("ts").isNotNull())
     ends = F.min("received_at"), F.max(F.least("ts", "received_at"))
     return tuple(timed.agg(*(end.cast("date") for end in ends)).first())

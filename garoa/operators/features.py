@@ -142,8 +142,8 @@ def revised_features(
         .select("station_id", day.alias("month"), first_change, "final")
     )
     # The calendar bounds this list.
-    names = sorted(row[0] for row in needed.selectExpr("left(string(month), 7)").distinct().collect())
-    rows = read_months(names).withColumn("month", F.trunc(day, "month"))
+    names = needed.selectExpr("left(string(month), 7)").distinct().collect()
+    rows = read_months(sorted(name for (name,) in names)).withColumn("month", F.trunc(day, "month"))
 
     next_day = F.lead(day).over(by_date())
     has_tomorrow = next_day.isNotNull() | F.col("final")

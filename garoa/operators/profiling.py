@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from garoa.functions.display import count_text, date_text, percent_text
 from garoa.functions.numeric import exact_sum, percent
 from garoa.operators.ordering import rank_report
-from garoa.schemas import DAILY_MEASURES, GOLD, LABEL, STATION, STATION_DAY
+from garoa.schemas import DAILY_MEASURES, GOLD, LABEL, STATION
 
 GOLD_COLUMNS = tuple(GOLD.names)
 
@@ -40,22 +40,33 @@ def dataset_overview(gold: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) ->
 
 def quality_summary(gold: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFrame:
     """Eight indicators of the table's health, as text, under their Portuguese report headings."""
-    rows = F.count("*")
+    # A station's dates are bounded by the calendar, so they can be gathered before any shuffle.
+    stations = gold.groupBy("station_id").agg(
+        F.count("*").alias("rows"),
+        F.collect_set("date").alias("dates"),
+        F.collect_set("codigo_ibge").alias("codes"),
+        _null_cells(columns).alias("nulls"),
+    )
+    by_code = stations.select("*", F.posexplode_outer("codes").alias("place", "code"))
+
+    def total(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.zeroifnull("place") == 0, value)))
+
     indicators = {
-        "linhas": rows,
+        "linhas": total(F.col("rows")),
         "colunas": F.lit(len(columns)),
-        "estações": F.count_distinct("station_id"),
-        "municípios": F.count_distinct("codigo_ibge"),
-        "data inicial": date_text(F.min("date")),
-        "data final": date_text(F.max("date")),
-        "duplicidades station_id + date": rows - F.count_distinct(*STATION_DAY),
-        "valores ausentes totais": _null_cells(columns),
+        "estações": total(F.isnotnull("station_id").cast("int")),
+        "municípios": F.count_distinct("code"),
+        "data inicial": date_text(F.min(F.array_min("dates"))),
+        "data final": date_text(F.max(F.array_max("dates"))),
+        "duplicidades station_id + date": total(F.col("rows") - F.size("dates")),
+        "valores ausentes totais": total(F.col("nulls")),
     }
     lines = [
         F.struct(F.lit(name).alias("indicator"), value.cast("string").alias("value"))
         for name, value in indicators.items()
     ]
-    return gold.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return by_code.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def missing_report(df: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from garoa.functions.weather import observed
 from garoa.operators.daily import roll_up
 from garoa.operators.readings import missing_cells, with_date
-from garoa.operators.relational import lookup_join, require_columns, union_all
+from garoa.operators.relational import lookup_join, require_columns
 from garoa.operators.stations import UNMAPPED_MUNICIPALITY
 from garoa.schemas import HOURLY_MEASURES, SILVER, STATION_DAY
 
@@ -121,14 +121,15 @@ def silver_violations(history: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    offenders = {
-        "unmapped_municipality": history.where(F.col("codigo_ibge") <= UNMAPPED_MUNICIPALITY),
-        "unknown_station": history.join(catalog, "station_id", "left_anti"),
-        "repeated_key": lookup_join(history, repeated, STATION_DAY).where(
-            F.col("record_id") > F.col("first_record_id")
-        ),
+    known = catalog.select("station_id", F.lit(True).alias("in_catalog"))
+    rules = {
+        "unmapped_municipality": F.col("codigo_ibge") <= UNMAPPED_MUNICIPALITY,
+        "unknown_station": F.isnull("in_catalog"),
+        "repeated_key": F.col("record_id") > F.col("first_record_id"),
     }
-    return union_all(
-        rows.select("record_id", F.lit(rule).alias("rule"), *STATION_DAY)
-        for rule, rows in offenders.items()
+    broken = F.explode(F.array(*(F.when(test, rule) for rule, test in rules.items())))
+    return (
+        lookup_join(history.join(known, "station_id", "left"), repeated, STATION_DAY, "left")
+        .select("record_id", broken.alias("rule"), *STATION_DAY)
+        .where(F.isnotnull("rule"))
     )

@@ -1,9 +1,9 @@
 """Picking, joining and spreading rows in ways that hold up when one key has much of the data."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # At up to a few hundred bytes per key, this many rows make a broadcast of some tens of megabytes.
@@ -25,25 +25,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row that comes first by ``order``."""
-    return _pick(df, keys, order, F.min_by)
-
-
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row that comes last by ``order``."""
-    return _pick(df, keys, order, F.max_by)
-
-
-def _pick(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
     # An aggregate, unlike a ranking window, sends at most one row per key from each task.
     rest = F.struct(*(name for name in df.columns if name not in keys))
-    winners = df.groupBy(*keys).agg(choose(rest, F.struct(*order)).alias("_winner"))
+    winners = df.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_winner"))
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in df.columns))
 
 

@@ -79,7 +79,7 @@ def run_daily_forecast(
 
 
 def verify_forecasts(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Forecast from each live gold row that is not history, and hold it against the next day's rain.
+    """Forecast from each live gold row that is not history, and check it by the next day's rain.
 
     That is the next calendar day: gold's own label would reach across a gap. The outcomes replace
     those of an earlier run and are returned as stored.

@@ -30,8 +30,9 @@ def seed_silver(history: DataFrame, lake: Lake) -> None:
     spark = history.sparkSession
     silver = live.live_silver(spark, lake)
     order = ["date", *origin_columns(history)]
-    last_days = last_per_key(history.select("station_id", *order, "altitude"), ["station_id"], order)
-    live.live_altitudes(spark, lake).upsert_newest(last_days.drop(*order[1:]), ["date"])
+    altitudes = history.select("station_id", *order, "altitude")
+    latest = last_per_key(altitudes, ["station_id"], order).drop(*order[1:])
+    live.live_altitudes(spark, lake).upsert_newest(latest, ["date"])
 
     days = newest_days(history, order).select(*SILVER.names, F.lit(live.HISTORY).alias("source"))
     if silver.is_loaded() or live.live_months(spark, lake).is_loaded():
@@ -99,13 +100,14 @@ def fold_hours(
     touched = union_all(touched).distinct()
 
     substitutes = hours_of_days(api, touched) if api.is_loaded() else api.read()
-    measures = filled_days(hours_of_days(feed, touched), substitutes).join(touched, list(STATION_DAY))
+    measures = filled_days(hours_of_days(feed, touched), substitutes)
     source = F.when(F.col("api_rows") == 0, "station").when(F.col("station_rows") == 0, "api")
-    days = with_station_attributes(measures, catalog).withColumn("source", source.otherwise("mixed"))
+    days = measures.join(touched, list(STATION_DAY)).withColumn("source", source.otherwise("mixed"))
+    days = with_station_attributes(days, catalog)
     if known_altitudes:
-        known = live.live_altitudes(spark, lake).read().selectExpr("station_id", "altitude AS known")
-        altitude = F.coalesce("known", "altitude")
-        days = days.join(known, "station_id", "left").withColumn("altitude", altitude)
+        known = live.live_altitudes(spark, lake).read()
+        days = days.join(known.selectExpr("station_id", "altitude AS known"), "station_id", "left")
+        days = days.withColumn("altitude", F.coalesce("known", "altitude"))
     recorded = F.col("stored_source").isin(*live.RECORDED_SOURCES)
     live.change_silver(days, lake, replaces=~(recorded & (F.col("source") == "api")))
 
@@ -124,7 +126,7 @@ def refresh_with_api(
 def complete_from_api(
     catalog: DataFrame, lake: Lake, start: date, end: date, *, again: bool = False, **download
 ) -> DataFrame:
-    """Download the hours that catalog stations lack in a period and fold them in. Returns live gold.
+    """Download the hours that stations lack in a period and fold them in. Returns live gold.
 
     With ``again``, all hours are asked for anew. ``download`` goes to :func:`download_weather`.
     """

@@ -55,7 +55,9 @@ def quality_gated_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_gated_lake(spark, lake, catalog, table_path(data_dir, "station_archives"))
 
 
-def lake_refresh_with_api(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def lake_refresh_with_api(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Gold, with each row's source, after carrying the feed and the API hours into the history."""
     lake = lake or Lake.temporary(spark)
     refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)

@@ -78,7 +78,7 @@ WITH history AS ({NEWEST_DAYS_SQL}), fresh AS (
     LEFT JOIN (SELECT station_id, arg_max(altitude, date) AS known FROM history GROUP BY ALL)
         USING (station_id)
     WHERE station_rows > 0 OR NOT EXISTS (
-        SELECT 1 FROM history WHERE history.station_id = days.station_id AND history.date = days.date)
+        SELECT 1 FROM history h WHERE h.station_id = days.station_id AND h.date = days.date)
 )
 SELECT * FROM fresh
 UNION ALL

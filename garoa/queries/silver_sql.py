@@ -90,7 +90,8 @@ WITH held AS (
                 FROM hourly_readings WHERE ts IS NOT NULL)
     LEFT JOIN held USING (station_id, date)
 ), asked AS (
-    SELECT *, (row_number() OVER (PARTITION BY station_id, full_days ORDER BY date) - 1) // 31 AS part
+    SELECT *,
+           (row_number() OVER (PARTITION BY station_id, full_days ORDER BY date) - 1) // 31 AS part
     FROM days WHERE lacking > 0
 )
 SELECT station_id, lat, lon, min(date) AS start_date, max(date) AS end_date,

@@ -34,7 +34,7 @@ def _current_names(spark: SparkSession, path: str) -> DataFrame:
 
 
 def receipts(spark: SparkSession, path: str) -> DataFrame:
-    """The ``sha256``, ``codes``, ``error`` and ``load_no`` of each archive as it was last opened."""
+    """Each archive's ``sha256``, ``codes``, ``error`` and ``load_no`` as it was last opened."""
     stored = spark.read.schema(BRONZE).parquet(path).where(F.col("station_id").isNull())
     opened = stored.select("archive_name", "sha256", "codes", "error", "load_no")
     return last_per_key(opened, ["archive_name"], ["load_no"])

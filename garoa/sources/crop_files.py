@@ -46,8 +46,10 @@ def check_crop_files(files: DataFrame) -> DataFrame:
 
 
 def rejected_crop_files(files: DataFrame) -> DataFrame:
-    """The files that lack required columns, with the names of those."""
-    return check_crop_files(files).where(~F.col("accepted")).select("file_name", "missing_columns")
+    """The files that lack required columns, with the names of those. Only headers are parsed."""
+    header = F.concat(F.substring_index(F.col("content").cast("string"), "\n", 1), F.lit("\n"))
+    verdicts = _checked_blocks(files.withColumn("content", header))
+    return verdicts.where(~F.col("accepted")).select("file_name", "missing_columns")
 
 
 def parse_crop_files(files: DataFrame) -> DataFrame:

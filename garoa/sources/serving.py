@@ -15,7 +15,7 @@ _LATEST = "latest"
 
 @dataclass(frozen=True)
 class ServedGold:
-    """Gold by month and sorted by upper-cased code, with each station's last row as a month apart."""
+    """Gold by month, sorted by upper-cased code. The stations' last rows are one more month."""
 
     rows: DataFrame
 
@@ -36,4 +36,6 @@ class ServedGold:
         months = [row[0] for row in requests.select(BY_MONTH.value).dropna().distinct().collect()]
         rows = self.rows.where(F.col("month").isin(_LATEST, *months))
         codes = listed_codes(requests, F.upper("station_id"))
-        return (rows if codes is None else rows.where(F.col("code").isin(codes))).drop("code", "month")
+        if codes is not None:
+            rows = rows.where(F.col("code").isin(codes))
+        return rows.drop("code", "month")

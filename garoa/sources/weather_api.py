@@ -167,7 +167,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # from_json stops after the first value. Between two seals that it cannot hold, since they are
     # its own hash, a body must be exactly one value.
     sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    enveloped = F.concat(F.lit('{"bodies":['), F.concat_ws(",", sealed, "body", sealed), F.lit("]}"))
+    bodies = F.concat_ws(",", sealed, "body", sealed)
+    enveloped = F.concat(F.lit('{"bodies":['), bodies, F.lit("]}"))
     parsed = F.from_json(F.when(status == _HTTP_OK, enveloped), _ENVELOPE, _STRICT_JSON)
     seals = F.col("parsed.bodies.seal")
     intact = (F.size(seals) == 3) & (F.get(seals, 0) == seal) & (F.get(seals, 2) == seal)

@@ -30,7 +30,8 @@ def start_answering(requests: Inbox, gold: DataFrame, lake: Lake) -> StreamingQu
     served = ServedGold.write(gold, tie_break, lake.forecasts("served_gold"))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        log.append(answer_requests(batch, served.rows_for(batch), tie_break, forest.score), batch_id)
+        answers = answer_requests(batch, served.rows_for(batch), tie_break, forest.score)
+        log.append(answers, batch_id)
 
     stream = requests.rows(spark, FORECAST_REQUESTS)
     return requests.start(stream, answer, lake.checkpoint("answer_log"))

@@ -155,11 +155,13 @@ def revise(silver, changed):
 def test_revised_features_bring_old_ones_up_to_a_full_recompute(spark, seed):
     rows = messy_silver_rows(seed, {f"S{size}": size for size in range(3, 250, 12)}, span=300)
     before = {(row["station_id"], row["date"]): row for row in rows}
-    changes = messy_silver_rows(-seed - 1, {f"S{size}": 1 + size % 2 for size in range(3, 260, 3)}, 300)
+    changed = {f"S{size}": 1 + size % 2 for size in range(3, 260, 3)}
+    changes = messy_silver_rows(seed + 100, changed, span=300)
     after = before | {(row["station_id"], row["date"]): row for row in changes}
 
     def by_day(featured):
-        return {(row["station_id"], row["date"]): row for row in records(featured.select(GOLD.names))}
+        gold = records(featured.select(GOLD.names))
+        return {(row["station_id"], row["date"]): row for row in gold}
 
     old, new = (history(spark, days.values()) for days in (before, after))
     revised, _ = revise(new, history(spark, changes))
@@ -172,7 +174,7 @@ def test_revised_features_bring_old_ones_up_to_a_full_recompute(spark, seed):
 )
 def test_other_months_are_read_only_as_far_as_a_dry_spell_reaches(spark, rain, changed, months):
     days = range(1, 201)
-    silver = history(spark, silver_rows(days, precip_mm=[9.0 * (number in rain) for number in days]))
+    silver = history(spark, silver_rows(days, precip_mm=[9.0 * (n in rain) for n in days]))
     revised, read = revise(silver, history(spark, silver_rows([changed])))
     assert read == [f"2026-{month:02d}" for month in months]
     assert tuples(revised, "date", "dry_days")[0] == (day(changed - 1), changed - 1 - rain[0])

@@ -93,7 +93,8 @@ def test_a_rebuilt_silver_is_merged_in_without_undoing_the_feed(spark, lake):
 
     lake.silver.write_parquet(history(spark, silver_rows(range(1, 12), precip_mm=2.0)))
     refresh.follow_built_silver(spark, lake)
-    assert silver(spark, lake, "precip_mm", "source") == [(2.0, "history")] * 10 + [(7.0, "station")]
+    days = silver(spark, lake, "precip_mm", "source")
+    assert days == [(2.0, "history")] * 10 + [(7.0, "station")]
     assert_gold_follows_silver(spark, lake)
     stored = live.live_silver(spark, lake).read().inputFiles()
     refresh.follow_built_silver(spark, lake)

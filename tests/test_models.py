@@ -135,7 +135,7 @@ def test_tree_models_do_not_depend_on_the_size_of_the_cluster(planted, monkeypat
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         forest = classifiers.fit_forest(training, numTrees=5)
         *_, boosted = classifiers.fit_boosted_variants(training, [{"maxIter": 3}] * (cores // 2))
-        return [tuples(each.score(planted), "record_id", "probability") for each in (forest, boosted)]
+        return [tuples(fit.score(planted), "record_id", "probability") for fit in (forest, boosted)]
 
     for few, many in zip(scores(2), scores(6)):
         assert np.allclose(few, many, rtol=0, atol=1e-12)
@@ -157,7 +157,8 @@ def test_training_finds_a_planted_signal_and_exports_the_forest_it_measured(spar
     classes = spark.read.parquet(lake.model_report("classes"))
     assert classes.count() == 15
     for name, f1, support in tuples(classes.where("line = 'Chuva'"), "model", "f1", "support"):
-        assert (f1, support) == (pytest.approx(report[name]["f1"], abs=5.1e-5), rescored[LABEL].sum())
+        assert f1 == pytest.approx(report[name]["f1"], abs=5.1e-5)
+        assert support == rescored[LABEL].sum()
     for name, size in {"forest_importances": 22, "boosted_top_features": 15}.items():
         ranked = tuples(spark.read.parquet(lake.model_report(name)), "position", "feature")
         assert (len(ranked), ranked[0]) == (size, (1, "pressure_change_24h"))
