@@ -6,8 +6,8 @@
 3. Those in shared buckets are dealt into blocks of bounded size, neighbours together. Two blocks
    that meet in a bucket make a tile. However large a bucket is, a task sees only tiles, and every
    candidate pair lies in exactly one. No pair is ever a row, and no bucket is capped.
-4. Within a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it
-   is very unlikely to reach the threshold. The rest are verified on their whole shingle sets.
+4. Within a tile, signatures are compared a few values at a time, and a pair is dropped once it is
+   very unlikely to reach the threshold. The rest are verified on their whole shingle sets.
 5. Classes are the connected components of the links.
 """
 
@@ -102,11 +102,14 @@ def _join(texts: DataFrame, settings: JoinSettings) -> SimilarDocuments:
         members = lookup_join(sketches.select("doc_id", "digest"), copies, ["digest"])
         members = stored(members.drop("digest"))
 
-        leading = members.where(F.col("doc_id") == F.col("representative")).drop("representative")
-        shared = stored(_shared_buckets(sketches.join(leading, "doc_id")), f"{folder}/buckets")
-        places = stored(_blocks_to_meet(shared, settings), f"{folder}/places")
-        placed = prefiltered(texts, places, ["doc_id"]).join(places, "doc_id")
-        return SimilarDocuments(members, stored(_link(placed.join(leading, "doc_id"), settings)))
+        is_copy = F.col("doc_id") != F.col("representative")
+        later_copies = broadcast_if_few(members.where(is_copy).select("doc_id"))
+        leading = sketches.join(later_copies, "doc_id", "left_anti")
+        shared = stored(_shared_buckets(leading), f"{folder}/buckets")
+        seats = _seats(_blocks_to_meet(shared, settings)).join(members.where(~is_copy), "doc_id")
+        seats = stored(seats.drop("representative"), f"{folder}/seats")
+        seated = prefiltered(texts, seats, ["doc_id"]).join(broadcast_if_few(seats), "doc_id")
+        return SimilarDocuments(members, stored(_link(seated, settings)))
 
 
 def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -152,7 +155,17 @@ def _blocks_to_meet(shared: DataFrame, settings: JoinSettings) -> DataFrame:
     return lookup_join(entries, present, ["bucket"]).groupBy("doc_id", "block").agg(meets)
 
 
-def _link(placed: DataFrame, settings: JoinSettings) -> DataFrame:
+def _seats(places: DataFrame) -> DataFrame:
+    """A row for each tile ``(low, high)`` of each document, with the ``side`` of its own block."""
+    return places.select("*", F.explode("meets").alias("other")).select(
+        "doc_id",
+        F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
+        F.expr("int(block > other) - int(block < other)").alias("side"),
+    )
+
+
+def _link(seated: DataFrame, settings: JoinSettings) -> DataFrame:
     """Send each text to its tiles, and find the links in each."""
     checkpoints = settings.checkpoints()
 
@@ -170,15 +183,7 @@ def _link(placed: DataFrame, settings: JoinSettings) -> DataFrame:
                 found.append((left[alike], right[alike], similarity[alike]))
             yield _link_rows(rows, *map(np.concatenate, zip(*found)))
 
-    tiled = placed.select("*", F.explode("meets").alias("other")).select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        F.expr("int(block > other) - int(block < other)").alias("side"),
-        "doc_id",
-        "copies",
-        "text",
-    )
-    dealt = tiled.repartition("low", "high").sortWithinPartitions("low", "high")
+    dealt = seated.repartition("low", "high").sortWithinPartitions("low", "high")
     return dealt.mapInArrow(compare, _LINKS)
 
 
