@@ -36,6 +36,30 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return np.concatenate(nodes, axis=1)
 
 
+def passage_ranges(
+    hashes: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's ``centre``, in order, and the starts ``[low, high)`` of its shortest passages.
+
+    A text that stutters has a window for nearly every token. So neighbouring windows become one if
+    all their passages hold the same least hash at least twice.
+    """
+    windows = compact_windows(hashes, offsets, width)
+    left, centre, right = windows[:, np.argsort(windows[1])]
+    low, high = np.maximum(left, centre - width + 1), np.minimum(centre, right - width) + 1
+    stutters = np.zeros(len(centre), bool)
+    stutters[:-1] = (hashes[centre[1:]] == hashes[centre[:-1]]) & (centre[1:] < low[:-1] + width)
+    begins = np.flatnonzero(~(stutters & np.roll(stutters, 1)))
+    return centre[begins], low[begins], np.maximum.reduceat(high, begins)
+
+
+def recurring(values: np.ndarray, width: int) -> np.ndarray:
+    """Which uint32 values have an equal less than ``width`` places further on."""
+    earlier, recurs = _previous_equal(values), np.zeros(len(values), bool)
+    recurs[earlier[earlier > np.maximum(np.arange(len(values)) - width, -1)]] = True
+    return recurs
+
+
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For each place below ``size``, how many of the intervals ``[start, end)`` hold it."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.llm.arrays import bounded_slices, offsets_of, ranges, rows_of, run_offsets
-from garoa.llm.compact_windows import compact_windows, coverage, sliding_jaccard
+from garoa.llm.compact_windows import coverage, passage_ranges, recurring, sliding_jaccard
 from garoa.llm.corpus import (
     batch_of,
     identified,
@@ -37,8 +37,10 @@ from garoa.llm.words import find_words, lower_words, mix, ngram_hashes
 from garoa.operators.relational import broadcast_if_few, lookup_join, prefiltered
 from garoa.schemas import BOOLEAN, BYTES, INT, LONG, schema_of
 
-# ``before`` and ``after`` are how far from its centre a window's passages reach.
-_WINDOWS = schema_of(key=LONG, doc_id=LONG, centre=INT, before=INT, after=INT, first_here=BOOLEAN)
+# ``low`` and ``high`` count from the centre here, which keeps them small.
+_WINDOWS = schema_of(
+    key=LONG, doc_id=LONG, centre=INT, low=INT, high=INT, first_here=BOOLEAN, recurs=BOOLEAN
+)
 # Passages that start in ``[low, high)`` and, ``shift`` tokens further on, in the source.
 # Without a source, they are those that collide under every hash function.
 _CANDIDATES = schema_of(doc_id=LONG, low=INT, high=INT, source_id=LONG, shift=INT)
@@ -150,11 +152,10 @@ def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 512 << 10):
             tokens, offsets = _tokens(rows["text"], settings)
+            recurs = recurring(tokens.astype(np.uint32), settings.width)
             for function in range(settings.hashes):
                 hashes = mix(tokens, function + 1)
-                left, centre, right = compact_windows(hashes, offsets, settings.width)
-                order = np.argsort(centre)
-                left, centre, right = left[order], centre[order], right[order]
+                centre, low, high = passage_ranges(hashes, offsets, settings.width)
                 row = np.searchsorted(offsets, centre, "right") - 1
                 by_key = np.argsort(hashes[centre], kind="stable")
                 first_here = np.zeros(len(centre), bool)
@@ -164,16 +165,21 @@ def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
                     key=hashes[centre].view(np.int64),
                     doc_id=rows["doc_id"].take(row),
                     centre=centre - offsets[row],
-                    before=np.minimum(centre - left, settings.width - 1),
-                    after=np.minimum(right - centre, settings.width) - 1,
+                    low=low - centre,
+                    high=high - centre,
                     first_here=first_here,
+                    recurs=recurs[centre],
                 )
 
     return texts.mapInArrow(build, _WINDOWS)
 
 
 def _collisions(windows: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose min-hash several documents have, each aligned with the first of them."""
+    """The windows whose min-hash several documents have, each aligned with the first of them.
+
+    That one itself is left out, unless its min-hash recurs: a later copy of such a passage may lie
+    in a joined window and be aligned wrongly, so it has to be found by comparing the two.
+    """
     sources = (
         windows.where("first_here")
         .groupBy("key")
@@ -187,12 +193,13 @@ def _collisions(windows: DataFrame, settings: PassageSettings) -> DataFrame:
     centre = F.col("centre")
     aligned = lookup_join(windows, sources, ["key"]).select(
         "doc_id",
-        (centre - F.col("before")).alias("low"),
-        (centre + F.col("after") - settings.width + 2).alias("high"),
+        (centre + F.col("low")).alias("low"),
+        (centre + F.col("high")).alias("high"),
         "source_id",
         (F.col("source_centre") - centre).alias("shift"),
+        "recurs",
     )
-    return aligned.where((F.col("source_id") != F.col("doc_id")) | (F.col("shift") != 0))
+    return aligned.where("source_id != doc_id OR shift != 0 OR recurs").drop("recurs")
 
 
 def _interval_join(collisions: DataFrame, settings: PassageSettings) -> DataFrame:

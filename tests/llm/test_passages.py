@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from garoa.llm import queries
 from garoa.llm.arrays import offsets_of
-from garoa.llm.compact_windows import compact_windows, sliding_jaccard
+from garoa.llm.compact_windows import compact_windows, passage_ranges, sliding_jaccard
 from garoa.llm.passages import find_passages, remove_passages, report_passages
 from garoa.llm.tables import read_table
 from tests.compare import records, tuples
@@ -103,6 +103,26 @@ def test_overlapping_excerpts_leave_no_verbatim_repeat(spark):
     assert_complete_and_sound(dict(enumerate(some)), found)
 
 
+@pytest.mark.parametrize("period", [1, 3, 20])
+def test_a_text_that_stutters_has_few_windows_and_they_hold_every_start(period):
+    hashes = np.resize(np.random.default_rng(0).permutation(period), 5000).astype(np.uint64)
+    _, low, high = passage_ranges(hashes, np.array([0, 5000]), 46)
+    assert len(low) <= 3 and [0, *high] == [*low, 5000 - 45]
+
+
+def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark):
+    pick, some = random.Random(2), []
+    for seed in range(300):
+        book = []
+        for part in range(4):
+            book += texts.words(pick.randint(1, 25), (seed, part)) * pick.randint(1, 9)
+        for _ in range(4):
+            start = pick.randrange(len(book) // 2)
+            some.append(" ".join(book[start : start + pick.randint(50, 130)]))
+    found = tuples(find_passages(documents(spark, some, 3)), "doc_id", "first_word", "end_word")
+    assert_complete_and_sound(dict(enumerate(some)), found)
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     ending = " ".join(texts.LONG_TEXT.split()[-60:])
     more = [(8, prose(80, "twice")), (2**41, f"Quoted: {ending}")]
