@@ -1,6 +1,8 @@
 """Whole-lake builds and the published table."""
 
 import os
+from collections import defaultdict
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,8 +15,9 @@ from garoa.plans import layers, publishing
 from garoa.plans.lake import Lake
 from garoa.queries import gold as gold_queries
 from garoa.queries import ingestion
+from garoa.queries.ingestion_sql import HOURLY_PARSE_SQL, READ_LOCALE_CSV_SQL
 from garoa.queries.silver_sql import BRONZE_TO_SILVER_SQL
-from garoa.schemas import PUBLISHED_GOLD
+from garoa.schemas import HOURLY_MEASURES, LABEL, PUBLISHED_GOLD, SILVER
 from garoa.sources.bronze import read_bronze
 from garoa.sources.locale_csv import read_locale_csv, write_locale_csv
 from garoa.sources.tables import read_table
@@ -100,7 +103,9 @@ def test_the_gate_pools_a_stations_files_and_keeps_it_out_of_silver_and_gold(spa
     assert read_bronze(spark, lake.bronze).count() == 3
 
 
-def test_gold_from_the_archives_equals_unzipping_and_deriving_by_hand(spark, data_dir):
+@pytest.fixture(scope="module")
+def archived_files(spark, data_dir):
+    """The archives' station files, unzipped by hand, each with its archive in its name."""
     contents = dict(tuples(read_table(spark, data_dir, "station_archives")))
     files = [
         {
@@ -109,16 +114,61 @@ def test_gold_from_the_archives_equals_unzipping_and_deriving_by_hand(spark, dat
         }
         for row in records(ingestion.archive_to_bronze(spark, data_dir))
     ]
+    return pa.Table.from_pylist(files)
+
+
+@pytest.fixture(scope="module")
+def archived_days(data_dir, archived_files):
     silver = []
-    file_days = run_sql(BRONZE_TO_SILVER_SQL, data_dir, station_files=pa.Table.from_pylist(files))
-    for row in records(file_days):
-        file_name, archive_name, _ = row.pop("file_name").split("|")
+    for row in records(run_sql(BRONZE_TO_SILVER_SQL, data_dir, station_files=archived_files)):
+        file_name, archive_name, _ = row.pop("file_name").rsplit("|", 2)
         silver.append({"archive_name": archive_name, "file_name": file_name, **row})
-    expected = by_hand.gold(silver, ["archive_name", "file_name"])
+    return silver
+
+
+def test_gold_from_the_archives_equals_unzipping_and_deriving_by_hand(
+    spark, data_dir, archived_days
+):
+    expected = by_hand.gold(archived_days, ["archive_name", "file_name"])
     assert expected
     assert_same_rows(gold_queries.lake_build_from_archives(spark, data_dir), expected)
 
 
+def test_the_gated_build_equals_counting_by_hand(spark, data_dir, archived_files, archived_days):
+    hours = records(run_sql(HOURLY_PARSE_SQL, data_dir, station_files=archived_files))
+    cells = defaultdict(list)
+    for hour in hours:
+        cells[hour["station_id"]] += [hour[name] for name in HOURLY_MEASURES]
+    expected = []
+    for station, values in cells.items():
+        total, missing = len(values), values.count(None)
+        kept = 10 * missing <= 3 * total
+        silver = [row for row in archived_days if kept and row["station_id"] == station]
+        labels = [row[LABEL] for row in by_hand.gold(silver, ["archive_name", "file_name"])]
+        rows = len(silver), len(labels), sum(labels)
+        expected.append((station, total, missing, missing / total, kept, *rows))
+    assert tuples(gold_queries.quality_gated_lake_build(spark, data_dir)) == sorted(expected)
+
+
+def test_the_backfilled_gold_equals_overlaying_the_sources_by_hand(spark, data_dir, archived_days):
+    weakest_first = {
+        "export": (records(run_sql(READ_LOCALE_CSV_SQL, data_dir)), "file_name", "line_no"),
+        "file": (records(run_sql(BRONZE_TO_SILVER_SQL, data_dir)), "file_name"),
+        "archive": (archived_days, "archive_name", "file_name"),
+        "history": (records(read_table(spark, data_dir, "weather_daily")), "record_id"),
+    }
+    silver = {
+        (row["station_id"], row["date"]): {**{n: row[n] for n in SILVER.names}, "source": source}
+        for source, (rows, *order) in weakest_first.items()
+        for row in sorted(rows, key=itemgetter(*order))
+        if row["station_id"] is not None and row["date"]
+    }
+    expected = by_hand.gold(list(silver.values()), [])
+    assert {row["source"] for row in expected} == weakest_first.keys()
+    result = gold_queries.lake_history_backfill(spark, data_dir)
+    assert_same_rows(result.select(*expected[0]), expected)
+
+
 def test_publishing_again_replaces_the_rows_and_dropping_keeps_the_files(spark, lake):
     gold = build_gold(history(spark, silver_rows(range(1, 10))), ["record_id"])
     elsewhere = Lake(os.path.relpath(f"{lake.root} it's elsewhere"))
