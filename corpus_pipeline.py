@@ -43,9 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with its SentencePiece ``ids``, the end id included, and their number."""
-    encoded = pieces.encode_pieces(identified(docs), tokenizer_path(PIECE_MODEL))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's SentencePiece ids, end id included, with checksums of them and their text."""
+    model = tokenizer_path(PIECE_MODEL)
+    return pieces.with_digests(pieces.encode_pieces(identified(docs), model, with_decoded=True))
 
 
 STAGES = [

@@ -84,6 +84,20 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(decode, _DECODED)
 
 
+def with_digests(round_trip: DataFrame) -> DataFrame:
+    """Of rows encoded ``with_decoded``: ``doc_id``, ``n_tokens``, two checksums and the ``ids``.
+
+    These are the SHA-256 of the ids in decimal, joined by spaces, and of the text that they spell.
+    """
+    return round_trip.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def _load_library(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 

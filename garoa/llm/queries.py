@@ -31,12 +31,8 @@ QUALITY_THRESHOLD = 0.3
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of what they spell."""
     docs = read_table(spark, data_dir, "documents")
-    return pieces.encode_pieces(docs, tokenizer_path(PIECE_MODEL), with_decoded=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    round_trip = pieces.encode_pieces(docs, tokenizer_path(PIECE_MODEL), with_decoded=True)
+    return pieces.with_digests(round_trip).drop("ids")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
