@@ -183,7 +183,8 @@ def _link(seated: DataFrame, settings: JoinSettings) -> DataFrame:
                 found.append((left[alike], right[alike], similarity[alike]))
             yield _link_rows(rows, *map(np.concatenate, zip(*found)))
 
-    dealt = seated.repartition("low", "high").sortWithinPartitions("low", "high")
+    # Tiles have from two rows to hundreds, so ranges share them out more evenly than hashes.
+    dealt = seated.repartitionByRange("low", "high").sortWithinPartitions("low", "high")
     return dealt.mapInArrow(compare, _LINKS)
 
 
