@@ -9,7 +9,11 @@ from tests.test_executor_loss import lose_the_executor, losing_executors
 
 @pytest.mark.parametrize(
     "query",
-    [queries.token_file_round_trip, queries.near_duplicate_classes, queries.benchmark_contamination],
+    [
+        queries.token_file_round_trip,
+        queries.near_duplicate_classes,
+        queries.benchmark_contamination,
+    ],
 )
 def test_a_job_goes_on_to_the_same_rows(spark, data_root, query):
     data_dir = str(data_root / "sf0.001")

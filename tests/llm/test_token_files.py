@@ -78,7 +78,8 @@ def test_a_full_memo_forgets_words_but_gives_the_same_lists():
         assert values.tolist() == data.tolist() and bounds.tolist() == offsets.tolist()
 
 
-def test_odd_rows_come_back_in_order(spark, tmp_path, library):
+def test_odd_rows_come_back_in_order(spark, tmp_path, library, spark_settings):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder = tmp_path / "with space%20and#more"
     assert write(documents(spark, ODD_ROWS), folder).count() > 1
     assert tuples(read_token_files(spark, str(folder))) == laid_out(library, ODD_ROWS)
