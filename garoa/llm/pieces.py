@@ -110,7 +110,7 @@ def _check(
     library: SentencePieceProcessor, doc_ids: pa.Array, texts: list[str], encoded: list[np.ndarray]
 ) -> None:
     for doc_id, text, ids in zip(doc_ids, texts, encoded, strict=True):
-        if library.encode(text) != ids.tolist():
+        if not np.array_equal(library.encode(text, return_type="numpy"), ids):
             raise ValueError(
                 f"the sentencepiece library encodes document {doc_id} differently; "
                 "the model must be of the merge type, without user-defined pieces"
