@@ -1,7 +1,7 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
-works on all that the stage before it kept. All but the last return the columns that they were given.
+works on all that the stage before it kept. All but the last return the columns they are given.
 
 In every stage a document is known by its ``doc_id``: a row without one is left out, and of rows
 that share one, the one with the greatest text stays. A null text counts as empty, texts of any
@@ -13,7 +13,6 @@ length are read whole, other columns may be null or have any name, and no docume
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from garoa.llm import decontamination, jaccard_join, passages, pieces, toxicity
 from garoa.llm.corpus import identified, scratch, stored, tokenizer_path
