@@ -1,10 +1,13 @@
 """The live tables, which are kept current by merges instead of being rebuilt.
 
 Every change to live silver goes through :func:`change_silver`, which carries it on to the tables
-derived from it. Each step derives its rows from what is stored, so repeating a change, whole or
-after a stop at any point, leaves the same values.
+derived from it. Each step derives its rows from what is stored, so repeating a change leaves the
+same values, and whatever change comes after a stop also finishes the stopped one.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from garoa.schemas import (
     schema_of,
 )
 from garoa.session import cached, materialize
+from garoa.sources import storage
 from garoa.sources.keyed_table import BY_DAY, BY_MONTH, BY_STATION_HASH, BY_YEAR, KeyedTable
 from garoa.sources.weather_api import STATION_HOURS
 
@@ -97,6 +101,22 @@ def current_latest(spark: SparkSession, lake: Lake) -> DataFrame:
     return latest.read()
 
 
+@contextmanager
+def days_in_progress(days: DataFrame, lake: Lake, step: str) -> Iterator[DataFrame]:
+    """The station-days that a step has to work on: these, and any that it was stopped on before."""
+    spark, folder = days.sparkSession, lake.live(f"in_progress/{step}")
+    days = days.select(*STATION_DAY)
+    reader = spark.read.schema(days.schema)
+    last = storage.newest_note(spark, folder) or {"slot": 1, "finished": True}
+    if not last["finished"]:
+        days = days.unionByName(reader.parquet(f"{folder}/days-{last['slot']}"))
+    slot = 1 - last["slot"]
+    days.distinct().write.parquet(f"{folder}/days-{slot}", mode="overwrite")
+    storage.publish_note(spark, folder, {"slot": slot, "finished": False})
+    yield reader.parquet(f"{folder}/days-{slot}")
+    storage.publish_note(spark, folder, {"slot": slot, "finished": True})
+
+
 def change_silver(days: DataFrame, lake: Lake, replaces: Column) -> None:
     """Merge unique ``SOURCED_SILVER`` days into live silver, and revise what derives from it.
 
@@ -114,13 +134,17 @@ def change_silver(days: DataFrame, lake: Lake, replaces: Column) -> None:
         return silver.without(stored, taken).unionByName(marked.drop("stored_source"))
 
     days = materialize(days.select(SOURCED_SILVER.names))
-    silver.merge(days, combine)
-    if (months := live_months(spark, lake)).is_loaded():
-        months.upsert(station_months(silver.read(silver.partitions_of(days))))
-    if live_gold(spark, lake).is_loaded():
-        revised = revised_features(silver.read, months.read(), days)
-        with cached(revised.select(SOURCED_GOLD.names)) as revised:
-            _revise_gold(revised, lake)
+    months = live_months(spark, lake)
+    if not months.is_loaded():
+        silver.merge(days, combine)
+        return
+    with days_in_progress(days, lake, "gold") as changed:
+        silver.merge(days, combine)
+        months.upsert(station_months(silver.read(silver.partitions_of(changed))))
+        if live_gold(spark, lake).is_loaded():
+            revised = revised_features(silver.read, months.read(), changed)
+            with cached(revised.select(SOURCED_GOLD.names)) as revised:
+                _revise_gold(revised, lake)
 
 
 def _revise_gold(revised: DataFrame, lake: Lake) -> None:

@@ -1,7 +1,7 @@
 """Jobs that bring a history, and hours from the feed and the weather API, into the live tables."""
 
 import hashlib
-from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +53,9 @@ def follow_built_silver(spark: SparkSession, lake: Lake) -> None:
         storage.publish_note(spark, notes, files)
 
 
-def absorb_hours(hours: KeyedTable, arrivals: DataFrame, version: Sequence[str]) -> DataFrame:
-    """Merge ``arrivals`` into a table of hours, and return the station-days that they touch."""
-    with cached(arrivals):
-        hours.upsert_newest(arrivals, version)
-        return materialize(with_date(arrivals).select(*STATION_DAY).distinct())
+def days_of(hours: DataFrame) -> DataFrame:
+    """The station-days that some hours touch."""
+    return with_date(hours).select(*STATION_DAY).distinct()
 
 
 def hours_of_days(hours: KeyedTable, touched: DataFrame) -> DataFrame:
@@ -90,15 +88,26 @@ def fold_hours(
     """
     spark = catalog.sparkSession
     feed, api = live.live_readings(spark, lake), live.live_api_hours(spark, lake)
-    touched = []
+    arrivals = []
     if readings is not None:
-        touched.append(absorb_hours(feed, current_readings(readings), READING_VERSION))
+        arrivals.append((feed, current_readings(readings), READING_VERSION))
     if api_hours is not None:
-        touched.append(absorb_hours(api, api_hours, ANSWER_VERSION))
-    if not touched:
+        arrivals.append((api, api_hours, ANSWER_VERSION))
+    if not arrivals:
         return
-    touched = union_all(touched).distinct()
+    with ExitStack() as stack:
+        touched = union_all(days_of(stack.enter_context(cached(rows))) for _, rows, _ in arrivals)
+        touched = stack.enter_context(live.days_in_progress(touched, lake, "silver"))
+        for table, rows, version in arrivals:
+            table.upsert_newest(rows, version)
+        _roll_into_silver(touched, catalog, lake, known_altitudes)
 
+
+def _roll_into_silver(
+    touched: DataFrame, catalog: DataFrame, lake: Lake, known_altitudes: bool
+) -> None:
+    spark = catalog.sparkSession
+    feed, api = live.live_readings(spark, lake), live.live_api_hours(spark, lake)
     substitutes = hours_of_days(api, touched) if api.is_loaded() else api.read()
     measures = filled_days(hours_of_days(feed, touched), substitutes)
     source = F.when(F.col("api_rows") == 0, "station").when(F.col("station_rows") == 0, "api")

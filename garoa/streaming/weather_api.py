@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from garoa.plans.lake import Lake
 from garoa.plans.live import live_api_hours
-from garoa.plans.refresh import absorb_hours, rolled_up_again
+from garoa.plans.refresh import days_of, rolled_up_again
 from garoa.schemas import (
     API_RESPONSES,
     DAILY_MEASURES,
@@ -37,9 +37,9 @@ def start_api_refresh(spark: SparkSession, responses: Inbox, lake: Lake) -> Stre
         with cached(weather_api.parse_responses(batch)) as parsed:
             unusable = weather_api.unusable_responses(parsed)
             lake.list_rejected("arriving_responses", unusable, batch_id)
-            arrivals = weather_api.station_hours(parsed)
-            touched = absorb_hours(hours, arrivals, weather_api.ANSWER_VERSION)
-        days.upsert(rolled_up_again(hours, touched))
+            with cached(weather_api.station_hours(parsed)) as arrivals:
+                hours.upsert_newest(arrivals, weather_api.ANSWER_VERSION)
+                days.upsert(rolled_up_again(hours, days_of(arrivals)))
 
     stream = responses.rows(spark, API_RESPONSES)
     return responses.start(stream, refresh, lake.checkpoint("api_days"))

@@ -1,7 +1,5 @@
 """Silver to gold, and the other series operators."""
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -85,6 +85,22 @@ def test_daily_runs_add_up_a_day_that_comes_in_parts(spark, lake, small_forest):
     assert_gold_follows_silver(spark, lake)
 
 
+@pytest.mark.parametrize("step", ["change_silver", "revised_features"])
+def test_the_next_fold_finishes_one_that_was_stopped(spark, lake, monkeypatch, step):
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    refresh.seed_silver(history(spark, silver_rows(range(1, 9))), lake)
+    live.current_gold(spark, lake)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(live, step, stop)
+        refresh.fold_hours(catalog(spark), lake, feed(spark, [reading(1, at(9), precip=6.0)]))
+
+    refresh.fold_hours(catalog(spark), lake, feed(spark, [reading(2, at(50), "T002")]))
+    assert (day(9), 6.0) in silver(spark, lake, "date", "precip_mm")
+    assert_gold_follows_silver(spark, lake)
+
+
 def test_a_rebuilt_silver_is_merged_in_without_undoing_the_feed(spark, lake):
     lake.silver.write_parquet(history(spark, silver_rows(range(5, 12))))
     refresh.follow_built_silver(spark, lake)
