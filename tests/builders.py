@@ -5,11 +5,14 @@ import json
 import random
 import zipfile
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from garoa import schemas
 from garoa.session import small_frame
 from garoa.sources.weather_api import VARIABLES
 
+# The one real catalog, which the repository ships as an example.
+EXAMPLE_CATALOG = str(Path(__file__).parents[1] / "examples" / "southern_stations.csv")
 CATALOG_ROWS = [
     ("T001", 4300101, "Vila Alta / Sul", -31.5, -52.5),
     ("T002", 4300202, "Campo Novo", -32.0, -53.0),

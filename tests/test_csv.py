@@ -13,7 +13,7 @@ from garoa.session import small_frame
 from garoa.sources import crop_files, locale_csv
 from garoa.sources.catalog import read_catalog
 from garoa.sources.tables import read_table
-from tests.builders import CATALOG_ROWS, catalog, day, files, history, messy_silver_rows
+from tests.builders import EXAMPLE_CATALOG, CATALOG_ROWS, catalog, day, files, history, messy_silver_rows
 from tests.compare import tuples
 
 SAMPLE = schema_of(id=LONG, name=TEXT, value=DOUBLE, date=DATE)
@@ -127,11 +127,11 @@ def test_crops_are_optional(spark, lake, tmp_path):
     assert crops.isEmpty() and crops.columns == ["file_name", "line_no", *CROPS.names]
 
 
-def test_a_catalog_comes_from_parquet_csv_or_the_built_in_list(spark, lake):
+def test_a_catalog_comes_from_parquet_csv_or_the_example(spark, lake):
     lake.silver.write(catalog(spark).select(CATALOG.names[::-1]))
     assert tuples(read_catalog(spark, lake.silver.parquet)) == CATALOG_ROWS
     assert tuples(read_catalog(spark, lake.silver.csv)) == CATALOG_ROWS
-    assert read_catalog(spark).where("codigo_ibge > 4300000").count() == 10
+    assert read_catalog(spark, EXAMPLE_CATALOG).where("codigo_ibge > 4300000").count() == 10
 
 
 def cut_off(content):
