@@ -1,6 +1,5 @@
 """Jobs that bring a history, and hours from the feed and the weather API, into the live tables."""
 
-import hashlib
 from contextlib import ExitStack
 from datetime import date, timedelta
 
@@ -46,11 +45,10 @@ def follow_built_silver(spark: SparkSession, lake: Lake) -> None:
     """:func:`seed_silver` with the lake's built silver, once each time that has been rebuilt."""
     if not storage.exists(spark, lake.silver.parquet):
         return
-    built, notes = lake.silver.read(spark), lake.live("followed")
-    files = {"files": hashlib.sha256("\n".join(sorted(built.inputFiles())).encode()).hexdigest()}
-    if storage.newest_note(spark, notes) != files:
-        seed_silver(built, lake)
-        storage.publish_note(spark, notes, files)
+    notes, built = lake.live("followed"), {"version": lake.silver.version(spark)}
+    if storage.newest_note(spark, notes) != built:
+        seed_silver(lake.silver.read(spark), lake)
+        storage.publish_note(spark, notes, built)
 
 
 def days_of(hours: DataFrame) -> DataFrame:

@@ -59,5 +59,5 @@ def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to each forecast request, given once as the request arrives."""
     lake = lake_with_bundle(spark, data_dir)
     gold, requests = lake.gold.read(spark), Inbox(table_path(data_dir, "forecast_requests"))
-    forecasts.start_answering(requests, gold, lake).awaitTermination()
+    forecasts.start_answering(requests, gold, lake, lake.gold.version(spark)).awaitTermination()
     return forecasts.answer_log(gold, lake).read()

@@ -1,5 +1,6 @@
 """A table kept twice: as Parquet for jobs, and beside it as CSV for spreadsheets."""
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -59,6 +60,10 @@ class Layer:
         """The Parquet copy with all its columns."""
         return spark.read.parquet(require_path(spark, self.parquet, "table"))
 
+    def version(self, spark: SparkSession) -> str:
+        """A digest of the Parquet copy's file names, which every write changes."""
+        return hashlib.sha256("\n".join(sorted(self.read(spark).inputFiles())).encode()).hexdigest()
+
     def read_with_fallback(
         self, spark: SparkSession, schema: StructType, optional: StructType = NO_COLUMNS
     ) -> tuple[DataFrame, str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from garoa.operators.lookup import listed_codes
 from garoa.operators.relational import last_per_key
 from garoa.sources.keyed_table import BY_MONTH
+from garoa.sources.storage import newest_note, publish_note
 
 _LATEST = "latest"
 
@@ -20,15 +21,21 @@ class ServedGold:
     rows: DataFrame
 
     @classmethod
-    def write(cls, gold: DataFrame, tie_break: list[str], path: str) -> Self:
-        """Overwrite the copy at ``path``."""
+    def prepare(
+        cls, gold: DataFrame, tie_break: list[str], path: str, version: str | None = None
+    ) -> Self:
+        """Overwrite the copy at ``path``, unless it was made from this ``version`` of gold."""
+        spark, data, notes = gold.sparkSession, f"{path}/rows", f"{path}/versions"
         coded = gold.withColumn("code", F.upper("station_id"))
         latest = last_per_key(coded, ["code"], ["date", *tie_break])
         rows = coded.select("*", BY_MONTH.value).union(latest.select("*", F.lit(_LATEST)))
-        placed = rows.hint("rebalance", "month").sortWithinPartitions("month", "code", "date")
-        writer = placed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="month")
-        return cls(gold.sparkSession.read.schema(rows.schema).parquet(path))
+        if version is None or newest_note(spark, notes) != {"version": version}:
+            publish_note(spark, notes, {"version": None})
+            placed = rows.hint("rebalance", "month").sortWithinPartitions("month", "code", "date")
+            writer = placed.write.option("partitionOverwriteMode", "static")
+            writer.parquet(data, mode="overwrite", partitionBy="month")
+            publish_note(spark, notes, {"version": version})
+        return cls(spark.read.schema(rows.schema).parquet(data))
 
     def rows_for(self, requests: DataFrame) -> DataFrame:
         """Enough of gold to answer some requests: the last rows, and the months that they name."""

@@ -22,12 +22,17 @@ def answer_log(gold: DataFrame, lake: Lake) -> BatchLog:
     return BatchLog(gold.sparkSession, lake.forecasts("answer_log"), schema)
 
 
-def start_answering(requests: Inbox, gold: DataFrame, lake: Lake) -> StreamingQuery:
-    """Answer each arriving request exactly once, from gold and the bundle as of the start."""
+def start_answering(
+    requests: Inbox, gold: DataFrame, lake: Lake, gold_version: str | None = None
+) -> StreamingQuery:
+    """Answer each arriving request exactly once, from gold and the bundle as of the start.
+
+    Gold is first laid out for look-ups. A restart with the same ``gold_version`` skips that.
+    """
     spark = gold.sparkSession
     forest, log = load_bundle(spark, lake.bundle), answer_log(gold, lake)
     tie_break = origin_columns(gold)
-    served = ServedGold.write(gold, tie_break, lake.forecasts("served_gold"))
+    served = ServedGold.prepare(gold, tie_break, lake.forecasts("served_gold"), gold_version)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answers = answer_requests(batch, served.rows_for(batch), tie_break, forest.score)

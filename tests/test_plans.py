@@ -46,7 +46,8 @@ def test_a_lookup_runs_the_gold_windows_once_and_on_the_asked_stations(spark, da
 
 def test_a_few_requests_read_only_their_months_and_stations(spark, tmp_path, plan_of):
     rows = history(spark, silver_rows([1, 40, 70, 99]) + silver_rows([40, 70], station_id="t002"))
-    served = ServedGold.write(rows, ["record_id"], str(tmp_path / "served"))
+    for offered, version in ((rows.limit(1), "first"), (rows, "second"), (rows.limit(0), "second")):
+        served = ServedGold.prepare(offered, ["record_id"], str(tmp_path / "served"), version)
     needed = served.rows_for(small_frame(spark, [(1, "t001", day(40))], FORECAST_REQUESTS))
     assert tuples(needed, "station_id", "date") == [("T001", day(40)), ("T001", day(99))]
     assert re.search(r"PartitionFilters: .*2026-02.*\nPushedFilters: .*code,T001", plan_of(needed))
