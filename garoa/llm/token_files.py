@@ -13,6 +13,7 @@ The Parquet table ``manifest`` beside the files lists them, with the ids that pr
 """
 
 import struct
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from garoa.llm import stream_vbyte
-from garoa.llm.arrays import lists_from, offsets_of, strings_from
-from garoa.llm.corpus import PerWorker, batch_of, text_slices, texts_of
+from garoa.llm.arrays import list_parts, lists_from, offsets_of, strings_from
+from garoa.llm.corpus import PerWorker, batch_of, scratch, text_slices, texts_of
 from garoa.llm.files import create, new_folder, open_seekable, task_file_name
 from garoa.llm.text_encoder import TextEncoder
 from garoa.schemas import BYTES, INT, LONG, TEXT, schema_of
+from garoa.session import materialize
 from garoa.sources.storage import qualified
 
 _MAGIC = b"GTOK0001"
@@ -37,51 +39,32 @@ _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
 # The more text is tokenized at once, the smaller the share of its words that are distinct.
 _BLOCK_TEXT_BYTES = 6 << 20
 
-_COUNTS = schema_of(id=INT, count=LONG)
+# Until ranks are known, ids wait in compressed Arrow files. Each has a row with its ids' counts.
+_DRAFT = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
+_DRAFTED = schema_of(file=TEXT, counts=ArrayType(LONG))
 _WRITTEN = schema_of(file=TEXT, n_docs=LONG, n_tokens=LONG, n_bytes=LONG)
 _MANIFEST = schema_of(_WRITTEN, start=LONG)
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, file_bytes: int = 256 << 20
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 27
 ) -> DataFrame:
     """Tokenize every whole text, append ``end_id`` and write the files. Returns their manifest.
 
-    Texts are tokenized twice, to count and to write: that costs less than storing the ids in
-    between. A null or empty text has only the end id. Every row is written: those without an id
-    first, and those that share one in the order of their texts. No documents give no files.
+    A file is closed once it holds ``file_tokens``. A null or empty text has only the end id. Every
+    row is written: those without an id first, and those that share one in the order of their
+    texts. No documents give no files.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
+    spark = docs.sparkSession
     folder = new_folder(spark, path)
-    shared = PerWorker(spark, lambda file: TextEncoder(file, end_id), tokenizer_path)
-    ranked_ids = _rank_by_frequency(texts, shared)
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = np.zeros(ranked_ids.max(initial=0) + 1, np.uint32)
-        ranks[ranked_ids] = np.arange(len(ranked_ids))
-        slices = text_slices(batches, _BLOCK_TEXT_BYTES)
-        for number, first in enumerate(slices):
-            name, n_docs, n_tokens = task_file_name(number, ".tok"), 0, 0
-            with create(f"{folder}/{name}") as out:
-                out.write(struct.pack(_FILE_HEAD, _MAGIC, len(ranked_ids)) + ranked_ids.tobytes())
-                for rows in chain([first], slices):
-                    ids, offsets = shared.get().encode(rows["text"])
-                    ranked = ranks.take(ids)
-                    if not np.array_equal(ranked_ids.take(ranked), ids):
-                        raise ValueError("the documents changed after their tokens were counted")
-                    out.write(_pack_block(rows["doc_id"], np.diff(offsets), ranked))
-                    n_docs, n_tokens, size = n_docs + len(rows), n_tokens + len(ids), out.tell()
-                    if size >= file_bytes:
-                        break
-            yield batch_of(
-                _WRITTEN, file=[name], n_docs=[n_docs], n_tokens=[n_tokens], n_bytes=[size]
-            )
-
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    # One row per file, so the running total fits in one task.
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    manifest = ordered.mapInArrow(write, _WRITTEN).withColumn("start", start)
-    manifest.write.parquet(f"{folder}/manifest")
+    encoder = PerWorker(spark, lambda file: TextEncoder(file, end_id), tokenizer_path)
+    with scratch(spark) as drafts_path:
+        drafts_folder = qualified(spark, drafts_path)
+        drafts = _write_drafts(texts_of(docs), drafts_folder, encoder, file_tokens)
+        written = _write_ranked(drafts, drafts_folder, folder, _rank_by_frequency(drafts))
+        # One row per file, so the running total fits in one task.
+        start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
+        written.withColumn("start", start).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, path)
 
 
@@ -118,23 +101,71 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
                 )
                 start += len(ids)
 
-    tasks = spark.sparkContext.defaultParallelism * 2
-    return read_manifest(spark, path).repartition(tasks).mapInArrow(read, schema)
+    return _file_by_file(read_manifest(spark, path)).mapInArrow(read, schema)
+
+
+def _file_by_file(files: DataFrame) -> DataFrame:
+    """Rows that each name a file, about one to a task, so that a lost task repeats little."""
+    return files.repartitionByRange(max(files.count(), 1), "file")
+
+
+def _write_drafts(
+    texts: DataFrame, folder: str, encoder: PerWorker[TextEncoder], file_tokens: int
+) -> DataFrame:
+    """Sort the texts and store their ids, counting them on the way."""
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = text_slices(batches, _BLOCK_TEXT_BYTES)
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        for number, first in enumerate(slices):
+            name, totals = task_file_name(number, ""), np.zeros(0, np.int64)
+            with (
+                create(f"{folder}/{name}") as stream,
+                pa.ipc.new_stream(stream, _DRAFT, options=options) as draft,
+            ):
+                for rows in chain([first], slices):
+                    ids, offsets = encoder.get().encode(rows["text"])
+                    draft.write(pa.record_batch([rows["doc_id"], lists_from(ids, offsets)], _DRAFT))
+                    counts = np.bincount(ids, minlength=len(totals))
+                    totals = counts + np.pad(totals, (0, len(counts) - len(totals)))
+                    if totals.sum() >= file_tokens:
+                        break
+            yield batch_of(_DRAFTED, file=[name], counts=[totals])
+
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    drafting = ordered.mapInArrow(write, _DRAFTED)
+    drafts = materialize(drafting)
+    # The sorted texts are as large as the corpus, and nothing reads them after the checkpoint.
+    drafting.rdd.cleanShuffleDependencies(blocking=True)
+    return drafts
 
 
-def _rank_by_frequency(texts: DataFrame, shared: PerWorker) -> np.ndarray:
-    """The ids that occur, commonest first. The vocabulary bounds what each task sends."""
+def _write_ranked(drafts: DataFrame, source: str, target: str, ranked_ids: np.ndarray) -> DataFrame:
+    """Turn each draft into a token file, whose name sorts as the draft's does."""
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = np.zeros(ranked_ids.max(initial=0) + 1, np.uint32)
+        ranks[ranked_ids] = np.arange(len(ranked_ids))
+        for draft in (name for batch in batches for name in batch["file"].to_pylist()):
+            name, n_docs, n_tokens = f"{draft}-{uuid.uuid4().hex[:8]}.tok", 0, 0
+            with open_seekable(f"{source}/{draft}") as stream, create(f"{target}/{name}") as out:
+                out.write(struct.pack(_FILE_HEAD, _MAGIC, len(ranked_ids)) + ranked_ids.tobytes())
+                for rows in pa.ipc.open_stream(stream):
+                    ids, offsets = list_parts(rows["ids"])
+                    out.write(_pack_block(rows["doc_id"], np.diff(offsets), ranks.take(ids)))
+                    n_docs, n_tokens = n_docs + len(rows), n_tokens + len(ids)
+                size = out.tell()
+            yield batch_of(
+                _WRITTEN, file=[name], n_docs=[n_docs], n_tokens=[n_tokens], n_bytes=[size]
+            )
+
+    return _file_by_file(drafts.select("file")).mapInArrow(write, _WRITTEN)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(0, np.int64)
-        for rows in text_slices(batches, _BLOCK_TEXT_BYTES):
-            counts = np.bincount(shared.get().encode(rows["text"])[0], minlength=len(totals))
-            totals = counts + np.pad(totals, (0, len(counts) - len(totals)))
-        seen = np.flatnonzero(totals)
-        yield batch_of(_COUNTS, id=seen, count=totals[seen])
 
-    partial = texts.select("text").mapInArrow(count, _COUNTS)
-    totals = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+def _rank_by_frequency(drafts: DataFrame) -> np.ndarray:
+    """The ids that occur, commonest first. The vocabulary bounds how many are gathered."""
+    counts = drafts.select(F.posexplode("counts").alias("id", "count")).where(F.col("count") > 0)
+    totals = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     ranked = totals.sort_by([("count", "descending"), ("id", "ascending")])
     return ranked["id"].to_numpy().astype("<u4")
 

@@ -88,7 +88,7 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, library, spark_settings):
 def test_a_task_starts_another_file_when_one_is_full(spark, tmp_path, spark_settings):
     spark_settings({"spark.sql.shuffle.partitions": "1"})
     docs = spark.sql("SELECT id AS doc_id, repeat(' the', 1000000) AS text FROM range(3)")
-    assert write(docs, tmp_path / "tokens", file_bytes=1).count() == 3
+    assert write(docs, tmp_path / "tokens", file_tokens=1).count() == 3
     places = tuples(read_token_files(spark, str(tmp_path / "tokens")), "doc_id", "start")
     assert places == [(0, 0), (1, 1_000_001), (2, 2_000_002)]
 
