@@ -1,7 +1,7 @@
 """From gold to model input: the split by time, and statistics learned from training rows only."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 
@@ -9,17 +9,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.operators.profiling import period
-from garoa.operators.quantiles import exact_quantiles
+from garoa.operators.quantiles import exact_quantiles, extent
 from garoa.schemas import FEATURES, INT, LABEL, LONG, TEXT, doubles, schema_of
 from garoa.session import small_frame
 
 # The first day of the holdout period.
 HOLDOUT_START = date(2026, 7, 1)
 
-# A sketch's ranks are off by at most one in so many, so these two quantiles enclose the middle.
-_SKETCH_ACCURACY = 500
-_AROUND_MEDIAN = [0.49, 0.51]
-
 
 @dataclass(frozen=True)
 class FeatureStatistics:
@@ -78,45 +74,42 @@ def split_summary(gold: DataFrame, cutoff: date = HOLDOUT_START) -> DataFrame:
 def prepare_training(rows: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
     """Learn each feature's exact median, mean and scale.
 
-    One scan gathers the moments and brackets each median with a sketch, which often pins it. Only
-    the other features are scanned again. The fits read ``rows`` too, so it should be stored.
+    ``rows`` is scanned a few times here and again by the fits, so it should be a stored table.
     """
 
-    def summary(name: str) -> Column:
-        return F.struct(
-            F.count(name).alias("size"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
-            F.avg(name).alias("mean"),
-            F.var_pop(name).alias("variance"),
-            F.percentile_approx(name, _AROUND_MEDIAN, _SKETCH_ACCURACY).alias("bracket"),
+    def values(groups: Container[int]) -> DataFrame:
+        """A row per feature value. Only the columns of these groups are read."""
+        cells = (name if group in groups else F.lit(None) for group, name in enumerate(features))
+        return rows.select(LABEL, F.posexplode(F.array(*cells)).alias("group", "value"))
+
+    # One narrow aggregate is compiled whole, and is faster than a wide one over all the columns.
+    summaries = sorted(
+        values(range(len(features)))
+        .groupBy("group")
+        .agg(
+            *extent(),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.count("*").alias("rows"),
+            F.sum(LABEL).alias("rain_rows"),
         )
-
-    row_count, rain_rows, *observed = rows.agg(
-        F.count("*"), F.zeroifnull(F.sum(LABEL)), *map(summary, features)
-    ).first()
-    brackets, undecided = [], []
-    for group, (name, each) in enumerate(zip(features, observed)):
-        low, high = each.bracket if each.size >= _SKETCH_ACCURACY else (each.low, each.high)
-        brackets.append(Row(group=group, size=each.size, low=low, high=high))
-        if low != high:
-            undecided.append(F.struct(F.lit(group).alias("group"), F.col(name).alias("value")))
-    values = rows.select(F.inline(F.array(*undecided))) if undecided else rows
+        .collect()
+    )
+    if not summaries:
+        return TrainingSet(rows, row_count=0, rain_rows=0, features=())
     learned = [
-        _after_filling(features[group], group + 1, row_count, observed[group], median)
-        for group, (median,) in exact_quantiles(values, brackets, [0.5]).items()
+        _after_filling(features[index], summaries[index], median)
+        for index, (median,) in exact_quantiles(values, summaries, [0.5]).items()
     ]
-    return TrainingSet(rows, row_count, rain_rows, tuple(learned))
+    return TrainingSet(rows, summaries[0].rows, summaries[0].rain_rows, tuple(learned))
 
 
-def _after_filling(
-    name: str, position: int, row_count: int, observed: Row, median: float
-) -> FeatureStatistics:
+def _after_filling(name: str, observed: Row, median: float) -> FeatureStatistics:
     """Pool the observed values with one median per gap, which needs no further scan."""
-    gaps = row_count - observed.size
+    position, gaps = observed.group + 1, observed.rows - observed.size
     if observed.low == observed.high:
         return FeatureStatistics(name, position, gaps, median, mean=median, scale=1.0)
-    gap_share, shift = gaps / row_count, median - observed.mean
+    gap_share, shift = gaps / observed.rows, median - observed.mean
     variance = (1 - gap_share) * (observed.variance + gap_share * shift**2)
     mean = observed.mean + gap_share * shift
     return FeatureStatistics(name, position, gaps, median, mean, math.sqrt(variance) or 1.0)

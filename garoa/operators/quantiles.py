@@ -7,7 +7,7 @@ shuffled, and each scan narrows the range some thousandfold, so a handful of sca
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,15 +21,18 @@ CELLS = 4096
 
 
 class _Range(NamedTuple):
-    """The values at ``ranks`` (from 0) lie from ``low`` to ``high``."""
+    """The values at ``ranks`` (from 0) lie from ``low`` to ``high``, above ``below`` others."""
 
     group: int
     low: float
     high: float
+    below: int
     ranks: list[int]
 
 
-_RANGES = schema_of(group=INT, low=DOUBLE, high=DOUBLE, ranks=ArrayType(LONG), range=INT)
+_RANGES = schema_of(
+    group=INT, low=DOUBLE, high=DOUBLE, below=LONG, ranks=ArrayType(LONG), range=INT
+)
 
 
 def extent() -> list[Column]:
@@ -39,14 +42,18 @@ def extent() -> list[Column]:
 
 
 def exact_quantiles(
-    values: DataFrame, extents: Iterable[Row], probabilities: Sequence[float], cells: int = CELLS
+    values: DataFrame | Callable[[set[int]], DataFrame],
+    extents: Iterable[Row],
+    probabilities: Sequence[float],
+    cells: int = CELLS,
 ) -> dict[int, list[float]]:
     """Each group's quantiles, interpolated linearly between neighbouring values.
 
     ``values`` has an integer ``group`` and a finite or null ``value``; it is scanned several times,
     so it should be stored. ``extents`` are its :func:`extent` rows, which callers can gather along
-    with their own statistics; ``low`` and ``high`` need only enclose the wanted values. A group
-    without any value is left out.
+    with their own statistics. A group without any value is left out.
+
+    ``values`` may be a function of the groups that are still undecided, if it can then read less.
     """
     indexes, ranges = {}, []
     for row in extents:
@@ -56,10 +63,11 @@ def exact_quantiles(
             raise ValueError(f"cannot take quantiles of values from {row.low} to {row.high}")
         wanted = indexes[row.group] = [p * (row.size - 1) for p in probabilities]
         ranks = {*map(math.floor, wanted), *map(math.ceil, wanted)}
-        ranges.append(_Range(row.group, row.low, row.high, sorted(ranks)))
+        ranges.append(_Range(row.group, row.low, row.high, 0, sorted(ranks)))
 
     while wide := [each for each in ranges if each.low < each.high]:
-        ranges = [each for each in ranges if each not in wide] + _narrow(values, wide, cells)
+        needed = values({each.group for each in wide}) if callable(values) else values
+        ranges = [each for each in ranges if each not in wide] + _narrow(needed, wide, cells)
     found = {(each.group, rank): each.low for each in ranges for rank in each.ranks}
 
     def interpolate(group: int, index: float) -> float:
@@ -70,10 +78,7 @@ def exact_quantiles(
 
 
 def _narrow(values: DataFrame, ranges: Sequence[_Range], cells: int) -> list[_Range]:
-    """One scan: the cells of ``ranges`` that hold a wanted rank, as new ranges.
-
-    All values below a range fall in its cell 0.
-    """
+    """One scan: the cells of ``ranges`` that hold a wanted rank, as new ranges."""
     rows = [(*each, number) for number, each in enumerate(ranges)]
     # At most one range per wanted rank, which bounds both the broadcast and the collect.
     searched = F.broadcast(small_frame(values.sparkSession, rows, _RANGES))
@@ -82,11 +87,11 @@ def _narrow(values: DataFrame, ranges: Sequence[_Range], cells: int) -> list[_Ra
     below, size = F.col("below"), F.col("size")
     hits = (
         values.join(searched, "group")
-        .where(F.col("value") <= F.col("high"))
+        .where(F.col("value").between(F.col("low"), F.col("high")))
         .groupBy("range", F.width_bucket("value", "low", "high", cells).alias("cell"))
         .agg(*extent())
         .join(searched.drop("low", "high"), "range")
-        .withColumn("below", F.sum(size).over(so_far) - size)
+        .withColumn("below", below + F.sum(size).over(so_far) - size)
         .withColumn("ranks", F.filter("ranks", lambda rank: rank.between(below, below + size - 1)))
         .where(F.size("ranks") > 0)
     )
