@@ -13,7 +13,15 @@ from garoa.session import small_frame
 from garoa.sources import crop_files, locale_csv
 from garoa.sources.catalog import read_catalog
 from garoa.sources.tables import read_table
-from tests.builders import EXAMPLE_CATALOG, CATALOG_ROWS, catalog, day, files, history, messy_silver_rows
+from tests.builders import (
+    EXAMPLE_CATALOG,
+    CATALOG_ROWS,
+    catalog,
+    day,
+    files,
+    history,
+    messy_silver_rows,
+)
 from tests.compare import tuples
 
 SAMPLE = schema_of(id=LONG, name=TEXT, value=DOUBLE, date=DATE)
