@@ -9,6 +9,10 @@
 4. Within a tile, signatures are compared a few values at a time, and a pair is dropped once it is
    very unlikely to reach the threshold. The rest are verified on their whole shingle sets.
 5. Classes are the connected components of the links.
+
+Finding every link of a group of near copies takes quadratic work, but keeping one document of each
+class does not. For that, a few tiles per block first connect the bulk of each large group, its
+core, and the join then leaves out the pairs within a core, which could change no class.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from xxhash import xxh3_128_digest
@@ -40,6 +44,8 @@ _LINKS = schema_of(
 )
 # A block of tiny documents is bounded by its pairs instead: each weighs at least so many shingles.
 _LEAST_WEIGHT = 500
+# Up to so many blocks, comparing all of a hub's costs less than looking for its core first.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -63,9 +69,8 @@ class SimilarDocuments:
 
         These count every other document that is similar enough, copies included.
         """
-        spokes = self.links.where(F.col("root") != F.col("doc_id")).select("root", "doc_id")
         linked = self.links.groupBy("doc_id").agg(F.sum("linked_docs").alias("linked_docs"))
-        facts = connected_components(spokes.toDF("a", "b")).join(linked, "doc_id")
+        facts = connected_components(_spokes(self.links)).join(linked, "doc_id")
         facts = facts.withColumnRenamed("doc_id", "representative")
         return lookup_join(self.members, facts, ["representative"], "left").select(
             "doc_id",
@@ -82,34 +87,84 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Si
     counts as empty. There is one document per id, as ``identified`` chooses it, and an empty table
     gives empty results.
     """
-    return _join(texts_of(identified(docs)), settings)
+    with scratch(docs.sparkSession) as folder:
+        corpus = _BucketedCorpus(texts_of(identified(docs)), settings, folder)
+        places = _blocks_to_meet(corpus.shared, _blocks(_hubs(corpus.shared), settings))
+        return SimilarDocuments(corpus.members, stored(corpus.link(places, "all")))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Only the document with the least id of each class of ``jaccard_join``."""
+    """Only the document with the least id of each class of ``jaccard_join``.
+
+    A group in which most documents are alike costs work in proportion to its size.
+    """
     docs = identified(docs)
-    classes = _join(texts_of(docs), settings).classes()
-    surplus = stored(classes.where(F.col("class_id") != F.col("doc_id")).select("doc_id"))
+    with scratch(docs.sparkSession) as folder:
+        surplus = stored(_BucketedCorpus(texts_of(docs), settings, folder).surplus())
     return docs.join(broadcast_if_few(surplus), "doc_id", "left_anti")
 
 
-def _join(texts: DataFrame, settings: JoinSettings) -> SimilarDocuments:
-    with scratch(texts.sparkSession) as folder:
-        sketches = stored(_sketch(texts, settings), f"{folder}/sketches")
+class _BucketedCorpus:
+    """The ``members`` of a corpus and its ``shared`` buckets, with working tables in ``folder``."""
+
+    def __init__(self, texts: DataFrame, settings: JoinSettings, folder: str) -> None:
+        self._texts, self._settings, self._folder = texts, settings, folder
+        sketches = self._stored(_sketch(texts, settings), "sketches")
         copies = sketches.groupBy("digest").agg(
             F.min("doc_id").alias("representative"), F.count("*").alias("copies")
         )
         members = lookup_join(sketches.select("doc_id", "digest"), copies, ["digest"])
-        members = stored(members.drop("digest"))
+        self.members = stored(members.drop("digest"))
+        self._later_copies = self.members.where("doc_id != representative").select("doc_id")
+        leading = sketches.join(broadcast_if_few(self._later_copies), "doc_id", "left_anti")
+        self.shared = self._stored(_shared_buckets(leading), "buckets")
+
+    def link(self, places: DataFrame, name: str) -> DataFrame:
+        """The links in the tiles where each document's ``block`` and those it ``meets`` cross."""
+        leading = self.members.where("doc_id = representative").select("doc_id", "copies")
+        seats = self._stored(_seats(places).join(leading, "doc_id"), f"{name}-seats")
+        texts = prefiltered(self._texts, seats, ["doc_id"])
+        return _link(texts.join(broadcast_if_few(seats), "doc_id"), self._settings)
+
+    def surplus(self) -> DataFrame:
+        """The ``doc_id`` of every document but the first of its class."""
+        hubs = self._with_cores(self._stored(_hubs(self.shared), "hubs"))
+        places = _blocks_to_meet(self.shared, _blocks(hubs, self._settings))
+        settled = hubs.where(F.col("core") != F.col("doc_id")).select("core", "doc_id")
+        edges = self._stored(_spokes(self.link(places, "rest")).union(settled), "edges")
+        later = connected_components(edges).where(F.col("class_id") != F.col("doc_id"))
+        return later.select("doc_id").union(self._later_copies)
+
+    def _with_cores(self, hubs: DataFrame) -> DataFrame:
+        """Give a ``core``, and a hub of their own, to large classes that a few tiles connect.
+
+        The blocks of a crowded hub stand in a ring and meet their two neighbours. One group may
+        have several hubs, so their first blocks meet each other too.
+        """
+        part, limit = F.col("part"), self._settings.block_shingles
+        crowded = _blocks(hubs, self._settings).where(F.col("parts") > _FEW_BLOCKS)
+        if crowded.isEmpty():
+            return hubs
+        neighbours = F.array(_block(part - 1), _block(part + 1)).alias("meets")
+        ring = crowded.select("doc_id", "block", neighbours)
+        places = ring.unionByName(_blocks_to_meet(self.shared, crowded.where(part == 0)))
+        edges = self._stored(_spokes(self.link(places, "rings")), "ring-edges")
+
+        found = connected_components(edges)
+        weights = found.join(hubs, "doc_id").groupBy("class_id").agg(F.sum("weight").alias("total"))
+        cores = lookup_join(found, weights.where(F.col("total") > limit), ["class_id"])
+        core = F.col("class_id")
+        hub = F.when(core.isNull(), F.col("hub")).otherwise(F.xxhash64(core))
+        regrouped = hubs.join(cores, "doc_id", "left").withColumns({"hub": hub, "core": core})
+        return self._stored(regrouped.select(hubs.columns), "cores")
+
+    def _stored(self, rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows, f"{self._folder}/{name}")
+
 
-        is_copy = F.col("doc_id") != F.col("representative")
-        later_copies = broadcast_if_few(members.where(is_copy).select("doc_id"))
-        leading = sketches.join(later_copies, "doc_id", "left_anti")
-        shared = stored(_shared_buckets(leading), f"{folder}/buckets")
-        seats = _seats(_blocks_to_meet(shared, settings)).join(members.where(~is_copy), "doc_id")
-        seats = stored(seats.drop("representative"), f"{folder}/seats")
-        seated = prefiltered(texts, seats, ["doc_id"]).join(broadcast_if_few(seats), "doc_id")
-        return SimilarDocuments(members, stored(_link(seated, settings)))
+def _spokes(links: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect what the links do, at most one per document and tile."""
+    return links.where(F.col("root") != F.col("doc_id")).select("root", "doc_id").toDF("a", "b")
 
 
 def _sketch(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -135,24 +190,44 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return lookup_join(entries, sizes.where(F.col("n") > 1).drop("n"), ["bucket"])
 
 
-def _blocks_to_meet(shared: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's ``block``, and the blocks that it ``meets`` in its buckets.
+def _hubs(shared: DataFrame) -> DataFrame:
+    """Each document's ``hub``, the least id in any of its buckets, its ``weight`` and no ``core``.
 
-    A document's hub is the least id in any of its buckets. Similar documents mostly have the same
-    hub, so cutting each hub into blocks keeps the number of blocks that a document meets small.
+    Similar documents mostly have the same hub, so cutting each hub into blocks keeps the number of
+    blocks that a document meets small.
     """
-    docs = shared.groupBy("doc_id").agg(
+    hubs = shared.groupBy("doc_id").agg(
         F.min("first").alias("hub"),
         F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
     )
-    hubs = docs.groupBy("hub").agg(F.ceil(F.sum("weight") / settings.block_shingles).alias("parts"))
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")
-    blocks = lookup_join(docs, hubs, ["hub"]).select("doc_id", block)
+    return hubs.withColumn("core", F.lit(None).cast(LONG))
 
+
+def _blocks(hubs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add into how many ``parts`` a document's hub is cut, its own ``part``, and that ``block``."""
+    parts = F.ceil(F.sum("weight") / settings.block_shingles).alias("parts")
+    return (
+        lookup_join(hubs, hubs.groupBy("hub").agg(parts), ["hub"])
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        .withColumn("block", _block(F.col("part")))
+    )
+
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("hub", F.pmod(part, "parts"))
+
+
+def _blocks_to_meet(shared: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each document's ``block``, and the blocks it ``meets`` in its buckets outside its core."""
     entries = shared.select("bucket", "doc_id").join(blocks, "doc_id")
-    present = entries.groupBy("bucket").agg(F.collect_set("block").alias("present"))
-    meets = F.array_distinct(F.flatten(F.collect_list("present"))).alias("meets")
-    return lookup_join(entries, present, ["bucket"]).groupBy("doc_id", "block").agg(meets)
+    by_core = entries.groupBy("bucket", F.col("core").alias("their_core"))
+    present = by_core.agg(F.collect_set("block").alias("present"))
+    return (
+        lookup_join(entries, present, ["bucket"])
+        .where("core IS NULL OR core IS DISTINCT FROM their_core")
+        .groupBy("doc_id", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("meets"))
+    )
 
 
 def _seats(places: DataFrame) -> DataFrame:

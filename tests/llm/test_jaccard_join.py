@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from garoa.llm import jaccard_join as join_module
 from garoa.llm import minhash, queries
 from garoa.llm.components import connected_components
 from garoa.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -64,6 +65,37 @@ def test_large_families_cut_into_many_blocks_lose_no_link(spark):
     assert tuples(joined.pairs()) == links
 
 
+def test_dropping_keeps_the_first_of_each_class_among_cores_and_stragglers(spark):
+    some = family(200, "a") + family(90, "b") + [prose(90, seed) for seed in range(10)]
+    # Two dense groups that share buckets but no link, and then a text that is like both.
+    for seed, bridged in ("apart", False), ("bridged", True):
+        left = prose(400, seed)
+        right = edited(left, *range(10, 130, 10))
+        some += [edited(base, at) for base in (left, right) for at in range(200, 260)]
+        some += [edited(left, *range(10, 70, 10))] * bridged
+    random.Random(1).shuffle(some)
+    kept = drop_near_duplicates(documents(spark, some, 3), JoinSettings(block_shingles=6000))
+    docs = dict(enumerate(some))
+    firsts = set(least_connected(docs, all_links(docs)).values())
+    assert [row[0] for row in tuples(kept, "doc_id")] == sorted(firsts)
+
+
+def test_dropping_sends_each_of_many_near_copies_to_few_tiles(spark, monkeypatch):
+    sent, link = [], join_module._link
+
+    def counted(seated, settings):
+        sent.append(seated.count())
+        return link(seated, settings)
+
+    monkeypatch.setattr(join_module, "_link", counted)
+    base = prose(480, "many")
+    # The least id shares buckets with the others, but is like none of them.
+    some = [edited(base, *range(10, 160, 10))] + [edited(base, at) for at in range(480)]
+    kept = drop_near_duplicates(documents(spark, some, 3), JoinSettings(block_shingles=6000))
+    assert tuples(kept, "doc_id") == [(0,), (1,)]
+    assert sum(sent) < 4 * len(some)
+
+
 def test_the_threshold_is_inclusive_and_case_and_punctuation_do_not_count(spark):
     tokens = [f"w{at}" for at in range(104)]
     some = [*map(" ".join, (tokens, tokens[:84], tokens[21:])), ", ".join(tokens).upper()]
@@ -87,6 +119,7 @@ def test_odd_rows_keep_one_document_of_each_class_with_all_its_columns(spark):
 
 def test_no_documents_give_no_classes(spark):
     assert tuples(jaccard_join(documents(spark, [])).classes()) == []
+    assert tuples(drop_near_duplicates(documents(spark, []))) == []
 
 
 def test_the_posterior_is_the_beta_tail():
