@@ -61,6 +61,8 @@ def text_slices(
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep their freed memory from the executor.
+        pa.default_memory_pool().release_unused()
 
 
 def batch_of(schema: StructType, **columns) -> pa.RecordBatch:

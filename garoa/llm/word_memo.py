@@ -53,4 +53,6 @@ class WordMemo:
             recent = self._last_use > np.median(self._last_use)
             self._words, self._values = self._words.filter(recent), self._values.filter(recent)
             self._last_use = self._last_use[recent]
+        # Each call leaves a copy of the memo behind, slightly too small to hold the next one.
+        pa.default_memory_pool().release_unused()
         return found
