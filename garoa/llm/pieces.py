@@ -2,8 +2,9 @@
 
 A word starts as one symbol per character. Every adjacent pair that spells a piece is on an agenda,
 ordered by that piece's score. The best pair is merged, the leftmost among equals, its two new
-neighbouring pairs join the agenda, and so on until it is empty. No piece reaches across the start
-of a word, so each distinct word is encoded once. Nothing is shuffled.
+neighbouring pairs join the agenda, and so on until it is empty. A word ends before a space, and
+between any two characters that stand together in no piece. No merge can reach across either, so
+each distinct word is encoded once. Nothing is shuffled.
 """
 
 import heapq
@@ -40,6 +41,8 @@ _ID_BITS = 0xFFFFFFFF
 _NO_PIECE = np.iinfo(np.int64).max
 # Up to this length it is quicker to scan many words' agendas together than to keep a heap for each.
 _SHORT_WORD = 48
+# Each slice costs a pass over all remembered words, and the working arrays here are small.
+_TEXT_BYTES = 2 * SLICE_BYTES
 
 
 def encode_pieces(
@@ -55,7 +58,7 @@ def encode_pieces(
     schema = schema_of(_ENCODED, decoded=TEXT) if with_decoded else _ENCODED
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _TEXT_BYTES):
             encoder, texts = shared.get(), rows["text"].to_pylist()
             ids, offsets = encoder.encode(texts)
             _check(encoder.library, rows["doc_id"], texts, np.split(ids, offsets[1:-1]))
@@ -109,14 +112,29 @@ def _decode(library: SentencePieceProcessor, ids: np.ndarray, offsets: np.ndarra
 def _check(
     library: SentencePieceProcessor, doc_ids: pa.Array, texts: list[str], encoded: list[np.ndarray]
 ) -> None:
-    for doc_id, text, ids in zip(doc_ids, texts, encoded, strict=True):
-        if not np.array_equal(library.encode(text, return_type="numpy"), ids):
+    expected = library.encode(texts, return_type="numpy", num_threads=1)
+    for doc_id, theirs, ours in zip(doc_ids, expected, encoded, strict=True):
+        if not np.array_equal(theirs, ours):
             raise ValueError(
                 f"the sentencepiece library encodes document {doc_id} differently; "
                 "the model must be of the merge type, without user-defined pieces"
             )
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte and the one after it, as one number."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _separable_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether it lies inside no piece and inside no UTF-8 character."""
+    separable = np.ones(1 << 16, bool)
+    spelled = b"\xff".join(piece.encode() for piece in pieces)
+    separable[_byte_pairs(np.frombuffer(spelled, np.uint8))] = False
+    separable.reshape(256, 256)[:, 0x80:0xC0] = False
+    return separable
+
+
 class PieceEncoder:
     """A model's pieces as a table from pairs of symbols to agenda entries.
 
@@ -154,6 +172,7 @@ class PieceEncoder:
         }
         self._pairs = pd.Index(list(self._merges), dtype=np.int64)
         self._entries = np.array([*self._merges.values(), _NO_PIECE])
+        self._separable = _separable_pairs(pieces)
         self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +180,9 @@ class PieceEncoder:
         data, offsets = string_parts(pa.array(self.library.normalize(texts), pa.large_string()))
         first, second, third = _SPACE.encode()
         spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        return self._memo.expand(data, offsets, spaces[np.diff(spaces, prepend=-4) > 3])
+        gaps = np.flatnonzero(self._separable[_byte_pairs(data)]) + 1
+        cuts = np.append(spaces[np.diff(spaces, prepend=-4) > 3], gaps)
+        return self._memo.expand(data, offsets, cuts)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         words = words.to_pylist()

@@ -37,6 +37,13 @@ def test_equal_scores_merge_from_the_left_in_short_and_long_words(encoder, unit)
     assert encoded(encoder, texts) == encoder.library.encode(texts)
 
 
+def test_no_piece_of_the_vocabulary_is_cut_apart(encoder):
+    library = encoder.library
+    spellings = library.id_to_piece(list(range(library.get_piece_size())))
+    texts = [f"{piece} 7{piece},\n{piece}" for piece in spellings]
+    assert encoded(encoder, texts) == library.encode(texts)
+
+
 def test_odd_rows_each_give_a_row_and_decode_again(spark, encoder):
     library, path = encoder.library, tokenizer_path(PIECE_MODEL)
     expected = in_order((doc_id, library.encode(text or "") + [2]) for doc_id, text in ODD_ROWS)
