@@ -41,24 +41,28 @@ _ID_BITS = 0xFFFFFFFF
 _NO_PIECE = np.iinfo(np.int64).max
 # Up to this length it is quicker to scan many words' agendas together than to keep a heap for each.
 _SHORT_WORD = 48
-# Each slice costs a pass over all remembered words, and the working arrays here are small.
-_TEXT_BYTES = 2 * SLICE_BYTES
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, *, add_end: bool = True, with_decoded: bool = False
+    docs: DataFrame,
+    model_path: str,
+    *,
+    add_end: bool = True,
+    with_decoded: bool = False,
+    slice_bytes: int = 2 * SLICE_BYTES,
 ) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of every whole text, and on request the ``decoded`` text.
 
     Every text's ids are compared with those of the sentencepiece library, and a difference fails
     the job. Each input row gives one row, also if it is repeated or has no id. A null text counts
-    as empty, and an empty text has only the end id.
+    as empty, and an empty text has only the end id. A worker takes ``slice_bytes`` of text at a
+    time: more is faster, less saves memory, and the ids are the same.
     """
     shared = PerWorker(docs.sparkSession, PieceEncoder, model_path)
     schema = schema_of(_ENCODED, decoded=TEXT) if with_decoded else _ENCODED
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _TEXT_BYTES):
+        for rows in text_slices(batches, slice_bytes):
             encoder, texts = shared.get(), rows["text"].to_pylist()
             ids, offsets = encoder.encode(texts)
             _check(encoder.library, rows["doc_id"], texts, np.split(ids, offsets[1:-1]))
