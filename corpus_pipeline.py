@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.llm import decontamination, jaccard_join, passages, pieces, toxicity
-from garoa.llm.corpus import identified, scratch, stored, tokenizer_path
+from garoa.llm.corpus import SLICE_BYTES, identified, scratch, stored, tokenizer_path
 from garoa.llm.queries import PIECE_MODEL, toxicity_model
 from garoa.llm.tables import read_table
 from garoa.session import build_session
@@ -43,8 +43,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, end id included, with checksums of them and their text."""
-    model = tokenizer_path(PIECE_MODEL)
-    return pieces.with_digests(pieces.encode_pieces(identified(docs), model, with_decoded=True))
+    docs, model = identified(docs), tokenizer_path(PIECE_MODEL)
+    # Small slices, as the shuffles of the earlier stages have grown the executors' heaps.
+    encoded = pieces.encode_pieces(docs, model, with_decoded=True, slice_bytes=SLICE_BYTES)
+    return pieces.with_digests(encoded)
 
 
 STAGES = [
