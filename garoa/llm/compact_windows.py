@@ -55,7 +55,7 @@ def passage_ranges(
 
 def recurring(values: np.ndarray, width: int) -> np.ndarray:
     """Which uint32 values have an equal less than ``width`` places further on."""
-    earlier, recurs = _previous_equal(values), np.zeros(len(values), bool)
+    earlier, recurs = previous_equal(values), np.zeros(len(values), bool)
     recurs[earlier[earlier > np.maximum(np.arange(len(values)) - width, -1)]] = True
     return recurs
 
@@ -75,9 +75,9 @@ def sliding_jaccard(
     away in ``theirs``.
     """
     mingled = np.column_stack([ours, theirs]).ravel()
-    earlier = _previous_equal(mingled)
+    earlier = previous_equal(mingled)
     union = _distinct(earlier, 2 * width)[::2]
-    total = _distinct(_previous_equal(ours), width) + _distinct(_previous_equal(theirs), width)
+    total = _distinct(previous_equal(ours), width) + _distinct(previous_equal(theirs), width)
 
     distance = np.arange(len(mingled)) - earlier
     shared = (earlier >= 0) & (distance % 2 == 1) & (distance < 2 * width)
@@ -85,7 +85,7 @@ def sliding_jaccard(
     return (total - union) / union, shared[::2]
 
 
-def _previous_equal(values: np.ndarray) -> np.ndarray:
+def previous_equal(values: np.ndarray) -> np.ndarray:
     """The place of the nearest earlier equal of each value, or -1."""
     packed = np.sort(values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64))
     places, repeats = packed.astype(np.uint32), np.flatnonzero(np.diff(packed >> 32) == 0)

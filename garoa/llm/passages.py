@@ -1,12 +1,13 @@
 """Substring deduplication: cutting passages that repeat, or nearly repeat, an earlier document's.
 
-Tokens are word shingles, and a longer passage is a union of passages of the least length.
+Tokens are word shingles. A passage begins and ends with tokens that its source has too.
 
 1. Under each of a few hash functions, every text is reduced to its compact windows.
 2. Windows with the same min-hash collide. Each is joined only to the first of them in the corpus,
    its source, so a passage that a third of all documents share makes no more rows than it has uses.
 3. An interval join finds the passages that lie in collisions under enough hash functions.
-4. These are verified against their sources by exact Jaccard similarity.
+4. These are verified against their sources by exact Jaccard similarity: each passage of the least
+   length, and each longer span that the collisions with one source chain into, at whatever shifts.
 5. A source may share just part of a passage that two later documents share in full. So passages
    that collide under every function, yet equal no source, are also compared with each other. With
    that, no verbatim repeat is missed.
@@ -33,6 +34,7 @@ from garoa.llm.corpus import (
     text_slices,
     texts_of,
 )
+from garoa.llm.spans import joined, shared_runs, similar_spans
 from garoa.llm.words import find_words, lower_words, mix, ngram_hashes
 from garoa.operators.relational import broadcast_if_few, lookup_join, prefiltered
 from garoa.schemas import BOOLEAN, BYTES, INT, LONG, schema_of
@@ -229,24 +231,34 @@ def _candidate_rows(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator
     low, high = low + bases[row], high + bases[row]
     colliding = coverage(low, high, bases[-1])
 
-    def rows(low: np.ndarray, high: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-        row = np.searchsorted(bases, low, "right") - 1
+    def rows(row: np.ndarray, low: np.ndarray, high: np.ndarray, **more) -> pa.RecordBatch:
         low, high = low - bases[row], high - bases[row]
         return batch_of(_CANDIDATES, doc_id=doc_ids[row], low=low, high=high, **more)
 
     edges = np.flatnonzero(np.diff(colliding == settings.hashes, prepend=False))
-    yield rows(edges[::2], edges[1::2])
-
-    enough = offsets_of(colliding >= settings.collisions)
-    kept = np.flatnonzero((enough[high] > enough[low]) & (source != doc_ids[row]))
-    kept = kept[np.lexsort((low[kept], shift[kept], source[kept], row[kept]))]
-    # Collisions with the same alignment whose passages overlap are verified as one stretch.
-    apart = rows_of(run_offsets(row[kept], source[kept], shift[kept])) << 32
-    reached = np.maximum.accumulate(high[kept] + apart)
-    begins = np.ones(len(kept), bool)
-    begins[1:] = (low[kept] + apart)[1:] >= reached[:-1] + settings.width
-    first, ends = kept[begins], np.maximum.reduceat(high[kept], np.flatnonzero(begins))
-    yield rows(low[first], ends, source_id=source[first], shift=shift[first])
+    yield rows(np.searchsorted(bases, edges[::2], "right") - 1, edges[::2], edges[1::2])
+
+    enough, width = offsets_of(colliding >= settings.collisions), settings.width
+    kept = (enough[high] > enough[low]) & (source != doc_ids[row])
+    # A span may go on beyond its collisions, so the tokens of a passage to either side come along.
+    row, source, shift = row[kept], source[kept], shift[kept]
+    low, end = low[kept] - width, high[kept] + 2 * width - 1
+    # Collisions with the same alignment whose tokens overlap are verified as one stretch.
+    first, end, _ = joined(low, end, row, source, shift)
+    row, source, shift, low = row[first], source[first], shift[first], low[first]
+    end = end + _bridges(low + shift, end + shift, rows_of(run_offsets(row, source)), settings)
+    yield rows(row, low, end - width + 1, source_id=source, shift=shift)
+
+
+def _bridges(
+    low: np.ndarray, end: np.ndarray, pair: np.ndarray, settings: PassageSettings
+) -> np.ndarray:
+    """The gap from each stretch of a source to its pair's next, if a similar span can cross it."""
+    order, gaps = np.lexsort((low, pair)), np.zeros(len(low), np.int64)
+    apart = pair[order] << 32
+    gaps[order[:-1]] = (low[order] + apart)[1:] - np.maximum.accumulate(end[order] + apart)[:-1]
+    shared = np.bincount(pair, end - low)[pair]
+    return np.where((gaps > 0) & (shared >= settings.threshold * (shared + gaps)), gaps, 0)
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -270,7 +282,7 @@ def _verify(texts: DataFrame, candidates: DataFrame, settings: PassageSettings)
         fetched.unionByName(candidates.where(F.col("source_id").isNull()), allowMissingColumns=True)
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("low", "high", "source_id", "tokens")).alias("candidates"))
+        .agg(F.collect_list(F.struct(low, high, "source_id", shift, tokens)).alias("candidates"))
     )
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,16 +330,20 @@ def _verified_rows(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator[
             **more,
         )
 
-    low, high, source, theirs = docs["candidates"].flatten().flatten()
+    low, high, source, shift, theirs = docs["candidates"].flatten().flatten()
     row = rows_of(offsets_of(docs["candidates"].value_lengths().to_numpy()))
     first, count = offsets[row] + low.to_numpy(), high.to_numpy() - low.to_numpy()
     aligned = source.is_valid().to_numpy(zero_copy_only=False)
 
-    # All stretches end to end; ``place`` leads back to the documents' tokens.
+    # All stretches end to end; where ``inside``, ``place`` leads back to the documents' tokens.
     stretches = offsets_of(count[aligned] + width - 1)
-    place = ranges(first[aligned], np.diff(stretches))
+    place, stretch = ranges(first[aligned], np.diff(stretches)), rows_of(stretches)
+    row, source, shift = row[aligned], source.drop_null().to_numpy(), shift.drop_null().to_numpy()
+    inside = (place >= offsets[row][stretch]) & (place < offsets[row + 1][stretch])
     starts = ranges(stretches[:-1], count[aligned])
-    ours = tokens[place].astype(np.uint32)
+    starts = starts[inside[starts] & inside[starts + width - 1]]
+    ours = tokens.take(place, mode="clip").astype(np.uint32)
+    ours[~inside] = 0
     theirs = np.frombuffer(b"".join(theirs.drop_null().to_pylist()), "<u4")
     similarity, shared = sliding_jaccard(ours, theirs, width)
 
@@ -338,8 +354,26 @@ def _verified_rows(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator[
     last = shared[np.searchsorted(shared, similar[runs[1:] - 1] + width) - 1]
     long_enough = last - begin + 1 >= width
     begin, last = begin[long_enough], last[long_enough]
-    source_ids = source.drop_null().to_numpy()[np.searchsorted(stretches, begin, "right") - 1]
-    yield rows(place[begin], place[last] + 1, source_id=source_ids)
+    yield rows(place[begin], place[last] + 1, source_id=source[stretch[begin]])
+
+    # A chain is a part of one source that a document's stretches cover without a gap.
+    their_low = first[aligned] + shift
+    head, their_end, chain = joined(their_low, their_low + np.diff(stretches), row, source)
+    chains = offsets_of(their_end - their_low[head])
+    their_place = place + (shift + (chains[:-1] - their_low[head])[chain])[stretch]
+    chained = np.empty(chains[-1], np.uint32)
+    chained[their_place] = theirs
+    # Stretches end where their sources do, but after an insertion our side goes on.
+    near_low = np.maximum(first[aligned] - width, offsets[row])
+    near_end = np.minimum(first[aligned] + np.diff(stretches) + width, offsets[row + 1])
+    sizes = np.maximum(near_end - near_low, 0)
+    near, owner = ranges(near_low, sizes), rows_of(offsets_of(sizes))
+    opposite = near + (stretches[:-1] - first[aligned])[owner]
+    sides = owner << 32 | tokens[near].astype(np.uint32), stretch << 32 | theirs
+    at, their_at, length = shared_runs(*sides, opposite)
+    runs = np.stack([near[at], their_place[their_at], length])
+    number, begin, end = _chained_spans(tokens, chained, runs, chain[owner[at]], settings)
+    yield rows(begin, end, source_id=source[head[number]])
 
     equal, unsourced = offsets_of(ours == theirs), np.zeros(len(tokens), bool)
     unsourced[ranges(first[~aligned], count[~aligned])] = True
@@ -351,6 +385,28 @@ def _verified_rows(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator[
     yield rows(rest, rest + width, fingerprint=fingerprints.view(np.int64))
 
 
+def _chained_spans(
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    runs: np.ndarray,
+    chain: np.ndarray,
+    settings: PassageSettings,
+) -> np.ndarray:
+    """The chain, the first token and the end of each similar span over the runs of one chain."""
+    first, ends, _ = joined(runs[0], runs[0] + runs[2], chain, runs[1] - runs[0])
+    order = np.lexsort((runs[0, first], chain[first]))
+    runs, chain = runs[:, first[order]], chain[first[order]]
+    runs[2] = ends[order] - runs[0]
+    found, width, threshold = [], settings.width, settings.threshold
+    for number in np.flatnonzero(np.bincount(chain, runs[2]) >= threshold * width):
+        own = runs[:, slice(*np.searchsorted(chain, [number, number + 1]))]
+        (low, their_low), (high, their_high) = own[:2].min(axis=1), (own[:2] + own[2]).max(axis=1)
+        sides = ours[low:high].astype(np.uint32), theirs[their_low:their_high]
+        for begin, end in similar_spans(*sides, own - [[low], [their_low], [0]], width, threshold):
+            found.append((number, low + begin, low + end))
+    return np.array(found, np.int64).reshape(-1, 3).T
+
+
 def _merged(passages: DataFrame) -> DataFrame:
     """Passages that overlap or touch as one. A document has fewer of them than words."""
     in_order = Window.partitionBy("doc_id").orderBy("first_word")

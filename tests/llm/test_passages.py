@@ -89,6 +89,22 @@ def test_later_uses_of_a_passage_are_cut_exactly(spark):
     )
 
 
+def test_a_long_passage_is_cut_whole_across_replaced_inserted_and_deleted_words(spark):
+    # Words in the original, the place of the edit, words taken out and words put in.
+    alike = [(100, 49, 2, 2), (90, 45, 0, 2), (90, 44, 2, 0), (60, 8, 0, 1), (3000, 1300, 300, 300)]
+    unlike = [(60, 29, 4, 4), (80, 40, 0, 20), (100, 40, 20, 0)]
+    some, expected = [], []
+    for case, (size, at, out, put) in enumerate(alike + unlike):
+        original = unique(size, f"c{case}w").split()
+        copy = original[:at] + unique(put, f"c{case}new").split() + original[at + out :]
+        assert (jaccard(shingles(original), shingles(copy)) >= 0.8) == (case < len(alike))
+        some += [" ".join(original), " ".join(copy)]
+        if case < len(alike):
+            expected.append((2 * case + 1, 0, len(copy), 2 * case))
+    found = find_passages(documents(spark, some))
+    assert tuples(found, "doc_id", "first_word", "end_word", "source_id") == expected
+
+
 def test_overlapping_excerpts_leave_no_verbatim_repeat(spark):
     """Short excerpts come first, so that they are the sources of passages that they do not hold."""
     pick, book = random.Random(1), texts.words(2600, "book") + ["echo"] * 200
