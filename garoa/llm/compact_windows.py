@@ -76,8 +76,8 @@ def sliding_jaccard(
     """
     mingled = np.column_stack([ours, theirs]).ravel()
     earlier = previous_equal(mingled)
-    union = _distinct(earlier, 2 * width)[::2]
-    total = _distinct(previous_equal(ours), width) + _distinct(previous_equal(theirs), width)
+    union = distinct_counts(earlier, 2 * width)[::2]
+    total = sum(distinct_counts(previous_equal(side), width) for side in (ours, theirs))
 
     distance = np.arange(len(mingled)) - earlier
     shared = (earlier >= 0) & (distance % 2 == 1) & (distance < 2 * width)
@@ -94,7 +94,7 @@ def previous_equal(values: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def _distinct(earlier: np.ndarray, width: int) -> np.ndarray:
+def distinct_counts(earlier: np.ndarray, width: int) -> np.ndarray:
     """Distinct values per window: each counts in the windows that hold it and no earlier equal."""
     places = np.arange(len(earlier))
     return coverage(np.maximum(earlier, places - width) + 1, places + 1, len(earlier))

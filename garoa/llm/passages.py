@@ -3,14 +3,16 @@
 Tokens are word shingles. A passage begins and ends with tokens that its source has too.
 
 1. Under each of a few hash functions, every text is reduced to its compact windows.
-2. Windows with the same min-hash collide. Each is joined only to the first of them in the corpus,
-   its source, so a passage that a third of all documents share makes no more rows than it has uses.
+2. Windows with the same min-hash collide. Each is joined to the first of them in the corpus, its
+   source, so a passage that a third of all documents share makes no more rows than it has uses.
 3. An interval join finds the passages that lie in collisions under enough hash functions.
 4. These are verified against their sources by exact Jaccard similarity: each passage of the least
    length, and each longer span that the collisions with one source chain into, at whatever shifts.
 5. A source may share just part of a passage that two later documents share in full. So passages
    that collide under every function, yet equal no source, are also compared with each other. With
    that, no verbatim repeat is missed.
+6. Windows with words that are still undecided are joined to all other earlier holders of their
+   min-hashes (see ``further_sources``), and those collisions are verified in the same way.
 """
 
 from collections.abc import Iterable, Iterator
@@ -34,6 +36,7 @@ from garoa.llm.corpus import (
     text_slices,
     texts_of,
 )
+from garoa.llm.further_sources import further_collisions
 from garoa.llm.spans import joined, shared_runs, similar_spans
 from garoa.llm.words import find_words, lower_words, mix, ngram_hashes
 from garoa.operators.relational import broadcast_if_few, lookup_join, prefiltered
@@ -52,6 +55,8 @@ _VERIFIED = schema_of(schema_of(doc_id=LONG), _PLACE, source_id=LONG, fingerprin
 
 # Sources are looked up in pages of so many starts, so that a long one is never copied whole.
 _PAGE = 1024
+# A document with very many sources is verified against them in lots of about so many tokens.
+_LOT = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -135,14 +140,19 @@ def _find(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     with scratch(texts.sparkSession) as folder:
         with scratch(texts.sparkSession) as brief:
             windows = stored(_windows(texts, settings), f"{brief}/windows")
-            collisions = _collisions(windows, settings)
-            candidates = stored(_interval_join(collisions, settings), f"{folder}/candidates")
+            shared = stored(_shared(windows), f"{folder}/shared")
+        candidates = stored(_interval_join(_collisions(shared), settings), f"{folder}/candidates")
         verified = stored(_verify(texts, candidates, settings), f"{folder}/verified")
 
         unsourced = verified.where(F.col("source_id").isNull()).drop("source_id")
         firsts = unsourced.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"))
         repeats = verified.unionByName(lookup_join(unsourced, firsts, ["fingerprint"]))
-        return stored(_merged(repeats.where(F.col("source_id") < F.col("doc_id"))))
+        found = stored(_merged(repeats.where("source_id < doc_id")), f"{folder}/found")
+
+        collisions = further_collisions(texts, shared, found, settings, folder)
+        further = _interval_join(collisions, settings).where(F.col("source_id").isNotNull())
+        more = _verify(texts, stored(further, f"{folder}/further"), settings).drop("fingerprint")
+        return stored(_merged(found.unionByName(more)))
 
 
 def _tokens(texts: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -176,32 +186,40 @@ def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     return texts.mapInArrow(build, _WINDOWS)
 
 
-def _collisions(windows: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows whose min-hash several documents have, each aligned with the first of them.
-
-    That one itself is left out, unless its min-hash recurs: a later copy of such a passage may lie
-    in a joined window and be aligned wrongly, so it has to be found by comparing the two.
-    """
+def _shared(windows: DataFrame) -> DataFrame:
+    """The windows whose min-hash several documents have, each aligned with the first of them."""
     sources = (
-        windows.where("first_here")
-        .groupBy("key")
+        windows.groupBy("key")
         .agg(
             F.min("doc_id").alias("source_id"),
-            F.min_by("centre", "doc_id").alias("source_centre"),
-            F.count("*").alias("docs"),
+            F.min_by("centre", F.when(F.col("first_here"), F.col("doc_id"))).alias("source_centre"),
+            F.count_if("first_here").alias("docs"),
+            F.count("*").alias("holders"),
         )
         .where(F.col("docs") > 1)
     )
     centre = F.col("centre")
-    aligned = lookup_join(windows, sources, ["key"]).select(
+    return lookup_join(windows, sources, ["key"]).select(
         "doc_id",
+        "key",
+        "centre",
         (centre + F.col("low")).alias("low"),
         (centre + F.col("high")).alias("high"),
         "source_id",
         (F.col("source_centre") - centre).alias("shift"),
+        "holders",
+        "first_here",
         "recurs",
     )
-    return aligned.where("source_id != doc_id OR shift != 0 OR recurs").drop("recurs")
+
+
+def _collisions(shared: DataFrame) -> DataFrame:
+    """The shared windows without the first of each min-hash.
+
+    That one stays if its min-hash recurs: a later copy of such a passage may lie in a joined window
+    and be aligned wrongly, so it has to be found by comparing the two.
+    """
+    return shared.where("source_id != doc_id OR shift != 0 OR recurs")
 
 
 def _interval_join(collisions: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -278,16 +296,22 @@ def _verify(texts: DataFrame, candidates: DataFrame, settings: PassageSettings)
         .where(low < high)
         .withColumn("tokens", tokens.substr(4 * (low - page_low) + 1, 4 * (high - low + overhang)))
     )
+    lots = F.ceil(F.sum(high - low + overhang).over(Window.partitionBy("doc_id")) / _LOT)
     listed = (
         fetched.unionByName(candidates.where(F.col("source_id").isNull()), allowMissingColumns=True)
         .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(low, high, "source_id", shift, tokens)).alias("candidates"))
+        .withColumn("lot", F.pmod(F.xxhash64("source_id"), lots))
+        .groupBy("doc_id", "lot")
+        .agg(
+            F.collect_list(F.struct(low, high, "source_id", shift, tokens)).alias("candidates"),
+            F.sum(high - low + overhang).alias("load"),
+        )
     )
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 256 << 10):
-            yield from _verified_rows(rows, settings)
+            for part in bounded_slices(rows["load"].to_numpy(), _LOT):
+                yield from _verified_rows(rows[part], settings)
 
     suspects = prefiltered(texts, candidates, ["doc_id"]).join(listed, "doc_id")
     return suspects.mapInArrow(verify, _VERIFIED)

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from garoa.llm.arrays import offsets_of, rows_of, run_offsets
+from garoa.llm.arrays import rows_of, run_offsets
 from garoa.llm.compact_windows import previous_equal
 
 
@@ -54,23 +54,37 @@ def similar_spans(
     ``runs`` has the rows: start in ``ours`` (in order), start in ``theirs``, and length. A span has
     at least ``width`` tokens and, as a set, a Jaccard similarity of at least ``threshold``.
     """
-    sides = [(previous_equal(a), np.isin(a, b)) for a, b in ((ours, theirs), (theirs, ours))]
-    all_ends, reached = runs[:2] + runs[2], 0
-    for starts in runs[:2].T:
-        further = (all_ends[0] >= max(starts[0] + width, reached + 1)) & (all_ends[1] > starts[1])
-        if not further.any():
+    # Where a stutter matches one token of theirs, its outermost ends give the same sets as any.
+    starts, ends = _outermost(runs[:2], -1), np.array(_outermost(runs[:2] + runs[2], 1)).T
+    earlier, their_earlier, reached = previous_equal(ours), previous_equal(theirs), 0
+    for start, their_start in starts:
+        if (least_end := max(start + width, reached + 1)) > len(ours):
+            break
+        # The places at which each side's set grows. Ours cannot be much larger than theirs.
+        new = start + np.flatnonzero(earlier[start:] < start)
+        their_new = their_start + np.flatnonzero(their_earlier[their_start:] < their_start)
+        most = int(len(their_new) / threshold) + 1
+        new, last_end = new[:most], new[most] if most < len(new) else len(ours)
+        possible = (ends[0] >= least_end) & (ends[0] <= last_end) & (ends[1] > their_start)
+        if not possible.any():
             continue
-        ends, total, bound = all_ends[:, further], 0, len(ours)
-        # Tokens that the other side has anywhere bound the intersection from above.
-        for (earlier, shared), start, end in zip(sides, starts, ends):
-            new = earlier[start : end.max()] < start
-            total = total + offsets_of(new)[end - start]
-            bound = np.minimum(bound, offsets_of(new & shared[start : end.max()])[end - start])
+        end, their_end = ends[:, possible]
+        _, at, their_at = np.intersect1d(ours[new], theirs[their_new], True, True)
+        entry, their_entry = new[at], their_new[their_at]
+        total = new.searchsorted(end) + their_new.searchsorted(their_end)
+        bound = np.minimum(
+            np.sort(entry).searchsorted(end), np.sort(their_entry).searchsorted(their_end)
+        )
         hopeful = np.flatnonzero(bound / (total - bound) >= threshold)
-        for at in hopeful[np.argsort(-ends[0, hopeful])]:
-            end, their_end = ends[:, at]
-            common = len(np.intersect1d(ours[starts[0] : end], theirs[starts[1] : their_end]))
-            if common / (total[at] - common) >= threshold:
-                yield starts[0], end
-                reached = end
+        for each in hopeful[np.argsort(-end[hopeful])]:
+            common = np.count_nonzero((entry < end[each]) & (their_entry < their_end[each]))
+            if common / (total[each] - common) >= threshold:
+                reached = end[each]
+                yield start, reached
                 break
+
+
+def _outermost(places: np.ndarray, step: int) -> list[tuple[int, int]]:
+    """The distinct pairs of places, but for those with another one ``step`` away on our side."""
+    pairs = dict.fromkeys(zip(*places.tolist()))
+    return [(ours, theirs) for ours, theirs in pairs if (ours + step, theirs) not in pairs]

@@ -105,6 +105,21 @@ def test_a_long_passage_is_cut_whole_across_replaced_inserted_and_deleted_words(
     assert tuples(found, "doc_id", "first_word", "end_word", "source_id") == expected
 
 
+def test_a_near_repeat_is_found_behind_variants_and_fragments_that_come_first(spark):
+    some, expected = [], set()
+    for case in range(12):
+        original = unique(50, f"c{case}w")
+        if case % 2:
+            some.append(edited(original, 15))
+        else:
+            parts = [" ".join(original.split()[at : at + 20]) for at in (0, 15, 30)]
+            some += [f"{part} {unique(30, f'c{case}p{at}w')}" for at, part in enumerate(parts)]
+        some += [original, original, edited(original, 35)]
+        expected.add((len(some) - 1, 0, 50, len(some) - 3))
+    found = find_passages(documents(spark, some))
+    assert expected <= set(tuples(found, "doc_id", "first_word", "end_word", "source_id"))
+
+
 def test_overlapping_excerpts_leave_no_verbatim_repeat(spark):
     """Short excerpts come first, so that they are the sources of passages that they do not hold."""
     pick, book = random.Random(1), texts.words(2600, "book") + ["echo"] * 200
