@@ -7,6 +7,7 @@ with the word that it imitates.
 Insults are a tiny share of a toxic text, and a vector for every n-gram would sooner memorise the
 rest. So Spark first counts each n-gram's uses in the documents of each class, and only those that
 are clearly commoner in toxic ones get a vector. The others are zero, but count in the average.
+The surest have a vector each, and the rest are hashed into buckets that share one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from garoa.llm.arrays import list_parts, lists_from, offsets_of, ranges, rows_of, run_offsets
-from garoa.llm.corpus import batch_of, text_or_empty, text_slices
+from garoa.llm.corpus import batch_of, scratch, stored, text_or_empty, text_slices
 from garoa.llm.labelled import training_sample
 from garoa.llm.words import lower_words, mix, ngram_hashes
 from garoa.schemas import INT, LONG, schema_of
@@ -43,9 +44,10 @@ _LEARNING_RATE = 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An embedding for each n-gram hash in ``grams``, and the softmax's weights and bias."""
+    """N-gram hashes, their rows (``slots``) of ``embeddings``, and the softmax's parameters."""
 
     grams: np.ndarray
+    slots: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
@@ -56,8 +58,9 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": column}) for column in columns)
+            grams = pd.Index(self.grams)
             for rows in text_slices(batches, _SLICE_BYTES):
-                bags = _bags(rows["text"], self.grams)
+                bags = _bags(rows["text"], grams, self.slots)
                 yield pa.array(self.probabilities(*bags)[:, 1])
 
         return toxicity(text_or_empty(text))
@@ -65,7 +68,7 @@ class ToxicityModel:
     def probabilities(
         self, held: np.ndarray, shares: np.ndarray, offsets: np.ndarray
     ) -> np.ndarray:
-        """For bags of n-gram numbers and their shares: the probabilities of clean and toxic."""
+        """For bags of slots and their shares: the probabilities of clean and toxic."""
         # Averaging is linear, so the embeddings are projected first, which is less work.
         projected, row = self.embeddings @ self.weights, rows_of(offsets)
         sums = [np.bincount(row, shares * each[held], len(offsets) - 1) for each in projected.T]
@@ -79,20 +82,26 @@ def fit_toxicity(
     *,
     max_rows: int = 20_000,
     max_grams: int = 2048,
+    buckets: int = 2048,
     dimensions: int = 16,
     epochs: int = 150,
 ) -> ToxicityModel:
     """Learn from the ``toxic`` labels of at most ``max_rows`` documents; see ``training_sample``.
 
-    Only their bags, of at most ``max_grams`` entries each, are gathered for the fit, and no text.
+    The ``max_grams`` surest n-grams get a vector each, and all further ones share ``buckets``.
+    Only the documents' bags, of at most one entry per vector, are gathered for the fit, no text.
     Without any toxic example the model calls nothing toxic.
     """
     sample = training_sample(docs, labels, "toxic", max_rows)
-    grams, precisions = _telling_grams(sample, max_grams)
+    grams, precisions = _telling_grams(sample)
+    slots = np.arange(len(grams))
+    slots[max_grams:] = max_grams + np.unique(grams[max_grams:] % buckets, return_inverse=True)[1]
+    precisions = np.bincount(slots, precisions) / np.bincount(slots)
 
     def bag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(grams)
         for rows in text_slices(batches, _SLICE_BYTES):
-            held, shares, offsets = _bags(rows["text"], grams)
+            held, shares, offsets = _bags(rows["text"], index, slots)
             yield batch_of(
                 _BAGS,
                 doc_id=rows["doc_id"],
@@ -107,7 +116,8 @@ def fit_toxicity(
     truth, random = bags["label"].to_numpy(), np.random.default_rng(0)
     model = ToxicityModel(
         grams,
-        embeddings=random.normal(0, 0.1, (len(grams), dimensions)),
+        slots,
+        embeddings=random.normal(0, 0.1, (len(precisions), dimensions)),
         weights=random.normal(0, 0.1, (dimensions, 2)),
         bias=np.log(np.bincount(truth, minlength=2) + [1, 0.1]),
     )
@@ -147,10 +157,12 @@ class _Subwords:
         return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
 
 
-def _bags(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of ``grams`` the texts hold, their shares of all n-grams, and each text's offset."""
+def _bags(
+    texts: pa.Array, grams: pd.Index, slots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which ``slots`` the texts hold, their shares of all n-grams, and each text's offset."""
     subwords = _Subwords(texts)
-    row, held, counts = subwords.count(pd.Index(grams).get_indexer(subwords.hashes))
+    row, held, counts = subwords.count(np.append(slots, -1)[grams.get_indexer(subwords.hashes)])
     return held, counts / subwords.totals[row], offsets_of(np.bincount(row, minlength=len(texts)))
 
 
@@ -164,8 +176,8 @@ def _gram_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch_of(_FREQUENCIES, gram=grams, clean=counts[::2], toxic=counts[1::2])
 
 
-def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that most surely mark toxic documents, and the toxic share of their votes."""
+def _telling_grams(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that mark toxic documents, surest first, and the toxic share of their votes."""
     label = F.col("label")
     toxic_docs, clean_docs = sample.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
 
@@ -176,7 +188,7 @@ def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
     all_toxic, all_clean = F.lit(float(_VOTES * toxic_docs)), F.lit(float(_VOTES * clean_docs))
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = likelihood(toxic, clean) + likelihood(all_toxic - toxic, all_clean - clean)
-    best = (
+    lifted = (
         sample.mapInArrow(_gram_frequencies, _FREQUENCIES)
         .groupBy("gram")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
@@ -186,13 +198,14 @@ def _telling_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
             (2 * (apart - likelihood(all_toxic, all_clean))).alias("evidence"),
             (toxic / (toxic + clean + 2)).alias("precision"),
         )
-        .orderBy(F.desc("evidence"), "gram")
-        .limit(limit)
     )
-    grams, evidence, precisions = (column.to_numpy() for column in best.toArrow().columns)
-    # A handful of labels proves nothing surely, so there the best evidence sets the bar.
-    sure = evidence >= min(_LEAST_EVIDENCE, evidence.max(initial=0) / 2)
-    return grams[sure], precisions[sure]
+    with scratch(sample.sparkSession) as folder:
+        lifted = stored(lifted, f"{folder}/grams")
+        # A handful of labels proves nothing surely, so there the best evidence sets the bar.
+        bar = min(_LEAST_EVIDENCE, (lifted.agg(F.max("evidence")).first()[0] or 0) / 2)
+        sure = lifted.where(F.col("evidence") >= bar).toArrow()
+    sure = sure.sort_by([("evidence", "descending"), ("gram", "ascending")])
+    return sure["gram"].to_numpy(), sure["precision"].to_numpy()
 
 
 def _train(
@@ -210,7 +223,7 @@ def _train(
     for rate in np.linspace(_LEARNING_RATE, 0, epochs):
         errors = model.probabilities(*bags) - targets
         per_gram = np.column_stack(
-            [np.bincount(held, shares * each[row], len(model.grams)) for each in errors.T]
+            [np.bincount(held, shares * each[row], len(precisions)) for each in errors.T]
         )
         gradients = per_gram @ model.weights.T, model.embeddings.T @ per_gram, errors.sum(axis=0)
         for value, pace, gradient, (mean, square) in zip(parameters, paces, gradients, moments):
