@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.llm import (
+    clustering,
     decontamination,
     jaccard_join,
+    packing,
     passages,
     pieces,
     prefix_counts,
     quality_rules,
+    ranked_search,
     rule_ensemble,
     token_files,
     toxicity,
@@ -26,6 +29,8 @@ WORD_TOKENIZER, CONTEXT_TOKENS = "word_bpe_49k.json", 2048
 # The number of folds and the one whose labels each classifier never sees.
 TOXICITY_HOLDOUT, QUALITY_HOLDOUT = (4, 2), (5, 0)
 QUALITY_THRESHOLD = 0.3
+WORD_END_ID, SEQUENCE_TOKENS = 1, 4096
+CLUSTERS, EMBEDDING_DIMENSIONS, CLUSTER_SEED = 8, 64, 3
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +122,35 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest by BM25 for each benchmark item."""
+    return ranked_search.rank_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER)
+    packed = packing.pack_documents(docs, tokenizer, WORD_END_ID, SEQUENCE_TOKENS)
+    checked = packed.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return checked.join(packed.places, ["doc_id", "piece"])
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of eight, its distance, and the cluster's inertia and digest."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = clustering.cluster_vectors(vectors, CLUSTERS, EMBEDDING_DIMENSIONS, seed=CLUSTER_SEED)
+    components = F.col("centroid").cast("array<string>")
+    (inertia,) = found.clusters.agg(F.sum("inertia")).first()
+    return found.assignments.join(F.broadcast(found.clusters), "cluster").select(
+        *found.assignments.columns,
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.concat_ws(",", components), 256).alias("centroid_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier that the folder's labelled documents teach, but for the held-out quarter."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))

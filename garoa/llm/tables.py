@@ -9,6 +9,7 @@ REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
+    "embeddings": ("vec_id", "embedding"),
     "pages": ("page_id", "url", "html"),
 }
 

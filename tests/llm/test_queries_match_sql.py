@@ -12,8 +12,10 @@ from tests.compare import assert_matches_sql
     [
         (queries.warc_round_trip, queries_sql.WARC_ROUND_TRIP_SQL),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION_SQL),
+        (queries.benchmark_neighbours, queries_sql.BENCHMARK_NEIGHBOURS_SQL),
+        (queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS_SQL),
     ],
-    ids=["warc_round_trip", "benchmark_contamination"],
+    ids=["warc_round_trip", "benchmark_contamination", "benchmark_neighbours", "clusters"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     tables = {name: read_table(spark, data_dir, name) for name in REQUIRED_COLUMNS}
