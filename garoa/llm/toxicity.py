@@ -1,79 +1,72 @@
 """A toxicity classifier that averages subword embeddings and feeds them to a linear softmax.
 
 A text is the bag of all character n-grams of its lower-cased words, with marks at the word ends,
-as in Joulin et al. (2017). A misspelling that training never saw thus shares most of its vectors
+as in Joulin et al. (2017). Every n-gram is hashed to a row of one table, and all rows are trained
+together with the softmax. A misspelling that training never saw thus shares most of its vectors
 with the word that it imitates.
 
-Insults are a tiny share of a toxic text, and a vector for every n-gram would sooner memorise the
-rest. So Spark first counts each n-gram's uses in the documents of each class, and only those that
-are clearly commoner in toxic ones get a vector. The others are zero, but count in the average.
-The surest have a vector each, and the rest are hashed into buckets that share one.
+Insults are a tiny share of a toxic text, and plain gradient descent would sooner memorise the rest.
+So the table descends in a norm close to the sum of absolute values (Gentile, 2003), which like a
+lasso moves the rows with the most evidence, for either class, much further than the others.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType
 
-from garoa.llm.arrays import list_parts, lists_from, offsets_of, ranges, rows_of, run_offsets
-from garoa.llm.corpus import batch_of, scratch, stored, text_or_empty, text_slices
+from garoa.llm.arrays import bounded_slices, list_parts, lists_from, offsets_of, ranges, rows_of
+from garoa.llm.corpus import batch_of, text_or_empty, text_slices
 from garoa.llm.labelled import training_sample
 from garoa.llm.words import lower_words, mix, ngram_hashes
-from garoa.schemas import INT, LONG, schema_of
+from garoa.schemas import INT, TEXT, schema_of
 
 THRESHOLD = 0.3
 NGRAM_SIZES = (3, 4, 5, 6)
+# Tasks get one number per row of the table. So many make 64 MB.
+MAX_BUCKETS = 1 << 24
 
-_FREQUENCIES = schema_of(gram=LONG, toxic=LONG, clean=LONG)
-_BAGS = schema_of(doc_id=LONG, label=INT, grams=ArrayType(INT), shares=ArrayType(FloatType()))
-# A byte of text makes about three n-grams, so slices are smaller than for other operators.
+# A word, and the number of the text for each of its uses.
+_USES = schema_of(word=TEXT, texts=ArrayType(INT))
+# A byte of a word makes about three n-grams, so slices are smaller than for other operators.
 _SLICE_BYTES = 512 << 10
-# The G statistic that about one in 100,000 n-grams exceeds by chance, and how many times commoner
-# in toxic documents an n-gram must be.
-_LEAST_EVIDENCE, _LEAST_LIFT = 20, 4
-# A document has so many votes for an n-gram, one per use: a long one cannot outvote the others.
-_VOTES = 5
-_LEARNING_RATE = 0.3
+# A row's step is this odd power of its gradient: steepest descent in the 1.2-norm.
+_SHARPNESS = 5
+_FIRST_RATE, _LAST_RATE, _DAMPING = 0.5, 0.05, 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """N-gram hashes, their rows (``slots``) of ``embeddings``, and the softmax's parameters."""
+    """The table of n-gram ``embeddings``, and the softmax over clean and toxic."""
 
-    grams: np.ndarray
-    slots: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null or wordless text averages to zero."""
+        # Averaging is linear, so each row is first reduced to what it adds to the toxic odds.
+        leanings, prior = self.embeddings @ self.contrast.astype(np.float32), np.diff(self.bias)
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": column}) for column in columns)
-            grams = pd.Index(self.grams)
             for rows in text_slices(batches, _SLICE_BYTES):
-                bags = _bags(rows["text"], grams, self.slots)
-                yield pa.array(self.probabilities(*bags)[:, 1])
+                uses = _word_uses(rows["text"], np.arange(len(rows)))
+                bags = _Bags([uses], len(rows), len(leanings))
+                yield pa.array(_toxic_share(bags.averages(leanings) + prior))
 
         return toxicity(text_or_empty(text))
 
-    def probabilities(
-        self, held: np.ndarray, shares: np.ndarray, offsets: np.ndarray
-    ) -> np.ndarray:
-        """For bags of slots and their shares: the probabilities of clean and toxic."""
-        # Averaging is linear, so the embeddings are projected first, which is less work.
-        projected, row = self.embeddings @ self.weights, rows_of(offsets)
-        sums = [np.bincount(row, shares * each[held], len(offsets) - 1) for each in projected.T]
-        logits = np.column_stack(sums) + self.bias
-        return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+    @property
+    def contrast(self) -> np.ndarray:
+        """The direction in which an average grows more toxic."""
+        return self.weights[:, 1] - self.weights[:, 0]
 
 
 def fit_toxicity(
@@ -81,47 +74,34 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_rows: int = 20_000,
-    max_grams: int = 2048,
-    buckets: int = 2048,
+    max_bytes: int = 96 << 20,
+    buckets: int = 1 << 18,
     dimensions: int = 16,
-    epochs: int = 150,
+    epochs: int = 20,
 ) -> ToxicityModel:
     """Learn from the ``toxic`` labels of at most ``max_rows`` documents; see ``training_sample``.
 
-    The ``max_grams`` surest n-grams get a vector each, and all further ones share ``buckets``.
-    Only the documents' bags, of at most one entry per vector, are gathered for the fit, no text.
-    Without any toxic example the model calls nothing toxic.
+    The fit gathers which word is used in which of them. So that this is bounded, it takes only as
+    many of these whole documents, in the sample's order, as have ``max_bytes`` of text in all.
+    Without examples of both classes, every text scores as the labels do on average.
     """
+    if buckets > MAX_BUCKETS:
+        raise ValueError(f"the table may have at most {MAX_BUCKETS} rows")
     sample = training_sample(docs, labels, "toxic", max_rows)
-    grams, precisions = _telling_grams(sample)
-    slots = np.arange(len(grams))
-    slots[max_grams:] = max_grams + np.unique(grams[max_grams:] % buckets, return_inverse=True)[1]
-    precisions = np.bincount(slots, precisions) / np.bincount(slots)
-
-    def bag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(grams)
-        for rows in text_slices(batches, _SLICE_BYTES):
-            held, shares, offsets = _bags(rows["text"], index, slots)
-            yield batch_of(
-                _BAGS,
-                doc_id=rows["doc_id"],
-                label=rows["label"],
-                grams=lists_from(held.astype(np.int32), offsets),
-                shares=lists_from(shares.astype(np.float32), offsets),
-            )
-
-    bags = sample.mapInArrow(bag, _BAGS).toArrow().sort_by("doc_id")
-    held, offsets = list_parts(bags["grams"].combine_chunks())
-    shares, _ = list_parts(bags["shares"].combine_chunks())
-    truth, random = bags["label"].to_numpy(), np.random.default_rng(0)
+    size, draw = F.octet_length("text").alias("size"), F.xxhash64("doc_id").alias("draw")
+    known = sample.select("doc_id", "label", size, draw).where(F.col("size") <= max_bytes).toArrow()
+    known = known.sort_by("draw")
+    known = known.filter(pa.array(np.cumsum(known["size"]) <= max_bytes)).sort_by("doc_id")
+    truth = known["label"].to_numpy()
     model = ToxicityModel(
-        grams,
-        slots,
-        embeddings=random.normal(0, 0.1, (len(precisions), dimensions)),
-        weights=random.normal(0, 0.1, (dimensions, 2)),
+        embeddings=np.zeros((buckets, dimensions), np.float32),
+        weights=np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)),
         bias=np.log(np.bincount(truth, minlength=2) + [1, 0.1]),
     )
-    _train(model, (held, shares, offsets), truth, precisions, epochs)
+    if 0 < truth.sum() < len(truth):
+        uses = _gathered_uses(sample, known["doc_id"].to_numpy())
+        _train(model, _Bags(uses, len(truth), buckets), truth, epochs)
+        pa.default_memory_pool().release_unused()
     return model
 
 
@@ -130,103 +110,104 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
-class _Subwords:
-    """The n-gram ``hashes`` of the distinct words of some texts."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = lower_words(texts)
-        coded = pc.dictionary_encode(words.strings())
-        marked = "".join(f"<{word}>" for word in coded.dictionary.to_pylist())
-        points = mix(np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64))
-        offsets = offsets_of(pc.utf8_length(coded.dictionary).to_numpy() + 2)
-        by_size = [ngram_hashes(points, offsets, size) for size in NGRAM_SIZES]
-        self.hashes = np.concatenate([hashes for hashes, _ in by_size]).view(np.int64)
-        self._word_of_gram = np.concatenate([rows_of(offsets) for _, offsets in by_size])
-        self._words, self._rows = coded.indices.to_numpy(), rows_of(words.offsets)
-        self._grams_per_word = np.bincount(self._word_of_gram)
-        self.totals = np.bincount(self._rows, self._grams_per_word[self._words], len(texts))
-
-    def count(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Given a code for each hash, or -1: which text holds which code how often."""
-        kept = codes >= 0
-        by_word = np.sort(self._word_of_gram[kept] << 32 | codes[kept])
-        sizes = np.bincount(by_word >> 32, minlength=len(self._grams_per_word))
-        uses = by_word[ranges(offsets_of(sizes)[self._words], sizes[self._words])] & 0xFFFFFFFF
-        pairs = np.sort(np.repeat(self._rows, sizes[self._words]) << 32 | uses)
-        runs = run_offsets(pairs)
-        return pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
-
-
-def _bags(
-    texts: pa.Array, grams: pd.Index, slots: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which ``slots`` the texts hold, their shares of all n-grams, and each text's offset."""
-    subwords = _Subwords(texts)
-    row, held, counts = subwords.count(np.append(slots, -1)[grams.get_indexer(subwords.hashes)])
-    return held, counts / subwords.totals[row], offsets_of(np.bincount(row, minlength=len(texts)))
-
-
-def _gram_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, _SLICE_BYTES):
-        subwords = _Subwords(rows["text"])
-        codes, grams = pd.factorize(subwords.hashes)
-        row, held, uses = subwords.count(codes)
-        cells = 2 * held + rows["label"].to_numpy()[row]
-        counts = np.bincount(cells, np.minimum(uses, _VOTES), 2 * len(grams)).astype(np.int64)
-        yield batch_of(_FREQUENCIES, gram=grams, clean=counts[::2], toxic=counts[1::2])
-
-
-def _telling_grams(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams that mark toxic documents, surest first, and the toxic share of their votes."""
-    label = F.col("label")
-    toxic_docs, clean_docs = sample.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
-
-    def likelihood(toxic: Column, clean: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
-        return sum(parts, F.lit(0.0))
-
-    all_toxic, all_clean = F.lit(float(_VOTES * toxic_docs)), F.lit(float(_VOTES * clean_docs))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    apart = likelihood(toxic, clean) + likelihood(all_toxic - toxic, all_clean - clean)
-    lifted = (
-        sample.mapInArrow(_gram_frequencies, _FREQUENCIES)
-        .groupBy("gram")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where(toxic * all_clean >= _LEAST_LIFT * (clean + 0.5) * F.greatest(all_toxic, F.lit(1)))
-        .select(
-            "gram",
-            (2 * (apart - likelihood(all_toxic, all_clean))).alias("evidence"),
-            (toxic / (toxic + clean + 2)).alias("precision"),
-        )
-    )
-    with scratch(sample.sparkSession) as folder:
-        lifted = stored(lifted, f"{folder}/grams")
-        # A handful of labels proves nothing surely, so there the best evidence sets the bar.
-        bar = min(_LEAST_EVIDENCE, (lifted.agg(F.max("evidence")).first()[0] or 0) / 2)
-        sure = lifted.where(F.col("evidence") >= bar).toArrow()
-    sure = sure.sort_by([("evidence", "descending"), ("gram", "ascending")])
-    return sure["gram"].to_numpy(), sure["precision"].to_numpy()
-
-
-def _train(
-    model: ToxicityModel, bags: tuple, truth: np.ndarray, precisions: np.ndarray, epochs: int
-) -> None:
-    """Fit embeddings and softmax together, by full-batch Adam on the cross-entropy.
-
-    An n-gram that clean documents hold too learns more slowly, so that it only supports others.
+def ngram_rows(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The table's rows for the n-grams of each word, shortest first, and each word's offset."""
+    marked = "".join(f"<{word}>" for word in words.to_pylist())
+    points = mix(np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64))
+    starts = offsets_of(pc.utf8_length(words).to_numpy() + 2)
+    by_size = [ngram_hashes(points, starts, size) for size in NGRAM_SIZES]
+    offsets = sum(each for _, each in by_size)
+    rows, filled = np.empty(offsets[-1], np.int32), offsets[:-1]
+    for hashes, each in by_size:
+        rows[ranges(filled, np.diff(each))] = (hashes >> 32) * buckets >> 32
+        filled = filled + np.diff(each)
+    return rows, offsets
+
+
+class _Bags:
+    """The n-grams of some texts, kept small as the uses of words and the rows of each word."""
+
+    def __init__(self, uses: Iterable[pa.RecordBatch], texts: int, buckets: int) -> None:
+        self._parts = [(*list_parts(at["texts"]), *ngram_rows(at["word"], buckets)) for at in uses]
+        self._buckets, self.sizes = buckets, np.zeros(texts)
+        for users, lists, _, offsets in self._parts:
+            self.sizes += np.bincount(users, np.diff(offsets).repeat(np.diff(lists)), texts)
+
+    def averages(self, values: np.ndarray) -> np.ndarray:
+        """Given a value for each row of the table, its mean over each text's n-grams."""
+        sums = np.zeros(len(self.sizes))
+        for users, lists, rows, offsets in self._parts:
+            by_word = np.add.reduceat(values.take(rows), offsets[:-1], dtype=float)
+            sums += np.bincount(users, by_word.repeat(np.diff(lists)), len(sums))
+        return sums / np.maximum(self.sizes, 1)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """The reverse: each text's value, shared out among its n-grams and added up by row."""
+        sums, shares = np.zeros(self._buckets), values / np.maximum(self.sizes, 1)
+        for users, lists, rows, offsets in self._parts:
+            by_word = np.add.reduceat(shares.take(users), lists[:-1])
+            sums += np.bincount(rows, by_word.repeat(np.diff(offsets)), len(sums))
+        return sums
+
+
+def _word_uses(texts: pa.Array, numbers: np.ndarray) -> pa.RecordBatch:
+    words = lower_words(texts)
+    coded = pc.dictionary_encode(words.strings())
+    codes = coded.indices.to_numpy().astype(np.int64)
+    users = np.sort(codes << 32 | numbers[rows_of(words.offsets)]).astype(np.int32)
+    lists = offsets_of(np.bincount(codes))
+    return batch_of(_USES, word=coded.dictionary, texts=lists_from(users, lists))
+
+
+def _gathered_uses(sample: DataFrame, doc_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The uses in the texts with these sorted ids, in an order that no layout changes."""
+
+    def list_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            rows = rows.filter(np.isin(rows["doc_id"], doc_ids))
+            yield _word_uses(rows["text"], np.searchsorted(doc_ids, rows["doc_id"]))
+
+    users = F.sort_array(F.flatten(F.collect_list("texts"))).alias("texts")
+    uses = sample.mapInArrow(list_uses, _USES).repartition("word").groupBy("word").agg(users)
+    for gathered in uses.toArrow().combine_chunks().to_batches():
+        order = pc.sort_indices(gathered["word"]).to_numpy()
+        for part in bounded_slices(np.take(pc.binary_length(gathered["word"]), order), 128 << 10):
+            yield gathered.take(order[part])
+
+
+def _toxic_share(log_odds: np.ndarray) -> np.ndarray:
+    """The second entry of a softmax over two logits, given their difference."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _train(model: ToxicityModel, bags: _Bags, truth: np.ndarray, epochs: int) -> None:
+    """Lower the cross-entropy of all texts, in which one shorter than most counts for less.
+
+    Each epoch finds a direction for the table. One damped Newton step then settles together how
+    far the table moves and how the softmax changes.
     """
-    held, shares, offsets = bags
-    parameters = model.embeddings, model.weights, model.bias
-    paces = precisions[:, None] ** 3, 1, 1
-    moments = [np.zeros((2, *each.shape)) for each in parameters]
-    row, targets = rows_of(offsets), np.eye(2)[truth]
-    for rate in np.linspace(_LEARNING_RATE, 0, epochs):
-        errors = model.probabilities(*bags) - targets
-        per_gram = np.column_stack(
-            [np.bincount(held, shares * each[row], len(precisions)) for each in errors.T]
-        )
-        gradients = per_gram @ model.weights.T, model.embeddings.T @ per_gram, errors.sum(axis=0)
-        for value, pace, gradient, (mean, square) in zip(parameters, paces, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.1 * (gradient**2 - square)
-            value -= rate * pace * mean / (np.sqrt(square) + 1e-12)
+    embeddings, weights, bias = model.embeddings, model.weights, model.bias
+    typical = max(np.median(bags.sizes), 1)
+    counts_for = np.minimum(bags.sizes / typical, 1)
+    # How large a row's gradient is by chance: from its uses, from all texts alike, and at least.
+    use = bags.totals(counts_for)
+    noise = np.sqrt(use / typical + use**2 / len(truth) + 5 / typical**2)
+    averages, both = np.zeros((len(truth), len(weights))), np.array([-0.5, 0.5])
+    for rate in np.linspace(_FIRST_RATE, _LAST_RATE, epochs):
+        contrast = model.contrast
+        toxic = _toxic_share(averages @ contrast + np.diff(bias))
+        errors = counts_for * (toxic - truth)
+        evidence = bags.totals(errors) / noise
+        steps = (evidence / (abs(evidence).max() or 1)) ** _SHARPNESS / noise
+        shifts = bags.averages(steps)
+
+        effects = np.column_stack([shifts * (contrast @ contrast), averages, np.ones(len(truth))])
+        curvature = effects.T * counts_for * np.maximum(toxic * (1 - toxic), 1e-3) @ effects
+        scales = curvature.diagonal().copy()
+        scales[1:-1] = scales[1:-1].sum()
+        curvature += np.diag(_DAMPING * scales + 1e-12)
+        length, *turn, lift = rate * np.linalg.solve(curvature, errors @ effects)
+        embeddings -= np.outer(np.float32(length * steps), np.float32(contrast))
+        averages -= np.outer(length * shifts, contrast)
+        weights -= np.outer(turn, both)
+        bias -= lift * both
