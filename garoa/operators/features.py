@@ -110,47 +110,69 @@ def station_months(days: DataFrame) -> DataFrame:
     )
 
 
-def revised_features(
-    read_months: Callable[[list[str]], DataFrame], months: DataFrame, changed: DataFrame
-) -> DataFrame:
-    """The rows of :func:`add_features` that a change to the given station-days can affect.
+def months_in_reach(months: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each station's ``month``s that are needed to revise gold after some station-days changed.
 
-    Those are the row before a station's first change, whose label looks ahead, and the rows from
-    there until a full window and a break have passed after its last change. ``months`` are the
-    :func:`station_months` of silver with the changes made. Only the months that they name as needed
-    are asked of ``read_months``, as ``yyyy-MM``: a new station needs no old one.
+    A change reaches, to either side, until whole months with a full window and a break have passed.
+    Each has its own reach, so the months between an old and a new change are left out. Months in
+    a row make a run, which is known by its ``first_change``. A station's last month with days is
+    ``final``. ``months`` are the :func:`station_months` of silver with the changes made.
     """
-    day, first_change = F.col("date"), F.col("first_change")
-    changes = changed.groupBy("station_id").agg(
-        F.min(day).alias("first_change"), F.max(day).alias("last_change")
+    day, days, change = F.col("date"), F.col("days"), F.col("first_change")
+    changes = changed.groupBy("station_id", F.trunc(day, "month").alias("date")).agg(
+        F.min(day).alias("first_change")
+    )
+    stations = broadcast_if_few(changed.select("station_id").distinct())
+    # A month that lost all its days is among the changes alone.
+    months = (
+        months.join(stations, "station_id", "left_semi")
+        .unionByName(changes, allowMissingColumns=True)
+        .repartition("station_id")
+        .groupBy("station_id", day)
+        .agg(
+            F.zeroifnull(F.sum(days)).alias("days"),
+            F.count_if("any_break").alias("breaks"),
+            F.min(change).alias("first_change"),
+        )
     )
 
-    def shielded(side: Column, towards_change: WindowSpec) -> Column:
-        """Whether the months between this one and the changes hold a full window and a break."""
-        days = F.sum(F.when(side, F.col("days"))).over(towards_change)
-        any_break = F.bool_or(side & F.col("any_break")).over(towards_change)
-        return (side & (days >= LONG_WINDOW) & any_break).eqNullSafe(True)
+    def reached(along: WindowSpec) -> Column:
+        """Whether a change lies this way, with no full window and break in the months between."""
+
+        def between(name: str) -> Column:
+            so_far = F.sum(name).over(along)
+            return so_far - F.col(name) - F.max(F.when(change.isNotNull(), so_far)).over(along)
+
+        return ((between("days") < LONG_WINDOW) | (between("breaks") <= 0)).eqNullSafe(True)
 
     backwards = Window.partitionBy("station_id").orderBy(day.desc())
-    passed = Window.unboundedPreceding, -1
-    too_early = shielded(day < F.trunc(first_change, "month"), backwards.rowsBetween(*passed))
-    too_late = shielded(day > F.col("last_change"), by_date().rowsBetween(*passed))
-    needed = materialize(
-        months.join(broadcast_if_few(changes), "station_id")
-        .withColumns({"far": too_early | too_late, "final": F.lead(day).over(by_date()).isNull()})
-        .where(~F.col("far"))
-        .select("station_id", day.alias("month"), first_change, "final")
+    final = (days > 0) & (F.sum(days).over(backwards) == days)
+    return (
+        months.withColumns({"far": ~reached(by_date()) & ~reached(backwards), "final": final})
+        .withColumn("run", F.count_if("far").over(by_date()))
+        .withColumn("first_change", F.min(change).over(Window.partitionBy("station_id", "run")))
+        .where(~F.col("far") & (days > 0))
+        .select("station_id", day.alias("month"), days, change, "final")
     )
-    # The calendar bounds this list.
-    names = needed.selectExpr("left(string(month), 7)").distinct().collect()
-    rows = read_months(sorted(name for (name,) in names)).withColumn("month", F.trunc(day, "month"))
 
-    next_day = F.lead(day).over(by_date())
-    has_tomorrow = next_day.isNotNull() | F.col("final")
-    return (
-        rows.join(broadcast_if_few(needed), ["station_id", "month"])
-        .withColumn("affected", (F.coalesce(next_day, day) >= first_change) & has_tomorrow)
-        .transform(add_features)
-        .where("affected")
-        .drop("affected", "first_change", "month", "final")
+
+def revised_features(
+    read_around: Callable[[DataFrame], DataFrame], months: DataFrame, changed: DataFrame
+) -> DataFrame:
+    """The rows of :func:`add_features` that adding, altering or removing some days can affect.
+
+    In each run of :func:`months_in_reach`, those are the row before the first change, whose label
+    looks ahead, and all rows from there on. ``read_around`` is given a station and a date in each
+    such month, and returns at least their silver rows: a new station needs no old month.
+    """
+    needed = materialize(months_in_reach(months, changed).drop("days"))
+    rows = read_around(needed.selectExpr("station_id", "month AS date"))
+    run = ["station_id", "first_change"]
+    next_day = F.lead("date").over(Window.partitionBy(run).orderBy("date"))
+    rows = (
+        rows.withColumn("month", F.trunc("date", "month"))
+        .join(broadcast_if_few(needed), ["station_id", "month"])
+        .withColumn("affected", F.coalesce(next_day >= F.col("first_change"), "final"))
     )
+    featured = derive_unique(rows, gold_columns, is_dry(F.col("precip_mm")), keys=run)
+    return featured.where("affected").drop("affected", "first_change", "month", "final")

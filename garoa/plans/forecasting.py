@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.weather import is_wet
 from garoa.models.bundle import load_bundle
+from garoa.models.classifiers import RainModel
 from garoa.operators.lookup import answer_requests, of_asked_stations
 from garoa.plans import live
 from garoa.plans.lake import Lake, origin_columns
@@ -72,9 +73,15 @@ def run_daily_forecast(
     """
     spark = feed.sparkSession
     forest = load_bundle(spark, lake.bundle)
-    fold_hours(catalog, lake, feed, known_altitudes=known_altitudes)
-    scored = forest.score(live.current_latest(spark, lake))
-    bulletin = scored.select(*STATION_DAY, *_BULLETIN_CONDITIONS, *_BULLETIN_FORECAST)
+    with lake.writing(spark):
+        fold_hours(catalog, lake, feed, known_altitudes=known_altitudes)
+        return write_bulletin(spark, lake, forest).drop("source")
+
+
+def write_bulletin(spark: SparkSession, lake: Lake, forest: RainModel | None = None) -> DataFrame:
+    """Replace the bulletin: a forecast from each station's latest gold row, with its ``source``."""
+    scored = (forest or load_bundle(spark, lake.bundle)).score(live.current_latest(spark, lake))
+    bulletin = scored.select(*STATION_DAY, *_BULLETIN_CONDITIONS, *_BULLETIN_FORECAST, "source")
     return _replace(bulletin, lake.forecasts("daily.parquet"))
 
 
@@ -86,9 +93,9 @@ def verify_forecasts(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     forest, silver = load_bundle(spark, lake.bundle), live.live_silver(spark, lake)
     arrived = live.current_gold(spark, lake).where(F.col("source") != live.HISTORY)
-    months = silver.partitions_of(arrived.select(F.date_add("date", 1).alias("date")))
+    tomorrows = arrived.select("station_id", F.date_add("date", 1).alias("date"))
     observed, will_rain = F.col("observed_mm"), F.col("will_rain")
-    next_days = silver.read(months).select(
+    next_days = silver.read_around(tomorrows).select(
         "station_id", F.date_sub("date", 1).alias("date"), F.col("precip_mm").alias("observed_mm")
     )
     outcome = (

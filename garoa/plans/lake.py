@@ -1,6 +1,7 @@
 """Where things are kept inside a lake folder."""
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garoa.schemas import ORIGIN, present_in
 from garoa.session import new_workspace
+from garoa.sources.keyed_table import BUCKET_BYTES
 from garoa.sources.layers import Layer
+from garoa.sources.lease import writer_lease
 
 logger = logging.getLogger(__name__)
 
@@ -23,12 +26,20 @@ class Lake:
     """A folder, on any file system that all executors share, holding the layers and job outputs."""
 
     root: str
+    wait_seconds: float = 600
+    """How long a job waits for another that is writing, before it fails."""
+    bucket_bytes: int = BUCKET_BYTES
+    """About how much of a live table's partition is rewritten for a change to one station."""
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """An empty lake in the session's shared folder."""
         return cls(new_workspace(spark))
 
+    def writing(self, spark: SparkSession, what: str = "tables") -> AbstractContextManager[None]:
+        """A block in which no other job writes ``what`` this one does; see ``writer_lease``."""
+        return writer_lease(spark, f"{self.root}/leases/{what}", self.wait_seconds)
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze/station_files.parquet"

@@ -1,18 +1,21 @@
 """The live tables, which are kept current by merges instead of being rebuilt.
 
-Every change to live silver goes through :func:`change_silver`, which carries it on to the tables
-derived from it. Each step derives its rows from what is stored, so repeating a change leaves the
-same values, and whatever change comes after a stop also finishes the stopped one.
+Every change to live silver goes through :func:`change_silver` or :func:`remove_days`, which carry
+it on to the tables derived from it, under the lake's lease. Each step derives its rows from what is
+stored, so repeating a change leaves the same values, and whatever change comes after a stop also
+finishes the stopped one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from garoa.operators.features import build_gold, is_complete, revised_features, station_months
 from garoa.operators.lookup import latest_observation
+from garoa.operators.relational import union_all
 from garoa.plans.lake import Lake
 from garoa.schemas import (
     BOOLEAN,
@@ -27,9 +30,16 @@ from garoa.schemas import (
     TEXT,
     schema_of,
 )
-from garoa.session import cached, materialize
+from garoa.session import cached, materialize, small_frame
 from garoa.sources import storage
-from garoa.sources.keyed_table import BY_DAY, BY_MONTH, BY_STATION_HASH, BY_YEAR, KeyedTable
+from garoa.sources.keyed_table import (
+    BY_DAY,
+    BY_MONTH,
+    BY_STATION_HASH,
+    BY_YEAR,
+    KeyedTable,
+    Partitioning,
+)
 from garoa.sources.weather_api import STATION_HOURS
 
 # Where a day that was recorded whole came from, in order of precedence. A day that was rolled up
@@ -40,14 +50,26 @@ RECORDED_SOURCES = (HISTORY, "archive", "file", "export")
 SOURCED_SILVER, SOURCED_GOLD = schema_of(SILVER, source=TEXT), schema_of(GOLD, source=TEXT)
 
 
+def live_table(
+    spark: SparkSession,
+    lake: Lake,
+    name: str,
+    schema: StructType,
+    keys: Sequence[str],
+    partitioning: Partitioning,
+) -> KeyedTable:
+    """The live table of that name, in the lake's size of buckets."""
+    return KeyedTable(spark, lake.live(name), schema, keys, partitioning, lake.bucket_bytes)
+
+
 def live_readings(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The valid reading for each station and time."""
-    return KeyedTable(spark, lake.live("hourly_readings"), READINGS, STATION_TIME, BY_DAY)
+    return live_table(spark, lake, "hourly_readings", READINGS, STATION_TIME, BY_DAY)
 
 
 def live_api_hours(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The newest API answer for each station and hour."""
-    return KeyedTable(spark, lake.live("api_hours"), STATION_HOURS, STATION_TIME, BY_DAY)
+    return live_table(spark, lake, "api_hours", STATION_HOURS, STATION_TIME, BY_DAY)
 
 
 def live_silver(spark: SparkSession, lake: Lake) -> KeyedTable:
@@ -57,39 +79,47 @@ def live_silver(spark: SparkSession, lake: Lake) -> KeyedTable:
     merge has added or replaced the day.
     """
     schema = schema_of(SOURCED_SILVER, action=TEXT)
-    return KeyedTable(spark, lake.live("fact_weather_daily"), schema, STATION_DAY, BY_MONTH)
+    return live_table(spark, lake, "fact_weather_daily", schema, STATION_DAY, BY_MONTH)
 
 
 def live_altitudes(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The date and altitude of each station's latest day in the history."""
     schema = schema_of(station_id=TEXT, date=DATE, altitude=DOUBLE)
-    return KeyedTable(spark, lake.live("altitudes"), schema, ["station_id"], BY_STATION_HASH)
+    return live_table(spark, lake, "altitudes", schema, ["station_id"], BY_STATION_HASH)
 
 
 def live_months(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The :func:`station_months` of live silver."""
     schema = schema_of(station_id=TEXT, date=DATE, days=LONG, any_break=BOOLEAN)
-    return KeyedTable(spark, lake.live("station_months"), schema, STATION_DAY, BY_YEAR)
+    return live_table(spark, lake, "station_months", schema, STATION_DAY, BY_YEAR)
 
 
 def live_gold(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The gold of live silver."""
-    return KeyedTable(spark, lake.live("features_rain_d1"), SOURCED_GOLD, STATION_DAY, BY_MONTH)
+    return live_table(spark, lake, "features_rain_d1", SOURCED_GOLD, STATION_DAY, BY_MONTH)
 
 
 def live_latest(spark: SparkSession, lake: Lake) -> KeyedTable:
     """Each station's latest row of live gold."""
-    return KeyedTable(spark, lake.live("latest"), SOURCED_GOLD, ["station_id"], BY_STATION_HASH)
+    return live_table(spark, lake, "latest", SOURCED_GOLD, ["station_id"], BY_STATION_HASH)
+
+
+def live_withdrawn(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The stations whose days are kept out of live silver."""
+    schema = schema_of(station_id=TEXT)
+    return live_table(spark, lake, "withdrawn", schema, ["station_id"], BY_STATION_HASH)
 
 
 def current_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Live gold. The first call builds it from live silver, and changes keep it current after."""
     gold, months = live_gold(spark, lake), live_months(spark, lake)
     if not gold.is_loaded():
-        silver = live_silver(spark, lake).read()
-        if not months.is_loaded():
-            months.load(station_months(silver))
-        gold.load(build_gold(silver))
+        with lake.writing(spark):
+            silver = live_silver(spark, lake).read()
+            if not months.is_loaded():
+                months.load(station_months(silver))
+            if not gold.is_loaded():
+                gold.load(build_gold(silver), sized_like=silver)
     return gold.read()
 
 
@@ -97,10 +127,18 @@ def current_latest(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each station's latest gold row. As with gold, only the first call reads the whole history."""
     latest = live_latest(spark, lake)
     if not latest.is_loaded():
-        latest.load(latest_observation(current_gold(spark, lake)))
+        with lake.writing(spark):
+            if not latest.is_loaded():
+                latest.load(latest_observation(current_gold(spark, lake)))
     return latest.read()
 
 
+def admitted(days: DataFrame, lake: Lake) -> DataFrame:
+    """The rows of the stations that are not withdrawn."""
+    withdrawn = live_withdrawn(days.sparkSession, lake)
+    return withdrawn.without(days, withdrawn.read()) if withdrawn.is_loaded() else days
+
+
 @contextmanager
 def days_in_progress(days: DataFrame, lake: Lake, step: str) -> Iterator[DataFrame]:
     """The station-days that a step has to work on: these, and any that it was stopped on before."""
@@ -117,34 +155,56 @@ def days_in_progress(days: DataFrame, lake: Lake, step: str) -> Iterator[DataFra
     storage.publish_note(spark, folder, {"slot": slot, "finished": True})
 
 
-def change_silver(days: DataFrame, lake: Lake, replaces: Column) -> None:
+def change_silver(
+    days: DataFrame, lake: Lake, replaces: Column, removed: DataFrame | None = None
+) -> None:
     """Merge unique ``SOURCED_SILVER`` days into live silver, and revise what derives from it.
 
     A day that is stored already is replaced whole, nulls included, where ``replaces`` holds. That
-    may test the new day's ``source`` and the stored day's ``stored_source``.
+    may test the new day's ``source`` and the stored day's ``stored_source``. Days of withdrawn
+    stations are passed over. Other station-days can be ``removed`` in the same merge.
     """
     spark = days.sparkSession
-    silver = live_silver(spark, lake)
+    silver, months = live_silver(spark, lake), live_months(spark, lake)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         held = stored.select(*STATION_DAY, F.col("source").alias("stored_source"))
-        is_new = F.isnull("stored_source")
-        taken = new.join(held, list(STATION_DAY), "left").where(is_new | replaces)
+        is_new, goes = F.isnull("stored_source"), F.isnull("source")
+        taken = new.join(held, list(STATION_DAY), "left").where(is_new | goes | replaces)
         marked = taken.withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-        return silver.without(stored, taken).unionByName(marked.drop("stored_source"))
-
-    days = materialize(days.select(SOURCED_SILVER.names))
-    months = live_months(spark, lake)
-    if not months.is_loaded():
-        silver.merge(days, combine)
-        return
-    with days_in_progress(days, lake, "gold") as changed:
-        silver.merge(days, combine)
-        months.upsert(station_months(silver.read(silver.partitions_of(changed))))
-        if live_gold(spark, lake).is_loaded():
-            revised = revised_features(silver.read, months.read(), changed)
-            with cached(revised.select(SOURCED_GOLD.names)) as revised:
-                _revise_gold(revised, lake)
+        return silver.without(stored, taken).unionByName(marked.where(~goes).drop("stored_source"))
+
+    with lake.writing(spark):
+        days = admitted(days, lake).select(SOURCED_SILVER.names)
+        if removed is not None:
+            days = days.unionByName(removed.select(*STATION_DAY), allowMissingColumns=True)
+        days = materialize(days)
+        if not months.is_loaded():
+            silver.merge(days, combine)
+            return
+        with days_in_progress(days, lake, "gold") as changed:
+            silver.merge(days, combine)
+            _count_months_again(changed, lake)
+            if live_gold(spark, lake).is_loaded():
+                revised = revised_features(silver.read_around, months.read(), changed)
+                # A removed day comes out of this join without values, and so leaves gold too.
+                revised = revised.join(changed, list(STATION_DAY), "full")
+                with cached(revised.select(SOURCED_GOLD.names)) as revised:
+                    _revise_gold(revised, lake)
+
+
+def remove_days(days: DataFrame, lake: Lake) -> None:
+    """Delete station-days from live silver. The days around them then follow each other in gold."""
+    change_silver(small_frame(days.sparkSession, [], SOURCED_SILVER), lake, F.lit(False), days)
+
+
+def _count_months_again(changed: DataFrame, lake: Lake) -> None:
+    spark = changed.sparkSession
+    due = changed.select("station_id", F.trunc("date", "month").alias("date")).distinct()
+    counted = station_months(live_silver(spark, lake).read_around(changed))
+    live_months(spark, lake).upsert_or_delete(
+        due.join(counted, list(STATION_DAY), "left"), F.isnotnull("days")
+    )
 
 
 def _revise_gold(revised: DataFrame, lake: Lake) -> None:
@@ -152,16 +212,14 @@ def _revise_gold(revised: DataFrame, lake: Lake) -> None:
     spark = revised.sparkSession
     gold, latest = live_gold(spark, lake), live_latest(spark, lake)
 
-    def replace_rows(stored: DataFrame, revised: DataFrame) -> DataFrame:
-        return gold.without(stored, revised).unionByName(revised.where(is_complete()))
-
-    def replace_latest(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    def replace_latest(stored: DataFrame, stations: DataFrame) -> DataFrame:
         # Only a station whose latest row has left gold needs its earlier months.
         lost = stored.join(revised.where(~is_complete()), list(STATION_DAY), "left_semi")
         held = live_months(spark, lake).read().join(lost, "station_id", "left_semi")
-        earlier = gold.read(gold.partitions_of(held)).join(lost, "station_id", "left_semi")
-        return latest_observation(replace_rows(stored, revised).unionByName(earlier))
+        earlier = gold.read_around(held).join(lost, "station_id", "left_semi")
+        rows = gold.without(stored, revised), revised.where(is_complete()), earlier
+        return latest_observation(union_all(rows))
 
-    gold.merge(revised, replace_rows)
+    gold.upsert_or_delete(revised, is_complete())
     if latest.is_loaded():
-        latest.merge(revised, replace_latest)
+        latest.merge(revised.select("station_id").distinct(), replace_latest)

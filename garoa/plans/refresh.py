@@ -14,41 +14,72 @@ from garoa.operators.stations import with_station_attributes
 from garoa.plans import live
 from garoa.plans.ingestion import download_weather, ingest_api_delivery
 from garoa.plans.lake import Lake, origin_columns
-from garoa.schemas import API_REQUESTS, SILVER, STATION_DAY, STATION_TIME
+from garoa.schemas import API_REQUESTS, GOLD, ORIGIN, SILVER, STATION_DAY, STATION_TIME
 from garoa.session import cached, materialize
 from garoa.sources import storage
 from garoa.sources.keyed_table import KeyedTable
 from garoa.sources.weather_api import ANSWER_VERSION
 
 
-def seed_silver(history: DataFrame, lake: Lake) -> None:
+def seed_silver(history: DataFrame, lake: Lake, *, whole: bool = False) -> None:
     """Start live silver from a silver history or, if it has been started, merge the history in.
 
-    New days are added and changed ones replaced, but never a day that a station's feed made.
+    New days are added and changed ones replaced, but never a day that a station's feed made. If
+    this is the ``whole`` history, the days of an earlier one that it lacks are removed.
     """
     spark = history.sparkSession
-    silver = live.live_silver(spark, lake)
+    silver, altitudes = live.live_silver(spark, lake), live.live_altitudes(spark, lake)
     order = ["date", *origin_columns(history)]
-    altitudes = history.select("station_id", *order, "altitude")
-    latest = last_per_key(altitudes, ["station_id"], order).drop(*order[1:])
-    live.live_altitudes(spark, lake).upsert_newest(latest, ["date"])
-
+    heights = history.select("station_id", *order, "altitude")
+    latest = last_per_key(heights, ["station_id"], order).drop(*order[1:])
     days = newest_days(history, order).select(*SILVER.names, F.lit(live.HISTORY).alias("source"))
-    if silver.is_loaded() or live.live_months(spark, lake).is_loaded():
-        from_feed = F.col("stored_source").isin("station", "mixed")
-        live.change_silver(days, lake, replaces=~from_feed)
-    else:
-        silver.load(days.withColumn("action", F.lit("kept")))
+    with lake.writing(spark):
+        if whole:
+            known = latest.join(altitudes.read().select("station_id"), "station_id", "full")
+            altitudes.upsert_or_delete(known, F.isnotnull("date"))
+        else:
+            altitudes.upsert_newest(latest, ["date"])
+
+        if silver.is_loaded() or live.live_months(spark, lake).is_loaded():
+            stored = silver.read().where(F.col("source") == live.HISTORY).select(days.columns)
+            removed = silver.without(stored, history) if whole else None
+            from_feed = F.col("stored_source").isin("station", "mixed")
+            live.change_silver(days.exceptAll(stored), lake, ~from_feed, removed)
+        else:
+            silver.load(live.admitted(days, lake).withColumn("action", F.lit("kept")), history)
 
 
 def follow_built_silver(spark: SparkSession, lake: Lake) -> None:
-    """:func:`seed_silver` with the lake's built silver, once each time that has been rebuilt."""
-    if not storage.exists(spark, lake.silver.parquet):
-        return
-    notes, built = lake.live("followed"), {"version": lake.silver.version(spark)}
-    if storage.newest_note(spark, notes) != built:
-        seed_silver(lake.silver.read(spark), lake)
-        storage.publish_note(spark, notes, built)
+    """Make the lake's built silver the live tables' whole history, once each time it is rebuilt."""
+    notes = lake.live("followed")
+
+    def is_behind() -> bool:
+        return storage.newest_note(spark, notes) != {"version": lake.silver.version(spark)}
+
+    if storage.exists(spark, lake.silver.parquet) and is_behind():
+        with lake.writing(spark):
+            if is_behind():
+                seed_silver(lake.silver.read(spark), lake, whole=True)
+                storage.publish_note(spark, notes, {"version": lake.silver.version(spark)})
+
+
+def follow_rebuild(spark: SparkSession, lake: Lake) -> None:
+    """:func:`follow_built_silver`, but only in a lake that has live tables already."""
+    if live.live_silver(spark, lake).is_loaded():
+        follow_built_silver(spark, lake)
+
+
+def lake_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The one gold that all readers of a lake should use.
+
+    That is live gold once the lake has live tables, and else the built one: its Parquet, or
+    failing that its CSV.
+    """
+    if live.live_silver(spark, lake).is_loaded():
+        return live.current_gold(spark, lake).drop("source")
+    if storage.exists(spark, lake.gold.parquet):
+        return lake.gold.read(spark)
+    return lake.gold.read_with_fallback(spark, GOLD, optional=ORIGIN)[0]
 
 
 def days_of(hours: DataFrame) -> DataFrame:
@@ -57,9 +88,9 @@ def days_of(hours: DataFrame) -> DataFrame:
 
 
 def hours_of_days(hours: KeyedTable, touched: DataFrame) -> DataFrame:
-    """At least the stored hours of some station-days, from only those dates' partitions."""
-    dates = hours.partitions_of(touched.select(F.col("date").alias("ts")))
-    return prefiltered(with_date(hours.read(dates)), touched, STATION_DAY).drop("date")
+    """At least the stored hours of some station-days, from only the buckets that hold them."""
+    around = hours.read_around(touched.selectExpr("station_id", "date AS ts"))
+    return prefiltered(with_date(around), touched, STATION_DAY).drop("date")
 
 
 def rolled_up_again(hours: KeyedTable, touched: DataFrame) -> DataFrame:
@@ -93,7 +124,7 @@ def fold_hours(
         arrivals.append((api, api_hours, ANSWER_VERSION))
     if not arrivals:
         return
-    with ExitStack() as stack:
+    with lake.writing(spark), ExitStack() as stack:
         touched = union_all(days_of(stack.enter_context(cached(rows))) for _, rows, _ in arrivals)
         touched = stack.enter_context(live.days_in_progress(touched, lake, "silver"))
         for table, rows, version in arrivals:
@@ -126,8 +157,9 @@ def refresh_with_api(
 
     The lake may be empty, so the API alone is enough to train and to forecast.
     """
-    fold_hours(catalog, lake, feed, ingest_api_delivery(responses, lake), known_altitudes=True)
-    return live.current_gold(catalog.sparkSession, lake)
+    with lake.writing(catalog.sparkSession):
+        fold_hours(catalog, lake, feed, ingest_api_delivery(responses, lake), known_altitudes=True)
+        return live.current_gold(catalog.sparkSession, lake)
 
 
 def complete_from_api(

@@ -1,14 +1,16 @@
-"""Upserts into partitioned Parquet.
+"""Upserts and deletes in Parquet that is partitioned by period and, within that, by station.
 
-A merge rewrites only the partitions that its rows fall in, and writes them once. Each partition has
-two slots: the merge overwrites the spare one, and then publishes a note that says which slot of
-each partition is current. So a stop at any point loses nothing, and the table takes at most twice
-its size. A table may have one writer at a time.
+A partition is cut into as many buckets of stations as keep each to about a given size. A merge
+rewrites only the buckets that its rows fall in, and writes them once. Each bucket has two slots:
+the merge overwrites the spare one, and then publishes a note that says which slots are current. So
+a stop at any point loses nothing, and the table takes at most twice its size.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from itertools import chain
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,13 @@ from pyspark.sql.types import StructType
 from garoa.schemas import INT, TEXT, schema_of
 from garoa.session import cached, small_frame
 from garoa.sources import storage
+from garoa.sources.lease import LeaseError, confirm_leases
+
+BUCKET_BYTES = 32 << 20
+# A partition has a power of two of buckets, up to this. It bounds what the driver keeps of each.
+MAX_BUCKETS = 4096
+
+_EMPTY = "-"
 
 
 @dataclass(frozen=True)
@@ -37,49 +46,68 @@ BY_YEAR = Partitioning("year", "string(year(date))")
 BY_STATION_HASH = Partitioning("bucket", "string(pmod(xxhash64(station_id), 16))")
 
 
+class _Partition(NamedTuple):
+    """The current slot of each bucket, as one character, and the bytes in all of these."""
+
+    slots: str = _EMPTY
+    size: int = 0
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key. It reads as empty until something is written."""
+    """A stored table with one row per key, of which ``station_id`` is a part.
+
+    It reads as empty until something is written. Writers take turns under a ``writer_lease``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
     partitioning: Partitioning
+    bucket_bytes: int = BUCKET_BYTES
 
     def is_loaded(self) -> bool:
         """Whether a load or a merge has run to its end."""
-        return storage.newest_note(self.spark, self._notes) is not None
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that every load and merge raises."""
+        return storage.note_count(self.spark, self._notes)
+
+    def load(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Make ``rows`` the first content of the table.
 
-    def load(self, rows: DataFrame) -> None:
-        """Make ``rows`` the first content of the table."""
+        They are counted first, unless a cheaper table is ``sized_like`` them in each partition.
+        """
         if self.is_loaded():
             raise FileExistsError(f"the table at {self.path} is loaded already")
-        self._write(rows, F.lit(0), "static")
-        first_slot, prefix = f"{self._data}/slot=0", f"{self.partitioning.name}="
-        names = storage.child_names(self.spark, first_slot)
-        slots = {name.removeprefix(prefix): 0 for name in names if name.startswith(prefix)}
-        storage.publish_note(self.spark, self._notes, slots)
+        sized_like = rows if sized_like is None else sized_like
+        counts = sized_like.groupBy(self.partitioning.value).count().collect()
+        buckets = {name: self._buckets_for(_Partition(), count) for name, count in counts}
+        self._write(rows, buckets, [], "static")
+        layout = {}
+        for name, count in buckets.items():
+            sizes = [sum(self._files(name, bucket, "0").values()) for bucket in range(count)]
+            slots = "".join("0" if size else _EMPTY for size in sizes)
+            layout[name] = _Partition(slots, sum(sizes))
+        self._publish(layout, after=0)
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
-        return sorted(self._slots())
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in. The calendar bounds how many there can be."""
-        return sorted(row[0] for row in rows.select(self.partitioning.value).distinct().collect())
+        return sorted(self._layout()[1])
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table, or only the given partitions of it. The result outlasts one more merge."""
-        slots = self._slots()
-        wanted = sorted(slots if partitions is None else slots.keys() & set(partitions))
-        if not wanted:
-            return small_frame(self.spark, [], self.schema)
-        # Naming the folders spares Spark from listing the files of all the other partitions.
-        schema = schema_of(self.schema, slot=INT, **{self.partitioning.name: TEXT})
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        folders = (self._folder(partition, slots[partition]) for partition in wanted)
-        return reader.parquet(*folders).select(self.schema.names)
+        _, layout = self._layout()
+        wanted = layout if partitions is None else layout.keys() & set(partitions)
+        return self._read(layout, {name: range(len(layout[name].slots)) for name in wanted})
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The buckets that ``rows`` fall in: at least their stations' rows in their partitions."""
+        _, layout = self._layout()
+        touched = self._touched(rows) if layout else []
+        return self._read(layout, {name: hashes for name, _, hashes in touched})
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert ``changes``, one row per key, replacing whole any stored row with that key."""
@@ -96,6 +124,14 @@ class KeyedTable:
 
         self.merge(changes, combine)
 
+    def upsert_or_delete(self, changes: DataFrame, kept: Column) -> None:
+        """:meth:`upsert` the ``changes`` that are ``kept``, and delete the keys of the others."""
+        self.merge(changes, lambda old, new: self.without(old, new).unionByName(new.where(kept)))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take out the rows with these keys. A key that is not stored is passed over."""
+        self.merge(keys, self.without)
+
     def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not among the ``others``."""
         return rows.join(others.select(*self.keys), list(self.keys), "left_anti")
@@ -103,22 +139,40 @@ class KeyedTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that ``changes`` touches by ``combine(their rows, changes)``."""
+        """Replace the buckets that ``changes`` touches by ``combine(their rows, changes)``.
+
+        A partition that outgrows its buckets is rewritten whole, into at least twice as many.
+        """
+        version, layout = self._layout()
+        slots, spare = {}, {}
         with cached(changes):
-            partitions, slots = self.partitions_of(changes), self._slots()
-            if not partitions:
+            for name, count, hashes in self._touched(changes):
+                before = layout.setdefault(name, _Partition())
+                buckets = self._buckets_for(before, count)
+                slots[name] = list(before.slots.ljust(buckets, _EMPTY))
+                grows = buckets > len(before.slots)
+                due = range(buckets) if grows else {number % buckets for number in hashes}
+                spare[name] = {bucket: "1" if slots[name][bucket] == "0" else "0" for bucket in due}
+            if not spare:
                 return
-            spare = {partition: 1 - slots.get(partition, 1) for partition in partitions}
-            left_over = {partition: self._files(partition, spare[partition]) for partition in spare}
-            in_second = F.col(self.partitioning.name).isin([p for p in spare if spare[p]])
-            self._write(combine(self.read(partitions), changes), in_second.cast("int"), "dynamic")
-        for partition, slot in spare.items():
-            # A dynamic overwrite passes over a partition that no longer has any row.
-            if self._files(partition, slot) == left_over[partition]:
-                slots.pop(partition, None)
+            places = [(name, *each) for name in spare for each in spare[name].items()]
+            left_over = [self._files(*place) for place in places]
+            merged = combine(self._read(layout, spare), changes)
+            if self.version() != version:
+                raise LeaseError(f"another writer has changed the table at {self.path}")
+            in_second = [_cell(name, bucket) for name, bucket, slot in places if slot == "1"]
+            self._write(merged, {name: len(slots[name]) for name in slots}, in_second, "dynamic")
+
+        sizes = {name: layout[name].size for name in slots}
+        for (name, bucket, slot), unwritten in zip(places, left_over):
+            sizes[name] -= sum(self._files(name, bucket, slots[name][bucket]).values())
+            # A dynamic overwrite passes over a bucket that no longer has any row.
+            if (files := self._files(name, bucket, slot)) == unwritten:
+                slots[name][bucket] = _EMPTY
             else:
-                slots[partition] = slot
-        storage.publish_note(self.spark, self._notes, slots)
+                slots[name][bucket], sizes[name] = slot, sizes[name] + sum(files.values())
+        layout |= {name: _Partition("".join(slots[name]), sizes[name]) for name in slots}
+        self._publish(layout, after=version)
 
     @property
     def _notes(self) -> str:
@@ -129,23 +183,77 @@ class KeyedTable:
         # The underscore hides it from a plain read of the folder, which would see both slots.
         return f"{self.path}/_slots"
 
-    def _slots(self) -> dict[str, int]:
-        return storage.newest_note(self.spark, self._notes) or {}
+    def _layout(self) -> tuple[int, dict[str, _Partition]]:
+        version, note = storage.numbered_note(self.spark, self._notes)
+
+        def partition(name: str, entry: list | int) -> _Partition:
+            # Tables from before there were buckets note only a slot.
+            if isinstance(entry, int):
+                entry = str(entry), sum(self._files(name, 0, str(entry)).values())
+            return _Partition(*entry)
+
+        return version, {name: partition(name, entry) for name, entry in (note or {}).items()}
+
+    def _publish(self, layout: Mapping[str, _Partition], after: int) -> None:
+        confirm_leases()
+        filled = {name: each for name, each in layout.items() if each.slots.strip(_EMPTY)}
+        storage.publish_note(self.spark, self._notes, filled, after)
+
+    def _touched(self, rows: DataFrame) -> list[tuple[str, int, list[int]]]:
+        """Each partition of ``rows``, their count and their hashes. The calendar bounds these."""
+        hashes = F.collect_set(F.pmod(F.hash("station_id"), F.lit(MAX_BUCKETS)))
+        return rows.groupBy(self.partitioning.value).agg(F.count("*"), hashes).collect()
+
+    def _buckets_for(self, stored: _Partition, changes: int) -> int:
+        """Changes may replace or delete rows, so their size is not added to the stored one."""
+        needed = max(stored.size, changes * 8 * len(self.schema)) / self.bucket_bytes
+        return min(1 << math.ceil(math.log2(max(needed, len(stored.slots)))), MAX_BUCKETS)
 
-    def _folder(self, partition: str, slot: int) -> str:
-        return f"{self._data}/slot={slot}/{self.partitioning.name}={partition}"
+    def _folder(self, partition: str, bucket: int, slot: str) -> str:
+        return f"{self._data}/slot={slot}/{self.partitioning.name}={_cell(partition, bucket)}"
 
-    def _files(self, partition: str, slot: int) -> set[str]:
-        return set(storage.child_names(self.spark, self._folder(partition, slot)))
+    def _files(self, partition: str, bucket: int, slot: str) -> dict[str, int]:
+        if slot == _EMPTY:
+            return {}
+        return storage.file_sizes(self.spark, self._folder(partition, bucket, slot))
 
-    def _write(self, rows: DataFrame, slot: Column, scope: Literal["static", "dynamic"]) -> None:
-        # Rebalancing gives a small partition one file and shares a large one among many tasks.
-        name = self.partitioning.name
+    def _read(
+        self, layout: Mapping[str, _Partition], hashes: Mapping[str, Iterable[int]]
+    ) -> DataFrame:
+        folders = set()
+        for name in layout.keys() & hashes.keys():
+            slots = layout[name].slots
+            buckets = (number % len(slots) for number in hashes[name])
+            folders |= {self._folder(name, at, slots[at]) for at in buckets if slots[at] != _EMPTY}
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        # Naming the folders spares Spark from listing the files of all the others.
+        schema = schema_of(self.schema, slot=INT, **{self.partitioning.name: TEXT})
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*sorted(folders)).select(self.schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        buckets: Mapping[str, int],
+        in_second_slot: list[str],
+        scope: Literal["static", "dynamic"],
+    ) -> None:
+        confirm_leases()
+        name, cell = self.partitioning.name, F.expr(self.partitioning.expression)
+        if several := [entry for entry in buckets.items() if entry[1] > 1]:
+            count = F.try_element_at(F.create_map(*map(F.lit, chain(*several))), cell)
+            cell = F.concat_ws("_", cell, F.nullifzero(F.pmod(F.hash("station_id"), count)))
+        # Rebalancing gives a small bucket one file and shares a large station's among many tasks.
         placed = (
-            rows.select(*self.schema.names, self.partitioning.value)
+            rows.select(*self.schema.names, cell.alias(name))
             .hint("rebalance", name)
-            .withColumn("slot", slot)
+            .withColumn("slot", F.col(name).isin(in_second_slot).cast("int"))
             .sortWithinPartitions("slot", name, *self.keys)
         )
         writer = placed.write.option("partitionOverwriteMode", scope)
         writer.parquet(self._data, mode="overwrite", partitionBy=["slot", name])
+
+
+def _cell(partition: str, bucket: int) -> str:
+    return f"{partition}_{bucket}" if bucket else partition

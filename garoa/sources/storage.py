@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark is configured for: local, HDFS or S3."""
 
 import json
+import os
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -38,12 +39,12 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder. An absent folder has none."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names directly inside a folder, with their bytes. An absent folder has none."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+        return {}
+    return {status.getPath().getName(): status.getLen() for status in system.listStatus(location)}
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -60,30 +61,55 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def publish_note(spark: SparkSession, folder: str, note: dict) -> None:
+def publish_note(spark: SparkSession, folder: str, note: dict, after: int | None = None) -> None:
     """Make ``note`` the newest in a folder of numbered JSON notes, whole or not at all.
 
-    It is written under a passing name and then renamed, and no earlier note is touched.
+    It is written under a passing name and then renamed, and no earlier note is touched. Of several
+    that are to come ``after`` the same number, one does, and the others raise ``FileExistsError``.
+    That holds where a rename is atomic, as on HDFS and on disks; object stores only check first.
     """
+    number = 1 + (note_count(spark, folder) if after is None else after)
     draft = f"{folder}/draft-{uuid.uuid4().hex}"
-    write_text(spark, draft, json.dumps(note, indent=2))
+    write_text(spark, draft, json.dumps(note))
     system, source = _locate(spark, draft)
-    _, target = _locate(spark, _note_path(folder, _note_count(spark, folder) + 1))
-    if not system.rename(source, target):
-        raise OSError(f"cannot publish a note in {folder}")
+    _, target = _locate(spark, _note_path(folder, number))
+    try:
+        if system.getUri().getScheme() == "file":
+            ends = (system.makeQualified(end).toUri().getPath() for end in (source, target))
+            if _linked(*ends):
+                return
+        if system.exists(target) or not system.rename(source, target):
+            failure = FileExistsError if system.exists(target) else OSError
+            raise failure(f"cannot publish note {number} in {folder}")
+    finally:
+        system.delete(source, False)
+
+
+def _linked(source: str, target: str) -> bool:
+    """On a disk a rename would replace a rival's note, but a hard link, if it has any, fails."""
+    try:
+        os.link(source, target)
+    except OSError:
+        return False
+    return True
 
 
 def newest_note(spark: SparkSession, folder: str) -> dict | None:
     """What :func:`publish_note` last published in a folder, if anything."""
-    count = _note_count(spark, folder)
-    return json.loads(read_text(spark, _note_path(folder, count))) if count else None
+    return numbered_note(spark, folder)[1]
+
+
+def numbered_note(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
+    """The number of the :func:`newest_note`, which is 0 if there is none, and that note."""
+    count = note_count(spark, folder)
+    return count, json.loads(read_text(spark, _note_path(folder, count))) if count else None
 
 
 def _note_path(folder: str, number: int) -> str:
     return f"{folder}/{number:010d}.json"
 
 
-def _note_count(spark: SparkSession, folder: str) -> int:
+def note_count(spark: SparkSession, folder: str) -> int:
     """Notes are numbered without gaps, so a few probes find the last without listing them all."""
 
     def is_free(number: int) -> bool:

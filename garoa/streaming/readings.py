@@ -8,7 +8,7 @@ from garoa.operators.daily import TOTALS, combined_totals, daily_measures, daily
 from garoa.operators.quality import station_status
 from garoa.operators.readings import READING_VERSION, current_readings, with_date
 from garoa.plans.lake import Lake
-from garoa.plans.live import current_gold, live_readings
+from garoa.plans.live import current_gold, live_readings, live_table
 from garoa.plans.refresh import fold_hours
 from garoa.schemas import (
     BOOLEAN,
@@ -36,12 +36,12 @@ _STATUS = schema_of(
 
 def running_days(spark: SparkSession, lake: Lake) -> KeyedTable:
     """Each station-day's measures so far, with the totals behind them and the last batch added."""
-    return KeyedTable(spark, lake.live("running_days"), _RUNNING_DAYS, STATION_DAY, BY_MONTH)
+    return live_table(spark, lake, "running_days", _RUNNING_DAYS, STATION_DAY, BY_MONTH)
 
 
 def status_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """Each station's running share of missing data and its latest reports."""
-    return KeyedTable(spark, lake.live("station_status"), _STATUS, ["station_id"], BY_STATION_HASH)
+    return live_table(spark, lake, "station_status", _STATUS, ["station_id"], BY_STATION_HASH)
 
 
 def start_reading_upserts(spark: SparkSession, feed: Inbox, lake: Lake) -> StreamingQuery:
@@ -49,7 +49,8 @@ def start_reading_upserts(spark: SparkSession, feed: Inbox, lake: Lake) -> Strea
     table = live_readings(spark, lake)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert_newest(current_readings(batch), READING_VERSION)
+        with lake.writing(spark):
+            table.upsert_newest(current_readings(batch), READING_VERSION)
 
     return feed.start(feed.rows(spark, READINGS), upsert, lake.checkpoint("hourly_readings"))
 
@@ -79,7 +80,8 @@ def start_daily_rollup(spark: SparkSession, feed: Inbox, lake: Lake) -> Streamin
     table = running_days(spark, lake)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        add_to_running_days(table, batch, batch_id)
+        with lake.writing(spark, "running_days"):
+            add_to_running_days(table, batch, batch_id)
 
     return feed.start(feed.rows(spark, READINGS), add, lake.checkpoint("running_days"))
 
@@ -89,7 +91,8 @@ def start_station_status(spark: SparkSession, feed: Inbox, lake: Lake) -> Stream
     table = status_table(spark, lake)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed)
+        with lake.writing(spark, "station_status"):
+            table.upsert(changed)
 
     status = station_status(feed.rows(spark, READINGS))
     return feed.start(status, upsert, lake.checkpoint("station_status"), output_mode="update")

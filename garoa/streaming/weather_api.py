@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from garoa.plans.lake import Lake
-from garoa.plans.live import live_api_hours
+from garoa.plans.live import live_api_hours, live_table
 from garoa.plans.refresh import days_of, rolled_up_again
 from garoa.schemas import (
     API_RESPONSES,
@@ -26,7 +26,7 @@ _DAYS = schema_of(schema_of(station_id=TEXT, date=DATE, hour_count=LONG), double
 
 def api_days(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The daily measures of the newest API answers for each station and hour."""
-    return KeyedTable(spark, lake.live("api_days"), _DAYS, STATION_DAY, BY_MONTH)
+    return live_table(spark, lake, "api_days", _DAYS, STATION_DAY, BY_MONTH)
 
 
 def start_api_refresh(spark: SparkSession, responses: Inbox, lake: Lake) -> StreamingQuery:
@@ -37,7 +37,7 @@ def start_api_refresh(spark: SparkSession, responses: Inbox, lake: Lake) -> Stre
         with cached(weather_api.parse_responses(batch)) as parsed:
             unusable = weather_api.unusable_responses(parsed)
             lake.list_rejected("arriving_responses", unusable, batch_id)
-            with cached(weather_api.station_hours(parsed)) as arrivals:
+            with lake.writing(spark), cached(weather_api.station_hours(parsed)) as arrivals:
                 hours.upsert_newest(arrivals, weather_api.ANSWER_VERSION)
                 days.upsert(rolled_up_again(hours, days_of(arrivals)))
 

@@ -142,11 +142,11 @@ def revise(silver, changed):
     """The revised rows, and the months that were read for them."""
     read = []
 
-    def read_months(months):
-        read.extend(months)
-        return silver.where(F.date_format("date", "yyyy-MM").isin(months))
+    def read_around(needed):
+        read.extend(sorted({f"{month:%Y-%m}" for (month,) in tuples(needed, "date")}))
+        return silver.where(F.date_format("date", "yyyy-MM").isin(read))
 
-    return revised_features(read_months, station_months(silver), changed), read
+    return revised_features(read_around, station_months(silver), changed), read
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -156,14 +156,16 @@ def test_revised_features_bring_old_ones_up_to_a_full_recompute(spark, seed):
     changed = {f"S{size}": 1 + size % 2 for size in range(3, 260, 3)}
     changes = messy_silver_rows(seed + 100, changed, span=300)
     after = before | {(row["station_id"], row["date"]): row for row in changes}
+    removed = {key: after.pop(key) for key in sorted(after)[seed::97] + sorted(after)[-40:]}
 
     def by_day(featured):
         gold = records(featured.select(GOLD.names))
         return {(row["station_id"], row["date"]): row for row in gold}
 
     old, new = (history(spark, days.values()) for days in (before, after))
-    revised, _ = revise(new, history(spark, changes))
-    assert by_day(add_features(old)) | by_day(revised) == by_day(add_features(new))
+    revised, _ = revise(new, history(spark, [*changes, *removed.values()]))
+    staying = {key: row for key, row in by_day(add_features(old)).items() if key not in removed}
+    assert staying | by_day(revised) == by_day(add_features(new))
 
 
 @pytest.mark.parametrize(
@@ -177,3 +179,10 @@ def test_other_months_are_read_only_as_far_as_a_dry_spell_reaches(spark, rain, c
     assert read == [f"2026-{month:02d}" for month in months]
     assert tuples(revised, "date", "dry_days")[0] == (day(changed - 1), changed - 1 - rain[0])
     assert revise(silver, history(spark, []))[0].isEmpty()
+
+
+def test_the_months_between_an_old_and_a_new_change_are_not_read(spark):
+    days = range(1, 366)
+    silver = history(spark, silver_rows(days, precip_mm=[9.0 * (n % 10 == 0) for n in days]))
+    _, read = revise(silver, history(spark, silver_rows([45, 365])))
+    assert read == [f"2026-{month:02d}" for month in (1, 2, 3, 11, 12)]

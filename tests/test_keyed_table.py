@@ -1,5 +1,6 @@
 """Upserts into partitioned Parquet, also when they are interrupted."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from garoa.schemas import DATE, INT, STATION_DAY, TEXT, schema_of
 from garoa.session import small_frame
 from garoa.sources import storage
 from garoa.sources.keyed_table import BY_MONTH, KeyedTable
+from garoa.sources.lease import LeaseError
 from tests.builders import day
 from tests.compare import tuples
 
@@ -48,6 +50,51 @@ def test_merges_keep_at_most_two_copies_and_a_plain_read_cannot_mix_them(spark,
         spark.read.parquet(table.path)
 
 
+def test_a_large_partition_has_buckets_of_which_a_change_rewrites_one(table, tmp_path):
+    rows = [(f"S{station}", day(number), 1) for station in range(300) for number in (1, 40)]
+    large = replace(table, path=str(tmp_path / "large"), bucket_bytes=2_000)
+    large.load(changes(large, *rows))
+    before = set(large.read().inputFiles())
+    assert len(before) == 8
+
+    large.upsert(changes(large, ("S7", day(1), 2)))
+    large.delete(changes(large, ("S7", day(2), 0)))
+    assert len(before - set(large.read().inputFiles())) == 1
+    assert set(tuples(large.read())) ^ set(rows) == {("S7", day(1), 1), ("S7", day(1), 2)}
+    around = large.read_around(changes(large, ("S7", day(9), 0), ("S7", day(400), 0)))
+    assert len(around.inputFiles()) == 1 and ("S7", day(1), 2) in tuples(around)
+
+
+def test_a_partition_that_grows_gets_more_buckets_even_if_stopped(table, stop_in_next_text_write):
+    table = replace(table, bucket_bytes=2_000)
+    more = [(f"S{station}", day(1), 1) for station in range(250)]
+    with stop_in_next_text_write():
+        table.upsert(changes(table, *more))
+    assert tuples(table.read()) == STORED
+    table.upsert(changes(table, *more))
+    assert tuples(table.read()) == sorted(STORED + more)
+    assert [len(table.read([month]).inputFiles()) for month in table.partitions()] == [4, 1]
+
+    table.delete(changes(table, *more))
+    assert tuples(table.read()) == STORED
+
+
+def test_a_table_from_before_there_were_buckets_is_read_and_merged(table):
+    storage.publish_note(table.spark, f"{table.path}/_current", {"2026-01": 0, "2026-02": 0})
+    table.upsert(changes(table, ("A", day(40), 6)))
+    assert tuples(table.read()) == [*STORED[:2], ("A", day(40), 6)]
+
+
+def test_a_merge_never_undoes_one_that_overtook_it(table):
+    def overtaken(stored, new):
+        table.upsert(changes(table, ("A", day(2), 6)))
+        return new
+
+    with pytest.raises(LeaseError, match="another writer"):
+        table.merge(changes(table, ("A", day(1), 9)), overtaken)
+    assert tuples(table.read()) == [STORED[0], ("A", day(2), 6), STORED[2]]
+
+
 def test_an_older_version_never_replaces_a_newer_one(table):
     arrivals = changes(table, ("A", day(1), 4), ("A", day(2), 6), ("A", day(3), 1))
     table.upsert_newest(arrivals, ["version"])

@@ -1,13 +1,15 @@
 """The live tables under new hours, API answers, rebuilt histories and backfills."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import DataFrameReader
 
 from garoa.models.bundle import save_bundle
 from garoa.plans import forecasting, live, refresh
 from garoa.plans.backfill import backfill_history
 from garoa.schemas import ARCHIVES
 from garoa.session import small_frame
-from garoa.sources.keyed_table import KeyedTable
 from tests import by_hand
 from tests.builders import (
     api_body,
@@ -56,18 +58,35 @@ def test_merging_a_feed_replaces_days_whole_and_is_repeatable(spark, lake):
 def test_a_new_station_reads_no_old_month(spark, lake, monkeypatch):
     refresh.seed_silver(history(spark, silver_rows(range(1, 100))), lake)
     live.current_latest(spark, lake)
-    read, asked = KeyedTable.read, set()
+    read, asked = DataFrameReader.parquet, set()
 
-    def spy(table, partitions=None):
-        if table.partitioning.name == "month":
-            asked.update(table.partitions() if partitions is None else partitions)
-        return read(table, partitions)
+    def spy(reader, *folders):
+        asked.update(folder.partition("month=")[2] for folder in folders if "month=" in folder)
+        return read(reader, *folders)
 
-    monkeypatch.setattr(KeyedTable, "read", spy)
+    monkeypatch.setattr(DataFrameReader, "parquet", spy)
     refresh.fold_hours(catalog(spark), lake, feed(spark, [reading(1, at(99), "T002")]))
     assert asked == {"2026-04"}
 
 
+def test_a_late_and_a_new_reading_rewrite_one_bucket_of_the_months_they_reach(spark, lake):
+    lake, days = replace(lake, bucket_bytes=48_000), range(1, 213)
+    rain = [9.0 * (number % 10 == 0) for number in days]
+    rows = [silver_rows(days, station_id=f"T{code:03d}", precip_mm=rain) for code in range(20)]
+    refresh.seed_silver(history(spark, sum(rows, [])), lake)
+    live.current_gold(spark, lake)
+    tables = live.live_silver(spark, lake), live.live_gold(spark, lake)
+    before = [set(table.read().inputFiles()) for table in tables]
+    assert [len(files) for files in before] == [7 * 2, 7 * 4]
+
+    late_and_new = [reading(1, at(45), precip=3.0), reading(2, at(212))]
+    refresh.fold_hours(catalog(spark), lake, feed(spark, late_and_new))
+    replaced = [files - set(table.read().inputFiles()) for files, table in zip(before, tables)]
+    months = [sorted(int(name.split("month=2026-")[1][:2]) for name in each) for each in replaced]
+    assert months == [[2, 7], [2, 3, 7]]
+    assert_gold_follows_silver(spark, lake)
+
+
 def test_daily_runs_add_up_a_day_that_comes_in_parts(spark, lake, small_forest):
     save_bundle(spark, small_forest, lake.bundle)
     days = silver_rows(range(24, 32)) + silver_rows(range(24, 33), station_id="T002")
