@@ -23,7 +23,7 @@ _CANDIDATES = schema_of(_VERSION, live.SOURCED_SILVER)
 def backfill_history(
     catalog: DataFrame,
     lake: Lake,
-    archives: DataFrame | None = None,
+    archives: DataFrame | str | None = None,
     files: DataFrame | None = None,
     exports: DataFrame | None = None,
 ) -> DataFrame:

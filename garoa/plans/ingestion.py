@@ -1,7 +1,7 @@
 """Jobs that take in outside data. Each lists what it could not use and goes on."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +10,44 @@ from garoa.operators.stations import DECLARED_COLUMNS
 from garoa.plans.lake import Lake
 from garoa.schemas import API_REQUESTS, API_RESPONSES, TEXT_FILES
 from garoa.session import cached, materialize, small_frame
+from garoa.sources import archive_ranges, bronze, crop_files, station_files, weather_api
 from garoa.sources import archives as zips
-from garoa.sources import crop_files, station_files, weather_api
-from garoa.sources.bronze import append_to_bronze, archives_to_open, read_bronze, receipts
-from garoa.sources.raw_files import read_files
-from garoa.sources.storage import exists, first_existing
+from garoa.sources.backoff import Backoff
+from garoa.sources.raw_files import is_table, read_files
+from garoa.sources.storage import exists, first_existing, require_path
 
 
-def ingest_archives(archives: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
-    """Add the catalog stations' files from ZIP archives to bronze, and return all of bronze."""
-    spark, pending = archives.sparkSession, archives_to_open(archives, catalog, lake.bronze)
-    for extracted in zips.extraction_passes(pending, catalog):
-        append_to_bronze(extracted, lake.bronze)
-    lake.list_rejected("archives", zips.unreadable_archives(receipts(spark, lake.bronze)))
-    return read_bronze(spark, lake.bronze)
+def ingest_archives(
+    archives: DataFrame | str,
+    catalog: DataFrame,
+    lake: Lake,
+    range_bytes: int = archive_ranges.RANGE_BYTES,
+) -> DataFrame:
+    """Add the catalog stations' files from ZIP archives to bronze, and return all of bronze.
+
+    ``archives`` are rows of names and content, or the path of such a table, of a ZIP file or of a
+    folder of them. Files may have any size: a task reads about ``range_bytes`` of one. No file is
+    stored again in a version that bronze has as its current one.
+    """
+    spark = catalog.sparkSession
+    with lake.writing(spark):
+        for extracted in _unstored(archives, catalog, lake.bronze, range_bytes):
+            bronze.append_to_bronze(extracted, lake.bronze)
+        unreadable = zips.unreadable_archives(bronze.receipts(spark, lake.bronze))
+        lake.list_rejected("archives", unreadable)
+    return bronze.read_bronze(spark, lake.bronze)
+
+
+def _unstored(
+    archives: DataFrame | str, catalog: DataFrame, path: str, range_bytes: int
+) -> Iterable[DataFrame]:
+    if isinstance(archives, str):
+        spark = catalog.sparkSession
+        loose = not is_table(require_path(spark, archives, "input"))
+        if loose and (files := archive_ranges.archive_files(spark, archives)) is not None:
+            return [archive_ranges.unstored_files(files, catalog, path, range_bytes)]
+        archives = read_files(spark, archives, "archive_name")
+    return bronze.unstored_files(archives, catalog, path)
 
 
 def load_hourly_files(files: DataFrame, lake: Lake) -> DataFrame:
@@ -44,23 +68,26 @@ def download_weather(
     *,
     again: bool = False,
     max_calls: int = weather_api.MAX_CALLS,
+    backoff: Backoff = Backoff(),
     calls_per_commit: int = 10_000,
 ) -> DataFrame:
     """Call the weather API for each request, add the answers to the call log and return the log.
 
     Answers are committed about ``calls_per_commit`` at a time, and a request with a usable answer
     in the log is not made ``again`` unless that is asked for. So a stopped download resumes.
+    Downloads into one lake take turns, but do not hold up its other writers.
     """
     spark = requests.sparkSession
     reader = spark.read.schema(API_RESPONSES)
-    if not again and exists(spark, lake.api_calls):
-        requests = weather_api.unanswered(requests, reader.parquet(lake.api_calls))
-    requests = materialize(requests)
-    commits = max(1, math.ceil(requests.count() / calls_per_commit))
-    for number in range(commits):
-        part = requests.where(F.pmod(F.xxhash64(*API_REQUESTS.names), F.lit(commits)) == number)
-        calls = weather_api.fetch_responses(part, transport, max_calls=max_calls)
-        calls.write.parquet(lake.api_calls, mode="append")
+    with lake.writing(spark, "downloads"):
+        if not again and exists(spark, lake.api_calls):
+            requests = weather_api.unanswered(requests, reader.parquet(lake.api_calls))
+        requests = materialize(requests)
+        commits = max(1, math.ceil(requests.count() / calls_per_commit))
+        for number in range(commits):
+            part = requests.where(F.pmod(F.xxhash64(*API_REQUESTS.names), F.lit(commits)) == number)
+            log = weather_api.fetch_responses(part, transport, max_calls=max_calls, backoff=backoff)
+            log.write.parquet(lake.api_calls, mode="append")
     return reader.parquet(lake.api_calls)
 
 

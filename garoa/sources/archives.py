@@ -34,6 +34,8 @@ EXTRACTED = schema_of(
     schema_of(archive_name=TEXT, station_id=TEXT, member_name=TEXT, file_name=TEXT),
     schema_of(size_bytes=LONG, sha256=TEXT, codes=ArrayType(TEXT), error=TEXT, content=BYTES),
 )
+# What tells one stored version of a file from another.
+VERSION = ("archive_name", "station_id", "member_name", "file_name", "sha256")
 
 # So many codes and file names make a broadcast of some tens of megabytes.
 STATIONS_PER_PASS = 500_000
@@ -41,7 +43,7 @@ STATIONS_PER_PASS = 500_000
 _CODE = "_([^_]+)(?=_)"
 
 # What zipfile raises for a cut-off, corrupt, encrypted or unsupported archive.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -72,7 +74,7 @@ def unreadable_archives(listing: DataFrame) -> DataFrame:
     return listing.where(F.col("error").isNotNull()).select("archive_name", "error")
 
 
-def _candidate_codes(listing: DataFrame) -> DataFrame:
+def candidate_codes(listing: DataFrame) -> DataFrame:
     """A row per member and ``station_id`` that its name could hold between two underscores.
 
     That makes matching an equi-join instead of a substring test of every name and every station.
@@ -90,7 +92,7 @@ def file_names(catalog: DataFrame) -> DataFrame:
 def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every member with the stations it matches, and whether it would be extracted for any."""
     member = ["archive_name", "position"]
-    matches = _candidate_codes(listing).join(catalog, "station_id", "left_semi")
+    matches = candidate_codes(listing).join(catalog, "station_id", "left_semi")
     codes = matches.groupBy(member).agg(F.sort_array(F.collect_set("station_id")).alias("codes"))
     firsts = matches.groupBy("archive_name", "station_id").agg(F.min("position").alias("position"))
     chosen = firsts.select(*member, F.lit(True).alias("chosen")).distinct()
@@ -108,34 +110,43 @@ def member_inventory(listing: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def version_digest() -> Column:
+    """The ``VERSION`` of a file in 32 bytes."""
+    return F.unhex(F.sha2(F.concat_ws("\0", *VERSION), 256))
+
+
 def extraction_passes(
-    archives: DataFrame, catalog: DataFrame, stations_per_pass: int = STATIONS_PER_PASS
+    archives: DataFrame,
+    catalog: DataFrame,
+    stations_per_pass: int = STATIONS_PER_PASS,
+    held: frozenset[bytes] = frozenset(),
 ) -> Iterator[DataFrame]:
     """``EXTRACTED`` rows: each catalog station's first member in each archive, and the receipts.
 
     Tasks get the stations by broadcast. A catalog too large for that is taken in several passes,
     of which each should be stored before the next is asked for. Receipts come with the last.
+    Files whose :func:`version_digest` is among the few that are ``held`` are left out.
     """
     passes = max(1, math.ceil(catalog.count() / stations_per_pass))
     for number in range(passes):
         part = catalog.where(F.pmod(F.xxhash64("station_id"), F.lit(passes)) == number)
-        extracted = _extract(archives, dict(file_names(part).collect()))
+        extracted = _extract(archives, dict(file_names(part).collect()), held)
         yield extracted if number == passes - 1 else extracted.where(F.isnotnull("station_id"))
 
 
-def _extract(archives: DataFrame, names: dict[str, str]) -> DataFrame:
-    shared = archives.sparkSession.sparkContext.broadcast(names)
+def _extract(archives: DataFrame, names: dict[str, str], held: frozenset[bytes]) -> DataFrame:
+    shared = archives.sparkSession.sparkContext.broadcast((names, held))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for archive in _rows(batches) for row in _unpack(shared.value, **archive))
-        return _batched(rows, EXTRACTED)
+        rows = (row for archive in rows_in(batches) for row in _unpack(*shared.value, **archive))
+        return batched(rows, EXTRACTED)
 
     return archives.select("archive_name", "content").mapInArrow(extract, EXTRACTED)
 
 
 def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for archive in _rows(batches) for entry in _entries(**archive))
-    return _batched(entries, _LISTING)
+    entries = (entry for archive in rows_in(batches) for entry in _entries(**archive))
+    return batched(entries, _LISTING)
 
 
 def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
@@ -145,7 +156,8 @@ def _verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
             pass
 
 
-def _failure(archive_name: str, damage: Exception) -> dict:
+def failure(archive_name: str, damage: Exception) -> dict:
+    """The row that says why an archive is unreadable."""
     return {"archive_name": archive_name, "error": f"{type(damage).__name__}: {damage}"}
 
 
@@ -155,8 +167,8 @@ def _entries(archive_name: str, content: bytes) -> list[dict]:
             members = archive.infolist()
             for member in members:
                 _verify(archive, member)
-    except _DAMAGE as damage:
-        return [_failure(archive_name, damage)]
+    except DAMAGE as damage:
+        return [failure(archive_name, damage)]
     return [
         {
             "archive_name": archive_name,
@@ -168,7 +180,9 @@ def _entries(archive_name: str, content: bytes) -> list[dict]:
     ]
 
 
-def _unpack(names: dict[str, str], archive_name: str, content: bytes) -> Iterator[dict]:
+def _unpack(
+    names: dict[str, str], stored: frozenset[bytes], archive_name: str, content: bytes
+) -> Iterator[dict]:
     checksum = hashlib.sha256(content or b"").hexdigest()
     seen, wanted, held = set(), [], 0
     try:
@@ -181,12 +195,12 @@ def _unpack(names: dict[str, str], archive_name: str, content: bytes) -> Iterato
             keep = stations and held <= _HELD_BYTES
             data = archive.read(member) if keep else _verify(archive, member)
             wanted += [(station, member, data) for station in stations]
-    except _DAMAGE as damage:
-        yield {**_failure(archive_name, damage), "sha256": checksum}
+    except DAMAGE as damage:
+        yield {**failure(archive_name, damage), "sha256": checksum}
         return
     for station, member, data in wanted:
         data = archive.read(member) if data is None else data
-        yield {
+        file = {
             "archive_name": archive_name,
             "station_id": station,
             "member_name": member.filename,
@@ -195,17 +209,19 @@ def _unpack(names: dict[str, str], archive_name: str, content: bytes) -> Iterato
             "sha256": hashlib.sha256(data).hexdigest(),
             "content": data,
         }
+        if hashlib.sha256("\0".join(map(file.get, VERSION)).encode()).digest() not in stored:
+            yield file
     yield {"archive_name": archive_name, "sha256": checksum, "codes": sorted(seen)}
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Rows one at a time, so that only one archive's bytes are copied out of a batch at once."""
     for batch in batches:
         for index in range(batch.num_rows):
             yield batch.slice(index, 1).to_pylist()[0]
 
 
-def _batched(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
+def batched(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
     """Rows as Arrow batches of bounded size, however much one archive unpacks to."""
     arrow_schema = to_arrow_schema(schema)
     pending, pending_bytes = [], 0

@@ -1,35 +1,56 @@
 """The bronze table: extracted station files, byte for byte, in Parquet.
 
-It is only ever appended to. Beside the files it holds a receipt for each archive, by which a later
-run knows that it need not open that archive again. A file that an archive now has in a different
-version (the running year's archive keeps growing) is added under a higher ``load_no``, which hides
-the earlier version from readers.
+It is only ever appended to, archive by archive. Beside the files it holds a receipt for each
+archive, by which a later run knows that it need not open that archive again. Of an archive that is
+opened again, only the files that are new or have changed are added (the running year's archive
+keeps growing), under a higher ``load_no``, which hides their earlier versions from readers.
+
+Which versions are current is worked out from names alone. Readers then skip whole Parquet files,
+or pick rows from them by number, so no size of bronze makes its content go through a shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from garoa.operators import relational
-from garoa.operators.relational import broadcast_if_few, last_per_key, prefiltered
-from garoa.schemas import LONG, schema_of
-from garoa.session import materialize
-from garoa.sources.archives import EXTRACTED, file_names
+from garoa.operators.relational import last_per_key, prefiltered
+from garoa.schemas import LONG, present_in, schema_of
+from garoa.session import materialize, small_frame
+from garoa.sources import task_files
+from garoa.sources.archives import EXTRACTED, VERSION, extraction_passes, file_names, version_digest
 from garoa.sources.storage import exists, require_path
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BRONZE = schema_of(EXTRACTED, load_no=LONG)
+# So many digests of stored files make a broadcast of some tens of megabytes.
+VERSIONS_PER_PASS = 1_000_000
 
+_FILES = present_in(EXTRACTED, {*VERSION, "size_bytes", "content"})
 _FILE = ["archive_name", "station_id"]
 # A reader decodes a row group's files together, so row groups are kept well under the usual size.
-_ROW_GROUP_BYTES = 16 << 20
+# A Parquet file's row numbers are listed in one row, so they are bounded too.
+_WRITE_OPTIONS = {"parquet.block.size": 16 << 20, "maxRecordsPerFile": 10_000}
+_FILES_PER_BATCH = 64
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.schema(BRONZE).parquet(path)
-    return stored.where(F.col("station_id").isNotNull()).drop("codes", "error")
+    return spark.read.schema(BRONZE).parquet(path).where(F.col("station_id").isNotNull())
 
 
-def _current_names(spark: SparkSession, path: str) -> DataFrame:
-    names = _files(spark, path).select(*_FILE, "member_name", "file_name", "sha256", "load_no")
+def current_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The names and checksum of the current version of every stored file."""
+    if not exists(spark, path):
+        return small_frame(spark, [], _FILES).select(*VERSION)
+    names = _files(spark, path).select(*VERSION, "load_no")
     return last_per_key(names, _FILE, ["load_no"]).drop("load_no")
 
 
@@ -40,50 +61,89 @@ def receipts(spark: SparkSession, path: str) -> DataFrame:
     return last_per_key(opened, ["archive_name"], ["load_no"])
 
 
-def archives_to_open(archives: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
-    """At least the archives that are new or changed, or hold a station that bronze lacks."""
-    spark = archives.sparkSession
+def names_to_open(checksums: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """The archives that are new or changed by their ``sha256``, or have a station bronze lacks."""
+    spark = checksums.sparkSession
     if not exists(spark, path):
-        return archives
+        return checksums.select("archive_name")
     opened = receipts(spark, path)
-    # Stored, or the optimizer would move the join below the hashing and shuffle the bytes.
-    checksums = materialize(archives.select("archive_name", F.sha2("content", 256).alias("sha256")))
-    changed = checksums.join(opened, checksums.columns, "left_anti")
+    changed = checksums.join(opened, ["archive_name", "sha256"], "left_anti")
     incomplete = (
         opened.select("archive_name", F.explode("codes").alias("station_id"))
         .join(file_names(catalog), "station_id")
-        .join(_current_names(spark, path), [*_FILE, "file_name"], "left_anti")
+        .join(current_versions(spark, path), [*_FILE, "file_name"], "left_anti")
     )
-    names = changed.select("archive_name").union(incomplete.select("archive_name"))
-    return prefiltered(archives, names, ["archive_name"])
+    return changed.select("archive_name").union(incomplete.select("archive_name"))
 
 
-def append_to_bronze(extracted: DataFrame, path: str) -> None:
-    """Store extracted files and their archives' receipts, in one write and without a shuffle.
+def unstored_files(archives: DataFrame, catalog: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The ``EXTRACTED`` rows that bronze lacks, of archives that come with their ``content``.
 
-    Files that are stored in this version already are left out while their names are few enough to
-    broadcast. Beyond that they are stored again, which readers do not notice.
+    The task that opens an archive compares its files with the digests of the stored ones. If these
+    are too many to broadcast, the archives are taken in several passes.
     """
+    spark = archives.sparkSession
+    if not exists(spark, path):
+        yield from extraction_passes(archives, catalog)
+        return
+    # Stored, or the optimizer would move the join below the hashing and shuffle the bytes.
+    checksums = materialize(archives.select("archive_name", F.sha2("content", 256).alias("sha256")))
+    due = materialize(names_to_open(checksums, catalog, path))
+    pending = prefiltered(archives, due, ["archive_name"])
+    held = current_versions(spark, path).join(pending, "archive_name", "left_semi")
+    held = materialize(held.select("archive_name", version_digest().alias("digest")))
+    passes = max(1, math.ceil(held.count() / VERSIONS_PER_PASS))
+    for number in range(passes):
+        in_pass = F.pmod(F.xxhash64("archive_name"), F.lit(passes)) == number
+        digests = frozenset(held.where(in_pass).select("digest").toArrow()[0].to_pylist())
+        yield from extraction_passes(pending.where(in_pass), catalog, held=digests)
+
+
+def append_to_bronze(extracted: DataFrame, path: str) -> None:
+    """Store extracted files and their archives' receipts, in one write and without a shuffle."""
     spark, last_load = extracted.sparkSession, 0
     if exists(spark, path):
         last_load = spark.read.schema(BRONZE).parquet(path).agg(F.max("load_no")).first()[0] or 0
-        current = _current_names(spark, path)
-        if current.count() <= relational.MAX_BROADCAST_KEYS:
-            extracted = extracted.join(F.broadcast(current), current.columns, "left_anti")
     loaded = extracted.withColumn("load_no", F.lit(last_load + 1)).to(BRONZE)
-    loaded.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="append")
+    loaded.write.options(**_WRITE_OPTIONS).parquet(path, mode="append")
+
+
+def stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored version of a file, without its content: where it lies, and if ``is_current``."""
+    place = F.col("_metadata.file_path").alias("part"), F.col("_metadata.row_index").alias("row")
+    stored = _files(spark, require_path(spark, path, "bronze"))
+    # A file has at most one version per load.
+    is_current = F.col("load_no") == F.max("load_no").over(Window.partitionBy(_FILE))
+    return stored.select(*VERSION, "size_bytes", "load_no", *place, is_current.alias("is_current"))
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The current version of every stored file."""
-    stored = _files(spark, require_path(spark, path, "bronze"))
-    versions = stored.select(*_FILE, "load_no")
-    newest_first = F.sort_array(F.collect_set("load_no"), asc=False)
-    superseded = (
-        versions.groupBy(_FILE)
-        .agg(newest_first.alias("loads"))
-        .select(*_FILE, F.explode(F.slice("loads", 2, F.size("loads"))).alias("load_no"))
-    )
-    if count := superseded.count():
-        stored = stored.join(broadcast_if_few(superseded, count), versions.columns, "left_anti")
-    return stored.drop("load_no")
+    versions, stored = stored_versions(spark, path), _files(spark, path)
+    # These are some of the Parquet files that the driver lists for any scan of the table.
+    dated = [row[0] for row in versions.where("NOT is_current").select("part").distinct().collect()]
+    if not dated:
+        return stored.select(_FILES.names)
+    in_dated_part = F.col("_metadata.file_path").isin(dated)
+    survivors = versions.where(F.col("is_current") & F.col("part").isin(dated))
+    if task_files.can_open(dated[0]):
+        parts = survivors.repartition(len(dated), "part").groupBy("part")
+        rest = parts.agg(F.collect_list("row").alias("rows")).mapInArrow(_picked_rows, _FILES)
+    else:
+        rest = stored.where(in_dated_part).join(survivors, [*_FILE, "load_no"], "left_semi")
+    return stored.where(~in_dated_part).select(_FILES.names).union(rest.select(_FILES.names))
+
+
+def _picked_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbered ``rows`` of each ``part``. Row groups without any are not read."""
+    for wanted in (row for batch in batches for row in batch.to_pylist()):
+        with task_files.open_seekable(wanted["part"]) as stream:
+            part, start = pq.ParquetFile(stream), 0
+            picked = np.isin(np.arange(part.metadata.num_rows), wanted["rows"])
+            sizes = [part.metadata.row_group(n).num_rows for n in range(part.num_row_groups)]
+            by_group = enumerate(np.split(picked, np.cumsum(sizes)))
+            groups = {number: own for number, own in by_group if own.any()}
+            picked = np.concatenate(list(groups.values()))
+            for rows in part.iter_batches(_FILES_PER_BATCH, list(groups), _FILES.names):
+                yield rows.filter(picked[start : start + len(rows)]).cast(to_arrow_schema(_FILES))
+                start += len(rows)

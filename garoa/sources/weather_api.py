@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from functools import partial, reduce
+from itertools import chain
 from operator import and_
 
 import pyarrow as pa
@@ -33,6 +34,7 @@ from garoa.schemas import (
     doubles,
     schema_of,
 )
+from garoa.sources.backoff import Backoff, Brake
 from garoa.sources.locale_csv import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -65,8 +67,10 @@ STATION_HOURS = schema_of(
 )
 
 # Makes one call. It gets the request row, ``url`` included, and a timeout in seconds, and returns
-# the HTTP status and the body, or ``None`` for both when no answer came.
-Transport = Callable[[dict, float], tuple[int | None, str | None]]
+# the HTTP status and the body, or ``None`` for both when no answer came. If the answer has a
+# Retry-After header, that follows as a third value.
+Answer = tuple[int | None, str | None] | tuple[int, str, str]
+Transport = Callable[[dict, float], Answer]
 
 _CALLS = schema_of(API_REQUESTS, fetched_at=TIME, http_status=INT, body=TEXT)
 _CALLS_PER_BATCH, _CALLS_PER_TASK = 64, 4
@@ -103,7 +107,7 @@ def request_url(endpoint: str = ENDPOINT) -> Column:
     )
 
 
-def http_get(request: dict, timeout: float) -> tuple[int | None, str | None]:
+def http_get(request: dict, timeout: float) -> Answer:
     """The default ``Transport``. An error status is an answer like any other."""
     try:
         try:
@@ -111,7 +115,8 @@ def http_get(request: dict, timeout: float) -> tuple[int | None, str | None]:
         except urllib.error.HTTPError as refusal:
             answer = refusal
         with answer:
-            return answer.status, answer.read().decode(errors="replace")
+            body, retry_after = answer.read(), answer.headers.get("Retry-After")
+            return answer.status, body.decode(errors="replace"), *filter(None, [retry_after])
     except (OSError, http.client.HTTPException):
         return None, None
 
@@ -122,11 +127,13 @@ def fetch_responses(
     *,
     endpoint: str = ENDPOINT,
     max_calls: int = MAX_CALLS,
+    backoff: Backoff = Backoff(),
 ) -> DataFrame:
-    """Call the API once per distinct request and log every status and body.
+    """Call the API for each distinct request and log every status and body.
 
-    At most ``max_calls`` are in flight. The calls are made whenever the result is computed, so
-    store it before using it twice.
+    At most ``max_calls`` are in flight. A refusal makes all calls of its task hold off, and is
+    then tried again, as ``backoff`` says; each attempt is a row. The calls are made whenever the
+    result is computed, so store it before using it twice.
     """
     calls_per_task = min(max_calls, _CALLS_PER_TASK)
     tasks = max_calls // calls_per_task
@@ -134,26 +141,35 @@ def fetch_responses(
         requests.dropDuplicates(API_REQUESTS.names)
         .withColumn("url", request_url(endpoint))
         .repartition(tasks, *API_REQUESTS.names)
-        .mapInArrow(partial(_call_batches, transport, calls_per_task), _CALLS)
+        .mapInArrow(partial(_call_batches, transport, backoff, calls_per_task), _CALLS)
     )
     response_id = F.xxhash64(*API_REQUESTS.names, "fetched_at")
     return calls.withColumn("response_id", response_id).select(*API_RESPONSES.names)
 
 
 def _call_batches(
-    transport: Transport, threads: int, batches: Iterable[pa.RecordBatch]
+    transport: Transport, backoff: Backoff, threads: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def call(request: dict) -> dict:
-        status, body = transport(request, TIMEOUT_SECONDS)
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return {**request, "fetched_at": now, "http_status": status, "body": body}
+    brake = Brake()
+
+    def call(request: dict) -> list[dict]:
+        log = []
+        for attempt in range(backoff.attempts):
+            brake.wait()
+            status, body, *retry_after = transport(request, TIMEOUT_SECONDS)
+            now = datetime.now(UTC).replace(tzinfo=None)
+            log.append({**request, "fetched_at": now, "http_status": status, "body": body})
+            if (pause := backoff.pause_after(attempt, status, *retry_after)) is None:
+                break
+            brake.hold(pause)
+        return log
 
     schema = to_arrow_schema(_CALLS)
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 requests = batch.slice(start, _CALLS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist(list(pool.map(call, requests)), schema)
+                yield pa.RecordBatch.from_pylist(list(chain(*pool.map(call, requests))), schema)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

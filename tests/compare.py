@@ -54,6 +54,16 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str | None = None, **t
     assert_same_rows(actual, expected)
 
 
+def exchanged_columns(df: DataFrame) -> set[str]:
+    """The names of all columns that the plan of ``df`` shuffles or broadcasts."""
+    plan, names = df._jdf.queryExecution().executedPlan(), set()
+    nodes = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        names.update(node.schema().fieldNames() if "Exchange" in node.nodeName() else ())
+    return names
+
+
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

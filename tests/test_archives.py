@@ -1,20 +1,30 @@
 """ZIP archives to bronze. The damaged archives here are made up for the tests."""
 
 import hashlib
+import random
 import zipfile
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from garoa.operators import relational
 from garoa.plans.ingestion import ingest_archives
+from garoa.plans.lake import Lake
 from garoa.queries import ingestion
 from garoa.schemas import ARCHIVES
 from garoa.session import small_frame
-from garoa.sources import archives
+from garoa.sources import archives, task_files
+from garoa.sources import bronze as bronze_table
 from garoa.sources.tables import read_table
 from tests import by_hand
 from tests.builders import catalog, zipped
-from tests.compare import records, tuples
+from tests.compare import exchanged_columns, records, tuples
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    """A lake whose files have other names as paths than as URIs."""
+    return Lake(str(tmp_path / "the lake 100%"))
 
 
 def ingest(spark, lake, contents, stations="true"):
@@ -104,6 +114,65 @@ def test_no_exchange_carries_content_even_if_nothing_may_be_broadcast(
     assert plans.count("MapInArrow") == 2 and "Exchange" not in plans
 
 
+@pytest.fixture(params=["table", "folder"])
+def deliver(request, spark, lake, tmp_path):
+    """Ingest archives as rows of a table, or as files of which a task reads a hundred bytes."""
+
+    def as_files(contents, stations="true"):
+        folder = tmp_path / "down loads 100%"
+        folder.mkdir(exist_ok=True)
+        for name, content in contents.items():
+            (folder / name).write_bytes(content)
+        return ingest_archives(str(folder), catalog(spark).where(stations), lake, range_bytes=100)
+
+    return as_files if request.param == "folder" else lambda *given: ingest(spark, lake, *given)
+
+
+def test_no_file_is_stored_twice_and_no_read_shuffles_content_without_broadcasts(
+    spark, lake, deliver, spark_settings, monkeypatch
+):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(bronze_table, "VERSIONS_PER_PASS", 3)
+    contents = {"2025.zip": zipped({"a_T001_x": b"old", "a_T002_x": b"older"})}
+    for grown, stations in ((b"jan", "station_id = 'T001'"), (b"jan+feb", "true")):
+        contents["2026.zip"] = zipped({"a_T001_x": grown, "a_T002_x": b"2"})
+        bronze = deliver(contents, stations)
+    current = [(b"2",), (b"jan+feb",), (b"old",), (b"older",)]
+    assert tuples(bronze, "content") == current
+    stored = spark.read.parquet(lake.bronze).where("content IS NOT NULL")
+    assert tuples(stored, "content") == sorted([*current, (b"jan",)])
+    assert exchanged_columns(bronze) and "content" not in exchanged_columns(bronze)
+
+    monkeypatch.setattr(task_files, "can_open", lambda uri: False)
+    assert tuples(bronze_table.read_bronze(spark, lake.bronze)) == tuples(bronze)
+
+
+def test_one_damaged_member_rejects_its_archive_until_it_is_downloaded_again(spark, lake, deliver):
+    members = {"a_T001_x": b"1" * 200, "notes": b"payload", "b_T001_T002_": b"2" * 200}
+    sound = zipped(members, zipfile.ZIP_STORED)
+    damaged = {"cut.zip": sound[:-30], "y.zip": sound.replace(b"payload", b"pAyload")}
+    assert deliver({**damaged, "empty.zip": zipped({})}).isEmpty()
+    assert tuples(spark.read.parquet(lake.rejected("archives")), "archive_name") == [*zip(damaged)]
+    bronze = deliver({"y.zip": sound})
+    assert tuples(bronze, "station_id", "content") == [("T001", b"1" * 200), ("T002", b"2" * 200)]
+    assert tuples(spark.read.parquet(lake.rejected("archives")), "archive_name") == [("cut.zip",)]
+
+
+def test_several_tasks_share_an_archive_of_over_two_gigabytes(spark, lake, tmp_path):
+    contents = {code: random.Random(code).randbytes(3000) for code in ("T001", "T002")}
+    with zipfile.ZipFile(tmp_path / "huge.zip", "w") as archive:
+        for code, content in contents.items():
+            # A hole before each member makes the file long without taking room on the disk.
+            archive.start_dir += 3 << 29
+            archive.writestr(f"a_{code}_x", content)
+    assert (tmp_path / "huge.zip").stat().st_size > 3 << 30
+    bronze = ingest_archives(str(tmp_path / "huge.zip"), catalog(spark), lake, range_bytes=2000)
+    assert dict(tuples(bronze, "station_id", "content")) == contents
+    assert bronze_table.stored_versions(spark, lake.bronze).select("part").distinct().count() == 2
+
+
 def test_a_large_catalog_and_large_members_give_the_same_files(spark, monkeypatch):
     content = zipped({"a_T001_x": b"1" * 50, "a_T002_x": b"2" * 50})
     downloads = small_frame(spark, [("y.zip", content)], ARCHIVES)
@@ -113,10 +182,11 @@ def test_a_large_catalog_and_large_members_give_the_same_files(spark, monkeypatc
     assert tuples(first.union(second)) == whole and len(whole) == 3
 
 
-def test_queries_agree_with_opening_every_archive_by_hand(spark, data_dir):
+def test_queries_agree_with_opening_every_archive_by_hand(spark, data_dir, lake, tmp_path):
     stations = records(read_table(spark, data_dir, "stations"))
     inventory, bronze = [], []
     for archive in records(read_table(spark, data_dir, "station_archives")):
+        (tmp_path / archive["archive_name"]).write_bytes(archive["content"])
         taken = set()
         for position, (name, content) in enumerate(by_hand.zip_members(archive["content"]), 1):
             matched = {s["station_id"]: s for s in stations if f"_{s['station_id']}_" in name}
@@ -132,3 +202,5 @@ def test_queries_agree_with_opening_every_archive_by_hand(spark, data_dir):
                 bronze.append((archive["archive_name"], code, name, *stored))
     assert tuples(ingestion.archive_inventory(spark, data_dir)) == sorted(inventory)
     assert tuples(ingestion.archive_to_bronze(spark, data_dir)) == sorted(bronze)
+    ranged = ingest_archives(str(tmp_path), read_table(spark, data_dir, "stations"), lake, 50_000)
+    assert tuples(ranged.drop("content")) == sorted(bronze)

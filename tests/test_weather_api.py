@@ -5,12 +5,16 @@ import time
 import urllib.error
 import urllib.request
 import urllib.response
+from email.utils import formatdate
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
+from garoa.operators.relational import union_all
 from garoa.plans.ingestion import download_weather, ingest_api_responses
 from garoa.sources import weather_api
+from garoa.sources.backoff import PASSING_FAILURES, Backoff
 from tests.builders import api_body, at, catalog, day, response, responses
 from tests.compare import records, tuples
 
@@ -155,3 +159,45 @@ def test_a_failed_call_is_an_answer_not_an_exception(monkeypatch, failure, expec
 
     monkeypatch.setattr(urllib.request, "urlopen", fail)
     assert weather_api.http_get({"url": "https://api.invalid"}, 20) == expected
+
+
+def test_a_refusal_slows_all_calls_of_a_task_and_every_attempt_is_logged(spark, lake):
+    calls, good = [], GOOD
+
+    def busy_at_first(request, timeout):
+        calls.append(request)
+        if len(calls) == 1:
+            return 429, "slow down", "2"
+        time.sleep(0.3)
+        return 200, good
+
+    stations = catalog(spark)
+    requests = union_all(weather_api.requests_for(stations, day(n), day(n)) for n in (1, 2, 3))
+    log = download_weather(requests, lake, busy_at_first, max_calls=2)
+    refused, *answered = records(log.orderBy("fetched_at"))
+    assert [row["http_status"] for row in (refused, *answered)] == [429] + [200] * 6
+    waits = [(row["fetched_at"] - refused["fetched_at"]).total_seconds() for row in answered]
+    # Only a call that was in flight already may end sooner.
+    assert min(waits[1:]) >= 2
+
+
+def test_pauses_double_until_the_attempts_are_used_up(spark, lake):
+    backoff = Backoff(attempts=3, statuses=PASSING_FAILURES, first_seconds=0.2)
+    answers = {"T001": (503, ""), "T002": (404, "")}
+    requests = weather_api.requests_for(catalog(spark), day(1), day(1))
+    log = download_weather(requests, lake, lambda to, _: answers[to["station_id"]], backoff=backoff)
+    assert tuples(log, "http_status") == [(404,), (503,), (503,), (503,)]
+    (first,), (second,), (third,) = tuples(log.where("http_status = 503"), "fetched_at")
+    assert (second - first).total_seconds() >= 0.2 and (third - second).total_seconds() >= 0.4
+
+
+def test_retry_after_is_read_as_seconds_or_as_a_date(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 503, "busy", {"Retry-After": "120"}, io.BytesIO(b"later"))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert weather_api.http_get({"url": "https://example.org"}, 1) == (503, "later", "120")
+    pause = partial(Backoff().pause_after, 0)
+    assert (pause(503, "120"), pause(503, "999999")) == (120, 900)
+    assert 55 < pause(503, formatdate(time.time() + 60, usegmt=True)) <= 60
+    assert pause(503, "soon") is pause(200, "120") is None and 1 <= pause(429, "soon") <= 1.25
