@@ -12,12 +12,15 @@ from garoa.session import materialize, small_frame
 Order = Sequence[Column | str]
 
 
-def in_series_order(days: DataFrame) -> DataFrame:
-    """Lay rows out for writing: evenly sized files, each sorted by station and date.
+def in_series_order(days: DataFrame, buckets: int) -> DataFrame:
+    """Lay rows out for writing so many of Spark's buckets, each sorted by station and date.
 
-    Such files compress well and let a reader skip to a station. A very large station is split.
+    Such files compress well and let a reader skip to a station. A task writes only a few buckets,
+    and that of a very large station is split.
     """
-    return days.hint("rebalance", "station_id").sortWithinPartitions(*STATION_DAY)
+    bucket = F.pmod(F.hash("station_id"), F.lit(buckets))
+    dealt = days.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    return dealt.sortWithinPartitions(bucket, *STATION_DAY)
 
 
 def with_position(df: DataFrame, order: Order, name: str = "position") -> DataFrame:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from garoa.operators import quality
 from garoa.operators.daily import roll_up, silver_by_source
 from garoa.operators.features import build_gold
-from garoa.operators.ordering import in_series_order
 from garoa.operators.relational import broadcast_if_few
 from garoa.operators.stations import DECLARED_COLUMNS, with_station_attributes
 from garoa.plans.ingestion import ingest_archives
 from garoa.plans.lake import Lake, origin_columns
+from garoa.plans.refresh import follow_rebuild
 from garoa.schemas import LABEL, LONG, ORIGIN, SILVER, TEXT, schema_of
 from garoa.session import cached, materialize, small_frame
 from garoa.sources import station_files, weather_api
 from garoa.sources.bronze import read_bronze
+from garoa.sources.bucketed import buckets_for
 from garoa.sources.raw_files import file_key, read_files
 from garoa.sources.storage import exists
 
@@ -64,7 +65,12 @@ def write_silver(files: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite silver from station files and return it. Fails if no file is usable."""
     with cleaned_files(files, catalog) as cleaned:
         _list_rejected_files(cleaned, lake)
-        return lake.silver.write(in_series_order(cleaned.silver))
+        return _store_silver(cleaned.silver, cleaned, lake)
+
+
+def _store_silver(silver: DataFrame, cleaned: CleanedFiles, lake: Lake) -> DataFrame:
+    """Silver is bucketed by station, so that gold is built from it without a shuffle."""
+    return lake.silver.write(silver, buckets_for(silver.sparkSession, cleaned.days.count()))
 
 
 def _list_rejected_files(cleaned: CleanedFiles, lake: Lake) -> None:
@@ -95,10 +101,13 @@ def build_lake(
 
     The ``archives`` are extracted if that path exists. Otherwise the existing bronze is used: the
     files at ``bronze``, or by default the lake's own. With neither, ``FileNotFoundError``.
+    If the lake has live tables, their history becomes the new silver.
     """
-    files = _bronze_files(spark, lake, catalog, archives, bronze)
-    silver = write_silver(files, catalog, lake)
-    gold = write_gold(silver, lake)
+    with lake.writing(spark):
+        files = _bronze_files(spark, lake, catalog, archives, bronze)
+        silver = write_silver(files, catalog, lake)
+        gold = write_gold(silver, lake)
+        follow_rebuild(spark, lake)
 
     layers = {"bronze": files.where(station_files.has_csv_suffix()), "silver": silver, "gold": gold}
     sizes = {name: layer.count() for name, layer in layers.items()}
@@ -119,15 +128,17 @@ def build_gated_lake(
     A dead gauge would look dry there. Bronze keeps all files. The result has a row per station:
     the gate's counts and verdict, and its rows in the written silver and gold.
     """
-    files = _bronze_files(spark, lake, catalog, archives, bronze)
-    with cleaned_files(files, catalog, **quality.cell_counts()) as cleaned:
-        _list_rejected_files(cleaned, lake)
-        gate = materialize(quality.gate_from_days(cleaned.days, max_missing_percent))
-        rejected = gate.where(~F.col("kept"))
-        lake.list_rejected("stations", rejected.drop("kept"))
-        kept = cleaned.silver.join(broadcast_if_few(rejected), "station_id", "left_anti")
-        silver = lake.silver.write(in_series_order(kept.select(cleaned.silver.columns)))
-    gold = write_gold(silver, lake)
+    with lake.writing(spark):
+        files = _bronze_files(spark, lake, catalog, archives, bronze)
+        with cleaned_files(files, catalog, **quality.cell_counts()) as cleaned:
+            _list_rejected_files(cleaned, lake)
+            gate = materialize(quality.gate_from_days(cleaned.days, max_missing_percent))
+            rejected = gate.where(~F.col("kept"))
+            lake.list_rejected("stations", rejected.drop("kept"))
+            kept = cleaned.silver.join(broadcast_if_few(rejected), "station_id", "left_anti")
+            silver = _store_silver(kept.select(cleaned.silver.columns), cleaned, lake)
+        gold = write_gold(silver, lake)
+        follow_rebuild(spark, lake)
 
     in_silver = silver.groupBy("station_id").agg(F.count("*").alias("silver_rows"))
     in_gold = gold.groupBy("station_id").agg(
@@ -141,7 +152,7 @@ def _bronze_files(
     spark: SparkSession, lake: Lake, catalog: DataFrame, archives: str | None, bronze: str | None
 ) -> DataFrame:
     if archives and exists(spark, archives):
-        return ingest_archives(read_files(spark, archives, "archive_name"), catalog, lake)
+        return ingest_archives(archives, catalog, lake)
     return read_files(spark, bronze) if bronze else read_bronze(spark, lake.bronze)
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from garoa.functions.weather import WET_DAY_MM
 from garoa.plans.lake import Lake
 from garoa.schemas import PUBLISHED_GOLD
-from garoa.sources.storage import qualified
+from garoa.sources import storage
 
 NAMESPACE = "weather"
 TABLE = "gold_features_rain_d1"
+# The folders that publications take in turn. Two are kept, and after a stop the table may point at
+# a third, so the fourth is seldom needed.
+_VERSIONS = ("v0", "v1", "v2", "v3")
 
 _MONTHLY_CLIMATE = """
 SELECT codigo_ibge,
@@ -28,32 +31,62 @@ GROUP BY codigo_ibge, month
 def publish_gold(gold: DataFrame, lake: Lake, namespace: str = NAMESPACE) -> str:
     """Store gold in its published schema, register it as an external table and return its name.
 
-    The table lives in the session's catalog, so other sessions see it only if they share a
-    metastore. Publishing again replaces the rows; dropping the table leaves the files.
+    The rows go to a folder that no reader uses, and the table is then pointed at it. So a failed
+    run leaves the earlier rows readable, and a query that is under way outlasts the switch. The
+    table lives in the session's catalog, so other sessions see it only if they share a metastore.
+    Dropping the table leaves the files.
     """
-    spark = gold.sparkSession
-    # The catalog would take a relative path to be inside its warehouse folder.
-    home = qualified(spark, lake.published)
-    name, folder = f"{namespace}.{TABLE}", f"{home}/{TABLE}"
-    registered = spark.catalog.tableExists(name)
-    if registered:
-        _check_replaceable(spark, name)
+    spark, name = gold.sparkSession, f"{namespace}.{TABLE}"
+    with lake.writing(spark, "publishing"):
+        kept, in_use = _publications(spark, lake, name), _location(spark, name)
+        taken = {*kept, in_use.rpartition("/")[2]}
+        version = next(each for each in _VERSIONS if each not in taken)
+        columns = [F.col(field.name).cast(field.dataType) for field in PUBLISHED_GOLD]
+        writer = gold.select(columns).write.option("compression", "snappy")
+        writer.parquet(f"{lake.published}/{name}/{version}", mode="overwrite")
+        return _switch(spark, lake, namespace, [version, *kept[:1]])
+
+
+def restore_publication(spark: SparkSession, lake: Lake, namespace: str = NAMESPACE) -> str:
+    """Point the table back at the rows that were published before the last, and return its name."""
+    name = f"{namespace}.{TABLE}"
+    with lake.writing(spark, "publishing"):
+        if len(kept := _publications(spark, lake, name)) < 2:
+            raise FileNotFoundError(f"no earlier publication of {name} in {lake.published}")
+        return _switch(spark, lake, namespace, kept[::-1])
+
 
-    columns = [F.col(field.name).cast(field.dataType) for field in PUBLISHED_GOLD]
-    gold.select(columns).write.parquet(folder, mode="overwrite", compression="snappy")
+def _publications(spark: SparkSession, lake: Lake, name: str) -> list[str]:
+    """The versions of the current publication and of the one before, as far as there are any."""
+    return (storage.newest_note(spark, f"{lake.published}/{name}/_current") or {"kept": []})["kept"]
 
+
+def _location(spark: SparkSession, name: str) -> str:
+    """Where an earlier publication's table points; empty if the catalog has none."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    _check_replaceable(spark, name)
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    return details.where(F.col("col_name") == "Location").first()["data_type"]
+
+
+def _switch(spark: SparkSession, lake: Lake, namespace: str, versions: list[str]) -> str:
+    # The catalog would take a relative path to be inside its warehouse folder.
+    home, name = storage.qualified(spark, lake.published), f"{namespace}.{TABLE}"
+    folder = f"{home}/{name}/{versions[0]}"
     # The namespace gets a folder of its own, because dropping a namespace deletes that folder.
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
         {"namespace": namespace, "folder": f"{home}/{namespace}.db"},
     )
-    if registered:
+    if _location(spark, name):
         spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder}
         )
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, folder, "parquet", PUBLISHED_GOLD, compression="snappy")
+    storage.publish_note(spark, f"{lake.published}/{name}/_current", {"kept": versions})
     return name
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from garoa.operators.relational import require_columns
 from garoa.schemas import NO_COLUMNS, present_in, schema_of
+from garoa.sources import bucketed
 from garoa.sources.locale_csv import read_locale_csv, write_locale_csv
 from garoa.sources.storage import exists, read_text, require_path, write_text
 
@@ -40,18 +41,24 @@ class Layer:
     def _csv_state(self) -> str:
         return f"{self.stem}.csv.state"
 
-    def write_parquet(self, df: DataFrame) -> DataFrame:
-        """Overwrite the Parquet copy alone and return it as stored. The CSV is then out of date."""
+    def write_parquet(self, df: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Overwrite the Parquet copy alone and return it as stored. The CSV is then out of date.
+
+        With ``buckets``, it is bucketed by station and sorted by station and date.
+        """
         write_text(df.sparkSession, self._csv_state, "out of date")
-        df.write.parquet(self.parquet, mode="overwrite", compression="snappy")
-        return df.sparkSession.read.schema(df.schema).parquet(self.parquet)
+        if buckets is None:
+            df.write.parquet(self.parquet, mode="overwrite", compression="snappy")
+        else:
+            bucketed.write_bucketed(df, self.parquet, buckets)
+        return bucketed.read_parquet(df.sparkSession, self.parquet, df.schema)
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, buckets: int | None = None) -> DataFrame:
         """Overwrite both copies, computing ``df`` once, and return it as stored.
 
         A failed write raises, so that no later step runs on what an earlier run left behind.
         """
-        stored = self.write_parquet(df)
+        stored = self.write_parquet(df, buckets)
         write_locale_csv(stored, self.csv)
         write_text(df.sparkSession, self._csv_state, _CURRENT)
         return stored
@@ -76,7 +83,7 @@ class Layer:
         try:
             stored = require_columns(self.read(spark), schema.names)
             wanted = schema_of(present_in(optional, stored.columns), schema)
-            table = spark.read.schema(wanted).parquet(self.parquet)
+            table = bucketed.read_parquet(spark, self.parquet, wanted)
             table.write.format("noop").mode("append").save()
             return table, "parquet"
         except (FileNotFoundError, ValueError) as error:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from garoa.operators.features import build_gold
 from garoa.plans import layers, publishing
@@ -17,13 +18,14 @@ from garoa.queries import gold as gold_queries
 from garoa.queries import ingestion
 from garoa.queries.ingestion_sql import HOURLY_PARSE_SQL, READ_LOCALE_CSV_SQL
 from garoa.queries.silver_sql import BRONZE_TO_SILVER_SQL
-from garoa.schemas import HOURLY_MEASURES, LABEL, PUBLISHED_GOLD, SILVER
+from garoa.schemas import HOURLY_MEASURES, LABEL, ORIGIN, PUBLISHED_GOLD, SILVER
+from garoa.session import materialize
 from garoa.sources.bronze import read_bronze
 from garoa.sources.locale_csv import read_locale_csv, write_locale_csv
 from garoa.sources.tables import read_table
 from tests import by_hand
 from tests.builders import catalog, day, history, lines_for, silver_rows, station_file, zipped
-from tests.compare import assert_same_rows, records, run_sql, tuples
+from tests.compare import assert_same_rows, exchanged_columns, records, run_sql, tuples
 
 
 @pytest.fixture
@@ -180,7 +182,42 @@ def test_publishing_again_replaces_the_rows_and_dropping_keeps_the_files(spark,
     assert published == [(f"2026-01-0{n}", n) for n in (7, 8, 9)]
 
     spark.sql("DROP NAMESPACE republished CASCADE")
-    assert list(Path(lake.published, publishing.TABLE).glob("*.snappy.parquet"))
+    assert list(Path(lake.published, name).glob("*/*.snappy.parquet"))
+
+
+def test_a_failed_publication_leaves_the_earlier_rows_and_a_bad_one_can_be_undone(spark, lake):
+    gold = build_gold(history(spark, silver_rows(range(1, 12))), ["record_id"])
+    name = publishing.publish_gold(gold.limit(1), lake, "switched")
+    with pytest.raises(FileNotFoundError, match="no earlier publication"):
+        publishing.restore_publication(spark, lake, "switched")
+    for count in (2, 3, 4):
+        under_way = spark.table(name).select("date")
+        publishing.publish_gold(gold.limit(count), lake, "switched")
+        assert (under_way.count(), spark.table(name).count()) == (count - 1, count)
+
+    broken = gold.withColumn("lat", F.raise_error(F.lit("disk full")).cast("double"))
+    with pytest.raises(PySparkException, match="disk full"):
+        publishing.publish_gold(broken, lake, "switched")
+    assert spark.table(name).count() == 4
+    assert spark.table(publishing.restore_publication(spark, lake, "switched")).count() == 3
+    assert len(list(Path(lake.published, name).glob("v*"))) == 3
+
+
+def test_gold_from_stored_silver_needs_no_exchange(spark, data_dir, lake):
+    sources = (read_table(spark, data_dir, name) for name in ("station_files", "stations"))
+    written = layers.write_silver(*sources, lake)
+    expected = records(build_gold(lake.silver.read(spark), ["file_name"]))
+    assert not exchanged_columns(build_gold(written, ["file_name"]))
+
+    lake.silver.write_parquet(materialize(written), buckets=5)
+    reopened, _ = lake.silver.read_with_fallback(spark.newSession(), SILVER, optional=ORIGIN)
+    gold = build_gold(reopened, ["file_name"])
+    assert not exchanged_columns(gold) and len(reopened.inputFiles()) == 5
+    assert_same_rows(gold, expected)
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("garoa_")]
+
+    plain = lake.silver.write_parquet(materialize(lake.silver.read(spark)))
+    assert_same_rows(build_gold(plain, ["file_name"]), expected)
 
 
 def test_publishing_leaves_a_foreign_table_of_that_name_alone(spark, lake):
