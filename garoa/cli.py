@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.models.preparation import HOLDOUT_START
-from garoa.operators import climate, lookup, profiling
+from garoa.operators import climate, lookup, outages, profiling, readings
 from garoa.plans import (
     backfill,
     forecasting,
@@ -18,14 +18,18 @@ from garoa.plans import (
     live,
     publishing,
     refresh,
+    serving,
     training,
+    withdrawal,
 )
 from garoa.plans.lake import Lake
-from garoa.schemas import FORECAST_REQUESTS, GOLD, ORIGIN, READINGS
+from garoa.schemas import FORECAST_REQUESTS, READINGS
 from garoa.session import build_session, small_frame
+from garoa.sources.backoff import PASSING_FAILURES, Backoff
 from garoa.sources.catalog import read_catalog
+from garoa.sources.lease import LeaseError
 from garoa.sources.raw_files import read_files
-from garoa.sources.storage import exists, require_path
+from garoa.sources.storage import require_path
 from garoa.sources.weather_api import MAX_CALLS
 from garoa.streaming.readings import start_lake_refresh
 from garoa.streaming.runner import Inbox
@@ -45,7 +49,8 @@ _REPORTS = {
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
-    "--lake": {"required": True, "type": Lake, "help": "the lake folder"},
+    "--lake": {"required": True, "help": "the lake folder"},
+    "--wait": {"type": float, "default": Lake.wait_seconds, "help": "seconds to wait for a writer"},
     "--show": {"type": int, "default": 20, "help": "how many result rows to print"},
     "--catalog": {"required": True, "help": "the station catalog, as Parquet or CSV"},
     "--archives": {"help": "a ZIP archive, a folder of them, or a Parquet table of them"},
@@ -55,9 +60,11 @@ _OPTIONS = {
     "--exports": {"help": "older decimal-comma exports of silver, or a Parquet table of them"},
     "--again": {"action": "store_true", "help": "ask for the whole period, known hours included"},
     "--max-calls": {"type": int, "default": MAX_CALLS, "help": "API calls in flight at once"},
+    "--attempts": {"type": int, "default": Backoff.attempts, "help": "tries for each API request"},
+    "--restore": {"action": "store_true", "help": "go back to the publication before the last"},
     "--start": {**_DAY, "required": True, "help": "first day"},
     "--end": {**_DAY, "required": True, "help": "last day"},
-    "--live": {"action": "store_true", "help": "use the gold that 'refresh' maintains"},
+    "--live": {"action": "store_true", "help": "fail unless the lake has live tables"},
     "--name": {"required": True, "choices": _REPORTS, "help": "which report"},
     "--crops": {"required": True, "nargs": "+", "help": "places to look for crop files, in order"},
     "--by-year": {"action": "store_true", "help": "use the climate of each harvest's own year"},
@@ -73,14 +80,15 @@ _OPTIONS = {
 
 
 def _gold(spark: SparkSession, options: Options) -> DataFrame:
-    """The live gold if asked for, else the built one: its Parquet, or failing that its CSV."""
+    """The lake's current gold, once a rebuild that was stopped has reached the live tables too."""
     if options.live:
         require_path(spark, live.live_silver(spark, options.lake).path, "live silver")
-        return live.current_gold(spark, options.lake).drop("source")
-    built = options.lake.gold
-    if exists(spark, built.parquet):
-        return built.read(spark)
-    return built.read_with_fallback(spark, GOLD, optional=ORIGIN)[0]
+    refresh.follow_rebuild(spark, options.lake)
+    return refresh.lake_gold(spark, options.lake)
+
+
+def _feed(spark: SparkSession, options: Options) -> DataFrame:
+    return spark.read.schema(READINGS).parquet(require_path(spark, options.feed, "feed"))
 
 
 def _build_lake(spark: SparkSession, options: Options) -> DataFrame:
@@ -99,19 +107,19 @@ def _fetch_weather(spark: SparkSession, options: Options) -> DataFrame:
     """Download the hours that stations lack from the weather API, and fold them into live gold."""
     lake, catalog = options.lake, read_catalog(spark, options.catalog)
     refresh.follow_built_silver(spark, lake)
-    gold = refresh.complete_from_api(
-        catalog, lake, options.start, options.end, again=options.again, max_calls=options.max_calls
-    )
+    pace = {"max_calls": options.max_calls, "backoff": Backoff(options.attempts, PASSING_FAILURES)}
+    period = options.start, options.end
+    gold = refresh.complete_from_api(catalog, lake, *period, again=options.again, **pace)
     return gold.groupBy("source").count()
 
 
 def _backfill(spark: SparkSession, options: Options) -> DataFrame:
     """Add further years from archives, station files and exports to live silver and gold."""
 
-    def read(path: str | None, name_column: str = "file_name") -> DataFrame | None:
-        return read_files(spark, path, name_column) if path else None
+    def read(path: str | None) -> DataFrame | None:
+        return read_files(spark, path) if path else None
 
-    sources = read(options.archives, "archive_name"), read(options.files), read(options.exports)
+    sources = options.archives, read(options.files), read(options.exports)
     refresh.follow_built_silver(spark, options.lake)
     gold = backfill.backfill_history(read_catalog(spark, options.catalog), options.lake, *sources)
     return gold.groupBy("source").count()
@@ -126,8 +134,32 @@ def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     return profiling.dataset_overview(live.current_gold(spark, lake).drop("source"))
 
 
+def _purge(spark: SparkSession, options: Options) -> DataFrame:
+    """Withdraw the stations whose feed fails the quality gate, with all their history."""
+    feed = _feed(spark, options)
+    refresh.follow_built_silver(spark, options.lake)
+    return withdrawal.purge_rejected(feed, options.lake, cutoff=options.cutoff).orderBy("kept")
+
+
+def _serve(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish, retrain and forecast from one and the same state of gold."""
+    return serving.serve_current_gold(spark, options.lake, options.cutoff)
+
+
+def _outages(spark: SparkSession, options: Options) -> DataFrame:
+    """List the sensors that gave no value for over a day."""
+    return outages.sensor_outages(readings.current_readings(_feed(spark, options)))
+
+
+def _drift(spark: SparkSession, options: Options) -> DataFrame:
+    """Measure how far the features of newly arrived days lie from those of the training rows."""
+    return serving.feature_drift(_gold(spark, options), options.lake, options.cutoff)
+
+
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Register gold as an external table for SQL users."""
+    if options.restore:
+        return spark.table(publishing.restore_publication(spark, options.lake))
     return spark.table(publishing.publish_gold(_gold(spark, options), options.lake))
 
 
@@ -166,7 +198,7 @@ def _answer(spark: SparkSession, options: Options) -> DataFrame:
 def _forecast_daily(spark: SparkSession, options: Options) -> DataFrame:
     """Fold new and late readings into the live tables and forecast for every station."""
     lake, catalog = options.lake, read_catalog(spark, options.catalog)
-    feed = spark.read.schema(READINGS).parquet(require_path(spark, options.feed, "feed"))
+    feed = _feed(spark, options)
     refresh.follow_built_silver(spark, lake)
     return forecasting.run_daily_forecast(feed, catalog, lake, known_altitudes=True)
 
@@ -182,7 +214,11 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "fetch-weather": (_fetch_weather, ["--catalog", "--start", "--end", "--again", "--max-calls"]),
     "backfill": (_backfill, ["--catalog", "--archives", "--files", "--exports"]),
     "refresh": (_refresh, ["--catalog", "--feed", "--interval"]),
-    "publish": (_publish, ["--live"]),
+    "purge": (_purge, ["--feed", "--cutoff", "--output"]),
+    "publish": (_publish, ["--live", "--restore"]),
+    "serve": (_serve, ["--cutoff", "--output"]),
+    "outages": (_outages, ["--feed", "--output"]),
+    "drift": (_drift, ["--cutoff", "--live", "--output"]),
     "report": (_report, ["--name", "--live", "--output"]),
     "join-crops": (_join_crops, ["--crops", "--by-year", "--live", "--output"]),
     "train": (_train, ["--cutoff", "--labelled-only", "--live"]),
@@ -199,20 +235,24 @@ def _parser() -> argparse.ArgumentParser:
     for name, (command, flags) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command, output=None)
-        for flag in ("--lake", *flags, "--show"):
+        for flag in ("--lake", *flags, "--wait", "--show"):
             subparser.add_argument(flag, **_OPTIONS[flag])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and print the start of its result. Missing or unusable input returns 1."""
+    """Run one command and print the start of its result.
+
+    Returns 1 for missing or unusable input, and if another job goes on writing to the lake.
+    """
     options = _parser().parse_args(arguments)
+    options.lake = Lake(options.lake, options.wait)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("garoa").setLevel(logging.INFO)
     spark = build_session()
     try:
         result = options.command(spark, options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, LeaseError) as error:
         print(f"garoa: {error}", file=sys.stderr)
         return 1
     if options.output:

@@ -1,6 +1,7 @@
 """Cleaning the hourly feed and completing it from a second source."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def with_date(hourly: DataFrame) -> DataFrame:
     return hourly.where(F.col("ts").isNotNull()).withColumn("date", F.col("ts").cast("date"))
 
 
+def is_late() -> Column:
+    """Whether a reading came in over a day after it was taken. One without a time did not."""
+    return (F.col("received_at") > F.col("ts") + timedelta(days=1)).eqNullSafe(True)
+
+
 def current_readings(feed: DataFrame) -> DataFrame:
     """One clean row per station and time: the newest delivery, taken whole."""
     timed = feed.where(F.col("ts").isNotNull()).select(*READINGS.names)

@@ -33,6 +33,11 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in df.columns))
 
 
+def count_by_station(df: DataFrame, name: str) -> DataFrame:
+    """Each ``station_id`` with the number of its rows, under ``name``."""
+    return df.groupBy("station_id").agg(F.count("*").alias(name))
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

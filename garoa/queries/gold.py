@@ -6,7 +6,8 @@ from garoa.operators import continuity, lookup
 from garoa.operators.daily import newest_days
 from garoa.operators.features import build_calendar_gold, build_gold
 from garoa.operators.ordering import top_rows
-from garoa.plans import backfill, layers, refresh
+from garoa.operators.readings import is_late
+from garoa.plans import backfill, layers, live, refresh, withdrawal
 from garoa.plans.forecasting import OBSERVED_FIELDS
 from garoa.plans.lake import Lake
 from garoa.plans.publishing import publish_gold
@@ -69,10 +70,43 @@ def lake_refresh_with_api(
     )
 
 
+def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold as it is built from the punctual readings and then revised, where late ones reach."""
+    lake, catalog = Lake.temporary(spark), read_table(spark, data_dir, "stations")
+    feed = read_table(spark, data_dir, "hourly_readings")
+    refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
+    refresh.fold_hours(catalog, lake, feed.where(~is_late()))
+    live.current_gold(spark, lake)
+    refresh.fold_hours(catalog, lake, feed.where(is_late()))
+    return refresh.lake_gold(spark, lake)
+
+
+def lake_quality_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the stations that fail the quality gate from a refreshed lake; report on each."""
+    lake = Lake.temporary(spark)
+    lake_refresh_with_api(spark, data_dir, lake)
+    return withdrawal.purge_rejected(read_table(spark, data_dir, "hourly_readings"), lake)
+
+
+def gated_rebuild_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live gold of a lake that was built from all station files, and later again with the gate."""
+    lake, catalog = Lake.temporary(spark), read_table(spark, data_dir, "stations")
+    layers.write_silver(read_table(spark, data_dir, "station_files"), catalog, lake)
+    refresh.follow_built_silver(spark, lake)
+    live.current_gold(spark, lake)
+    layers.build_gated_lake(spark, lake, catalog, bronze=table_path(data_dir, "station_files"))
+    return refresh.lake_gold(spark, lake)
+
+
 def lake_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold, with each row's source, after adding the days of archives, files and older exports."""
     lake = Lake.temporary(spark)
     refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
+    return backfill_lake(spark, data_dir, lake)
+
+
+def backfill_lake(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+    """Add the days of the folder's archives, files and exports to ``lake``; returns its gold."""
     return backfill.backfill_history(
         read_table(spark, data_dir, "stations"),
         lake,

@@ -1,14 +1,16 @@
 """The results of :mod:`garoa.queries.gold`, stated in DuckDB SQL."""
 
+from garoa.queries.ingestion_sql import HOURLY_PARSE_SQL
 from garoa.queries.silver_sql import (
     BRONZE_TO_SILVER_SQL,
     CLEAN_FEED_SQL,
     GAP_FILLED_DAILY_SQL,
     NEWEST_DAYS_SQL,
+    SILVER_UPSERT_SQL,
     STATION_QUALITY_GATE_SQL,
     silver_sql,
 )
-from garoa.schemas import DAILY_MEASURES, PUBLISHED_GOLD
+from garoa.schemas import DAILY_MEASURES, HOURLY_MEASURES, PUBLISHED_GOLD
 
 
 def gold_sql(silver: str, order: str = "date") -> str:
@@ -88,6 +90,28 @@ LAKE_REFRESH_WITH_API_SQL = (
     f"SELECT * EXCLUDE (source), source FROM ({gold_sql(SILVER_WITH_API_SQL)})"
 )
 
+LATE_ARRIVAL_REFRESH_SQL = gold_sql(f"SELECT * EXCLUDE (action) FROM ({SILVER_UPSERT_SQL})")
+
+LAKE_QUALITY_PURGE_SQL = f"""
+WITH silver AS MATERIALIZED ({SILVER_WITH_API_SQL}), verdicts AS (
+    SELECT station_id, missing_share, coalesce(kept, true) AS kept, count(*) AS days
+    FROM silver LEFT JOIN ({STATION_QUALITY_GATE_SQL}) USING (station_id) GROUP BY ALL
+), gold AS ({gold_sql("SELECT silver.* FROM silver JOIN verdicts USING (station_id) WHERE kept")})
+SELECT station_id, missing_share, kept, if(kept, 0, days) AS removed_days,
+       if(kept, days, 0) AS silver_rows, count(date) AS gold_rows,
+       count(*) FILTER (date < DATE '2026-07-01') AS train_rows, max(date) AS latest_date
+FROM verdicts LEFT JOIN gold USING (station_id) GROUP BY ALL
+"""
+
+_GATED_FILE_DAYS = f"""
+SELECT * EXCLUDE (file_name) FROM ({BRONZE_TO_SILVER_SQL})
+WHERE station_id IN (
+    SELECT station_id FROM ({HOURLY_PARSE_SQL}) GROUP BY station_id
+    HAVING 10 * ({" + ".join(f"count({name})" for name in HOURLY_MEASURES)}) >= 7 * 8 * count(*))
+QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY file_name DESC) = 1
+"""
+GATED_REBUILD_GOLD_SQL = gold_sql(_GATED_FILE_DAYS)
+
 PUBLISH_GOLD_TABLE_SQL = f"""{WITH_GOLD}
 SELECT * REPLACE (date::VARCHAR AS date) FROM (SELECT {", ".join(PUBLISHED_GOLD.names)} FROM gold)
 """

@@ -8,10 +8,11 @@ from garoa.models import classifiers, preparation, validation
 from garoa.models.classifiers import RainModel
 from garoa.models.preparation import TrainingSet
 from garoa.operators.distributions import approx_medians
-from garoa.plans import forecasting, training
+from garoa.plans import forecasting, serving, training
 from garoa.plans.lake import Lake
+from garoa.plans.publishing import publish_gold
 from garoa.plans.refresh import seed_silver
-from garoa.queries.gold import LOAD_ORDER, gold_rows, lake_refresh_with_api
+from garoa.queries.gold import LOAD_ORDER, backfill_lake, gold_rows, lake_refresh_with_api
 from garoa.schemas import FEATURES, LABEL, STATION_DAY
 from garoa.sources.tables import read_table
 
@@ -125,6 +126,22 @@ def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.verify_forecasts(spark, lake)
 
 
+def lake_update_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and backfill a published lake, then publish, retrain and forecast from its gold."""
+    lake = Lake.temporary(spark)
+    publish_gold(stored_gold(spark, data_dir, lake), lake)
+    lake_refresh_with_api(spark, data_dir, lake)
+    backfill_lake(spark, data_dir, lake)
+    return serving.serve_current_gold(spark, lake)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each source's newly arrived days lies from the training rows."""
+    lake = Lake.temporary(spark)
+    lake_refresh_with_api(spark, data_dir, lake)
+    return serving.feature_drift(gold_rows(spark, data_dir), lake)
+
+
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to every forecast request, as nested records."""
     lake = lake_with_bundle(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`garoa.queries.models` that involve no fit, stated in DuckDB SQL."""
 
-from garoa.queries.gold_sql import WITH_GOLD
+from garoa.queries.gold_sql import LAKE_REFRESH_WITH_API_SQL, WITH_GOLD
 from garoa.schemas import FEATURES
 
 _SPLIT = "if(date < DATE '2026-07-01', 'train', 'test') AS split"
@@ -34,3 +34,27 @@ FROM (SELECT *, (coalesce(value, median) - mean) / scale AS scaled
       FROM cells LEFT JOIN learned USING (feature))
 GROUP BY record_id, split, rain_tomorrow
 """
+
+_CELLS = f"""unnest({list(FEATURES)}) AS feature,
+round_even(unnest([{", ".join(FEATURES)}]) * 1e6, 0) + 0 AS value"""
+
+FEATURE_DRIFT_SQL = f"""{WITH_GOLD}, arrived AS MATERIALIZED (
+    SELECT source, {_CELLS} FROM ({LAKE_REFRESH_WITH_API_SQL}) WHERE source != 'history'
+), pooled AS (
+    SELECT source, feature, value, true AS is_new FROM arrived
+    UNION ALL
+    SELECT source, {_CELLS}, false FROM gold, (SELECT DISTINCT source FROM arrived)
+    WHERE date < DATE '2026-07-01'
+), shares AS (
+    SELECT *, count(value) FILTER (is_new) OVER up_to
+                  / nullif(count(value) FILTER (is_new) OVER pair, 0) AS new_share,
+           count(value) FILTER (NOT is_new) OVER up_to
+                  / nullif(count(value) FILTER (NOT is_new) OVER pair, 0) AS train_share
+    FROM pooled WINDOW pair AS (PARTITION BY source, feature), up_to AS (pair ORDER BY value)
+)
+SELECT source, feature, count(value) FILTER (NOT is_new) AS train_values,
+       count(value) FILTER (is_new) AS new_values,
+       count(*) FILTER (is_new AND value IS NULL) AS new_missing,
+       max(abs(train_share - new_share)) AS distance
+FROM shares GROUP BY ALL
+"""

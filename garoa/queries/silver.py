@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garoa.operators import continuity, daily, quality, readings
+from garoa.operators import continuity, daily, features, outages, quality, readings
 from garoa.plans import layers, live, refresh
 from garoa.plans.lake import Lake
-from garoa.schemas import STATION_TIME
+from garoa.schemas import STATION_DAY, STATION_TIME
 from garoa.sources import weather_api
 from garoa.sources.tables import read_table, table_path
 
@@ -25,6 +25,21 @@ def station_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_quality_gate(read_table(spark, data_dir, "hourly_readings"))
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every span of over a day in which one of a station's sensors gave no value."""
+    return outages.sensor_outages(current_readings(spark, data_dir))
+
+
+def late_reading_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of each station that a refresh reads again for the readings that came late."""
+    feed, columns = read_table(spark, data_dir, "hourly_readings"), [*STATION_DAY, "precip_mm"]
+    fresh = daily.roll_up(readings.with_date(readings.current_readings(feed))).select(columns)
+    history = daily.newest_days(read_table(spark, data_dir, "weather_daily"), ["record_id"])
+    days = fresh.union(history.join(fresh, list(STATION_DAY), "left_anti").select(columns))
+    late_days = refresh.days_of(feed.where(readings.is_late()))
+    return features.months_in_reach(features.station_months(days), late_days)
+
+
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly feed day by day: rows, gaps, and estimated stations and distinct readings."""
     return quality.feed_profile(read_table(spark, data_dir, "hourly_readings"))

@@ -150,3 +150,47 @@ FROM (
 )
 WHERE precip_mm < 1 GROUP BY station_id, breaks
 """
+
+SENSOR_OUTAGES_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts) AS number,
+           count(*) OVER (PARTITION BY station_id) AS sent
+    FROM ({CURRENT_READINGS_SQL})
+), cells AS (
+    SELECT station_id, ts, number, sent, unnest({list(HOURLY_MEASURES)}) AS measure,
+           unnest([{_HOURLY}]) AS value
+    FROM numbered
+)
+SELECT station_id, measure, lag(ts) OVER marks AS start_ts, ts AS end_ts,
+       number - lag(number) OVER marks - 1 AS blank_readings, value IS NULL AS ongoing
+FROM cells WHERE value IS NOT NULL OR number IN (1, sent)
+WINDOW marks AS (PARTITION BY station_id, measure ORDER BY ts)
+QUALIFY end_ts > start_ts + INTERVAL 24 HOURS
+"""
+
+LATE_READING_REACH_SQL = f"""
+WITH months AS (
+    SELECT station_id, date_trunc('month', date)::DATE AS month, count(*) AS days,
+           count(*) FILTER (precip_mm IS NULL OR precip_mm >= 1) AS breaks
+    FROM ({SILVER_UPSERT_SQL}) GROUP BY ALL
+), changes AS (
+    SELECT station_id, date_trunc('month', ts)::DATE AS month, min(ts)::DATE AS changed
+    FROM hourly_readings WHERE received_at > ts + INTERVAL 1 DAY GROUP BY ALL
+), reached AS (
+    SELECT DISTINCT m.station_id, m.month, true AS near
+    FROM months m JOIN changes c USING (station_id)
+    LEFT JOIN months b ON b.station_id = m.station_id
+        AND b.month > least(m.month, c.month) AND b.month < greatest(m.month, c.month)
+    GROUP BY m.station_id, m.month, c.month
+    HAVING coalesce(sum(b.days), 0) < 7 OR sum(b.breaks) = 0
+), runs AS (
+    SELECT *, count(*) FILTER (near IS NULL) OVER series AS run,
+           lead(month) OVER series IS NULL AS final
+    FROM months LEFT JOIN reached USING (station_id, month)
+    LEFT JOIN changes USING (station_id, month)
+    WINDOW series AS (PARTITION BY station_id ORDER BY month)
+)
+SELECT station_id, month, days, min(changed) OVER (PARTITION BY station_id, run) AS first_change,
+       final
+FROM runs WHERE near
+"""
