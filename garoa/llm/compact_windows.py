@@ -53,38 +53,12 @@ def passage_ranges(
     return centre[begins], low[begins], np.maximum.reduceat(high, begins)
 
 
-def recurring(values: np.ndarray, width: int) -> np.ndarray:
-    """Which uint32 values have an equal less than ``width`` places further on."""
-    earlier, recurs = previous_equal(values), np.zeros(len(values), bool)
-    recurs[earlier[earlier > np.maximum(np.arange(len(values)) - width, -1)]] = True
-    return recurs
-
-
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For each place below ``size``, how many of the intervals ``[start, end)`` hold it."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(steps[:size])
 
 
-def sliding_jaccard(
-    ours: np.ndarray, theirs: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Compare two uint32 sequences of equal length, as sets, in a window that slides over both.
-
-    Returns the similarity at each start, and which of ``ours`` have an equal less than ``width``
-    away in ``theirs``.
-    """
-    mingled = np.column_stack([ours, theirs]).ravel()
-    earlier = previous_equal(mingled)
-    union = distinct_counts(earlier, 2 * width)[::2]
-    total = sum(distinct_counts(previous_equal(side), width) for side in (ours, theirs))
-
-    distance = np.arange(len(mingled)) - earlier
-    shared = (earlier >= 0) & (distance % 2 == 1) & (distance < 2 * width)
-    shared[earlier[shared]] = True
-    return (total - union) / union, shared[::2]
-
-
 def previous_equal(values: np.ndarray) -> np.ndarray:
     """The place of the nearest earlier equal of each value, or -1."""
     packed = np.sort(values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64))
@@ -92,9 +66,3 @@ def previous_equal(values: np.ndarray) -> np.ndarray:
     earlier = np.full(len(values), -1)
     earlier[places[repeats + 1]] = places[repeats]
     return earlier
-
-
-def distinct_counts(earlier: np.ndarray, width: int) -> np.ndarray:
-    """Distinct values per window: each counts in the windows that hold it and no earlier equal."""
-    places = np.arange(len(earlier))
-    return coverage(np.maximum(earlier, places - width) + 1, places + 1, len(earlier))

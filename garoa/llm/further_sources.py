@@ -1,325 +1,177 @@
-"""Collisions with every earlier holder of a min-hash, for the words that the first did not settle.
+"""Sources in other blocks, for the words that an excerpt's own block did not settle.
 
-Joining all holders with each other is quadratic in the uses of a common line. These are left
-out, as they can add no cut:
-
-- A holder whose window has the same tokens as an earlier one.
-- A window outside all spans that have an uncut word and could be similar to some source. The share
-  of a span's tokens that earlier documents have at all bounds its similarity to each of them.
-- A collision around which the two documents share too few tokens for even the shortest passage.
-- A source that shares a passage which is cut already, and no other token within that one's reach.
-
-The rest is joined in full, in tiles of bounded size.
+Spark counts how many blocks hold each token. A part of an excerpt stays open while the tokens of it
+that untried blocks hold could still cut one of its words. In each round the open parts visit more
+of those blocks. Rare tokens run out of blocks first, which soon closes a part that only borders on
+a common line. The rounds end when no part is open, so nothing is capped.
 """
 
 from collections.abc import Iterable, Iterator
-from typing import TYPE_CHECKING
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from garoa.llm.arrays import bounded_slices, list_parts, lists_from, offsets_of, ranges, rows_of
-from garoa.llm.compact_windows import coverage, distinct_counts, previous_equal
+from garoa.llm.arrays import list_parts, rows_of
+from garoa.llm.compact_windows import coverage
 from garoa.llm.corpus import batch_of, stored, text_slices
-from garoa.llm.words import lower_words, mix, ngram_hashes
-from garoa.operators.relational import lookup_join, prefiltered
+from garoa.llm.excerpt_block import MATCH, ExcerptBlock
+from garoa.llm.excerpts import EXCERPTS, PassageSettings
+from garoa.operators.relational import broadcast_if_few, lookup_join, prefiltered
 from garoa.schemas import INT, LONG, schema_of
 
-if TYPE_CHECKING:
-    from garoa.llm.passages import PassageSettings
+# ``cuts`` are the first word and the end, in turn, of what is cut. For each word, ``spread`` is the
+# number of blocks that hold its token, or 0 if none of them is left that could be a source.
+_OPEN = schema_of(EXCERPTS, cuts=ArrayType(INT), spread=ArrayType(LONG), probes=ArrayType(LONG))
+_FOUND = schema_of(doc_id=LONG, first_word=INT, matches=ArrayType(MATCH))
+_PART = ["doc_id", "first_word"]
+# A part first visits about so many of each token's blocks, and then so many times more each round.
+_FIRST_TURNS, _GROWTH = 4, 16
 
-_INTS, _LONGS = ArrayType(INT), ArrayType(LONG)
-_WINDOW = schema_of(doc_id=LONG, key=LONG, centre=INT, low=INT, high=INT)
-# A source must have ``needed`` of the tokens ``around`` a window. To add to the cut passage that
-# holds the window's centre, it must have one of those ``beyond`` that passage.
-_UNSETTLED = schema_of(_WINDOW, needed=INT, around=_INTS, beyond=_INTS)
-_LISTED = schema_of(doc_id=LONG, key=_LONGS, centre=_INTS, low=_INTS, high=_INTS)
-# ``edges`` are the starts and ends, in turn, of the stretches of tokens in colliding passages.
-_CROWDED = schema_of(_LISTED, edges=_INTS)
-# ``places`` are those of ``uncut_tokens``, and ``echoes`` those of tokens that the text had before.
-_CONTEXTS = schema_of(
-    _LISTED,
-    content=_LONGS,
-    needed=_INTS,
-    tokens=_INTS,
-    cut_edges=_INTS,
-    cut_tokens=_LONGS,
-    uncut_tokens=_LONGS,
-    places=_INTS,
-    echoes=_INTS,
-)
 
-# A tile joins about so many windows with about so many holders.
-_TILE = 256
+def further_matches(
+    excerpts: DataFrame, settings: PassageSettings, folder: str
+) -> Iterator[DataFrame]:
+    """For each round, ``doc_id`` and a list of ``matches``. Tables go into ``folder``.
 
-
-def further_collisions(
-    texts: DataFrame, shared: DataFrame, found: DataFrame, settings: "PassageSettings", folder: str
-) -> DataFrame:
-    """All collisions of each pair of documents that may have a passage beyond those ``found``.
-
-    ``shared`` are the windows whose min-hash several documents have. Tables go into ``folder``.
+    The ``excerpts`` come with their ``matches`` and ``first_tokens`` in their own blocks.
     """
-    crowded = stored(_crowded(shared, settings), f"{folder}/crowded")
-    contexts = stored(_contexts(texts, crowded, found, settings), f"{folder}/contexts")
-    unsettled = stored(_unsettled(contexts, settings), f"{folder}/unsettled")
-    listed = F.inline(F.arrays_zip("key", "content", "centre", "low", "high"))
-    start = F.greatest(F.col("low") - settings.width, F.lit(0))
-    around = F.slice("tokens", start + 1, F.col("high") + 2 * settings.width - 1 - start)
-    holder = F.struct(
-        F.col("doc_id").alias("source_id"),
-        F.col("centre").alias("source_centre"),
-        F.array_distinct(around).alias("source_around"),
-    )
-    holders = (
-        prefiltered(contexts.select("doc_id", "tokens", listed), unsettled, ["key"])
-        .groupBy("key", "content")
-        .agg(F.min(holder).alias("first"))
-        .select("key", "first.*")
-    )
-    hits = _tiled_join(unsettled, stored(holders, f"{folder}/holders"))
-    hits = hits.where(F.size(F.array_intersect("around", "source_around")) >= F.col("needed"))
-    pair, place = ["doc_id", "source_id"], ["low", "high", "shift"]
-    # A pair that shares this much can also cross a gap wider than the tokens around its windows.
-    extent = F.max("high") - F.min("low") + settings.width
-    far = extent * (1 - settings.threshold) >= settings.width * settings.threshold
-    adds = F.bool_or(F.arrays_overlap("beyond", "source_around")) | far
-    pairs = stored(
-        hits.groupBy(*pair)
-        .agg(F.collect_list(F.struct(*place)).alias("hits"), adds.alias("adds"))
-        .where((F.size("hits") >= settings.collisions) & F.col("adds")),
-        f"{folder}/pairs",
-    )
-
-    # A span may need settled words to be similar enough, so the pair's other collisions come too.
-    theirs = prefiltered(shared, pairs.selectExpr("source_id AS doc_id"), ["doc_id"])
-    theirs = theirs.where("first_here").selectExpr("doc_id AS source_id", "key", "centre AS their")
-    others = (
-        prefiltered(shared, pairs, ["doc_id"])
-        .select(*_WINDOW.names)
-        .join(pairs.select(*pair), "doc_id")
-        .join(theirs, ["source_id", "key"])
-        .withColumn("shift", F.col("their") - F.col("centre"))
-    )
-    return pairs.select(*pair, F.inline("hits")).unionByName(others.select(*pair, *place))
-
-
-def _tiled_join(windows: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each window with every holder of its key in an earlier document, and their ``shift``."""
-
-    def tiles(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("key").agg(F.ceil(F.count("*") / _TILE).alias(name))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup_join(side, grid, ["key"]).select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-        )
-
-    grid = tiles(windows, "across").join(tiles(holders, "down"), "key")
-    return (
-        dealt(windows, "across", "down")
-        .join(dealt(holders, "down", "across").hint("merge"), ["key", "across", "down"])
-        .where(F.col("source_id") < F.col("doc_id"))
-        .withColumn("shift", F.col("source_centre") - F.col("centre"))
-    )
-
-
-def _lists(row: np.ndarray, rows: int, **columns: np.ndarray) -> dict[str, pa.ListArray]:
-    offsets = offsets_of(np.bincount(row, minlength=rows))
-    return {name: lists_from(values, offsets) for name, values in columns.items()}
-
-
-def _any_in(flags: np.ndarray, low: np.ndarray, end: np.ndarray) -> np.ndarray:
-    before = offsets_of(flags)
-    return before[end] > before[low]
-
-
-def _between(edges: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
-    """Which places lie between a start and an end, on an axis where rows begin at ``offsets``."""
-    values, lists = list_parts(edges)
-    values = values + offsets[rows_of(lists)]
-    return coverage(values[::2], values[1::2], offsets[-1]) > 0
-
-
-def _crowded(shared: DataFrame, settings: "PassageSettings") -> DataFrame:
-    """For each document, the windows that collide enough and whose key has over two holders."""
-
-    def pick(docs: pa.RecordBatch) -> pa.RecordBatch:
-        bases, listed = offsets_of(docs["extent"].to_numpy()), docs["windows"]
-        row = rows_of(offsets_of(listed.value_lengths().to_numpy()))
-        key, centre, low, high, holders = (part.to_numpy() for part in listed.flatten().flatten())
-        start, end = low + bases[row], high + bases[row]
-        enough = _any_in(coverage(start, end, bases[-1]) >= settings.collisions, start, end)
-        held = coverage(start[enough], end[enough] + settings.width - 1, bases[-1]) > 0
-        edges = np.flatnonzero(np.diff(held, prepend=False))
-        owner, kept = np.searchsorted(bases, edges, "right") - 1, enough & (holders > 2)
-        windows = dict(key=key[kept], centre=centre[kept], low=low[kept], high=high[kept])
-        return batch_of(
-            _CROWDED,
-            doc_id=docs["doc_id"],
-            **_lists(row[kept], len(docs), **windows),
-            **_lists(owner, len(docs), edges=edges - bases[owner]),
-        ).take(np.unique(row[kept]))
-
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["extent"].to_numpy(), 1 << 20):
-                yield pick(batch[part])
-
-    return (
-        shared.repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            (F.max("high") + settings.width).alias("extent"),
-            F.collect_list(F.struct("key", "centre", "low", "high", "holders")).alias("windows"),
-        )
-        .mapInArrow(build, _CROWDED)
-    )
-
-
-def _contexts(
-    texts: DataFrame, crowded: DataFrame, found: DataFrame, settings: "PassageSettings"
+    holdings = stored(_shared_holdings(excerpts, folder), f"{folder}/holdings")
+    parts, turns = _open_parts(excerpts, holdings, settings), range(_FIRST_TURNS)
+    while not (parts := stored(parts, f"{folder}/open-{turns.stop}")).isEmpty():
+        due = holdings.where(F.col("turn").between(turns[0], turns[-1]))
+        visits = stored(_visits(parts, due), f"{folder}/visits-{turns.stop}")
+        found = stored(_visit(parts, visits, excerpts, settings), f"{folder}/found-{turns.stop}")
+        yield found.select("doc_id", "matches")
+        parts = _still_open(parts, found, turns.stop, settings)
+        turns = range(turns.stop, turns.stop * _GROWTH)
+
+
+def _shared_holdings(excerpts: DataFrame, folder: str) -> DataFrame:
+    """For each ``token`` in several blocks, its first ``holder`` in each, and that one's ``turn``.
+
+    The first holder of all has the first turn. The others draw lots by block, so that the tokens of
+    a passage lead to the same few blocks.
+    """
+    token, holder = F.explode("first_tokens").alias("token"), F.col("doc_id").alias("holder")
+    holdings = excerpts.select("block", holder, token)
+    totals = F.count("*").alias("spread"), F.min("holder").alias("first_holder")
+    shared = stored(holdings.groupBy("token").agg(*totals).where("spread > 1"), f"{folder}/tokens")
+    drawn = F.floor(F.shiftrightunsigned(F.xxhash64("block"), 32) / 2**32 * F.col("spread"))
+    turn = F.when(F.col("holder") == F.col("first_holder"), 0).otherwise(drawn)
+    holdings = lookup_join(prefiltered(holdings, shared, ["token"]), shared, ["token"])
+    return holdings.withColumn("turn", turn)
+
+
+def _open_parts(excerpts: DataFrame, holdings: DataFrame, settings: PassageSettings) -> DataFrame:
+    def pick(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        block = _block_with_cuts(rows, settings)
+        known = pd.Index(shared["token"].to_numpy()).get_indexer(block.tokens)[block.code]
+        at = block.places[known[block.places] >= 0]
+        at = at[shared["first_holder"].to_numpy()[known[at]] < block.doc_id[at]]
+        spread = np.zeros(len(known), np.int64)
+        spread[at] = shared["spread"].to_numpy()[known[at]]
+        return pa.Table.from_batches([_hopeful_parts(block, spread)])
+
+    cut = excerpts.select(*EXCERPTS.names, _edges().alias("cuts"))
+    return cut.groupBy("block").cogroup(holdings.groupBy("block")).applyInArrow(pick, _OPEN)
+
+
+def _still_open(
+    parts: DataFrame, found: DataFrame, tried: int, settings: PassageSettings
 ) -> DataFrame:
-    """The crowded windows with hashes of their ``content``, and the colliding passages' tokens."""
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in text_slices(batches, 512 << 10):
-            yield _context_rows(docs, settings)
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            block = _block_with_cuts(pa.Table.from_batches([rows]), settings)
+            spread, _ = list_parts(block.rows["spread"])
+            yield _hopeful_parts(block, np.where(spread > tried, spread, 0))
 
-    edges = F.array("first_word", F.col("end_word") - (settings.shingle_words - 1))
-    cuts = found.groupBy("doc_id").agg(F.flatten(F.collect_list(edges)).alias("cut_edges"))
+    more = found.groupBy(_PART).agg(F.flatten(F.collect_set(_edges())).alias("more"))
     return (
-        prefiltered(texts, crowded, ["doc_id"])
-        .join(crowded, "doc_id")
-        .join(cuts, "doc_id", "left")
-        .withColumn("cut_edges", _or_empty("cut_edges"))
-        .mapInArrow(read, _CONTEXTS)
-    )
-
-
-def _or_empty(name: str) -> Column:
-    return F.coalesce(name, F.array())
-
-
-def _context_rows(docs: pa.RecordBatch, settings: "PassageSettings") -> pa.RecordBatch:
-    words = lower_words(docs["text"])
-    tokens, offsets = ngram_hashes(words.hashes(), words.offsets, settings.shingle_words)
-    (low, lists), (high, _) = list_parts(docs["low"]), list_parts(docs["high"])
-    base, row = offsets[rows_of(lists)], rows_of(offsets)
-    start, end = base + low, base + high + settings.width - 1
-    # The sum of a window's tokens, and their sum weighted by the place in it, which tells orders.
-    plain, weighted = (
-        np.append(np.uint64(0), np.cumsum(values))
-        for values in (tokens, tokens * np.arange(len(tokens), dtype=np.uint64))
+        parts.where(F.array_max("spread") > tried)
+        .join(more, _PART, "left")
+        .withColumn("cuts", F.concat("cuts", F.coalesce("more", F.array())))
+        .drop("probes", "more")
+        .mapInArrow(pick, _OPEN)
     )
-    total = plain[end] - plain[start]
-    content = mix(total) ^ (weighted[end] - weighted[start] - total * start.astype(np.uint64))
 
-    held, cut = _between(docs["edges"], offsets), _between(docs["cut_edges"], offsets)
-    earlier, width = previous_equal(tokens.astype(np.uint32)), settings.width
-    uncut, echo = held & ~cut, ~cut & (earlier >= offsets[row])
-    distinct = distinct_counts(earlier, width)[ranges(start, high - low)]
-    fewest = np.minimum.reduceat(distinct, offsets_of(high - low)[:-1])
-    # Tokens far from all windows are never compared, and zeros take no room.
-    near = coverage(np.maximum(start - width, 0), np.minimum(end + width, len(row)), len(row)) > 0
-    place, signed = np.arange(len(tokens)) - offsets[row], tokens.view(np.int64)
-    return batch_of(
-        _CONTEXTS,
-        **{name: docs[name] for name in (*_LISTED.names, "cut_edges")},
-        content=lists_from(content.view(np.int64), lists),
-        needed=lists_from(np.ceil(settings.threshold * fewest - 1e-9).astype(np.int32), lists),
-        tokens=lists_from(np.where(near, tokens, 0).astype(np.int32), offsets),
-        **_lists(row[held & cut], len(docs), cut_tokens=signed[held & cut]),
-        **_lists(row[uncut], len(docs), uncut_tokens=signed[uncut], places=place[uncut]),
-        **_lists(row[echo], len(docs), echoes=place[echo]),
-    )
 
-
-def _unsettled(contexts: DataFrame, settings: "PassageSettings") -> DataFrame:
-    """The crowded windows in spans with an uncut word that some source might still cut."""
-    firsts = (
-        contexts.select("doc_id", F.explode(F.concat("cut_tokens", "uncut_tokens")).alias("token"))
-        .groupBy("token")
-        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        .where("first_id < last_id")
-    )
-    uncut = contexts.select(
-        "doc_id", F.inline(F.arrays_zip("uncut_tokens", "places")).alias("token", "place")
+def _visits(parts: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each part with every other ``block`` in which an earlier document has one of its probes."""
+    listed = F.sort_array(F.collect_list(F.struct("block", "holder")))
+    hosts = holdings.groupBy("token").agg(listed.alias("hosts"))
+    probes = parts.select(
+        *_PART, "block", F.size("spread").alias("words"), F.explode("probes").alias("token")
     )
-    seen = (
-        lookup_join(uncut, firsts, ["token"])
-        .where("first_id < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("seen"))
+    earlier = F.filter(
+        "hosts", lambda host: (host["holder"] < F.col("doc_id")) & (host["block"] != F.col("block"))
     )
-
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["tokens"].value_lengths().to_numpy(), 1 << 17):
-                yield _unsettled_rows(batch[part], settings)
-
     return (
-        contexts.select(*_LISTED.names, "needed", "tokens", "cut_edges", "echoes")
-        .join(seen, "doc_id", "left")
-        .withColumn("seen", _or_empty("seen"))
-        .mapInArrow(pick, _UNSETTLED)
+        lookup_join(probes, hosts, ["token"])
+        .groupBy(*_PART, "words")
+        .agg(F.array_distinct(F.flatten(F.collect_set(earlier["block"]))).alias("blocks"))
+        .select(*_PART, "words", F.explode("blocks").alias("block"))
     )
 
 
-def _unsettled_rows(docs: pa.RecordBatch, settings: "PassageSettings") -> pa.RecordBatch:
-    # The words of all documents are laid on one axis, and a token stands at its first word.
-    (tokens, offsets), width = list_parts(docs["tokens"]), settings.width
-    tail = settings.shingle_words - 1
-    bases = offsets_of(np.diff(offsets) + tail)
-
-    def on_axis(name: str) -> np.ndarray:
-        values, lists = list_parts(docs[name])
-        return values + bases[rows_of(lists)]
-
-    is_cut = _between(docs["cut_edges"], bases)
-    cut, place = np.flatnonzero(is_cut), ranges(bases[:-1], np.diff(offsets))
-    seen = np.sort(np.append(cut, on_axis("seen")))
-    # Scores add up to 0 or more where enough tokens were seen. A set counts an echo only once.
-    scores = np.full(bases[-1], -settings.threshold)
-    scores[on_axis("echoes")] = 0
-    scores[seen] = 1 - settings.threshold
-    # A seen token that has just occurred scores only in the spans that begin in between.
-    earlier = previous_equal(tokens.view(np.uint32))
-    again = (earlier >= offsets[rows_of(offsets)]) & (place - place[earlier] < width)
-    again &= (scores[place] > 0) & (scores[place[earlier]] > 0) & (tokens != 0)
-    scores[place[again]] = 0
-    credit = coverage(place[earlier[again]] + 1, place[again] + 1, bases[-1])
-    sums, last = np.append(0, np.cumsum(scores)), np.empty_like(seen)
-    bar = sums[seen] - credit[seen] * (1 - settings.threshold) - 1e-3
-    parts = np.searchsorted(seen, bases)
-    for own in map(slice, parts, parts[1:]):
-        best = np.maximum.accumulate(sums[seen[own] + 1][::-1])
-        last[own] = seen[own][::-1][np.searchsorted(best, bar[own])]
-    uncut = coverage(cut, cut + tail + 1, bases[-1]) == 0
-    hopeful = (last - seen + 1 >= width) & _any_in(uncut, seen, last + tail + 1)
-    starts = coverage(seen[hopeful], last[hopeful] - width + 2, bases[-1]) > 0
-
-    kept = _any_in(starts, on_axis("low"), on_axis("high"))
-    row = rows_of(list_parts(docs["key"])[1])[kept]
-    windows = {name: list_parts(docs[name])[0][kept] for name in (*_WINDOW.names[1:], "needed")}
-    start = offsets[row] + np.maximum(windows["low"] - width, 0)
-    sizes = np.minimum(offsets[row] + windows["high"] + 2 * width - 1, offsets[row + 1]) - start
-    around, window = ranges(start, sizes), rows_of(offsets_of(sizes))
-
-    useful = np.zeros(bases[-1], bool)
-    useful[seen] = coverage(seen[hopeful], last[hopeful] + 1, bases[-1])[seen] > 0
-    passage = np.cumsum(np.diff(is_cut, prepend=False))
-    at, centre = place[around], on_axis("centre")[kept][window]
-    beyond = useful[at] & (~is_cut[at] | (passage[at] != passage[centre]))
+def _visit(
+    parts: DataFrame, visits: DataFrame, excerpts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Verify the visitors in their hosts. A block with many gets them in lots, each in a task."""
+
+    def verify(rows: pa.Table) -> pa.Table:
+        block = _block_with_cuts(rows, settings)
+        keys = {name: block.rows[name] for name in _PART}
+        return pa.Table.from_batches([batch_of(_FOUND, **keys, matches=block.find_matches())])
+
+    lots = visits.groupBy("block").agg(F.ceil(F.sum("words") / settings.block_words).alias("lots"))
+    lots, lot = broadcast_if_few(lots), F.pmod(F.xxhash64(*_PART), "lots")
+    guests = visits.join(lots, "block").join(parts.drop("block"), _PART).withColumn("lot", lot)
+    hosts = (
+        excerpts.join(lots, "block")
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .withColumn("cuts", F.array("first_word", F.lit(2**31 - 1)))
+    )
+    columns = [*EXCERPTS.names, "lot", "cuts"]
+    meetings = guests.select(columns).union(hosts.select(columns)).groupBy("block", "lot")
+    return meetings.applyInArrow(verify, _FOUND).where(F.size("matches") > 0)
+
+
+def _edges() -> Column:
+    return F.flatten(F.transform("matches", lambda at: F.array(at["first_word"], at["end_word"])))
+
+
+def _block_with_cuts(rows: pa.Table, settings: PassageSettings) -> ExcerptBlock:
+    block = ExcerptBlock(rows, settings)
+    edges, lists = list_parts(block.rows["cuts"])
+    row, first_words = rows_of(lists), block.rows["first_word"].to_numpy()
+    edges = np.minimum(block.offsets[row] + edges - first_words[row], block.offsets[row + 1])
+    block.cut = coverage(edges[::2], edges[1::2], len(block.cut)) > 0
+    return block
+
+
+def _hopeful_parts(block: ExcerptBlock, spread: np.ndarray) -> pa.RecordBatch:
+    """The parts of excerpts in which the tokens that have a spread might cut a word."""
+    at, (starts, ends) = np.flatnonzero(spread), block.word_bytes
+    first, end = block.hopeful(at)
+    tail = block.settings.shingle_words - 1
+    low, high = at[first], at[end - 1] + 1 + tail
+    row, parts = block.row[low], list(map(slice, low, high))
+    origins, texts = block.rows["first_byte"].to_numpy()[row], block.rows["text"]
+    spans = zip(row, starts[low] - origins, ends[high - 1] - origins)
+    first_words = block.rows["first_word"].to_numpy()[row] + low - block.offsets[row]
+    cuts = (np.flatnonzero(np.diff(block.cut[each], prepend=False, append=False)) for each in parts)
     return batch_of(
-        _UNSETTLED,
-        doc_id=docs["doc_id"].take(row),
-        **windows,
-        **_lists(window, len(row), around=tokens[around]),
-        **_lists(window[beyond], len(row), beyond=tokens[around[beyond]]),
+        _OPEN,
+        block=block.rows["block"].take(row),
+        doc_id=block.doc_id[low],
+        first_word=first_words,
+        first_byte=starts[low],
+        text=[texts[number].as_buffer()[start:stop].to_pybytes() for number, start, stop in spans],
+        cuts=[(edges + shift).tolist() for edges, shift in zip(cuts, first_words)],
+        spread=[np.pad(spread[each], (0, tail)) for each in map(slice, low, high - tail)],
+        probes=[block.tokens[np.unique(block.code[at[each]])] for each in map(slice, first, end)],
     )

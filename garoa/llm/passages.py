@@ -1,82 +1,40 @@
 """Substring deduplication: cutting passages that repeat, or nearly repeat, an earlier document's.
 
-Tokens are word shingles. A passage begins and ends with tokens that its source has too.
+Tokens are word shingles. A passage begins and ends with the same tokens as its source's.
 
 1. Under each of a few hash functions, every text is reduced to its compact windows.
-2. Windows with the same min-hash collide. Each is joined to the first of them in the corpus, its
-   source, so a passage that a third of all documents share makes no more rows than it has uses.
-3. An interval join finds the passages that lie in collisions under enough hash functions.
-4. These are verified against their sources by exact Jaccard similarity: each passage of the least
-   length, and each longer span that the collisions with one source chain into, at whatever shifts.
-5. A source may share just part of a passage that two later documents share in full. So passages
-   that collide under every function, yet equal no source, are also compared with each other. With
-   that, no verbatim repeat is missed.
-6. Windows with words that are still undecided are joined to all other earlier holders of their
-   min-hashes (see ``further_sources``), and those collisions are verified in the same way.
-"""
+2. Windows with the same min-hash collide. An interval join finds the passages that lie in
+   collisions under enough hash functions, and only these ``excerpts`` of the texts go on.
+3. Excerpts that collide with the same document are dealt into blocks of bounded size. In a block,
+   each is verified against earlier ones by exact Jaccard similarity (``excerpt_block``).
+4. The few parts that might still have a source elsewhere visit other blocks (``further_sources``).
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+No verbatim repeat is missed, and no pair of documents is ever a row unless it matches.
+"""
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from garoa.llm.arrays import bounded_slices, offsets_of, ranges, rows_of, run_offsets
-from garoa.llm.compact_windows import coverage, passage_ranges, recurring, sliding_jaccard
-from garoa.llm.corpus import (
-    batch_of,
-    identified,
-    let,
-    scratch,
-    stored,
-    text_or_empty,
-    text_slices,
-    texts_of,
-)
-from garoa.llm.further_sources import further_collisions
-from garoa.llm.spans import joined, shared_runs, similar_spans
-from garoa.llm.words import find_words, lower_words, mix, ngram_hashes
-from garoa.operators.relational import broadcast_if_few, lookup_join, prefiltered
-from garoa.schemas import BOOLEAN, BYTES, INT, LONG, schema_of
+from garoa.llm.corpus import batch_of, identified, let, scratch, stored, text_or_empty, texts_of
+from garoa.llm.excerpt_block import MATCH, PLACE, ExcerptBlock
+from garoa.llm.excerpts import EXCERPTS, PassageSettings, colliding_excerpts
+from garoa.llm.further_sources import further_matches
+from garoa.operators.relational import broadcast_if_few, union_all
+from garoa.schemas import LONG, schema_of
+from garoa.session import short_lived_shuffles
 
-# ``low`` and ``high`` count from the centre here, which keeps them small.
-_WINDOWS = schema_of(
-    key=LONG, doc_id=LONG, centre=INT, low=INT, high=INT, first_here=BOOLEAN, recurs=BOOLEAN
-)
-# Passages that start in ``[low, high)`` and, ``shift`` tokens further on, in the source.
-# Without a source, they are those that collide under every hash function.
-_CANDIDATES = schema_of(doc_id=LONG, low=INT, high=INT, source_id=LONG, shift=INT)
-_PAGES = schema_of(source_id=LONG, page=INT, tokens=BYTES)
-_PLACE = schema_of(first_word=INT, end_word=INT, first_byte=INT, end_byte=INT)
-_VERIFIED = schema_of(schema_of(doc_id=LONG), _PLACE, source_id=LONG, fingerprint=LONG)
+_VERIFIED = schema_of(EXCERPTS, matches=ArrayType(MATCH), first_tokens=ArrayType(LONG))
 
-# Sources are looked up in pages of so many starts, so that a long one is never copied whole.
-_PAGE = 1024
-# A document with very many sources is verified against them in lots of about so many tokens.
-_LOT = 1 << 17
 
+def find_matches(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
+    """The evidence behind ``find_passages``: spans that may overlap, each with its own source.
 
-@dataclass(frozen=True)
-class PassageSettings:
-    """What counts as a repeated passage, and how many of how many min-hashes must collide.
-
-    The defaults find 97% of the shortest passages that lie exactly at the threshold, and nearly
-    all that are longer or more alike.
+    A span is similar to the words ``[source_first_word, source_end_word)`` of ``source_id``. Every
+    repeated word lies in a span, but not every source of it is named.
     """
-
-    passage_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 4
-    collisions: int = 2
-
-    @property
-    def width(self) -> int:
-        """The tokens in a passage of the least length."""
-        return self.passage_words - self.shingle_words + 1
+    return _matches(texts_of(identified(docs)), settings)
 
 
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -88,7 +46,7 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     not reported, nor is anything in a text that is null, empty or shorter than a passage. There is
     one document per id, as ``identified`` chooses it.
     """
-    return _find(texts_of(identified(docs)), settings)
+    return _merged(find_matches(docs, settings))
 
 
 def report_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -116,8 +74,8 @@ def remove_passages(docs: DataFrame, settings: PassageSettings = PassageSettings
 
 def _with_passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     docs = identified(docs)
-    found = broadcast_if_few(_find(texts_of(docs), settings))
-    listed = F.sort_array(F.collect_list(F.struct(*_PLACE.names, "source_id")))
+    found = broadcast_if_few(stored(_merged(_matches(texts_of(docs), settings))))
+    listed = F.sort_array(F.collect_list(F.struct(*PLACE.names, "source_id")))
     return (
         docs.select("doc_id", F.struct("*").alias("doc"))
         .join(found.groupBy("doc_id").agg(listed.alias("passages")), "doc_id", "left")
@@ -136,299 +94,19 @@ def _without(text: Column, passages: Column) -> Column:
     return F.when(F.size(passages) > 0, cut).otherwise(text)
 
 
-def _find(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    with scratch(texts.sparkSession) as folder:
-        with scratch(texts.sparkSession) as brief:
-            windows = stored(_windows(texts, settings), f"{brief}/windows")
-            shared = stored(_shared(windows), f"{folder}/shared")
-        candidates = stored(_interval_join(_collisions(shared), settings), f"{folder}/candidates")
-        verified = stored(_verify(texts, candidates, settings), f"{folder}/verified")
-
-        unsourced = verified.where(F.col("source_id").isNull()).drop("source_id")
-        firsts = unsourced.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"))
-        repeats = verified.unionByName(lookup_join(unsourced, firsts, ["fingerprint"]))
-        found = stored(_merged(repeats.where("source_id < doc_id")), f"{folder}/found")
-
-        collisions = further_collisions(texts, shared, found, settings, folder)
-        further = _interval_join(collisions, settings).where(F.col("source_id").isNotNull())
-        more = _verify(texts, stored(further, f"{folder}/further"), settings).drop("fingerprint")
-        return stored(_merged(found.unionByName(more)))
-
-
-def _tokens(texts: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
-    words = lower_words(texts)
-    return ngram_hashes(words.hashes(), words.offsets, settings.shingle_words)
-
-
-def _windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 512 << 10):
-            tokens, offsets = _tokens(rows["text"], settings)
-            recurs = recurring(tokens.astype(np.uint32), settings.width)
-            for function in range(settings.hashes):
-                hashes = mix(tokens, function + 1)
-                centre, low, high = passage_ranges(hashes, offsets, settings.width)
-                row = np.searchsorted(offsets, centre, "right") - 1
-                by_key = np.argsort(hashes[centre], kind="stable")
-                first_here = np.zeros(len(centre), bool)
-                first_here[by_key[run_offsets(hashes[centre[by_key]], row[by_key])[:-1]]] = True
-                yield batch_of(
-                    _WINDOWS,
-                    key=hashes[centre].view(np.int64),
-                    doc_id=rows["doc_id"].take(row),
-                    centre=centre - offsets[row],
-                    low=low - centre,
-                    high=high - centre,
-                    first_here=first_here,
-                    recurs=recurs[centre],
-                )
-
-    return texts.mapInArrow(build, _WINDOWS)
-
-
-def _shared(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash several documents have, each aligned with the first of them."""
-    sources = (
-        windows.groupBy("key")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("centre", F.when(F.col("first_here"), F.col("doc_id"))).alias("source_centre"),
-            F.count_if("first_here").alias("docs"),
-            F.count("*").alias("holders"),
-        )
-        .where(F.col("docs") > 1)
-    )
-    centre = F.col("centre")
-    return lookup_join(windows, sources, ["key"]).select(
-        "doc_id",
-        "key",
-        "centre",
-        (centre + F.col("low")).alias("low"),
-        (centre + F.col("high")).alias("high"),
-        "source_id",
-        (F.col("source_centre") - centre).alias("shift"),
-        "holders",
-        "first_here",
-        "recurs",
-    )
-
-
-def _collisions(shared: DataFrame) -> DataFrame:
-    """The shared windows without the first of each min-hash.
-
-    That one stays if its min-hash recurs: a later copy of such a passage may lie in a joined window
-    and be aligned wrongly, so it has to be found by comparing the two.
-    """
-    return shared.where("source_id != doc_id OR shift != 0 OR recurs")
-
-
-def _interval_join(collisions: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Within a document the windows of one hash function are disjoint, so overlaps count hashes."""
-
-    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["extent"].to_numpy(), 1 << 20):
-                yield from _candidate_rows(batch[part], settings)
-
-    return (
-        collisions.repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            (F.max("high") + 1).alias("extent"),
-            F.collect_list(F.struct("low", "high", "source_id", "shift")).alias("collisions"),
-        )
-        .mapInArrow(join, _CANDIDATES)
-    )
-
-
-def _candidate_rows(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    # The starts of all documents are laid on one axis, with a gap after each document.
-    doc_ids, bases = docs["doc_id"].to_numpy(), offsets_of(docs["extent"].to_numpy())
-    row = rows_of(offsets_of(docs["collisions"].value_lengths().to_numpy()))
-    low, high, source, shift = (part.to_numpy() for part in docs["collisions"].flatten().flatten())
-    low, high = low + bases[row], high + bases[row]
-    colliding = coverage(low, high, bases[-1])
-
-    def rows(row: np.ndarray, low: np.ndarray, high: np.ndarray, **more) -> pa.RecordBatch:
-        low, high = low - bases[row], high - bases[row]
-        return batch_of(_CANDIDATES, doc_id=doc_ids[row], low=low, high=high, **more)
-
-    edges = np.flatnonzero(np.diff(colliding == settings.hashes, prepend=False))
-    yield rows(np.searchsorted(bases, edges[::2], "right") - 1, edges[::2], edges[1::2])
-
-    enough, width = offsets_of(colliding >= settings.collisions), settings.width
-    kept = (enough[high] > enough[low]) & (source != doc_ids[row])
-    # A span may go on beyond its collisions, so the tokens of a passage to either side come along.
-    row, source, shift = row[kept], source[kept], shift[kept]
-    low, end = low[kept] - width, high[kept] + 2 * width - 1
-    # Collisions with the same alignment whose tokens overlap are verified as one stretch.
-    first, end, _ = joined(low, end, row, source, shift)
-    row, source, shift, low = row[first], source[first], shift[first], low[first]
-    end = end + _bridges(low + shift, end + shift, rows_of(run_offsets(row, source)), settings)
-    yield rows(row, low, end - width + 1, source_id=source, shift=shift)
-
-
-def _bridges(
-    low: np.ndarray, end: np.ndarray, pair: np.ndarray, settings: PassageSettings
-) -> np.ndarray:
-    """The gap from each stretch of a source to its pair's next, if a similar span can cross it."""
-    order, gaps = np.lexsort((low, pair)), np.zeros(len(low), np.int64)
-    apart = pair[order] << 32
-    gaps[order[:-1]] = (low[order] + apart)[1:] - np.maximum.accumulate(end[order] + apart)[:-1]
-    shared = np.bincount(pair, end - low)[pair]
-    return np.where((gaps > 0) & (shared >= settings.threshold * (shared + gaps)), gaps, 0)
-
-
-def _verify(texts: DataFrame, candidates: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Bring each document together with the stretches of its sources, and compare them."""
-    low, high, shift = F.col("low"), F.col("high"), F.col("shift")
-    aligned = candidates.where(F.col("source_id").isNotNull())
-    sources = prefiltered(texts, aligned.select(F.col("source_id").alias("doc_id")), ["doc_id"])
-
-    pages = F.sequence(F.floor((low + shift) / _PAGE), F.floor((high - 1 + shift) / _PAGE))
-    page_low = (F.col("page") * _PAGE - shift).cast("int")
-    tokens, overhang = F.col("tokens"), settings.width - 1
-    page_high = page_low + (F.length(tokens) / 4).cast("int") - overhang
-    fetched = (
-        aligned.withColumn("page", F.explode(pages.cast("array<int>")))
-        .join(_pages(sources, settings), ["source_id", "page"])
-        .withColumns({"low": F.greatest(low, page_low), "high": F.least(high, page_high)})
-        .where(low < high)
-        .withColumn("tokens", tokens.substr(4 * (low - page_low) + 1, 4 * (high - low + overhang)))
-    )
-    lots = F.ceil(F.sum(high - low + overhang).over(Window.partitionBy("doc_id")) / _LOT)
-    listed = (
-        fetched.unionByName(candidates.where(F.col("source_id").isNull()), allowMissingColumns=True)
-        .repartition("doc_id")
-        .withColumn("lot", F.pmod(F.xxhash64("source_id"), lots))
-        .groupBy("doc_id", "lot")
-        .agg(
-            F.collect_list(F.struct(low, high, "source_id", shift, tokens)).alias("candidates"),
-            F.sum(high - low + overhang).alias("load"),
-        )
-    )
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 256 << 10):
-            for part in bounded_slices(rows["load"].to_numpy(), _LOT):
-                yield from _verified_rows(rows[part], settings)
-
-    suspects = prefiltered(texts, candidates, ["doc_id"]).join(listed, "doc_id")
-    return suspects.mapInArrow(verify, _VERIFIED)
-
-
-def _pages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The tokens, as uint32, of all the passages that start in each page of each text."""
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            tokens, offsets = _tokens(rows["text"], settings)
-            pages = offsets_of(-(-np.diff(offsets) // _PAGE))
-            row = rows_of(pages)
-            page = np.arange(len(row)) - pages[row]
-            starts = offsets[row] + page * _PAGE
-            ends = np.minimum(starts + _PAGE + settings.width - 1, offsets[row + 1])
-            data = [tokens[start:end].astype("<u4").tobytes() for start, end in zip(starts, ends)]
-            yield batch_of(_PAGES, source_id=rows["doc_id"].take(row), page=page, tokens=data)
-
-    return texts.mapInArrow(cut, _PAGES)
-
-
-def _verified_rows(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    width, words = settings.width, find_words(docs["text"])
-    tokens, offsets = _tokens(docs["text"], settings)
-    text_bytes = pc.binary_length(docs["text"]).to_numpy()
-
-    def rows(first: np.ndarray, end: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-        row = np.searchsorted(offsets, first, "right") - 1
-        first, end = first - offsets[row], end - offsets[row] + settings.shingle_words - 1
-        word, origin = words.offsets[row], words.text_starts[row]
-        next_word = np.append(words.starts, len(words.data))[word + end]
-        return batch_of(
-            _VERIFIED,
-            doc_id=docs["doc_id"].take(row),
-            first_word=first,
-            end_word=end,
-            first_byte=words.starts[word + first] - origin,
-            end_byte=np.minimum(next_word - origin, text_bytes[row]),
-            **more,
-        )
-
-    low, high, source, shift, theirs = docs["candidates"].flatten().flatten()
-    row = rows_of(offsets_of(docs["candidates"].value_lengths().to_numpy()))
-    first, count = offsets[row] + low.to_numpy(), high.to_numpy() - low.to_numpy()
-    aligned = source.is_valid().to_numpy(zero_copy_only=False)
-
-    # All stretches end to end; where ``inside``, ``place`` leads back to the documents' tokens.
-    stretches = offsets_of(count[aligned] + width - 1)
-    place, stretch = ranges(first[aligned], np.diff(stretches)), rows_of(stretches)
-    row, source, shift = row[aligned], source.drop_null().to_numpy(), shift.drop_null().to_numpy()
-    inside = (place >= offsets[row][stretch]) & (place < offsets[row + 1][stretch])
-    starts = ranges(stretches[:-1], count[aligned])
-    starts = starts[inside[starts] & inside[starts + width - 1]]
-    ours = tokens.take(place, mode="clip").astype(np.uint32)
-    ours[~inside] = 0
-    theirs = np.frombuffer(b"".join(theirs.drop_null().to_pylist()), "<u4")
-    similarity, shared = sliding_jaccard(ours, theirs, width)
-
-    # A run of similar passages is trimmed to the tokens that the source has too.
-    similar, shared = starts[similarity[starts] >= settings.threshold], np.flatnonzero(shared)
-    runs = run_offsets(similar - np.arange(len(similar)))
-    begin = shared[np.searchsorted(shared, similar[runs[:-1]])]
-    last = shared[np.searchsorted(shared, similar[runs[1:] - 1] + width) - 1]
-    long_enough = last - begin + 1 >= width
-    begin, last = begin[long_enough], last[long_enough]
-    yield rows(place[begin], place[last] + 1, source_id=source[stretch[begin]])
-
-    # A chain is a part of one source that a document's stretches cover without a gap.
-    their_low = first[aligned] + shift
-    head, their_end, chain = joined(their_low, their_low + np.diff(stretches), row, source)
-    chains = offsets_of(their_end - their_low[head])
-    their_place = place + (shift + (chains[:-1] - their_low[head])[chain])[stretch]
-    chained = np.empty(chains[-1], np.uint32)
-    chained[their_place] = theirs
-    # Stretches end where their sources do, but after an insertion our side goes on.
-    near_low = np.maximum(first[aligned] - width, offsets[row])
-    near_end = np.minimum(first[aligned] + np.diff(stretches) + width, offsets[row + 1])
-    sizes = np.maximum(near_end - near_low, 0)
-    near, owner = ranges(near_low, sizes), rows_of(offsets_of(sizes))
-    opposite = near + (stretches[:-1] - first[aligned])[owner]
-    sides = owner << 32 | tokens[near].astype(np.uint32), stretch << 32 | theirs
-    at, their_at, length = shared_runs(*sides, opposite)
-    runs = np.stack([near[at], their_place[their_at], length])
-    number, begin, end = _chained_spans(tokens, chained, runs, chain[owner[at]], settings)
-    yield rows(begin, end, source_id=source[head[number]])
-
-    equal, unsourced = offsets_of(ours == theirs), np.zeros(len(tokens), bool)
-    unsourced[ranges(first[~aligned], count[~aligned])] = True
-    unsourced[place[starts[equal[starts + width] - equal[starts] == width]]] = False
-    rest = np.flatnonzero(unsourced)
-    fingerprints = tokens[rest + width - 1]
-    for step in range(0, width - 1, settings.shingle_words):
-        fingerprints = mix(fingerprints) ^ tokens[rest + step]
-    yield rows(rest, rest + width, fingerprint=fingerprints.view(np.int64))
-
+def _matches(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    def verify(excerpts: pa.Table) -> pa.Table:
+        block = ExcerptBlock(excerpts, settings)
+        found = {"matches": block.find_matches(), "first_tokens": block.first_tokens()}
+        given = {name: block.rows[name] for name in EXCERPTS.names}
+        return pa.Table.from_batches([batch_of(_VERIFIED, **given, **found)])
 
-def _chained_spans(
-    ours: np.ndarray,
-    theirs: np.ndarray,
-    runs: np.ndarray,
-    chain: np.ndarray,
-    settings: PassageSettings,
-) -> np.ndarray:
-    """The chain, the first token and the end of each similar span over the runs of one chain."""
-    first, ends, _ = joined(runs[0], runs[0] + runs[2], chain, runs[1] - runs[0])
-    order = np.lexsort((runs[0, first], chain[first]))
-    runs, chain = runs[:, first[order]], chain[first[order]]
-    runs[2] = ends[order] - runs[0]
-    found, width, threshold = [], settings.width, settings.threshold
-    for number in np.flatnonzero(np.bincount(chain, runs[2]) >= threshold * width):
-        own = runs[:, slice(*np.searchsorted(chain, [number, number + 1]))]
-        (low, their_low), (high, their_high) = own[:2].min(axis=1), (own[:2] + own[2]).max(axis=1)
-        sides = ours[low:high].astype(np.uint32), theirs[their_low:their_high]
-        for begin, end in similar_spans(*sides, own - [[low], [their_low], [0]], width, threshold):
-            found.append((number, low + begin, low + end))
-    return np.array(found, np.int64).reshape(-1, 3).T
+    spark = texts.sparkSession
+    with scratch(spark) as folder, short_lived_shuffles(spark):
+        blocks = colliding_excerpts(texts, settings, folder).groupBy("block")
+        verified = stored(blocks.applyInArrow(verify, _VERIFIED), f"{folder}/verified")
+        found = [verified.select("doc_id", "matches"), *further_matches(verified, settings, folder)]
+        return stored(union_all(found).select("doc_id", F.inline("matches")))
 
 
 def _merged(passages: DataFrame) -> DataFrame:

@@ -7,52 +7,36 @@ insertion or a deletion changes the shift between the texts. So spans are compar
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 
-from garoa.llm.arrays import rows_of, run_offsets
 from garoa.llm.compact_windows import previous_equal
 
 
-def joined(low: np.ndarray, high: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join the intervals of each group that overlap or touch.
-
-    Returns each union's first interval and its end, and the number of each interval's union.
-    """
-    order = np.lexsort((low, *groups[::-1]))
-    apart = rows_of(run_offsets(*(group[order] for group in groups))) << 32
-    begins = np.ones(len(order), bool)
-    begins[1:] = (low[order] + apart)[1:] > np.maximum.accumulate(high[order] + apart)[:-1]
-    union = np.empty(len(order), np.int64)
-    union[order] = np.cumsum(begins) - 1
-    return order[begins], np.maximum.reduceat(high[order], np.flatnonzero(begins)), union
+def unions(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join sorted intervals that overlap or touch. Returns each union's first one and its end."""
+    begins = np.ones(len(low), bool)
+    begins[1:] = low[1:] > np.maximum.accumulate(high)[:-1]
+    heads = np.flatnonzero(begins)
+    return heads, np.maximum.reduceat(high, heads)
 
 
-def shared_runs(
-    ours: np.ndarray, theirs: np.ndarray, opposite: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of tokens that both sides of a stretch have: both starts, and the length.
+def furthest(group: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """From each item, the last of its group up to which a running score loses nothing.
 
-    A token has its stretch's number above its own 32 bits. It is matched with the one ``opposite``,
-    or else with its first equal that has no match yet.
+    Groups are in ascending order, and the score is given ``before`` and ``after`` each item.
     """
-    match = np.clip(opposite, 0, len(theirs) - 1)
-    unequal, spare = ours != theirs[match], np.ones(len(theirs), bool)
-    spare[match[~unequal]] = False
-    known, first = np.unique(theirs[spare], return_index=True)
-    places = np.append(np.flatnonzero(spare)[first], -1)
-    match[unequal] = places[pd.Index(known).get_indexer(ours[unequal])]
-    held = np.flatnonzero(match >= 0)
-    runs = run_offsets(ours[held] >> 32, held - np.arange(len(held)), match[held] - held)
-    return held[runs[:-1]], match[held[runs[:-1]]], np.diff(runs)
+    apart = group << 40
+    best = np.maximum.accumulate((after - apart)[::-1])
+    return len(group) - 1 - np.searchsorted(best, before - apart)
 
 
 def similar_spans(
     ours: np.ndarray, theirs: np.ndarray, runs: np.ndarray, width: int, threshold: float
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[tuple[int, int, int, int]]:
     """The maximal spans of ``ours``, from one run's start to a run's end, that are like theirs.
 
     ``runs`` has the rows: start in ``ours`` (in order), start in ``theirs``, and length. A span has
     at least ``width`` tokens and, as a set, a Jaccard similarity of at least ``threshold``.
+    It comes as its start and its end on our side, and then on theirs.
     """
     # Where a stutter matches one token of theirs, its outermost ends give the same sets as any.
     starts, ends = _outermost(runs[:2], -1), np.array(_outermost(runs[:2] + runs[2], 1)).T
@@ -80,7 +64,7 @@ def similar_spans(
             common = np.count_nonzero((entry < end[each]) & (their_entry < their_end[each]))
             if common / (total[each] - common) >= threshold:
                 reached = end[each]
-                yield start, reached
+                yield start, reached, their_start, their_end[each]
                 break
 
 

@@ -4,14 +4,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from garoa.llm import queries
+from garoa.llm import excerpt_block, queries
 from garoa.llm.arrays import offsets_of
-from garoa.llm.compact_windows import compact_windows, passage_ranges, sliding_jaccard
-from garoa.llm.passages import find_passages, remove_passages, report_passages
+from garoa.llm.compact_windows import compact_windows, passage_ranges
+from garoa.llm.excerpts import PassageSettings
+from garoa.llm.passages import find_matches, find_passages, remove_passages, report_passages
 from garoa.llm.tables import read_table
 from tests.compare import records, tuples
 from tests.llm import texts
@@ -47,6 +49,49 @@ def unique(count: int, mark: str) -> str:
     return " ".join(f"{mark}{at}" for at in range(count))
 
 
+def similar_words(ours: list[str], theirs: list[str]) -> set[int]:
+    """By brute force, our words in spans like one of theirs that has the same two end shingles."""
+    ours, theirs = (list(zip(*(side[step:] for step in range(5)))) for side in (ours, theirs))
+    ends = [(i, j) for i, one in enumerate(ours) for j, other in enumerate(theirs) if one == other]
+    found = set()
+    for first, their_first in ends:
+        for last, their_last in reversed(ends):
+            if last - first < 45 or found.issuperset(range(first, last + 5)):
+                break
+            sides = set(ours[first : last + 1]), set(theirs[their_first : their_last + 1])
+            if jaccard(*sides) >= 0.8:
+                found.update(range(first, last + 5))
+    return found
+
+
+def versions(count: int, seed) -> list[str]:
+    """Edited versions of a text that has a refrain, each of an earlier one, in shuffled order."""
+    pick, refrain = random.Random(str(seed)), texts.words(9, (seed, "refrain"))
+    verses = (texts.words(pick.randint(10, 40), (seed, verse)) + refrain for verse in range(3))
+    made = [sum(verses, [])]
+    while len(made) < count:
+        words = list(pick.choice(made))
+        for _ in range(pick.randint(1, 3)):
+            at = pick.randrange(len(words))
+            words[at : at + pick.randint(0, 3)] = texts.words(pick.randint(0, 3), pick.random())
+        made.append(words)
+    return [" ".join(words) for words in pick.sample(made, count)]
+
+
+def cut_words(matches: list[dict]) -> set[tuple[int, int]]:
+    return {(m["doc_id"], word) for m in matches for word in range(m["first_word"], m["end_word"])}
+
+
+def assert_like_their_sources(docs: dict[int, str], matches: list[dict]) -> None:
+    words = {doc_id: plain_words(text) for doc_id, text in docs.items()}
+    for match in matches:
+        ours = words[match["doc_id"]][match["first_word"] : match["end_word"]]
+        theirs = words[match["source_id"]][match["source_first_word"] : match["source_end_word"]]
+        spelled = docs[match["doc_id"]].encode()[match["first_byte"] : match["end_byte"]].decode()
+        assert match["source_id"] < match["doc_id"] and plain_words(spelled) == ours
+        assert len(ours) >= 50 and jaccard(shingles(ours), shingles(theirs)) >= 0.8
+
+
 @given(st.lists(st.lists(st.integers(0, 6), max_size=25), max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_lies_in_the_one_window_of_its_least_hash(rows, width):
     hashes, offsets = np.array(sum(rows, []), np.uint64), offsets_of([len(row) for row in rows])
@@ -64,14 +109,6 @@ def test_each_long_subsequence_lies_in_the_one_window_of_its_least_hash(rows, wi
     ]
 
 
-@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), max_size=40), st.integers(1, 8))
-def test_sliding_similarity_is_that_of_the_windows_sets(pairs, width):
-    ours, theirs = np.array(pairs, np.uint32).reshape(-1, 2).T
-    starts = range(len(pairs) - width + 1)
-    expected = [jaccard(set(ours[at : at + width]), set(theirs[at : at + width])) for at in starts]
-    assert sliding_jaccard(ours, theirs, width)[0][: len(starts)] == pytest.approx(expected)
-
-
 def test_later_uses_of_a_passage_are_cut_exactly(spark):
     passage, short, own = unique(50, "café"), unique(49, "s"), unique(60, "own")
     long = prose(150, "nearly")
@@ -120,6 +157,43 @@ def test_a_near_repeat_is_found_behind_variants_and_fragments_that_come_first(sp
     assert expected <= set(tuples(found, "doc_id", "first_word", "end_word", "source_id"))
 
 
+def test_near_repeats_with_recurring_shingles_are_those_of_brute_force(spark):
+    some = [text for family in range(40) for text in versions(5, family)]
+    due = {
+        (doc_id, word)
+        for doc_id, text in enumerate(some)
+        for source in some[doc_id - doc_id % 5 : doc_id]
+        for word in similar_words(text.split(), source.split())
+    }
+    matches = records(find_matches(documents(spark, some)))
+    assert_like_their_sources(dict(enumerate(some)), matches)
+    assert cut_words(matches) <= due and len(cut_words(matches)) >= 0.99 * len(due) > 10_000
+
+
+def test_a_family_that_fills_many_blocks_loses_the_same_words(spark):
+    some = [f"{prose(20, at)} {text} {prose(20, -at)}" for at, text in enumerate(versions(150, 0))]
+    docs = documents(spark, some)
+    in_many = records(find_matches(docs, PassageSettings(block_words=2_000)))
+    assert_like_their_sources(dict(enumerate(some)), in_many)
+    assert cut_words(in_many) == cut_words(records(find_matches(docs)))
+
+
+def test_twice_the_variants_of_a_passage_take_about_twice_the_verifications(monkeypatch):
+    calls, verify = [], excerpt_block.similar_spans
+    monkeypatch.setattr(excerpt_block, "similar_spans", lambda *on: calls.append(1) or verify(*on))
+    pick, passage, verified = random.Random(3), unique(80, "w"), []
+    for count in (200, 400, 800):
+        variants = (edited(passage, *pick.sample(range(80), 2)) for _ in range(count))
+        own = [text.replace("new", f"own{at}x") for at, text in enumerate(variants)]
+        zeros = dict.fromkeys(("first_word", "first_byte"), [0] * count)
+        table = pa.table({"doc_id": range(count), "text": own, **zeros})
+        calls.clear()
+        matches = excerpt_block.ExcerptBlock(table, PassageSettings()).find_matches()
+        assert sum(map(bool, matches.to_pylist())) > 0.9 * count
+        verified.append(len(calls) / count)
+    assert max(verified) < 3 and verified[-1] < 1.25 * verified[0]
+
+
 def test_overlapping_excerpts_leave_no_verbatim_repeat(spark):
     """Short excerpts come first, so that they are the sources of passages that they do not hold."""
     pick, book = random.Random(1), texts.words(2600, "book") + ["echo"] * 200
@@ -141,7 +215,8 @@ def test_a_text_that_stutters_has_few_windows_and_they_hold_every_start(period):
     assert len(low) <= 3 and [0, *high] == [*low, 5000 - 45]
 
 
-def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark):
+@pytest.mark.parametrize("settings", [PassageSettings(), PassageSettings(block_words=300)])
+def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark, settings):
     pick, some = random.Random(2), []
     for seed in range(300):
         book = []
@@ -150,8 +225,10 @@ def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark):
         for _ in range(4):
             start = pick.randrange(len(book) // 2)
             some.append(" ".join(book[start : start + pick.randint(50, 130)]))
-    found = tuples(find_passages(documents(spark, some, 3)), "doc_id", "first_word", "end_word")
-    assert_complete_and_sound(dict(enumerate(some)), found)
+    for _ in range(100):
+        some.append("".join(f"{word} " * pick.randint(9, 60) for word in pick.sample("abcdef", 4)))
+    found = find_passages(documents(spark, some, 3), settings)
+    assert_complete_and_sound(dict(enumerate(some)), tuples(found, *found.columns[:3]))
 
 
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
@@ -178,3 +255,8 @@ def test_the_query_cuts_every_repeat_and_leaves_other_texts_alone(spark, data_di
         text = docs[row["doc_id"]]
         assert (row["text"] != text) == row["has_repeats"]
         assert len(plain_words(row["text"])) == len(plain_words(text)) - row["n_words_removed"]
+
+
+def test_every_match_in_the_corpus_is_like_the_source_that_it_names(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    assert_like_their_sources(dict(tuples(docs, "doc_id", "text")), records(find_matches(docs)))
