@@ -24,7 +24,7 @@ from garoa.plans import (
 )
 from garoa.plans.lake import Lake
 from garoa.schemas import FORECAST_REQUESTS, READINGS
-from garoa.session import build_session, small_frame
+from garoa.session import build_session, materialize, small_frame
 from garoa.sources.backoff import PASSING_FAILURES, Backoff
 from garoa.sources.catalog import read_catalog
 from garoa.sources.lease import LeaseError
@@ -176,8 +176,12 @@ def _join_crops(spark: SparkSession, options: Options) -> DataFrame:
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train and compare the three rain classifiers, report on them and save the forest."""
+    gold = _gold(spark, options)
+    # Fits take long, and what is read from a live table outlasts only one more merge.
+    if live.live_gold(spark, options.lake).is_loaded():
+        gold = materialize(gold)
     return training.train_and_export(
-        _gold(spark, options), options.lake, options.cutoff, labelled_only=options.labelled_only
+        gold, options.lake, options.cutoff, labelled_only=options.labelled_only
     )
 
 

@@ -150,16 +150,23 @@ def _roll_into_silver(
     live.change_silver(days, lake, replaces=~(recorded & (F.col("source") == "api")))
 
 
+def fold_api_responses(
+    responses: DataFrame, catalog: DataFrame, lake: Lake, feed: DataFrame | None = None
+) -> None:
+    """Carry API answers through bronze, with any feed, into the live tables."""
+    with lake.writing(catalog.sparkSession):
+        fold_hours(catalog, lake, feed, ingest_api_delivery(responses, lake), known_altitudes=True)
+
+
 def refresh_with_api(
     responses: DataFrame, catalog: DataFrame, lake: Lake, feed: DataFrame | None = None
 ) -> DataFrame:
-    """Carry API answers through bronze, with any feed, into live silver. Returns live gold.
+    """Live gold after :func:`fold_api_responses`.
 
     The lake may be empty, so the API alone is enough to train and to forecast.
     """
-    with lake.writing(catalog.sparkSession):
-        fold_hours(catalog, lake, feed, ingest_api_delivery(responses, lake), known_altitudes=True)
-        return live.current_gold(catalog.sparkSession, lake)
+    fold_api_responses(responses, catalog, lake, feed)
+    return live.current_gold(catalog.sparkSession, lake)
 
 
 def complete_from_api(

@@ -56,18 +56,22 @@ def quality_gated_lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.build_gated_lake(spark, lake, catalog, table_path(data_dir, "station_archives"))
 
 
-def lake_refresh_with_api(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
-) -> DataFrame:
-    """Gold, with each row's source, after carrying the feed and the API hours into the history."""
+def refreshed_lake(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Lake:
+    """``lake``, or a new one, with the daily history, the feed and the API hours in live silver."""
     lake = lake or Lake.temporary(spark)
     refresh.seed_silver(read_table(spark, data_dir, "weather_daily"), lake)
-    return refresh.refresh_with_api(
+    refresh.fold_api_responses(
         read_table(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "stations"),
         lake,
         read_table(spark, data_dir, "hourly_readings"),
     )
+    return lake
+
+
+def lake_refresh_with_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold, with each row's source, after carrying the feed and the API hours into the history."""
+    return live.current_gold(spark, refreshed_lake(spark, data_dir))
 
 
 def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +87,8 @@ def late_arrival_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_quality_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the stations that fail the quality gate from a refreshed lake; report on each."""
-    lake = Lake.temporary(spark)
-    lake_refresh_with_api(spark, data_dir, lake)
+    lake = refreshed_lake(spark, data_dir)
+    live.current_gold(spark, lake)
     return withdrawal.purge_rejected(read_table(spark, data_dir, "hourly_readings"), lake)
 
 

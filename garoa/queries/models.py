@@ -12,7 +12,7 @@ from garoa.plans import forecasting, serving, training
 from garoa.plans.lake import Lake
 from garoa.plans.publishing import publish_gold
 from garoa.plans.refresh import seed_silver
-from garoa.queries.gold import LOAD_ORDER, backfill_lake, gold_rows, lake_refresh_with_api
+from garoa.queries.gold import LOAD_ORDER, backfill_lake, gold_rows, refreshed_lake
 from garoa.schemas import FEATURES, LABEL, STATION_DAY
 from garoa.sources.tables import read_table
 
@@ -121,8 +121,7 @@ def trained_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's forecast from every newly arrived day, and how it turned out."""
-    lake = lake_with_bundle(spark, data_dir)
-    lake_refresh_with_api(spark, data_dir, lake)
+    lake = refreshed_lake(spark, data_dir, lake_with_bundle(spark, data_dir))
     return forecasting.verify_forecasts(spark, lake)
 
 
@@ -130,16 +129,13 @@ def lake_update_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and backfill a published lake, then publish, retrain and forecast from its gold."""
     lake = Lake.temporary(spark)
     publish_gold(stored_gold(spark, data_dir, lake), lake)
-    lake_refresh_with_api(spark, data_dir, lake)
-    backfill_lake(spark, data_dir, lake)
+    backfill_lake(spark, data_dir, refreshed_lake(spark, data_dir, lake))
     return serving.serve_current_gold(spark, lake)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of each source's newly arrived days lies from the training rows."""
-    lake = Lake.temporary(spark)
-    lake_refresh_with_api(spark, data_dir, lake)
-    return serving.feature_drift(gold_rows(spark, data_dir), lake)
+    return serving.feature_drift(gold_rows(spark, data_dir), refreshed_lake(spark, data_dir))
 
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

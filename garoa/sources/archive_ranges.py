@@ -28,7 +28,8 @@ from garoa.sources.task_files import can_open, open_seekable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RANGE_BYTES = 64 << 20
+# Station files inflate to about five times as much.
+RANGE_BYTES = 16 << 20
 
 # A member or, without a position, the archive itself, with a checksum of its directory.
 _ENTRIES = schema_of(

@@ -11,12 +11,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from garoa.models.preparation import HOLDOUT_START
 from garoa.operators.features import build_gold
 from garoa.plans import layers, publishing
 from garoa.plans.lake import Lake
 from garoa.queries import gold as gold_queries
 from garoa.queries import ingestion
+from garoa.queries.gold_sql import SILVER_WITH_API_SQL
 from garoa.queries.ingestion_sql import HOURLY_PARSE_SQL, READ_LOCALE_CSV_SQL
+from garoa.queries.models import lake_update_and_serve
 from garoa.queries.silver_sql import BRONZE_TO_SILVER_SQL
 from garoa.schemas import HOURLY_MEASURES, LABEL, ORIGIN, PUBLISHED_GOLD, SILVER
 from garoa.session import materialize
@@ -152,25 +155,48 @@ def test_the_gated_build_equals_counting_by_hand(spark, data_dir, archived_files
     assert tuples(gold_queries.quality_gated_lake_build(spark, data_dir)) == sorted(expected)
 
 
-def test_the_backfilled_gold_equals_overlaying_the_sources_by_hand(spark, data_dir, archived_days):
+@pytest.fixture(scope="module")
+def backfilled_days(spark, data_dir, archived_days):
     weakest_first = {
         "export": (records(run_sql(READ_LOCALE_CSV_SQL, data_dir)), "file_name", "line_no"),
         "file": (records(run_sql(BRONZE_TO_SILVER_SQL, data_dir)), "file_name"),
         "archive": (archived_days, "archive_name", "file_name"),
         "history": (records(read_table(spark, data_dir, "weather_daily")), "record_id"),
     }
-    silver = {
+    return {
         (row["station_id"], row["date"]): {**{n: row[n] for n in SILVER.names}, "source": source}
         for source, (rows, *order) in weakest_first.items()
         for row in sorted(rows, key=itemgetter(*order))
         if row["station_id"] is not None and row["date"]
     }
-    expected = by_hand.gold(list(silver.values()), [])
-    assert {row["source"] for row in expected} == weakest_first.keys()
+
+
+def test_the_backfilled_gold_equals_overlaying_sources_by_hand(spark, data_dir, backfilled_days):
+    expected = by_hand.gold(list(backfilled_days.values()), [])
+    assert {row["source"] for row in expected} == {"export", "file", "archive", "history"}
     result = gold_queries.lake_history_backfill(spark, data_dir)
     assert_same_rows(result.select(*expected[0]), expected)
 
 
+def test_what_is_served_equals_the_refresh_laid_over_the_backfill(spark, data_dir, backfilled_days):
+    refreshed = records(run_sql(SILVER_WITH_API_SQL, data_dir))
+    silver = backfilled_days | {(row["station_id"], row["date"]): row for row in refreshed}
+    stations = defaultdict(list)
+    for row in by_hand.gold(list(silver.values()), []):
+        stations[row["station_id"]].append(row)
+    expected = []
+    for station, rows in stations.items():
+        latest = max(rows, key=itemgetter("date"))
+        train = sum(row["date"] < HOLDOUT_START for row in rows)
+        counts = {"published_rows": len(rows), "train_rows": train, "test_rows": len(rows) - train}
+        rain = sum(row["precip_mm"] for row in rows)
+        shown = {name: latest[name] for name in ("date", "source", "dry_days")}
+        expected.append({"station_id": station, "precip_total_mm": rain, **counts, **shown})
+    served = lake_update_and_serve(spark, data_dir)
+    assert_same_rows(served.select(*expected[0]), expected)
+    assert all(rains == (odds >= 0.3) for odds, rains in tuples(served, "probability", "will_rain"))
+
+
 def test_publishing_again_replaces_the_rows_and_dropping_keeps_the_files(spark, lake):
     gold = build_gold(history(spark, silver_rows(range(1, 10))), ["record_id"])
     elsewhere = Lake(os.path.relpath(f"{lake.root} it's elsewhere"))
