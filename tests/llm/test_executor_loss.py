@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from garoa.llm import queries
 from tests.compare import tuples
 from tests.test_executor_loss import lose_the_executor, losing_executors
@@ -13,6 +14,12 @@ from tests.test_executor_loss import lose_the_executor, losing_executors
         queries.token_file_round_trip,
         queries.near_duplicate_classes,
         queries.benchmark_contamination,
+        queries.warc_round_trip,
+        queries.repeated_passages,
+        queries.benchmark_neighbours,
+        queries.packed_sequences,
+        queries.embedding_clusters,
+        corpus_pipeline.run,
     ],
 )
 def test_a_job_goes_on_to_the_same_rows(spark, data_root, query):

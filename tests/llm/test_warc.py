@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 import zstandard
 
-from garoa.llm import warc
+from garoa.llm import queries, warc
 from garoa.llm.seekable_zstd import FrameReader, FrameWriter
 from garoa.schemas import LONG, TEXT, schema_of
 from garoa.session import small_frame
@@ -90,3 +90,16 @@ def test_a_record_is_fetched_without_reading_other_frames(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_archive(pages(spark, []), str(tmp_path / "crawl")).isEmpty()
     assert warc.read_archive(spark, str(tmp_path / "crawl")).isEmpty()
+
+
+def test_the_query_tells_revisits_from_responses(spark, tmp_path):
+    payloads = [HUNDRED, NINETY_NINE, None, prose(300, "page"), HUNDRED + "!"]
+    rows = [(20 - at, f"https://example.org/{at}", payloads[at % 5]) for at in range(14)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    first, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        payload = (html or "").encode()
+        original = first.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert tuples(queries.warc_round_trip(spark, str(tmp_path))) == expected
