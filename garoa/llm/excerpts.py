@@ -136,7 +136,7 @@ def _stretch_rows(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
     owner, first = owner[heads], first[heads]
 
     # Each window votes for its first document, once for every start that collides enough.
-    colliding, stretch = offsets_of(enough), np.searchsorted(first, low, "right") - 1
+    colliding, stretch = offsets_of(enough), np.searchsorted(end, low, "right")
     votes = colliding[low + starts] - colliding[low]
     order = np.lexsort((first_id, stretch))
     order = order[votes[order] > 0]
