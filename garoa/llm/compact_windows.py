@@ -19,10 +19,12 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     itself makes no deep tree.
     """
     nodes, left, right = [np.empty((3, 0), np.int64)], offsets[:-1], offsets[1:]
+    centres = _least_somewhere(hashes, width)
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        sizes = right - left
-        starts, places = offsets_of(sizes)[:-1], ranges(left, sizes)
+        first, end = centres.searchsorted([left, right])
+        sizes = end - first
+        starts, places = offsets_of(sizes)[:-1], centres[ranges(first, sizes)]
         values = hashes.take(places)
         least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
         centre, subtree = places[least], np.searchsorted(starts, least, "right") - 1
@@ -36,6 +38,20 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return np.concatenate(nodes, axis=1)
 
 
+def _least_somewhere(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The few places that can be a node: each has the least hash of over ``width / 2`` in a row.
+
+    Only the leading bits are compared, which is quicker and lets just a few more places through.
+    """
+    steps = [1 << power for power in range(width.bit_length() - 1)]
+    leading = (hashes >> 48).astype(np.uint16)
+    least = np.pad(leading, sum(steps))
+    for pick in (np.minimum, np.maximum):
+        for step in steps:
+            least = pick(least[:-step], least[step:])
+    return np.flatnonzero(least == leading)
+
+
 def passage_ranges(
     hashes: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from garoa.llm.arrays import list_parts, rows_of
+from garoa.llm.arrays import list_parts, offsets_of, rows_of
 from garoa.llm.compact_windows import coverage
 from garoa.llm.corpus import batch_of, stored, text_slices
 from garoa.llm.excerpt_block import MATCH, ExcerptBlock
 from garoa.llm.excerpts import EXCERPTS, PassageSettings
+from garoa.llm.words import lower_words, ngram_hashes
 from garoa.operators.relational import broadcast_if_few, lookup_join, prefiltered
 from garoa.schemas import INT, LONG, schema_of
 
@@ -123,23 +124,32 @@ def _visit(
     """Verify the visitors in their hosts. A block with many gets them in lots, each in a task."""
 
     def verify(rows: pa.Table) -> pa.Table:
-        block = _block_with_cuts(rows, settings)
+        block = _block_with_cuts(_with_any_probe(rows, settings), settings)
         keys = {name: block.rows[name] for name in _PART}
         return pa.Table.from_batches([batch_of(_FOUND, **keys, matches=block.find_matches())])
 
     lots = visits.groupBy("block").agg(F.ceil(F.sum("words") / settings.block_words).alias("lots"))
-    lots, lot = broadcast_if_few(lots), F.pmod(F.xxhash64(*_PART), "lots")
-    guests = visits.join(lots, "block").join(parts.drop("block"), _PART).withColumn("lot", lot)
-    hosts = (
-        excerpts.join(lots, "block")
-        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
-        .withColumn("cuts", F.array("first_word", F.lit(2**31 - 1)))
-    )
-    columns = [*EXCERPTS.names, "lot", "cuts"]
+    lot = F.pmod(F.xxhash64(*_PART), "lots")
+    seats = lookup_join(visits, lots, ["block"]).withColumn("lot", lot)
+    guests = seats.join(parts.drop("block"), _PART)
+    hosts = excerpts.join(broadcast_if_few(seats.select("block", "lot").distinct()), "block")
+    # Hosts count as cut from end to end, so that no source is sought for them.
+    all_cut = F.array("first_word", F.lit(2**31 - 1))
+    hosts = hosts.withColumns({"cuts": all_cut, "probes": F.array()})
+    columns = [*EXCERPTS.names, "lot", "cuts", "probes"]
     meetings = guests.select(columns).union(hosts.select(columns)).groupBy("block", "lot")
     return meetings.applyInArrow(verify, _FOUND).where(F.size("matches") > 0)
 
 
+def _with_any_probe(rows: pa.Table, settings: PassageSettings) -> pa.Table:
+    """The visitors, and those of their hosts' excerpts that could be a source."""
+    words = lower_words(rows["text"].combine_chunks())
+    tokens, offsets = ngram_hashes(words.hashes(), words.offsets, settings.shingle_words)
+    probes = pd.Index(rows["probes"].combine_chunks().flatten().unique().to_numpy())
+    held = offsets_of(probes.get_indexer(tokens.view(np.int64)) >= 0)
+    return rows.filter(np.diff(held[offsets]) > 0)
+
+
 def _edges() -> Column:
     return F.flatten(F.transform("matches", lambda at: F.array(at["first_word"], at["end_word"])))
 

@@ -38,6 +38,12 @@ def similar_spans(
     at least ``width`` tokens and, as a set, a Jaccard similarity of at least ``threshold``.
     It comes as its start and its end on our side, and then on theirs.
     """
+    (start, their_start), (end, their_end) = runs[:2, 0], runs[:2, -1] + runs[2, -1]
+    whole, their_whole = set(ours[start:end].tolist()), set(theirs[their_start:their_end].tolist())
+    common = len(whole & their_whole)
+    if end - start >= width and common / (len(whole) + len(their_whole) - common) >= threshold:
+        yield start, end, their_start, their_end
+        return
     # Where a stutter matches one token of theirs, its outermost ends give the same sets as any.
     starts, ends = _outermost(runs[:2], -1), np.array(_outermost(runs[:2] + runs[2], 1)).T
     earlier, their_earlier, reached = previous_equal(ours), previous_equal(theirs), 0

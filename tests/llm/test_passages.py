@@ -1,18 +1,18 @@
 """Substring deduplication cuts all that repeats, and only what is like an earlier text."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from garoa.llm import excerpt_block, queries
 from garoa.llm.arrays import offsets_of
 from garoa.llm.compact_windows import compact_windows, passage_ranges
-from garoa.llm.excerpts import PassageSettings
+from garoa.llm.excerpts import PassageSettings, _stretch_rows
 from garoa.llm.passages import find_matches, find_passages, remove_passages, report_passages
 from garoa.llm.tables import read_table
 from tests.compare import records, tuples
@@ -95,6 +95,7 @@ def assert_like_their_sources(docs: dict[int, str], matches: list[dict]) -> None
 @given(st.lists(st.lists(st.integers(0, 6), max_size=25), max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_lies_in_the_one_window_of_its_least_hash(rows, width):
     hashes, offsets = np.array(sum(rows, []), np.uint64), offsets_of([len(row) for row in rows])
+    hashes <<= 47
     grouped = [
         (start, end, centre)
         for left, centre, right in compact_windows(hashes, offsets, width).T
@@ -109,6 +110,19 @@ def test_each_long_subsequence_lies_in_the_one_window_of_its_least_hash(rows, wi
     ]
 
 
+@given(st.lists(st.tuples(st.integers(0, 900), st.integers(1, 300), st.integers(0, 3)), min_size=1))
+@example([(0, 300, 1), (290, 20, 2)])
+def test_every_passage_with_enough_collisions_lies_in_one_stretch(windows):
+    window = pa.struct(dict.fromkeys(("low", "starts", "first_id"), pa.int64()))
+    listed = pa.array([windows] * 2, pa.list_(window))
+    docs = pa.record_batch({"doc_id": [5, 6], "extent": [1350] * 2, "windows": listed})
+    stretches = _stretch_rows(docs, PassageSettings()).to_pylist()
+    colliding = Counter(at for low, starts, _ in windows for at in range(low, low + starts))
+    for start in (at for at, count in colliding.items() if count >= 2):
+        around = [s["doc_id"] for s in stretches if s["first_word"] <= start <= s["end_word"] - 50]
+        assert around == [5, 6]
+
+
 def test_later_uses_of_a_passage_are_cut_exactly(spark):
     passage, short, own = unique(50, "café"), unique(49, "s"), unique(60, "own")
     long = prose(150, "nearly")
@@ -215,8 +229,7 @@ def test_a_text_that_stutters_has_few_windows_and_they_hold_every_start(period):
     assert len(low) <= 3 and [0, *high] == [*low, 5000 - 45]
 
 
-@pytest.mark.parametrize("settings", [PassageSettings(), PassageSettings(block_words=300)])
-def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark, settings):
+def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark):
     pick, some = random.Random(2), []
     for seed in range(300):
         book = []
@@ -225,10 +238,18 @@ def test_excerpts_that_stutter_leave_no_verbatim_repeat(spark, settings):
         for _ in range(4):
             start = pick.randrange(len(book) // 2)
             some.append(" ".join(book[start : start + pick.randint(50, 130)]))
-    for _ in range(100):
-        some.append("".join(f"{word} " * pick.randint(9, 60) for word in pick.sample("abcdef", 4)))
-    found = find_passages(documents(spark, some, 3), settings)
-    assert_complete_and_sound(dict(enumerate(some)), tuples(found, *found.columns[:3]))
+    found = tuples(find_passages(documents(spark, some, 3)), "doc_id", "first_word", "end_word")
+    assert_complete_and_sound(dict(enumerate(some)), found)
+
+
+def test_runs_of_one_word_find_their_sources_in_many_small_blocks(spark):
+    pick = random.Random(4)
+    runs = (pick.sample("abcdef", 4) for _ in range(120))
+    docs = dict(enumerate("".join(f"{w} " * pick.randint(9, 60) for w in each) for each in runs))
+    settings = PassageSettings(block_words=300)
+    matches = records(find_matches(documents(spark, list(docs.values()), 3), settings))
+    assert_like_their_sources(docs, matches)
+    assert words_seen_before(docs, 50) <= cut_words(matches)
 
 
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
