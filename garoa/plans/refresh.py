@@ -41,7 +41,8 @@ def seed_silver(history: DataFrame, lake: Lake, *, whole: bool = False) -> None:
             altitudes.upsert_newest(latest, ["date"])
 
         if silver.is_loaded() or live.live_months(spark, lake).is_loaded():
-            stored = silver.read().where(F.col("source") == live.HISTORY).select(days.columns)
+            stored = silver.read() if whole else silver.read_around(history)
+            stored = stored.where(F.col("source") == live.HISTORY).select(days.columns)
             removed = silver.without(stored, history) if whole else None
             from_feed = F.col("stored_source").isin("station", "mixed")
             live.change_silver(days.exceptAll(stored), lake, ~from_feed, removed)
