@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from garoa.llm.corpus import identified, scratch, stored
 from garoa.llm.phrase_index import PhraseIndex, build_index, terms_of
-from garoa.operators.relational import broadcast_if_few
+from garoa.operators.relational import broadcast_if_few, lookup_join
 
 WINDOW_WORDS = 10
 
@@ -35,19 +35,32 @@ def contamination(
     whose windows occur. A null or empty text has no words and no hits. Items that share an id
     count as one; an item without an id makes hits but is not listed. An empty benchmark hits
     nothing. With ``slop``, a window also occurs where its words are that far out of place.
-    """
-    numbered = benchmark_windows(benchmark, size).withColumn(
-        "phrase_id", F.monotonically_increasing_id()
-    )
-    windows = stored(numbered)
-    matches = index.search(windows, slop).join(windows.drop("terms"), "phrase_id")
 
+    A window is searched once however many items have it, and items are listed once for all the
+    documents that quote the same windows.
+    """
+    windows = benchmark_windows(benchmark, size)
+    phrases = _distinct_phrases(windows)
     spans = F.collect_set(F.struct("start", "length"))
     places = F.transform(spans, lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1))
-    hits = matches.groupBy("segment", "slot").agg(
-        F.size(F.array_distinct(F.flatten(places))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    quoting = stored(
+        index.search(phrases, slop)
+        .groupBy("segment", "slot")
+        .agg(
+            F.size(F.array_distinct(F.flatten(places))).alias("n_hit"),
+            F.sort_array(F.collect_set("phrase_id")).alias("phrase_ids"),
+        )
+        .withColumn("quotes", F.unhex(F.sha2(F.to_json("phrase_ids"), 256)))
+    )
+    items = (
+        quoting.select("quotes", "phrase_ids")
+        .distinct()
+        .select("quotes", F.explode("phrase_ids").alias("phrase_id"))
+        .join(windows.join(phrases, "terms").drop("terms"), "phrase_id")
+        .groupBy("quotes")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    hits = lookup_join(quoting, items, ["quotes"])
     return (
         index.documents()
         .join(hits, ["segment", "slot"], "left")
@@ -66,8 +79,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
         return stored(contamination(build_index(docs, f"{folder}/index"), benchmark, **options))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
     """The documents in which no window occurs, one row per id as ``identified`` chooses it."""
-    docs = identified(docs)
-    quoting = find_contamination(docs, benchmark, **options).where(F.col("n_hit") > 0)
-    return docs.join(broadcast_if_few(quoting.select("doc_id")), "doc_id", "left_anti")
+    docs, phrases = identified(docs), _distinct_phrases(benchmark_windows(benchmark, size))
+    with scratch(docs.sparkSession) as folder:
+        matches = build_index(docs, f"{folder}/index").search(phrases, slop)
+        quoting = stored(matches.select("doc_id").distinct())
+    return docs.join(broadcast_if_few(quoting), "doc_id", "left_anti")
+
+
+def _distinct_phrases(windows: DataFrame) -> DataFrame:
+    distinct = windows.select("terms").distinct()
+    return stored(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))

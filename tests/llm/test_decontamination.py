@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from garoa.llm import queries
 from garoa.llm.decontamination import drop_contaminated, find_contamination
-from garoa.llm.phrase_index import build_index
+from garoa.llm.phrase_index import PhraseIndex, build_index
 from garoa.llm.tables import read_table
 from garoa.llm.words import find_words, lower_words
 from garoa.schemas import LONG, TEXT, schema_of
@@ -112,3 +112,20 @@ def test_the_query_equals_a_scan(spark, data_dir):
 
     expected = [described(*row) for row in scanned(docs, items)]
     assert tuples(queries.benchmark_contamination(spark, data_dir)) == expected
+
+
+def test_a_prompt_that_many_items_share_is_searched_once(spark, monkeypatch):
+    matches, search = [], PhraseIndex.search
+
+    def counted(*arguments):
+        found = search(*arguments)
+        matches.append(found.count())
+        return found
+
+    monkeypatch.setattr(PhraseIndex, "search", counted)
+    docs = [(at, f"doc{at} {prose(13, 'prompt')} end") for at in range(30)]
+    items = [(at, f"{prose(13, 'prompt')} item{at}") for at in range(200)]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = find_contamination(documents(spark, docs), benchmark)
+    assert tuples(found) == [(at, 15, 13, list(range(200))) for at in range(30)]
+    assert matches == [4 * len(docs)]
