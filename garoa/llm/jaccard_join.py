@@ -35,13 +35,8 @@ from garoa.schemas import BYTES, DOUBLE, LONG, schema_of
 
 _SKETCHES = schema_of(doc_id=LONG, digest=BYTES, n_shingles=LONG, buckets=ArrayType(LONG))
 # A document's links within one tile; ``root`` is the least id that they connect it with there.
-_LINKS = schema_of(
-    doc_id=LONG,
-    root=LONG,
-    linked_docs=LONG,
-    partners=ArrayType(LONG),
-    similarities=ArrayType(DOUBLE),
-)
+_LINKS = schema_of(doc_id=LONG, root=LONG, linked_docs=LONG)
+_LISTED_LINKS = schema_of(_LINKS, partners=ArrayType(LONG), similarities=ArrayType(DOUBLE))
 # A block of tiny documents is bounded by its pairs instead: each weighs at least so many shingles.
 _LEAST_WEIGHT = 500
 # Up to so many blocks, comparing all of a hub's costs less than looking for its core first.
@@ -50,19 +45,20 @@ _FEW_BLOCKS = 4
 
 @dataclass(frozen=True)
 class SimilarDocuments:
-    """The outcome of the join. Every similar pair of documents follows from its two tables."""
+    """The outcome of the join."""
 
     members: DataFrame
     """Each ``doc_id``, the ``representative`` of its copies, and how many ``copies`` these are."""
 
     links: DataFrame
-    """For each tile, the representatives that have ``partners`` in it."""
+    """For each tile, the representatives that have links in it, and to how many documents."""
 
     def pairs(self) -> DataFrame:
         """Each linked pair of representatives once: ``doc_id``, ``other_id`` and ``similarity``."""
+        if "partners" not in self.links.columns:
+            raise ValueError("pairs are kept only by a join with keep_pairs=True")
         links = self.links.select("doc_id", F.inline(F.arrays_zip("partners", "similarities")))
-        pairs = links.toDF("doc_id", "other_id", "similarity")
-        return pairs.where(F.col("doc_id") < F.col("other_id"))
+        return links.toDF("doc_id", "other_id", "similarity")
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with its ``class_id``, the class's least id, and its ``n_links``.
@@ -79,18 +75,23 @@ class SimilarDocuments:
         )
 
 
-def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarDocuments:
+def jaccard_join(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), *, keep_pairs: bool = False
+) -> SimilarDocuments:
     """Link the documents whose sets of word shingles are at least ``settings.threshold`` alike.
 
     Whole texts are compared, ignoring case and ASCII punctuation. Texts too short for a shingle are
     alike only if they have the same words, and texts without words only if they are equal; null
     counts as empty. There is one document per id, as ``identified`` chooses it, and an empty table
     gives empty results.
+
+    Links are counted where they are found. Only ``keep_pairs`` stores each of them, which takes
+    room that grows with the square of a group of near copies.
     """
     with scratch(docs.sparkSession) as folder:
         corpus = _BucketedCorpus(texts_of(identified(docs)), settings, folder)
         places = _blocks_to_meet(corpus.shared, _blocks(_hubs(corpus.shared), settings))
-        return SimilarDocuments(corpus.members, stored(corpus.link(places, "all")))
+        return SimilarDocuments(corpus.members, stored(corpus.link(places, "all", keep_pairs)))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -119,12 +120,12 @@ class _BucketedCorpus:
         leading = sketches.join(broadcast_if_few(self._later_copies), "doc_id", "left_anti")
         self.shared = self._stored(_shared_buckets(leading), "buckets")
 
-    def link(self, places: DataFrame, name: str) -> DataFrame:
+    def link(self, places: DataFrame, name: str, keep_pairs: bool = False) -> DataFrame:
         """The links in the tiles where each document's ``block`` and those it ``meets`` cross."""
         leading = self.members.where("doc_id = representative").select("doc_id", "copies")
         seats = self._stored(_seats(places).join(leading, "doc_id"), f"{name}-seats")
         texts = prefiltered(self._texts, seats, ["doc_id"])
-        return _link(texts.join(broadcast_if_few(seats), "doc_id"), self._settings)
+        return _link(texts.join(broadcast_if_few(seats), "doc_id"), self._settings, keep_pairs)
 
     def surplus(self) -> DataFrame:
         """The ``doc_id`` of every document but the first of its class."""
@@ -240,7 +241,7 @@ def _seats(places: DataFrame) -> DataFrame:
     )
 
 
-def _link(seated: DataFrame, settings: JoinSettings) -> DataFrame:
+def _link(seated: DataFrame, settings: JoinSettings, keep_pairs: bool) -> DataFrame:
     """Send each text to its tiles, and find the links in each."""
     checkpoints = settings.checkpoints()
 
@@ -256,11 +257,11 @@ def _link(seated: DataFrame, settings: JoinSettings) -> DataFrame:
                 similarity = _jaccard(sets, left, right)
                 alike = similarity >= settings.threshold
                 found.append((left[alike], right[alike], similarity[alike]))
-            yield _link_rows(rows, *map(np.concatenate, zip(*found)))
+            yield _link_rows(rows, *map(np.concatenate, zip(*found)), keep_pairs)
 
     # Tiles have from two rows to hundreds, so ranges share them out more evenly than hashes.
     dealt = seated.repartitionByRange("low", "high").sortWithinPartitions("low", "high")
-    return dealt.mapInArrow(compare, _LINKS)
+    return dealt.mapInArrow(compare, _LISTED_LINKS if keep_pairs else _LINKS)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -308,9 +309,9 @@ def _jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
 
 
 def _link_rows(
-    rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: np.ndarray
+    rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: np.ndarray, listed: bool
 ) -> pa.RecordBatch:
-    """Linked pairs of rows as one list per row."""
+    """Linked pairs of rows as totals per row and, if ``listed``, with each row's later partners."""
     doc_ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
     source, target = np.concatenate([left, right]), np.concatenate([right, left])
     order = np.argsort(source)
@@ -321,11 +322,15 @@ def _link_rows(
     roots = doc_ids.copy()
     while ((nearest := np.minimum.reduceat(roots[target], offsets[:-1])) < roots[linked]).any():
         roots[linked] = np.minimum(roots[linked], nearest)
+    linked_docs = np.add.reduceat(copies[target], offsets[:-1])
+    totals = {"doc_id": doc_ids[linked], "root": roots[linked], "linked_docs": linked_docs}
+    if not listed:
+        return batch_of(_LINKS, **totals)
+    later = doc_ids[target] > doc_ids[source]
+    offsets = offsets_of(later)[offsets]
     return batch_of(
-        _LINKS,
-        doc_id=doc_ids[linked],
-        root=roots[linked],
-        linked_docs=np.add.reduceat(copies[target], offsets[:-1]),
-        partners=lists_from(doc_ids[target], offsets),
-        similarities=lists_from(np.tile(similarity, 2)[order], offsets),
+        _LISTED_LINKS,
+        **totals,
+        partners=lists_from(doc_ids[target[later]], offsets),
+        similarities=lists_from(np.tile(similarity, 2)[order[later]], offsets),
     )

@@ -57,7 +57,8 @@ def test_large_families_cut_into_many_blocks_lose_no_link(spark):
     some = family(150, "a") + family(40, "b") + [prose(90, seed) for seed in range(10)]
     random.Random(0).shuffle(some)
     docs = dict(enumerate(some))
-    joined = jaccard_join(documents(spark, some, 3), replace(JoinSettings(), block_shingles=6000))
+    small_blocks = replace(JoinSettings(), block_shingles=6000)
+    joined = jaccard_join(documents(spark, some, 3), small_blocks, keep_pairs=True)
     assert tuples(joined.classes()) == all_classes(docs)
 
     leading = {row[0] for row in tuples(joined.members, "representative")}
@@ -65,6 +66,16 @@ def test_large_families_cut_into_many_blocks_lose_no_link(spark):
     assert tuples(joined.pairs()) == links
 
 
+def test_counting_the_links_of_a_group_stores_no_pairs(spark):
+    some = family(120, "a")
+    joined = jaccard_join(documents(spark, some))
+    assert tuples(joined.classes()) == all_classes(dict(enumerate(some)))
+    assert {kind for _, kind in joined.links.dtypes} == {"bigint"}
+    assert joined.links.count() < 5 * len(some)
+    with pytest.raises(ValueError, match="keep_pairs"):
+        joined.pairs()
+
+
 def test_dropping_keeps_the_first_of_each_class_among_cores_and_stragglers(spark):
     some = family(200, "a") + family(90, "b") + [prose(90, seed) for seed in range(10)]
     # Two dense groups that share buckets but no link, and then a text that is like both.
