@@ -12,9 +12,10 @@ expressions on it. Counts can fall as a prefix grows, since a longer word may ha
 import json
 import math
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, lru_cache
-from itertools import accumulate, chain, zip_longest
+from itertools import accumulate, chain, takewhile, zip_longest
 from os.path import commonprefix
 
 import numpy as np
@@ -38,6 +39,10 @@ _CLUSTER = regex.compile(r"(?s).[\p{M}\u1160-\u11FF]*")
 _LONG_CONTRACTION = regex.compile("'re|'ve|'ll")
 # How a text is split more than so many characters before its end cannot change as it grows.
 _UNSETTLED = 3
+# Fewer than so many marks compose with one character, and a cluster this short is read anew.
+_COMPOSABLE, _SHORT_CLUSTER = 4, 16
+# The mark that normalization puts after all others.
+_LAST_MARK = "\u0345"
 
 # One entry of the table of a word: the longest ending that can still grow into a token; the last
 # token and the count if the word goes on; the count if it ends here.
@@ -110,7 +115,7 @@ class _Merges:
         self._fit = lru_cache(1 << 18)(self._stay_apart)
         self._endings = cache(self._tokens_ending)
 
-    def extend(self, table: list[Entry], symbols: str) -> list[Entry]:
+    def extend(self, table: list[Entry], symbols: Sequence[str]) -> list[Entry]:
         """Append an entry for each symbol to a word's table."""
         stem, fit = table[-1][0], self._fit
         for symbol in symbols:
@@ -129,6 +134,22 @@ class _Merges:
             table.append((stem, token, before + 1, before_closing + 1))
         return table
 
+    def resume(
+        self, table: list[Entry], symbols: Sequence[str], progress: dict
+    ) -> tuple[int, list[Entry]]:
+        """Like ``extend``, for ``symbols`` that may have grown since ``progress`` last saw them.
+
+        Only the end of a table decides what follows, so work after an equal end is not repeated.
+        Returns a number of tokens, and the end of the new table with its counts less that number.
+        """
+        stem, _, base, _ = table[-1]
+        end = tuple((*each[:2], each[2] - base, each[3] - base) for each in table[-len(stem) - 1 :])
+        done, table = progress.get(end) or (0, list(end))
+        self.extend(table, symbols[done:])
+        del table[: -len(table[-1][0]) - 1]
+        progress[end] = len(symbols), table
+        return base, table
+
     def _tokens_ending(self, stem: str) -> list[list[tuple[int, int]]]:
         """The tokens that end ``stem``, longest first: inside a word, and at its end."""
         endings = [stem[start:] for start in range(len(stem))]
@@ -171,6 +192,7 @@ class PrefixCounter:
         self._longest = max(map(len, config["model"]["vocab"]))
         self._memo = WordMemo(self._steps_of_words)
         self._symbols, self._table = "", [_START]
+        self._marks_in = cache(self._decomposed)
 
     def count(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tables of texts given as UTF-8, end to end, and each one's offset."""
@@ -232,8 +254,11 @@ class PrefixCounter:
 
         parts = self._special.split(word)
         for text, special in zip_longest(parts[::2], parts[1::2]):
-            for cluster in _CLUSTER.findall(text):
-                yield from (total(cluster[: end + 1]) for end in range(len(cluster)))
+            for cluster in self._clusters(text):
+                if len(cluster) > _SHORT_CLUSTER:
+                    yield from self._counts_of_marks(cluster, done, table[-self._longest :], tail)
+                else:
+                    yield from (total(cluster[: end + 1]) for end in range(len(cluster)))
                 tail, settled = tail + self._normalize(cluster), 0
                 for symbols, (start, end) in self._split(tail):
                     if end <= len(tail) - _UNSETTLED:
@@ -250,3 +275,59 @@ class PrefixCounter:
                 yield from (total(special[:end]) for end in range(1, len(special)))
                 done, table, tail = total("") + 1, [_START], ""
                 yield done
+
+    def _clusters(self, text: str) -> Iterator[str]:
+        """Parts that normalize apart: a few characters that compose, and marks that it sorts."""
+        for cluster in _CLUSTER.findall(text):
+            start = 0
+            for end in range(1, len(cluster) if len(cluster) > _SHORT_CLUSTER else 1):
+                if not self._marks_in(cluster[end]):
+                    apart = self._normalize(cluster[start:end]) + self._normalize(cluster[end])
+                    if apart == self._normalize(cluster[start : end + 1]):
+                        yield cluster[start:end]
+                        start = end
+            yield cluster[start:]
+
+    def _decomposed(self, char: str) -> list[tuple[int, str, str]]:
+        """The combining class, the mark and its symbols, for each sorted mark that ``char`` is."""
+        if char != _LAST_MARK and not self._normalize(_LAST_MARK + char).endswith(_LAST_MARK):
+            return []
+        marks = self._normalize(char)
+        return [(unicodedata.combining(mark), mark, self._split(mark)[0][0]) for mark in marks]
+
+    def _counts_of_marks(
+        self, cluster: str, done: int, table: list[Entry], tail: str
+    ) -> Iterator[int]:
+        """For a character with very many marks, each of which normalizing may sort in anywhere.
+
+        The first few of each class join the ``head``, which is normalized anew. Later ones only
+        lengthen their class's pile, which stands after the head's last mark of that class.
+        """
+        head, laid_out, seen = "", None, Counter()
+        piles, progress = defaultdict(list), defaultdict(dict)
+        for char in cluster:
+            for kind, mark, symbols in self._marks_in(char) or [(0, char, "")]:
+                seen[kind] += 1
+                if kind and seen[kind] > _COMPOSABLE:
+                    piles[kind] += symbols
+                else:
+                    head += mark
+            if head != laid_out:
+                normal, closed, start, laid_out = tail + self._normalize(head), done, table, head
+                *words, rest = [symbols for symbols, _ in self._split(normal)] or [""]
+                for symbols in words:
+                    closed, start = closed + self._merges.extend(start[:], symbols)[-1][3], [_START]
+                parts, after = [], 0
+                for marks in takewhile(bool, map(self._marks_in, reversed(normal))):
+                    kind, _, symbols = marks[0]
+                    if not parts or kind < parts[0][0]:
+                        cut = len(rest) - after
+                        parts[:0] = (kind, piles[kind]), (rest[cut:], rest[cut:])
+                        rest, after = rest[:cut], 0
+                    after += len(symbols)
+                start = self._merges.extend(start[:], rest)
+            count, end = closed, start
+            for name, symbols in parts:
+                more, end = self._merges.resume(end, symbols, progress[name])
+                count += more
+            yield count + end[-1][3]

@@ -1,5 +1,8 @@
 """Prefix tables equal what the tokenizers library gives for each prefix by itself."""
 
+import random
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,6 +44,31 @@ def test_every_prefix_has_the_librarys_count(counter, count, some):
     assert [each.tolist() for each in np.split(tables, offsets[1:-1])] == expected
 
 
+# Marks of several classes: some compose, some decompose, and some are never reordered.
+MARKS = "\u0301\u0302\u0307\u0313\u0323\u0327\u0338\u0344\u0345\u0f73\u0e48\u093e\u1161\u1df9"
+
+
+@settings(deadline=None, max_examples=150)
+@given(
+    st.sampled_from(["", "e", "caf", "I", "\u03b1", "!<", " ", "\u2003", "\u1100", "they'r"]),
+    st.sets(st.sampled_from(MARKS), min_size=1, max_size=6).flatmap(
+        lambda marks: st.text(sorted(marks), min_size=30, max_size=70)
+    ),
+)
+def test_every_prefix_of_a_long_run_of_marks_has_the_librarys_count(counter, count, start, marks):
+    text = f"{start}{marks}!e"
+    table, _ = counter.count(*string_parts(pa.array([text])))
+    assert table.tolist() == [count(text[: end + 1]) for end in range(len(text))]
+
+
+@pytest.mark.parametrize("marks", ["\u0301", "\u0301\u0323\u0302\u0327", "\u1161\u0301"])
+def test_a_hundred_thousand_marks_take_seconds(counter, count, marks):
+    text, began = "e" + "".join(random.Random(0).choices(marks, k=100_000)), time.process_time()
+    table, _ = counter.count(*string_parts(pa.array([text])))
+    assert time.process_time() - began < 30
+    assert all(table[end] == count(text[: end + 1]) for end in (777, 50_000, 100_000))
+
+
 def test_odd_rows_each_give_a_whole_table(spark, count):
     tables = prefix_tables(documents(spark, ODD_ROWS), tokenizer_path(WORD_TOKENIZER))
     total = prefix_counts.total_tokens(F.col(TABLE))
