@@ -134,16 +134,16 @@ class RankedIndex:
             F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block"),
             F.explode(F.array_append("terms", _DIRECTORY)).alias("term"),
         )
-        weight = scoring.weight(F.sum("docs"), all_docs).alias("weight")
-        weights = prefiltered(self.table, uses, ["term"]).groupBy(term).agg(weight)
+        wanted = prefiltered(self.table, uses, ["term"])
+        weights = wanted.groupBy(term).agg(scoring.weight(F.sum("docs"), all_docs).alias("weight"))
         askers = uses.groupBy("block", term).agg(F.collect_list("query").alias("queries"))
-        asked = stored(askers.join(weights, "term"))
+        asked = broadcast_if_few(stored(askers.join(weights, "term")), uses.count())
 
         def evaluate(lists: pa.Table) -> pa.Table:
             hits = _segment_hits(lists, k, scoring, all_docs, all_terms, short_share)
             return pa.Table.from_batches([hits])
 
-        cells = self.table.join(broadcast_if_few(asked), "term").groupBy("segment", "block")
+        cells = wanted.join(asked, "term").groupBy("segment", "block")
         best_first = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
         return (
             cells.applyInArrow(evaluate, _HITS)

@@ -84,7 +84,9 @@ def test_odd_documents_and_items(spark):
     assert tuples(found) == ranked_by_hand(docs, {3: odd, 4: "ba ke", None: "mi"})
 
 
-@pytest.mark.parametrize(("docs", "items"), [([], ["ba"]), ([None, "..."], ["ba"]), (["ba"], [])])
-def test_without_terms_on_either_side_nothing_is_ranked(spark, docs, items):
+@pytest.mark.parametrize(
+    ("docs", "items"), [([], ["ba"]), ([None, "..."], ["ba"]), (["ba"], []), (["ba"], ["ke"])]
+)
+def test_without_a_term_on_both_sides_nothing_is_ranked(spark, docs, items):
     found = rank_documents(documents(spark, docs), items_of(spark, items))
     assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.isEmpty()
