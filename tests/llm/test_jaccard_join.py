@@ -94,9 +94,9 @@ def test_dropping_keeps_the_first_of_each_class_among_cores_and_stragglers(spark
 def test_dropping_sends_each_of_many_near_copies_to_few_tiles(spark, monkeypatch):
     sent, link = [], join_module._link
 
-    def counted(seated, settings):
+    def counted(seated, settings, keep_pairs):
         sent.append(seated.count())
-        return link(seated, settings)
+        return link(seated, settings, keep_pairs)
 
     monkeypatch.setattr(join_module, "_link", counted)
     base = prose(480, "many")

@@ -5,9 +5,13 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from garoa.llm import further_sources
 from garoa.llm.excerpt_block import ExcerptBlock
 from garoa.llm.excerpts import PassageSettings
+from garoa.llm.passages import remove_passages
 from garoa.llm.source_needs import needs_met, source_needs
+from tests.compare import tuples
+from tests.llm.texts import documents
 
 SETTINGS = PassageSettings()
 
@@ -56,3 +60,20 @@ def test_no_excerpt_that_cuts_a_word_is_passed_over():
             sources += 1
             assert passes(ours, cut_words, {1: theirs})
     assert sources > 100
+
+
+def test_two_common_lines_side_by_side_visit_no_block_that_has_them_apart(spark, monkeypatch):
+    visited, visit = [], further_sources._visit
+
+    def counted(parts, visits, *rest):
+        visited.append(visits.count())
+        return visit(parts, visits, *rest)
+
+    monkeypatch.setattr(further_sources, "_visit", counted)
+    notice, other, footer = line(70, "n"), line(70, "o"), line(5, "f")
+    apart = [text for _ in range(30) for text in (notice, f"{other} {footer}")]
+    some = [f"{text} {line(9, f'u{at}x')}" for at, text in enumerate(apart)]
+    docs = documents(spark, [*some, f"{notice} mine {footer}"])
+    left = dict(tuples(remove_passages(docs, PassageSettings(block_words=150)), "doc_id", "text"))
+    assert left[60] == f"mine {footer}"
+    assert visited[1:] == [0]
