@@ -1,4 +1,4 @@
-"""The three rain classifiers, fitted by MLlib on every training row."""
+"""The three rain classifiers, as MLlib's models, fitted on every training row."""
 
 import math
 from abc import ABC, abstractmethod
@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import RAIN_THRESHOLD
+from garoa.models import binned_trees
 from garoa.models.preparation import FeatureStatistics, TrainingSet
+from garoa.models.saved_trees import as_mllib
 from garoa.operators.metrics import with_decision
 from garoa.operators.ordering import rank_report
 from garoa.schemas import DOUBLE, LABEL, TEXT, schema_of
@@ -30,6 +32,8 @@ FOREST_SETTINGS = {"numTrees": 150, "maxDepth": 6, "minInstancesPerNode": 4}
 BOOSTING_SETTINGS = {"maxIter": 120, "maxDepth": 4, "stepSize": 0.04}
 TOP_FEATURES = 15
 
+# MLlib's trainers hold some hundred bytes a row. Trees on more rows are grown by ``binned_trees``.
+_MLLIB_TREE_ROWS = 1_000_000
 # The least and most rows per task. A fit runs one job per tree level, so a task should be worth
 # starting, yet fit in memory. A forest works on all its trees at once, and boosting on one.
 _FOREST_TASK_ROWS = (2_000, 250_000)
@@ -151,6 +155,8 @@ def fit_boosted_variants(
     training: TrainingSet, variants: Sequence[dict[str, float]]
 ) -> list[TreeModel]:
     """:func:`fit_boosted` for each of several settings, side by side on the same examples."""
+    if variants and all(_is_for_bins(training, BOOSTING_SETTINGS, each) for each in variants):
+        return _boosted_from_bins(training, [BOOSTING_SETTINGS | each for each in variants])
     examples = _tree_examples(training, *_BOOSTING_TASK_ROWS)
 
     def fit(settings: dict[str, float]) -> TreeModel:
@@ -160,6 +166,33 @@ def fit_boosted_variants(
     return run_together(examples.sparkSession, fit, variants)
 
 
+def _is_for_bins(training: TrainingSet, defaults: dict, settings: dict[str, float]) -> bool:
+    """Whether the table is large. Further settings and very deep trees are MLlib's alone."""
+    is_shallow = (defaults | settings)["maxDepth"] <= binned_trees.MAX_DEPTH
+    is_large = training.row_count > _MLLIB_TREE_ROWS
+    return is_large and is_shallow and settings.keys() <= defaults.keys()
+
+
+def _boosted_from_bins(training: TrainingSet, variants: Sequence[dict]) -> list[TreeModel]:
+    examples, spark = _plain_examples(training), training.rows.sparkSession
+    edges = binned_trees.bin_edges(examples, training.row_count)
+    grown = binned_trees.grow_boosted(examples, training.row_count, edges, variants)
+    models = (
+        as_mllib(spark, GBTClassificationModel, trees, edges, settings | {"seed": SEED})
+        for trees, settings in zip(grown, variants)
+    )
+    return [TreeModel(features=training.features, classifier=model) for model in models]
+
+
+def _plain_examples(training: TrainingSet) -> DataFrame:
+    filled = (feature.filled().alias(feature.name) for feature in training.features)
+    return training.rows.select(_fingerprint(training), LABEL, *filled)
+
+
+def _fingerprint(training: TrainingSet) -> Column:
+    return F.xxhash64(*sorted(training.rows.columns)).alias("fingerprint")
+
+
 def _vector(values: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*values))
 
@@ -182,7 +215,7 @@ def _tree_examples(training: TrainingSet, least_per_task: int, most_per_task: in
         math.ceil(training.row_count / most_per_task),
     )
     # Hashing the whole gold row, load order included, keeps a crowd of copies out of one task.
-    fingerprint = F.xxhash64(*sorted(training.rows.columns)).alias("fingerprint")
+    fingerprint = _fingerprint(training)
     filled = _vector(feature.filled() for feature in training.features).alias("features")
     placed = training.rows.select(fingerprint, _label(), filled).repartition(tasks, "fingerprint")
     return materialize(placed.sortWithinPartitions("fingerprint").drop("fingerprint"))
