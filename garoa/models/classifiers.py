@@ -139,6 +139,8 @@ def fit_logistic(training: TrainingSet) -> LogisticModel:
 
 def fit_forest(training: TrainingSet, **settings: float) -> TreeModel:
     """A random forest; ``settings`` override ``FOREST_SETTINGS``."""
+    if _is_for_bins(training, FOREST_SETTINGS, settings):
+        return _forest_from_bins(training, FOREST_SETTINGS | settings)
     estimator = RandomForestClassifier(
         **(FOREST_SETTINGS | settings), featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
@@ -173,6 +175,15 @@ def _is_for_bins(training: TrainingSet, defaults: dict, settings: dict[str, floa
     return is_large and is_shallow and settings.keys() <= defaults.keys()
 
 
+def _forest_from_bins(training: TrainingSet, settings: dict) -> TreeModel:
+    examples, spark = _plain_examples(training), training.rows.sparkSession
+    edges = binned_trees.bin_edges(examples, training.row_count)
+    trees = binned_trees.grow_forest(examples, training.row_count, edges, settings, SEED)
+    settings = settings | {"featureSubsetStrategy": "sqrt", "seed": SEED}
+    forest = as_mllib(spark, RandomForestClassificationModel, trees, edges, settings)
+    return TreeModel(features=training.features, classifier=forest)
+
+
 def _boosted_from_bins(training: TrainingSet, variants: Sequence[dict]) -> list[TreeModel]:
     examples, spark = _plain_examples(training), training.rows.sparkSession
     edges = binned_trees.bin_edges(examples, training.row_count)

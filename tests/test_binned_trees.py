@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from garoa.models import binned_trees, classifiers
+from garoa.models.bundle import load_bundle, save_bundle
 from garoa.models.preparation import prepare_training, split_by_time
 from garoa.schemas import LABEL
+from tests import by_hand
 from tests.builders import day, planted_gold
 from tests.compare import tuples
 
@@ -41,6 +43,25 @@ def test_boosting_a_large_table_gives_mllibs_trees(spark, training, monkeypatch)
         assert dict(tuples(ours.importances(spark))) == pytest.approx(shares, abs=1e-5)
 
 
+def test_a_large_tables_forest_needs_no_layout_and_is_saved_whole(
+    spark, lake, planted, training, monkeypatch
+):
+    holdout = split_by_time(planted, day(150))[1]
+    labels = np.array(tuples(holdout, "record_id", LABEL))[:, 1]
+    baseline = by_hand.roc_auc(probabilities(classifiers.fit_forest(training), holdout), labels)
+    count_as_large(monkeypatch)
+    forest = classifiers.fit_forest(training)
+    depths = [tree.depth for tree in forest.classifier.trees]
+    assert (forest.classifier.getNumTrees, len(depths), max(depths)) == (150, 150, 6)
+    scores = probabilities(forest, holdout)
+    assert by_hand.roc_auc(scores, labels) == pytest.approx(baseline, abs=0.02)
+    assert tuples(forest.top_features(spark, 1), "feature") == [("pressure_change_24h",)]
+
+    scattered = prepare_training(training.rows.repartition(3).sortWithinPartitions("temp_max"))
+    save_bundle(spark, classifiers.fit_forest(scattered), lake.bundle)
+    assert probabilities(load_bundle(spark, lake.bundle), holdout).tolist() == scores.tolist()
+
+
 def test_every_row_of_several_blocks_is_counted_exactly(spark):
     size = 2 * binned_trees._BLOCK_ROWS + 5
     rain = (F.col("id") % 20 >= 15).cast("int").alias(LABEL)
