@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from garoa.models import binned_trees, classifiers
 from garoa.models.bundle import load_bundle, save_bundle
 from garoa.models.preparation import prepare_training, split_by_time
+from garoa.plans.training import train_and_report
 from garoa.schemas import LABEL
 from tests import by_hand
 from tests.builders import day, planted_gold
@@ -81,3 +82,12 @@ def test_every_row_of_several_blocks_is_counted_exactly(spark):
     for tree in forest:
         leaves = tree.rows[-1][tree.rows[-1] > 0]
         assert leaves.sum() == pytest.approx(size, rel=0.02) and leaves.min() >= 9000
+
+
+def test_a_large_tables_models_are_fitted_side_by_side_and_reported(lake, planted, monkeypatch):
+    count_as_large(monkeypatch)
+    monkeypatch.setitem(classifiers.BOOSTING_SETTINGS, "maxIter", 3)
+    report = train_and_report(planted, lake, day(150)).where("line = 'macro avg'")
+    recalls = dict(tuples(report, "model", "recall"))
+    assert recalls.keys() == {"logistic", "forest", "boosted"}
+    assert min(recalls["forest"], recalls["boosted"]) > 0.8
