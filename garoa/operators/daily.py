@@ -100,9 +100,9 @@ def silver_days(hours: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) ->
     return with_station_attributes(days, catalog).select(*by, *SILVER.names)
 
 
-def newest_days(silver: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    """One row per station-day: the last by ``tie_break``."""
-    return last_per_key(silver, STATION_DAY, tie_break)
+def newest_days(silver: DataFrame, tie_break: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per station-day, and per ``by``: the last by ``tie_break``."""
+    return last_per_key(silver, [*by, *STATION_DAY], tie_break)
 
 
 def silver_by_source(feed: DataFrame, api_hours: DataFrame, catalog: DataFrame) -> DataFrame:

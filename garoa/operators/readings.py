@@ -34,10 +34,13 @@ def is_late() -> Column:
     return (F.col("received_at") > F.col("ts") + timedelta(days=1)).eqNullSafe(True)
 
 
-def current_readings(feed: DataFrame) -> DataFrame:
-    """One clean row per station and time: the newest delivery, taken whole."""
-    timed = feed.where(F.col("ts").isNotNull()).select(*READINGS.names)
-    return null_sentinels(last_per_key(timed, STATION_TIME, READING_VERSION))
+def current_readings(
+    feed: DataFrame, by: Sequence[str] = (), tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """One clean row per station and time, and per ``by``: the newest delivery, taken whole."""
+    timed = feed.where(F.col("ts").isNotNull()).select(*by, *READINGS.names, *tie_break)
+    newest = last_per_key(timed, [*by, *STATION_TIME], [*READING_VERSION, *tie_break])
+    return null_sentinels(newest.drop(*tie_break))
 
 
 def tag_source(hourly: DataFrame, source: str) -> DataFrame:

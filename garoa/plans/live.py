@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from garoa.operators.features import build_gold, is_complete, revised_features, station_months
 from garoa.operators.lookup import latest_observation
+from garoa.operators.readings import current_readings
 from garoa.operators.relational import union_all
 from garoa.plans.lake import Lake
 from garoa.schemas import (
@@ -37,6 +38,7 @@ from garoa.sources.keyed_table import (
     BY_MONTH,
     BY_STATION_HASH,
     BY_YEAR,
+    STORED,
     KeyedTable,
     Partitioning,
 )
@@ -119,7 +121,7 @@ def current_gold(spark: SparkSession, lake: Lake) -> DataFrame:
             if not months.is_loaded():
                 months.load(station_months(silver))
             if not gold.is_loaded():
-                gold.load(build_gold(silver), sized_like=silver)
+                gold.load_derived(silver, build_gold)
     return gold.read()
 
 
@@ -133,6 +135,14 @@ def current_latest(spark: SparkSession, lake: Lake) -> DataFrame:
     return latest.read()
 
 
+def upsert_readings(feed: DataFrame, lake: Lake) -> None:
+    """Merge deliveries into live readings. An old version never replaces a newer one."""
+    live_readings(feed.sparkSession, lake).upsert_picked(
+        feed.where(F.isnotnull("ts")).select(READINGS.names),
+        lambda rows, by: current_readings(rows, by, [STORED]),
+    )
+
+
 def admitted(days: DataFrame, lake: Lake) -> DataFrame:
     """The rows of the stations that are not withdrawn."""
     withdrawn = live_withdrawn(days.sparkSession, lake)
@@ -167,12 +177,12 @@ def change_silver(
     spark = days.sparkSession
     silver, months = live_silver(spark, lake), live_months(spark, lake)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        held = stored.select(*STATION_DAY, F.col("source").alias("stored_source"))
+    def merge(new: DataFrame) -> None:
+        held = silver.read_around(new).select(*STATION_DAY, F.col("source").alias("stored_source"))
         is_new, goes = F.isnull("stored_source"), F.isnull("source")
         taken = new.join(held, list(STATION_DAY), "left").where(is_new | goes | replaces)
         marked = taken.withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-        return silver.without(stored, taken).unionByName(marked.where(~goes).drop("stored_source"))
+        silver.upsert_or_delete(marked.drop("stored_source"), ~goes)
 
     with lake.writing(spark):
         days = admitted(days, lake).select(SOURCED_SILVER.names)
@@ -180,10 +190,10 @@ def change_silver(
             days = days.unionByName(removed.select(*STATION_DAY), allowMissingColumns=True)
         days = materialize(days)
         if not months.is_loaded():
-            silver.merge(days, combine)
+            merge(days)
             return
         with days_in_progress(days, lake, "gold") as changed:
-            silver.merge(days, combine)
+            merge(days)
             _count_months_again(changed, lake)
             if live_gold(spark, lake).is_loaded():
                 revised = revised_features(silver.read_around, months.read(), changed)

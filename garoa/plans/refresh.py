@@ -1,5 +1,6 @@
 """Jobs that bring a history, and hours from the feed and the weather API, into the live tables."""
 
+from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import date, timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from garoa.operators.continuity import backfill_requests
 from garoa.operators.daily import filled_days, newest_days, roll_up
-from garoa.operators.readings import READING_VERSION, current_readings, with_date
+from garoa.operators.readings import with_date
 from garoa.operators.relational import last_per_key, prefiltered, union_all
 from garoa.operators.stations import with_station_attributes
 from garoa.plans import live
@@ -32,7 +33,11 @@ def seed_silver(history: DataFrame, lake: Lake, *, whole: bool = False) -> None:
     order = ["date", *origin_columns(history)]
     heights = history.select("station_id", *order, "altitude")
     latest = last_per_key(heights, ["station_id"], order).drop(*order[1:])
-    days = newest_days(history, order).select(*SILVER.names, F.lit(live.HISTORY).alias("source"))
+
+    def unique_days(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        source = F.lit(live.HISTORY).alias("source")
+        return newest_days(rows, order, by).select(*by, *SILVER.names, source)
+
     with lake.writing(spark):
         if whole:
             known = latest.join(altitudes.read().select("station_id"), "station_id", "full")
@@ -41,13 +46,17 @@ def seed_silver(history: DataFrame, lake: Lake, *, whole: bool = False) -> None:
             altitudes.upsert_newest(latest, ["date"])
 
         if silver.is_loaded() or live.live_months(spark, lake).is_loaded():
+            days = unique_days(history)
             stored = silver.read() if whole else silver.read_around(history)
             stored = stored.where(F.col("source") == live.HISTORY).select(days.columns)
             removed = silver.without(stored, history) if whole else None
             from_feed = F.col("stored_source").isin("station", "mixed")
             live.change_silver(days.exceptAll(stored), lake, ~from_feed, removed)
         else:
-            silver.load(live.admitted(days, lake).withColumn("action", F.lit("kept")), history)
+            silver.load(
+                live.admitted(history, lake),
+                lambda rows, by: unique_days(rows, by).withColumn("action", F.lit("kept")),
+            )
 
 
 def follow_built_silver(spark: SparkSession, lake: Lake) -> None:
@@ -117,19 +126,17 @@ def fold_hours(
     altitude of its station's latest day in the history instead of the default.
     """
     spark = catalog.sparkSession
-    feed, api = live.live_readings(spark, lake), live.live_api_hours(spark, lake)
-    arrivals = []
-    if readings is not None:
-        arrivals.append((feed, current_readings(readings), READING_VERSION))
-    if api_hours is not None:
-        arrivals.append((api, api_hours, ANSWER_VERSION))
-    if not arrivals:
+    if readings is None and api_hours is None:
         return
     with lake.writing(spark), ExitStack() as stack:
-        touched = union_all(days_of(stack.enter_context(cached(rows))) for _, rows, _ in arrivals)
+        if api_hours is not None:
+            stack.enter_context(cached(api_hours))
+        touched = union_all(days_of(rows) for rows in (readings, api_hours) if rows is not None)
         touched = stack.enter_context(live.days_in_progress(touched, lake, "silver"))
-        for table, rows, version in arrivals:
-            table.upsert_newest(rows, version)
+        if readings is not None:
+            live.upsert_readings(readings, lake)
+        if api_hours is not None:
+            live.live_api_hours(spark, lake).upsert_newest(api_hours, ANSWER_VERSION)
         _roll_into_silver(touched, catalog, lake, known_altitudes)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from garoa.operators.daily import TOTALS, combined_totals, daily_measures, daily_totals
 from garoa.operators.quality import station_status
-from garoa.operators.readings import READING_VERSION, current_readings, with_date
+from garoa.operators.readings import with_date
 from garoa.plans.lake import Lake
-from garoa.plans.live import current_gold, live_readings, live_table
+from garoa.plans.live import current_gold, live_table, upsert_readings
 from garoa.plans.refresh import fold_hours
 from garoa.schemas import (
     BOOLEAN,
@@ -46,11 +46,10 @@ def status_table(spark: SparkSession, lake: Lake) -> KeyedTable:
 
 def start_reading_upserts(spark: SparkSession, feed: Inbox, lake: Lake) -> StreamingQuery:
     """Maintain ``live_readings``. An old version that arrives late never replaces a newer one."""
-    table = live_readings(spark, lake)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with lake.writing(spark):
-            table.upsert_newest(current_readings(batch), READING_VERSION)
+            upsert_readings(batch, lake)
 
     return feed.start(feed.rows(spark, READINGS), upsert, lake.checkpoint("hourly_readings"))
 
