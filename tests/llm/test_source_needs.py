@@ -77,3 +77,28 @@ def test_two_common_lines_side_by_side_visit_no_block_that_has_them_apart(spark,
     left = dict(tuples(remove_passages(docs, PassageSettings(block_words=150)), "doc_id", "text"))
     assert left[60] == f"mine {footer}"
     assert visited[1:] == [0]
+
+
+def test_parts_are_not_listed_with_every_block_that_has_one_of_their_lines(spark, monkeypatch):
+    listed, store = {}, further_sources.stored
+
+    def counted(rows, path):
+        rows = store(rows, path)
+        listed[path.rpartition("/")[2]] = rows.count()
+        return rows
+
+    monkeypatch.setattr(further_sources, "stored", counted)
+    notice, other, footer = line(70, "n"), line(70, "o"), line(5, "f")
+    apart = [text for _ in range(30) for text in (notice, f"{other} {footer}")]
+    some = [f"{text} {line(9, f'u{at}x')}" for at, text in enumerate(apart)]
+    docs = documents(spark, [*some, f"{notice} mine {footer}"])
+    remove_passages(docs, PassageSettings(block_words=150))
+    assert listed["open-64"] > 0 and listed["visits-64"] == 0
+
+
+def test_the_one_source_among_hundreds_of_excerpts_is_found():
+    notice, footer = line(70, "n"), line(5, "f")
+    apart = {-at: [notice, footer][at % 2] for at in range(300)}
+    assert not passes(f"{notice} mine {footer}", 70, apart)
+    for at in (0, -63, -64, -299):
+        assert passes(f"{notice} mine {footer}", 70, apart | {at: f"{notice} yours {footer}"})
