@@ -1,14 +1,15 @@
 """Where things are kept inside a lake folder."""
 
 import logging
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from garoa.schemas import ORIGIN, present_in
-from garoa.session import new_workspace
+from garoa.session import new_workspace, short_lived_shuffles
 from garoa.sources.keyed_table import BUCKET_BYTES
 from garoa.sources.layers import Layer
 from garoa.sources.lease import writer_lease
@@ -36,9 +37,15 @@ class Lake:
         """An empty lake in the session's shared folder."""
         return cls(new_workspace(spark))
 
-    def writing(self, spark: SparkSession, what: str = "tables") -> AbstractContextManager[None]:
-        """A block in which no other job writes ``what`` this one does; see ``writer_lease``."""
-        return writer_lease(spark, f"{self.root}/leases/{what}", self.wait_seconds)
+    @contextmanager
+    def writing(self, spark: SparkSession, what: str = "tables") -> Iterator[None]:
+        """A block in which no other job writes ``what`` this one does; see ``writer_lease``.
+
+        Each step of such a job stores its result, so its shuffle files are freed when it ends.
+        """
+        lease = writer_lease(spark, f"{self.root}/leases/{what}", self.wait_seconds)
+        with lease, short_lived_shuffles(spark):
+            yield
 
     @property
     def bronze(self) -> str:

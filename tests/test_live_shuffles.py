@@ -1,5 +1,7 @@
 """How many rows the live tables send through shuffles, and that they hold the right ones."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,15 @@ def test_readings_are_shuffled_once_and_the_newest_delivery_stays(spark, lake):
     refresh.fold_hours(catalog(spark), lake, feed(spark, rows[:1]))
     stored = live.live_readings(spark, lake).read()
     assert tuples(stored.groupBy("temp").count()) == [(1.0, 999), (2.0, 1)]
+
+
+def test_a_refresh_leaves_no_shuffled_rows_on_disk(spark, lake):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def on_disk() -> set[Path]:
+        return {file for at in folders.localDirsString() for file in Path(at).glob("*/shuffle_*")}
+
+    days, before = history(spark, silver_rows(range(1, 700))), on_disk()
+    refresh.seed_silver(days, lake)
+    live.current_gold(spark, lake)
+    assert sum(file.stat().st_size for file in on_disk() - before if file.exists()) < 5_000
