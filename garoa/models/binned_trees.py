@@ -73,6 +73,10 @@ class Tree:
             node = node + node + right.view(np.uint8)
         return node
 
+    def smaller_siblings(self) -> np.ndarray:
+        """Of each two nodes in the last level that have one parent, the one with fewer rows."""
+        return np.arange(0, self.width, 2) + self.rows[-1].reshape(-1, 2).argmin(axis=1)
+
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The weighted mean target of each row's leaf."""
         means = self.weight * self.totals[-1] / np.maximum(self.rows[-1], 1)
@@ -172,11 +176,13 @@ def grow_boosted(
             }
             for at, tree in growing.items():
                 models[at].append(tree)
+            parents = {}
             while growing:
                 work = partial(_boosting_sums, growing, pending, not done)
-                size = len(edges) * sum(tree.width for tree in growing.values())
+                size = len(edges) * sum(max(tree.width // 2, 1) for tree in growing.values())
                 sums = _add_up(blocks, work, size)
-                for (at, tree), (rows, steps) in zip([*growing.items()], sums):
+                for (at, tree), counted in zip([*growing.items()], sums):
+                    rows, steps = parents[at] = _with_siblings(tree, counted, parents.get(at))
                     features = np.tile(np.arange(len(edges)), (tree.width, 1))
                     tree.grow(rows, steps * _STEP - 4 * rows, features, 1, variants[at]["maxDepth"])
                     if len(tree.levels) == variants[at]["maxDepth"]:
@@ -257,21 +263,36 @@ def _forest_sums(
 def _boosting_sums(
     growing: Mapping[int, Tree], pending: Sequence[Sequence[Tree]], first: bool, block: _Block
 ) -> list[np.ndarray]:
-    # Two features are counted in one table, which halves the passes over the rows.
-    pairs = block.bins[::2].astype(np.uint16) * np.uint16(BINS)
-    pairs[: len(block.bins) // 2] += block.bins[1::2]
-    signs, sums = block.labels * np.float32(2) - 1, []
+    """Each tree's sums at its root, or else in the smaller child of each node."""
+    sums = []
     for at, tree in growing.items():
-        residuals = signs
+        bins, labels, margins, cell = block.bins, block.labels, block.state[at], np.intp(0)
+        if tree.levels:
+            node = tree.nodes(bins)
+            rows = np.flatnonzero(node == tree.smaller_siblings().astype(np.uint8).take(node >> 1))
+            bins, labels, margins = bins.take(rows, axis=1), labels.take(rows), margins.take(rows)
+            cell = (node.take(rows) >> 1).astype(np.intp) * BINS**2
+        residuals = labels * np.float32(2) - 1
         if not first:
-            margins = _margins(block.state[at], pending[at], block.bins)
-            residuals = 2 * (signs - np.tanh(margins))
+            residuals = 2 * (residuals - np.tanh(_margins(margins, pending[at], bins)))
         weights = np.rint(residuals / _STEP).astype(np.float64) + (4 / _STEP + _BOOSTING_UNIT)
-        cell, packed = tree.nodes(block.bins).astype(np.intp) * BINS**2, []
+        # Two features are counted in one table, which halves the passes over the rows.
+        pairs = bins[::2].astype(np.uint16) * np.uint16(BINS)
+        pairs[: len(bins) // 2] += bins[1::2]
+        size, packed = max(tree.width // 2, 1) * BINS**2, []
         for pair in pairs:
-            table = np.bincount(cell + pair, weights, tree.width * BINS**2).reshape(-1, BINS, BINS)
+            table = np.bincount(cell + pair, weights, size).reshape(-1, BINS, BINS)
             packed += [np.einsum("nab->na", table), np.einsum("nab->nb", table)]
-        sums.append(_unpacked(np.stack(packed[: len(block.bins)], axis=1), _BOOSTING_UNIT))
+        sums.append(_unpacked(np.stack(packed[: len(bins)], axis=1), _BOOSTING_UNIT))
+    return sums
+
+
+def _with_siblings(tree: Tree, counted: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
+    """The sums of the whole last level: a larger child has what its sibling leaves of a parent."""
+    if not tree.levels:
+        return counted
+    sums = (parents - counted).repeat(2, axis=1)
+    sums[:, tree.smaller_siblings()] = counted
     return sums
 
 

@@ -91,3 +91,12 @@ def test_a_large_tables_models_are_fitted_side_by_side_and_reported(lake, plante
     recalls = dict(tuples(report, "model", "recall"))
     assert recalls.keys() == {"logistic", "forest", "boosted"}
     assert min(recalls["forest"], recalls["boosted"]) > 0.8
+
+
+def test_below_the_root_boosting_counts_at_most_half_the_rows():
+    bins, tree = np.array([np.arange(320) % 32], np.uint8), binned_trees.Tree()
+    block = binned_trees._Block(bins, (bins[0] >= 24).view(np.uint8), np.zeros((1, 320), "f4"))
+    ((rows, steps),) = binned_trees._boosting_sums({0: tree}, [[]], True, block)
+    tree.grow(rows, steps * binned_trees._STEP - 4 * rows, np.zeros((1, 1), int), 1, 2)
+    ((rows, _),) = binned_trees._boosting_sums({0: tree}, [[]], True, block)
+    assert tree.rows[1].tolist() == [240, 80] and rows.sum() == 80
