@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import RAIN_THRESHOLD
-from garoa.models import binned_trees
+from garoa.models import binned_trees, newton
 from garoa.models.preparation import FeatureStatistics, TrainingSet
 from garoa.models.saved_trees import as_mllib
 from garoa.operators.metrics import with_decision
@@ -34,6 +34,8 @@ TOP_FEATURES = 15
 
 # MLlib's trainers hold some hundred bytes a row. Trees on more rows are grown by ``binned_trees``.
 _MLLIB_TREE_ROWS = 1_000_000
+# Likewise, a logistic regression on more rows is fitted by ``newton``.
+_MLLIB_LOGISTIC_ROWS = 1_000_000
 # The least and most rows per task. A fit runs one job per tree level, so a task should be worth
 # starting, yet fit in memory. A forest works on all its trees at once, and boosting on one.
 _FOREST_TASK_ROWS = (2_000, 250_000)
@@ -119,6 +121,8 @@ def fit_logistic(training: TrainingSet) -> LogisticModel:
     """
     if not training.has_both_labels:
         raise ValueError("logistic regression needs both rainy and dry training rows")
+    if training.row_count > _MLLIB_LOGISTIC_ROWS:
+        return _logistic_by_scans(training)
     standardised = _vector(feature.standardised() for feature in training.features)
     examples = training.rows.select(_label(), standardised.alias("standardised"))
 
@@ -168,6 +172,14 @@ def fit_boosted_variants(
     return run_together(examples.sparkSession, fit, variants)
 
 
+def _logistic_by_scans(training: TrainingSet) -> LogisticModel:
+    standardised = (feature.standardised().alias(feature.name) for feature in training.features)
+    examples = training.rows.select(LABEL, *standardised)
+    fitted = newton.logistic_weights(examples, training.row_count, training.rain_rows)
+    intercept, *weights = fitted.tolist()
+    return LogisticModel(features=training.features, weights=tuple(weights), intercept=intercept)
+
+
 def _is_for_bins(training: TrainingSet, defaults: dict, settings: dict[str, float]) -> bool:
     """Whether the table is large. Further settings and very deep trees are MLlib's alone."""
     is_shallow = (defaults | settings)["maxDepth"] <= binned_trees.MAX_DEPTH
