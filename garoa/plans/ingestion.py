@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from garoa.operators.stations import DECLARED_COLUMNS
 from garoa.plans.lake import Lake
 from garoa.schemas import API_REQUESTS, API_RESPONSES, TEXT_FILES
-from garoa.session import cached, materialize, small_frame
+from garoa.session import cached, materialize, small_arrow_batches, small_frame
 from garoa.sources import archive_ranges, bronze, crop_files, station_files, weather_api
 from garoa.sources import archives as zips
 from garoa.sources.backoff import Backoff
@@ -30,7 +30,7 @@ def ingest_archives(
     stored again in a version that bronze has as its current one.
     """
     spark = catalog.sparkSession
-    with lake.writing(spark):
+    with lake.writing(spark), small_arrow_batches(spark):
         for extracted in _unstored(archives, catalog, lake.bronze, range_bytes):
             bronze.append_to_bronze(extracted, lake.bronze)
         unreadable = zips.unreadable_archives(bronze.receipts(spark, lake.bronze))

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -82,17 +83,26 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each query's shuffle files when it ends, for a job of many stored steps.
 
     Otherwise they all stay on the executors' disks until the driver next collects its garbage.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand rows to Python a few megabytes at a time, for rows that hold whole files."""
+    return _setting(spark, _ARROW_BATCH_BYTES, "4m")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -56,7 +56,7 @@ DAMAGE = (
 _READ_BYTES = 1 << 20
 # Wanted members wait in memory until their archive proves sound. Those beyond this are read again.
 _HELD_BYTES = 256 << 20
-_BATCH_BYTES, _BATCH_ROWS = 32 << 20, 10_000
+_BATCH_BYTES, _BATCH_ROWS = 4 << 20, 10_000
 
 
 def bronze_file_name(station_id: Column, municipio: Column) -> Column:
@@ -219,6 +219,8 @@ def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(batch.num_rows):
             yield batch.slice(index, 1).to_pylist()[0]
+        # Workers outlive their tasks, and Arrow would keep their freed memory from the executor.
+        pa.default_memory_pool().release_unused()
 
 
 def batched(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
