@@ -27,6 +27,8 @@ MAX_DEPTH = 8
 BINS, _EDGE_ROWS = 32, 10_000
 
 _BLOCK_ROWS = 1 << 16
+# A mask costs a pass over a block's bytes for each node. With more nodes, sorting is cheaper.
+_MASKED_NODES = 8
 _TASK_ROWS = 16_000_000
 # Boosting brings the stored margins up to date after so many trees.
 _PENDING_TREES = 8
@@ -73,6 +75,16 @@ class Tree:
             node = node + node + right.view(np.uint8)
         return node
 
+    def nodes_from_bits(self, above: np.ndarray) -> np.ndarray:
+        """:meth:`nodes`, eight rows at a time, from the bits of the rows ``above`` each cut."""
+        members = np.full((1, above.shape[2]), 255, np.uint8)
+        node = np.zeros(8 * above.shape[2], np.uint8)
+        for level in self.levels:
+            right = members & above[level.feature, level.cut]
+            members = np.stack([members ^ right, right], axis=1).reshape(-1, above.shape[2])
+            node = node + node + np.unpackbits(np.bitwise_or.reduce(right))
+        return node
+
     def smaller_siblings(self) -> np.ndarray:
         """Of each two nodes in the last level that have one parent, the one with fewer rows."""
         return np.arange(0, self.width, 2) + self.rows[-1].reshape(-1, 2).argmin(axis=1)
@@ -245,45 +257,77 @@ def _forest_sums(
 ) -> list[np.ndarray]:
     chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
     poisson = chances.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
-    targets, bins, sums = block.labels + _FOREST_UNIT, block.bins.ravel(), []
+    targets, sums = block.labels + _FOREST_UNIT, []
+    cuts = np.arange(BINS, dtype=np.uint8)[:, None]
+    above = np.array([np.packbits(column > cuts, axis=1) for column in block.bins])
     for tree, salt, candidates in zip(trees, salts, features):
         times = poisson.take((block.state * salt >> np.uint64(48)).view(np.int64))
-        drawn = np.flatnonzero(times > 0)
-        node = tree.nodes(block.bins).take(drawn).astype(np.intp)
-        weights, cell = targets.take(drawn) * times.take(drawn), node * BINS
-        packed = [
-            np.bincount(cell + bins.take(starts.take(node) + drawn), weights, tree.width * BINS)
-            for starts in candidates.T * len(times)
-        ]
-        packed = np.reshape(packed, (-1, tree.width, BINS)).swapaxes(0, 1)
-        sums.append(_unpacked(packed, _FOREST_UNIT))
+        node = tree.nodes_from_bits(above)[: len(times)]
+        count = _masked_sums if tree.width <= _MASKED_NODES else _sorted_sums
+        sums.append(_unpacked(count(block.bins, node, targets * times, candidates), _FOREST_UNIT))
     return sums
 
 
+def _masked_sums(
+    bins: np.ndarray, node: np.ndarray, weights: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """Sums by node, candidate and bin. Each node's bins are laid over the others' by a mask."""
+    chosen = np.zeros((candidates.shape[1], len(node)), np.uint8)
+    for at, features in enumerate(candidates.tolist()):
+        inside = -(node == at).view(np.uint8)
+        for row, feature in zip(chosen, features):
+            row |= bins[feature] & inside
+    return _paired_sums(chosen, node, weights, len(candidates))
+
+
+def _sorted_sums(
+    bins: np.ndarray, node: np.ndarray, weights: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """The same sums for many nodes, from the drawn rows in the order of their nodes."""
+    drawn = np.flatnonzero(weights > 0)
+    node = node.take(drawn)
+    order = node.argsort(kind="stable")
+    ends = node.searchsorted(np.arange(len(candidates), dtype=np.uint8), "right", order).tolist()
+    drawn, sums = drawn.take(order), []
+    for start, end, features in zip([0, *ends], ends, candidates.tolist()):
+        rows = drawn[start:end]
+        own = weights.take(rows)
+        sums.append([np.bincount(bins[at].take(rows), own, BINS) for at in features])
+    return np.array(sums)
+
+
+def _paired_sums(bins: np.ndarray, node: np.ndarray, weights: np.ndarray, nodes: int) -> np.ndarray:
+    """Sums by node, feature and bin. Two features share a table, which halves the passes."""
+    pairs = bins[::2].astype(np.uint16) * np.uint16(BINS)
+    pairs[: len(bins) // 2] += bins[1::2]
+    cell = node.astype(np.min_scalar_type(nodes * BINS**2 - 1)) * BINS**2
+    tables = np.zeros((len(pairs), nodes * BINS**2))
+    for table, pair in zip(tables, pairs):
+        np.add.at(table, (cell + pair).astype(np.intp), weights)
+    tables = tables.reshape(-1, nodes, BINS, BINS)
+    sides = np.einsum("pnab->npa", tables), np.einsum("pnab->npb", tables)
+    return np.stack(sides, axis=2).reshape(nodes, -1, BINS)[:, : len(bins)]
+
+
 def _boosting_sums(
     growing: Mapping[int, Tree], pending: Sequence[Sequence[Tree]], first: bool, block: _Block
 ) -> list[np.ndarray]:
     """Each tree's sums at its root, or else in the smaller child of each node."""
     sums = []
     for at, tree in growing.items():
-        bins, labels, margins, cell = block.bins, block.labels, block.state[at], np.intp(0)
+        bins, labels, margins = block.bins, block.labels, block.state[at]
+        node = tree.nodes(bins)
         if tree.levels:
-            node = tree.nodes(bins)
-            rows = np.flatnonzero(node == tree.smaller_siblings().astype(np.uint8).take(node >> 1))
+            smaller = (node == each for each in tree.smaller_siblings().tolist())
+            rows = np.flatnonzero(reduce(np.bitwise_or, smaller))
             bins, labels, margins = bins.take(rows, axis=1), labels.take(rows), margins.take(rows)
-            cell = (node.take(rows) >> 1).astype(np.intp) * BINS**2
+            node = node.take(rows) >> 1
         residuals = labels * np.float32(2) - 1
         if not first:
             residuals = 2 * (residuals - np.tanh(_margins(margins, pending[at], bins)))
         weights = np.rint(residuals / _STEP).astype(np.float64) + (4 / _STEP + _BOOSTING_UNIT)
-        # Two features are counted in one table, which halves the passes over the rows.
-        pairs = bins[::2].astype(np.uint16) * np.uint16(BINS)
-        pairs[: len(bins) // 2] += bins[1::2]
-        size, packed = max(tree.width // 2, 1) * BINS**2, []
-        for pair in pairs:
-            table = np.bincount(cell + pair, weights, size).reshape(-1, BINS, BINS)
-            packed += [np.einsum("nab->na", table), np.einsum("nab->nb", table)]
-        sums.append(_unpacked(np.stack(packed[: len(bins)], axis=1), _BOOSTING_UNIT))
+        packed = _paired_sums(bins, node, weights, max(tree.width // 2, 1))
+        sums.append(_unpacked(packed, _BOOSTING_UNIT))
     return sums
 
 

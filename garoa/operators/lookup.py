@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.operators.relational import last_per_key, prefiltered, with_wanted_flag
+from garoa.operators.relational import last_per_key, prefiltered, sifted, with_wanted_flag
 
 STATION_NOT_FOUND = "station not found"
 DATE_NOT_FOUND = "date not found"
@@ -40,6 +40,18 @@ def of_asked_stations(days: DataFrame, requests: DataFrame) -> DataFrame:
     return prefiltered(days.select("*", code), requests.select(code), ["_code"]).drop("_code")
 
 
+def of_asked_days(stored: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """At least the rows of each station's last day and of the days asked about, in any case.
+
+    Only codes and dates are shuffled. They take a scan of their own, so gold should be stored.
+    """
+    code = F.upper("station_id").alias("_code")
+    wanted = stored.groupBy(code).agg(F.max("date").alias("date"))
+    if requests is not None:
+        wanted = wanted.union(requests.select(code, "date"))
+    return sifted(stored.select("*", code), wanted, ["_code", "date"]).drop("_code")
+
+
 def of_station(stored: DataFrame, station_id: str) -> DataFrame:
     """One station's rows, in any case. A scan of the codes alone makes it a filter to push down."""
     is_station = F.upper("station_id") == F.upper(F.lit(station_id))

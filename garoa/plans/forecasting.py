@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from garoa.functions.weather import is_wet
 from garoa.models.bundle import load_bundle
 from garoa.models.classifiers import RainModel
-from garoa.operators.lookup import answer_requests, of_asked_stations
+from garoa.operators.lookup import answer_requests, of_asked_days
 from garoa.plans import live
 from garoa.plans.lake import Lake, origin_columns
 from garoa.plans.refresh import fold_hours
@@ -57,7 +57,7 @@ def as_json() -> Column:
 
 def answer_forecast_requests(requests: DataFrame, gold: DataFrame, lake: Lake) -> DataFrame:
     """Write the :func:`forecast_records` as lines of JSON and return them as stored."""
-    records = forecast_records(requests, of_asked_stations(gold, requests), lake)
+    records = forecast_records(requests, of_asked_days(gold, requests), lake)
     path = lake.forecasts("answers.json")
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
     return requests.sparkSession.read.schema(records.schema).json(path)

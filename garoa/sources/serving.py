@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garoa.operators.lookup import listed_codes
+from garoa.operators.lookup import listed_codes, of_asked_days
 from garoa.operators.relational import last_per_key
 from garoa.sources.keyed_table import BY_MONTH
 from garoa.sources.storage import newest_note, publish_note
@@ -27,7 +27,7 @@ class ServedGold:
         """Overwrite the copy at ``path``, unless it was made from this ``version`` of gold."""
         spark, data, notes = gold.sparkSession, f"{path}/rows", f"{path}/versions"
         coded = gold.withColumn("code", F.upper("station_id"))
-        latest = last_per_key(coded, ["code"], ["date", *tie_break])
+        latest = last_per_key(of_asked_days(coded), ["code"], ["date", *tie_break])
         rows = coded.select("*", BY_MONTH.value).union(latest.select("*", F.lit(_LATEST)))
         if version is None or newest_note(spark, notes) != {"version": version}:
             publish_note(spark, notes, {"version": None})
@@ -38,11 +38,13 @@ class ServedGold:
         return cls(spark.read.schema(rows.schema).parquet(data))
 
     def rows_for(self, requests: DataFrame) -> DataFrame:
-        """Enough of gold to answer some requests: the last rows, and the months that they name."""
+        """Enough of gold to answer some requests: the last rows, and the days that they name."""
         # Dates are typed by people, so it is the years 1 to 9999 that bound this list.
         months = [row[0] for row in requests.select(BY_MONTH.value).dropna().distinct().collect()]
         rows = self.rows.where(F.col("month").isin(_LATEST, *months))
         codes = listed_codes(requests, F.upper("station_id"))
-        if codes is not None:
+        if codes is None:
+            rows = of_asked_days(rows, requests)
+        else:
             rows = rows.where(F.col("code").isin(codes))
         return rows.drop("code", "month")

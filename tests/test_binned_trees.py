@@ -100,3 +100,22 @@ def test_below_the_root_boosting_counts_at_most_half_the_rows():
     tree.grow(rows, steps * binned_trees._STEP - 4 * rows, np.zeros((1, 1), int), 1, 2)
     ((rows, _),) = binned_trees._boosting_sums({0: tree}, [[]], True, block)
     assert tree.rows[1].tolist() == [240, 80] and rows.sum() == 80
+
+
+@pytest.mark.parametrize("depth", range(binned_trees.MAX_DEPTH))
+def test_masking_and_sorting_count_a_forests_nodes_alike(depth):
+    random, tree, size = np.random.default_rng(depth), binned_trees.Tree(), 1003
+    bins, weights = random.integers(0, 32, (7, size), np.uint8), random.integers(0, 4, size) * 1.0
+    for level in range(depth):
+        feature = random.integers(-1, 7, 1 << level)
+        cut = np.where(feature < 0, 31, random.integers(0, 31, 1 << level))
+        tree.levels.append(binned_trees.Level(feature, cut, np.ones(1 << level)))
+    above = np.packbits(bins[:, None] > np.arange(32)[:, None], axis=2)
+    node = tree.nodes_from_bits(above)[:size]
+    assert node.tolist() == tree.nodes(bins).tolist()
+
+    candidates, expected = random.integers(0, 7, (tree.width, 3)), np.zeros((tree.width, 3, 32))
+    for row, at in enumerate(node):
+        expected[at, range(3), bins[candidates[at], row]] += weights[row]
+    for count in (binned_trees._masked_sums, binned_trees._sorted_sums):
+        assert count(bins, node, weights, candidates).tolist() == expected.tolist()

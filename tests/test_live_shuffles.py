@@ -1,7 +1,9 @@
 """How many rows the live tables send through shuffles, and that they hold the right ones."""
 
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,23 @@ def test_a_refresh_leaves_no_shuffled_rows_on_disk(spark, lake):
     refresh.seed_silver(days, lake)
     live.current_gold(spark, lake)
     assert sum(file.stat().st_size for file in on_disk() - before if file.exists()) < 5_000
+
+
+@pytest.mark.parametrize("bypass_bytes", [0, 1 << 40])
+def test_an_upsert_is_written_in_order_without_a_sort_of_its_own(
+    spark, table, monkeypatch, bypass_bytes
+):
+    monkeypatch.setattr(keyed_table, "_BYPASS_BYTES", bypass_bytes)
+    changes = [("S7", day(40), 6), ("A", day(1), 1), ("N", day(100), 1)]
+    table.upsert(small_frame(spark, changes, SCHEMA))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    recent = store.executionsList(max(store.executionsCount() - 3, 0), 3)
+    plans = [recent.apply(at).physicalPlanDescription() for at in range(recent.size())]
+    written = [plan for plan in plans if "WriteFiles" in plan][-1]
+    assert not re.search(r"slot#\d+ ASC", written)
+
+    assert tuples(table.read()) == sorted({*STORED, *changes} - {("S7", day(40), 5)})
+    for file in Path(table.path).rglob("*.parquet"):
+        codes = pq.ParquetFile(file).read(["station_id"])[0].to_pylist()
+        assert codes == sorted(codes)
