@@ -25,6 +25,15 @@ def latest_observation(gold: DataFrame, tie_break: Sequence[str] = ()) -> DataFr
     return last_per_key(gold, ["station_id"], ["date", *tie_break])
 
 
+def of_last_days(stored: DataFrame) -> DataFrame:
+    """At least the rows of each exact station's last day.
+
+    Picking a whole row per station sorts all the rows it is given, which in a large task spills.
+    """
+    last = stored.groupBy("station_id").agg(F.max("date").alias("date"))
+    return sifted(stored, last, ["station_id", "date"])
+
+
 def listed_codes(rows: DataFrame, code: Column) -> list[str] | None:
     """The distinct values of ``code``, or ``None`` if they are too many to list in a filter."""
     codes = [row[0] for row in rows.select(code).distinct().take(MAX_LISTED_CODES + 1)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garoa.operators.features import build_gold, is_complete, revised_features, station_months
-from garoa.operators.lookup import latest_observation
+from garoa.operators.lookup import latest_observation, of_last_days
 from garoa.operators.readings import current_readings
 from garoa.operators.relational import union_all
 from garoa.plans.lake import Lake
@@ -131,7 +131,7 @@ def current_latest(spark: SparkSession, lake: Lake) -> DataFrame:
     if not latest.is_loaded():
         with lake.writing(spark):
             if not latest.is_loaded():
-                latest.load(latest_observation(current_gold(spark, lake)))
+                latest.load(latest_observation(of_last_days(current_gold(spark, lake))))
     return latest.read()
 
 

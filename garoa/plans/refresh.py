@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from garoa.operators.continuity import backfill_requests
 from garoa.operators.daily import filled_days, newest_days, roll_up
+from garoa.operators.lookup import of_last_days
 from garoa.operators.readings import with_date
 from garoa.operators.relational import last_per_key, prefiltered, union_all
 from garoa.operators.stations import with_station_attributes
@@ -31,7 +32,7 @@ def seed_silver(history: DataFrame, lake: Lake, *, whole: bool = False) -> None:
     spark = history.sparkSession
     silver, altitudes = live.live_silver(spark, lake), live.live_altitudes(spark, lake)
     order = ["date", *origin_columns(history)]
-    heights = history.select("station_id", *order, "altitude")
+    heights = of_last_days(history.select("station_id", *order, "altitude"))
     latest = last_per_key(heights, ["station_id"], order).drop(*order[1:])
 
     def unique_days(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
