@@ -32,6 +32,8 @@ _MASKED_NODES = 8
 _TASK_ROWS = 16_000_000
 # Boosting brings the stored margins up to date after so many trees.
 _PENDING_TREES = 8
+# A boosted tree's root is likely to split in one of so many ways that were best for the tree before.
+_LIKELY_ROOTS = 4
 # Residuals lie from -4 to 4. They are summed as whole steps of this size above -4.
 _STEP = 2.0**-17
 # A row adds its target to the low bits of a double and is counted above them, in one exact sum.
@@ -53,12 +55,16 @@ class Tree:
     """A tree by levels, with the ``rows`` and the summed target of each node.
 
     Node ``n`` has the children ``2 n`` and ``2 n + 1``. The rows of a leaf go on to the left.
+    ``likely_roots`` are guesses at the first split, and ``best_roots`` those that gained the most,
+    each as a feature and a cut.
     """
 
     weight: float = 1.0
     levels: list[Level] = field(default_factory=list)
     rows: list[np.ndarray] = field(default_factory=list)
     totals: list[np.ndarray] = field(default_factory=list)
+    likely_roots: list[tuple[int, int]] = field(default_factory=list)
+    best_roots: list[tuple[int, int]] = field(default_factory=list)
 
     @property
     def width(self) -> int:
@@ -112,6 +118,9 @@ class Tree:
         splits = gains.max(axis=1) > 0
         if self.levels:
             splits &= (self.levels[-1].feature >= 0).repeat(2)
+        else:
+            best = np.argsort(-gains[0], kind="stable")[:_LIKELY_ROOTS].tolist()
+            self.best_roots = [(features[0, at // BINS].item(), at % BINS) for at in best]
         cut = np.where(splits, cut, BINS - 1)
         feature = np.where(splits, features[node, slot], -1)
         self.levels.append(Level(feature, cut, gains.max(axis=1)))
@@ -187,16 +196,14 @@ def grow_boosted(
                 if done < each["maxIter"]
             }
             for at, tree in growing.items():
+                tree.likely_roots = models[at][-1].best_roots if done else []
                 models[at].append(tree)
             parents = {}
             while growing:
                 work = partial(_boosting_sums, growing, pending, not done)
-                size = len(edges) * sum(max(tree.width // 2, 1) for tree in growing.values())
-                sums = _add_up(blocks, work, size)
+                sums = _add_up(blocks, work, len(edges) * sum(map(_groups, growing.values())))
                 for (at, tree), counted in zip([*growing.items()], sums):
-                    rows, steps = parents[at] = _with_siblings(tree, counted, parents.get(at))
-                    features = np.tile(np.arange(len(edges)), (tree.width, 1))
-                    tree.grow(rows, steps * _STEP - 4 * rows, features, 1, variants[at]["maxDepth"])
+                    parents[at] = _boost(tree, counted, parents.get(at), variants[at]["maxDepth"])
                     if len(tree.levels) == variants[at]["maxDepth"]:
                         del growing[at]
     finally:
@@ -312,7 +319,7 @@ def _paired_sums(bins: np.ndarray, node: np.ndarray, weights: np.ndarray, nodes:
 def _boosting_sums(
     growing: Mapping[int, Tree], pending: Sequence[Sequence[Tree]], first: bool, block: _Block
 ) -> list[np.ndarray]:
-    """Each tree's sums at its root, or else in the smaller child of each node."""
+    """Each tree's sums by the sides of its likely roots, or else in each node's smaller child."""
     sums = []
     for at, tree in growing.items():
         bins, labels, margins = block.bins, block.labels, block.state[at]
@@ -322,19 +329,45 @@ def _boosting_sums(
             rows = np.flatnonzero(reduce(np.bitwise_or, smaller))
             bins, labels, margins = bins.take(rows, axis=1), labels.take(rows), margins.take(rows)
             node = node.take(rows) >> 1
+        else:
+            for feature, cut in reversed(tree.likely_roots):
+                node = node + node + (bins[feature] > cut).view(np.uint8)
         residuals = labels * np.float32(2) - 1
         if not first:
             residuals = 2 * (residuals - np.tanh(_margins(margins, pending[at], bins)))
         weights = np.rint(residuals / _STEP).astype(np.float64) + (4 / _STEP + _BOOSTING_UNIT)
-        packed = _paired_sums(bins, node, weights, max(tree.width // 2, 1))
+        packed = _paired_sums(bins, node, weights, _groups(tree))
         sums.append(_unpacked(packed, _BOOSTING_UNIT))
     return sums
 
 
+def _groups(tree: Tree) -> int:
+    return tree.width // 2 if tree.levels else 1 << len(tree.likely_roots)
+
+
+def _boost(tree: Tree, counted: np.ndarray, parents: np.ndarray | None, depth: int) -> np.ndarray:
+    """Add a level, or two if the root splits in a likely way. Returns the sums of the last one."""
+
+    def grow(sums: np.ndarray) -> np.ndarray:
+        rows, steps = sums
+        features = np.tile(np.arange(rows.shape[1]), (tree.width, 1))
+        tree.grow(rows, steps * _STEP - 4 * rows, features, 1, depth)
+        return sums
+
+    sums = grow(_with_siblings(tree, counted, parents))
+    if len(tree.levels) != 1 or depth == 1:
+        return sums
+    root = tree.levels[0].feature.item(), tree.levels[0].cut.item()
+    if root not in tree.likely_roots:
+        return sums
+    sides = np.arange(counted.shape[1]) >> tree.likely_roots.index(root) & 1
+    return grow(np.stack([counted[:, sides == side].sum(axis=1) for side in (0, 1)], axis=1))
+
+
 def _with_siblings(tree: Tree, counted: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
     """The sums of the whole last level: a larger child has what its sibling leaves of a parent."""
     if not tree.levels:
-        return counted
+        return counted.sum(axis=1, keepdims=True)
     sums = (parents - counted).repeat(2, axis=1)
     sums[:, tree.smaller_siblings()] = counted
     return sums

@@ -119,3 +119,26 @@ def test_masking_and_sorting_count_a_forests_nodes_alike(depth):
         expected[at, range(3), bins[candidates[at], row]] += weights[row]
     for count in (binned_trees._masked_sums, binned_trees._sorted_sums):
         assert count(bins, node, weights, candidates).tolist() == expected.tolist()
+
+
+def test_a_likely_root_saves_a_pass_and_changes_no_tree(spark, monkeypatch):
+    rain = (F.col("id") % 20 + F.col("id") % 7 + F.col("id") % 3 > 16).cast("int").alias(LABEL)
+    features = [(F.col("id") % each).cast("double").alias(f"x{each}") for each in (7, 11, 20)]
+    rows = spark.range(0, 5000, 1, 1).select(F.xxhash64("id").alias("fingerprint"), rain, *features)
+    edges, add_up, passes = binned_trees.bin_edges(rows, 5000), binned_trees._add_up, []
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return add_up(*arguments)
+
+    def grown():
+        passes.append(0)
+        settings = {"maxIter": 4, "maxDepth": 3, "stepSize": 0.04}
+        (trees,) = binned_trees.grow_boosted(rows, 5000, edges, [settings])
+        return [np.array(each).tolist() for tree in trees for each in (*tree.levels, *tree.totals)]
+
+    monkeypatch.setattr(binned_trees, "_add_up", counted)
+    with_guesses = grown()
+    monkeypatch.setattr(binned_trees, "_LIKELY_ROOTS", 0, raising=False)
+    assert with_guesses == grown()
+    assert passes == [9, 12]
