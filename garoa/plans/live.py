@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from garoa.operators.features import build_gold, is_complete, revised_features, station_months
 from garoa.operators.lookup import latest_observation, of_last_days
 from garoa.operators.readings import current_readings
-from garoa.operators.relational import union_all
+from garoa.operators.relational import sifted, union_all
 from garoa.plans.lake import Lake
 from garoa.schemas import (
     BOOLEAN,
@@ -178,8 +178,11 @@ def change_silver(
     silver, months = live_silver(spark, lake), live_months(spark, lake)
 
     def merge(new: DataFrame) -> None:
-        held = silver.read_around(new).select(*STATION_DAY, F.col("source").alias("stored_source"))
         is_new, goes = F.isnull("stored_source"), F.isnull("source")
+        arriving = new.where(~goes)
+        held = sifted(silver.read_around(arriving), arriving, STATION_DAY)
+        # Each pass of the upsert writes to silver, and Spark then drops any cache that reads it.
+        held = materialize(held.select(*STATION_DAY, F.col("source").alias("stored_source")))
         taken = new.join(held, list(STATION_DAY), "left").where(is_new | goes | replaces)
         marked = taken.withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
         silver.upsert_or_delete(marked.drop("stored_source"), ~goes)
