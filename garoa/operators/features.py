@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import WET_DAY_MM, is_dry, is_wet, seasonal_encoding
-from garoa.operators.relational import broadcast_if_few
+from garoa.operators.relational import broadcast_if_few, join_wanted
 from garoa.operators.series import (
     LONG_SERIES_ROWS,
     Series,
@@ -169,10 +169,8 @@ def revised_features(
     rows = read_around(needed.selectExpr("station_id", "month AS date"))
     run = ["station_id", "first_change"]
     next_day = F.lead("date").over(Window.partitionBy(run).orderBy("date"))
-    rows = (
-        rows.withColumn("month", F.trunc("date", "month"))
-        .join(broadcast_if_few(needed), ["station_id", "month"])
-        .withColumn("affected", F.coalesce(next_day >= F.col("first_change"), "final"))
-    )
+    rows = rows.withColumn("month", F.trunc("date", "month"))
+    rows = join_wanted(rows, needed, ["station_id", "month"])
+    rows = rows.withColumn("affected", F.coalesce(next_day >= F.col("first_change"), "final"))
     featured = derive_unique(rows, gold_columns, is_dry(F.col("precip_mm")), keys=run)
     return featured.where("affected").drop("affected", "first_change", "month", "final")

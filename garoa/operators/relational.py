@@ -90,6 +90,13 @@ def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
+def join_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a narrow, stored table. Few ``rows`` without a partner are shuffled."""
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), list(keys))
+    return sifted(rows, wanted, keys).join(wanted, list(keys))
+
+
 def with_wanted_flag(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:
