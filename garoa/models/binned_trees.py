@@ -26,6 +26,8 @@ MAX_DEPTH = 8
 # As in MLlib: so many bins per feature, with edges at the quantiles of about so many rows.
 BINS, _EDGE_ROWS = 32, 10_000
 
+# The feature and cut of a leaf. No row lies above it.
+_NO_SPLIT = -1, BINS - 1
 _BLOCK_ROWS = 1 << 16
 # A mask costs a pass over a block's bytes for each node. With more nodes, sorting is cheaper.
 _MASKED_NODES = 8
@@ -49,6 +51,10 @@ class Level(NamedTuple):
     cut: np.ndarray
     gain: np.ndarray
 
+    @property
+    def splits(self) -> Iterator[tuple[int, int]]:
+        return zip(self.feature.tolist(), self.cut.tolist())
+
 
 @dataclass
 class Tree:
@@ -75,20 +81,24 @@ class Tree:
         node = np.zeros(bins.shape[1], np.uint8)
         for level in self.levels:
             right = np.zeros(len(node), bool)
-            for at, (feature, cut) in enumerate(zip(level.feature.tolist(), level.cut.tolist())):
+            for at, (feature, cut) in enumerate(level.splits):
                 if feature >= 0:
                     right |= (node == at) & (bins[feature] > cut)
             node = node + node + right.view(np.uint8)
         return node
 
-    def nodes_from_bits(self, above: np.ndarray) -> np.ndarray:
-        """:meth:`nodes`, eight rows at a time, from the bits of the rows ``above`` each cut."""
-        members = np.full((1, above.shape[2]), 255, np.uint8)
-        node = np.zeros(8 * above.shape[2], np.uint8)
+    def nodes_from_bits(self, above: Mapping[tuple[int, int], np.ndarray]) -> np.ndarray:
+        """:meth:`nodes`, eight rows at a time, from the bits of the rows ``above`` each split."""
+        members = ~above[_NO_SPLIT][None]
+        node = np.zeros(8 * members.size, np.uint8)
         for level in self.levels:
-            right = members & above[level.feature, level.cut]
-            members = np.stack([members ^ right, right], axis=1).reshape(-1, above.shape[2])
-            node = node + node + np.unpackbits(np.bitwise_or.reduce(right))
+            sides = np.empty((len(members), 2, members.shape[1]), np.uint8)
+            for at, split in enumerate(level.splits):
+                np.bitwise_and(members[at], above[split], sides[at, 1])
+            np.bitwise_xor(members, sides[:, 1], sides[:, 0])
+            members = sides.reshape(2 * len(sides), -1)
+            node += node
+            node += np.unpackbits(np.bitwise_or.reduce(sides[:, 1]))
         return node
 
     def smaller_siblings(self) -> np.ndarray:
@@ -265,16 +275,23 @@ def _forest_sums(
     chances = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
     poisson = chances.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
     targets, sums = block.labels + _FOREST_UNIT, []
-    cuts = np.arange(BINS, dtype=np.uint8)[:, None]
-    above = np.array([np.packbits(column > cuts, axis=1) for column in block.bins])
+    above = _bits_above(block.bins, trees)
     for tree, salt, candidates in zip(trees, salts, features):
-        times = poisson.take((block.state * salt >> np.uint64(48)).view(np.int64))
+        draws = block.state * salt
+        draws >>= np.uint64(48)
+        times = _taken(poisson, draws.view(np.int64))
         node = tree.nodes_from_bits(above)[: len(times)]
         count = _masked_sums if tree.width <= _MASKED_NODES else _sorted_sums
         sums.append(_unpacked(count(block.bins, node, targets * times, candidates), _FOREST_UNIT))
     return sums
 
 
+def _bits_above(bins: np.ndarray, trees: Sequence[Tree]) -> dict[tuple[int, int], np.ndarray]:
+    """For each feature and cut that ``trees`` split at, a bit for every row that lies above."""
+    splits = {_NO_SPLIT}.union(*(level.splits for tree in trees for level in tree.levels))
+    return {(feature, cut): np.packbits(bins[feature] > cut) for feature, cut in splits}
+
+
 def _masked_sums(
     bins: np.ndarray, node: np.ndarray, weights: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
@@ -291,29 +308,39 @@ def _sorted_sums(
     bins: np.ndarray, node: np.ndarray, weights: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
     """The same sums for many nodes, from the drawn rows in the order of their nodes."""
-    drawn = np.flatnonzero(weights > 0)
-    node = node.take(drawn)
+    # A row that was not drawn sorts behind every node.
+    node, nodes = node | -(weights == 0).view(np.uint8), np.arange(len(candidates), dtype=np.uint8)
     order = node.argsort(kind="stable")
-    ends = node.searchsorted(np.arange(len(candidates), dtype=np.uint8), "right", order).tolist()
-    drawn, sums = drawn.take(order), []
+    ends = node.searchsorted(nodes, "right", order).tolist()
+    drawn, columns = order[: ends[-1]], list(bins)
+    chosen = np.empty((candidates.shape[1], len(drawn)), np.uint8)
     for start, end, features in zip([0, *ends], ends, candidates.tolist()):
         rows = drawn[start:end]
-        own = weights.take(rows)
-        sums.append([np.bincount(bins[at].take(rows), own, BINS) for at in features])
-    return np.array(sums)
+        for row, feature in zip(chosen[:, start:end], features):
+            _taken(columns[feature], rows, row)
+    node = nodes.repeat(np.diff([0, *ends]))
+    return _paired_sums(chosen, node, _taken(weights, drawn), len(nodes))
 
 
 def _paired_sums(bins: np.ndarray, node: np.ndarray, weights: np.ndarray, nodes: int) -> np.ndarray:
     """Sums by node, feature and bin. Two features share a table, which halves the passes."""
-    pairs = bins[::2].astype(np.uint16) * np.uint16(BINS)
-    pairs[: len(bins) // 2] += bins[1::2]
-    cell = node.astype(np.min_scalar_type(nodes * BINS**2 - 1)) * BINS**2
-    tables = np.zeros((len(pairs), nodes * BINS**2))
-    for table, pair in zip(tables, pairs):
-        np.add.at(table, (cell + pair).astype(np.intp), weights)
-    tables = tables.reshape(-1, nodes, BINS, BINS)
-    sides = np.einsum("pnab->npa", tables), np.einsum("pnab->npb", tables)
-    return np.stack(sides, axis=2).reshape(nodes, -1, BINS)[:, : len(bins)]
+    first_cell = node.astype(np.min_scalar_type(nodes * BINS**2 - 1)) * BINS
+    sums = np.empty((nodes, len(bins), BINS))
+    for at in range(0, len(bins), 2):
+        cell = first_cell + bins[at]
+        if at + 1 == len(bins):
+            sums[:, at] = np.bincount(cell, weights, nodes * BINS).reshape(nodes, BINS)
+            break
+        cell *= BINS
+        cell += bins[at + 1]
+        table = np.bincount(cell, weights, nodes * BINS**2).reshape(nodes, BINS, BINS)
+        sums[:, at], sums[:, at + 1] = np.einsum("nab->na", table), np.einsum("nab->nb", table)
+    return sums
+
+
+def _taken(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The values at ``places`` that are known to exist. Unchecked, it takes under half the time."""
+    return values.take(places, -1, out, "wrap")
 
 
 def _boosting_sums(

@@ -142,3 +142,34 @@ def test_a_likely_root_saves_a_pass_and_changes_no_tree(spark, monkeypatch):
     monkeypatch.setattr(binned_trees, "_LIKELY_ROOTS", 0, raising=False)
     assert with_guesses == grown()
     assert passes == [9, 12]
+
+
+def random_tree(random, depth, features):
+    tree = binned_trees.Tree()
+    for level in range(depth):
+        feature, cut = (random.integers(0, each, 1 << level) for each in (features, 3))
+        tree.levels.append(binned_trees.Level(feature, 8 * cut + 7, np.ones(1 << level)))
+    tree.rows, tree.totals = [np.ones(tree.width)], [random.random(tree.width)]
+    return tree
+
+
+def calls_of(monkeypatch, name):
+    function, calls = getattr(np, name), []
+
+    def counted(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(np, name, counted)
+    return calls
+
+
+def test_a_deep_forest_level_passes_over_its_drawn_rows_once_for_two_features(monkeypatch):
+    random, size = np.random.default_rng(1), 4001
+    bins, labels = (random.integers(0, top, (7, size), np.uint8) for top in (32, 2))
+    block = binned_trees._Block(bins, labels[0], random.integers(0, 1 << 64, size, np.uint64))
+    tree, features = random_tree(random, 5, 7), random.integers(0, 7, (1, 32, 5))
+    passes = calls_of(monkeypatch, "bincount")
+    ((rows, _),) = binned_trees._forest_sums([tree], np.ones(1, np.uint64), features, block)
+    assert [len(cells) / size for cells, *_ in passes] == pytest.approx([0.632] * 3, abs=0.03)
+    assert rows.sum(axis=(0, 2)) == pytest.approx([size] * 5, rel=0.05)
