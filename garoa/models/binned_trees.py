@@ -105,10 +105,10 @@ class Tree:
         """Of each two nodes in the last level that have one parent, the one with fewer rows."""
         return np.arange(0, self.width, 2) + self.rows[-1].reshape(-1, 2).argmin(axis=1)
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """The weighted mean target of each row's leaf."""
+    def predict(self, above: Mapping[tuple[int, int], np.ndarray]) -> np.ndarray:
+        """The weighted mean target of each row's leaf, from the bits of :meth:`nodes_from_bits`."""
         means = self.weight * self.totals[-1] / np.maximum(self.rows[-1], 1)
-        return means.astype(np.float32).take(self.nodes(bins))
+        return _taken(means.astype(np.float32), self.nodes_from_bits(above))
 
     def grow(
         self, rows: np.ndarray, totals: np.ndarray, features: np.ndarray, least: int, depth: int
@@ -257,7 +257,8 @@ def _regrouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _kept(blocks: RDD) -> RDD:
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    """Spark would decompress a serialized cache again in each of the hundreds of passes."""
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _add_up(blocks: RDD, sums: Callable[[_Block], list], histograms: int) -> list[np.ndarray]:
@@ -354,8 +355,8 @@ def _boosting_sums(
         if tree.levels:
             smaller = (node == each for each in tree.smaller_siblings().tolist())
             rows = np.flatnonzero(reduce(np.bitwise_or, smaller))
-            bins, labels, margins = bins.take(rows, axis=1), labels.take(rows), margins.take(rows)
-            node = node.take(rows) >> 1
+            bins, labels, margins = (_taken(each, rows) for each in (bins, labels, margins))
+            node = _taken(node, rows) >> 1
         else:
             for feature, cut in reversed(tree.likely_roots):
                 node = node + node + (bins[feature] > cut).view(np.uint8)
@@ -405,7 +406,9 @@ def _unpacked(packed: np.ndarray, unit: float) -> np.ndarray:
 
 
 def _margins(stored: np.ndarray, trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
-    return reduce(np.add, (tree.predict(bins) for tree in trees), stored)
+    """Successive trees share many splits, and each of those is compared with the rows once."""
+    above = _bits_above(bins, trees)
+    return reduce(np.add, (tree.predict(above)[: len(stored)] for tree in trees), stored)
 
 
 def _advanced(pending: Sequence[Sequence[Tree]], block: _Block) -> _Block:

@@ -173,3 +173,26 @@ def test_a_deep_forest_level_passes_over_its_drawn_rows_once_for_two_features(mo
     ((rows, _),) = binned_trees._forest_sums([tree], np.ones(1, np.uint64), features, block)
     assert [len(cells) / size for cells, *_ in passes] == pytest.approx([0.632] * 3, abs=0.03)
     assert rows.sum(axis=(0, 2)) == pytest.approx([size] * 5, rel=0.05)
+
+
+@pytest.mark.parametrize("size", [0, 1003])
+def test_margins_compare_the_rows_once_with_a_split_that_trees_share(monkeypatch, size):
+    random = np.random.default_rng(size)
+    bins, trees = random.integers(0, 32, (2, size), np.uint8), []
+    expected = np.zeros(size, np.float32)
+    for _ in range(7):
+        trees.append(tree := random_tree(random, 4, 2))
+        expected += tree.totals[-1].astype(np.float32)[tree.nodes(bins)]
+    comparisons = calls_of(monkeypatch, "packbits")
+    margins = binned_trees._margins(np.zeros(size, np.float32), trees, bins)
+    assert margins.tolist() == expected.tolist()
+    # Two features with three cuts each, and the cut of a leaf.
+    assert len(comparisons) == 7
+
+
+def test_blocks_are_cached_ready_for_the_next_pass(spark):
+    rows = spark.range(10).selectExpr("id AS fingerprint", "1 AS label", "double(id) AS value")
+    blocks = binned_trees._blocks(rows, 10, [np.array([4.5])], 1)
+    level = blocks.getStorageLevel()
+    blocks.unpersist()
+    assert level.deserialized and level.useDisk
