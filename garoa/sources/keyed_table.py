lake_refresh_with_api: sort new partitions once, not twice

Symptom: Writing readings for days that were not stored yet spilled to disk on large feeds.
Evidence: With no stored rows, one grouping column became a constant and Spark sorted every row twice in the same task. On 0.09 GB that stage held 285 MB in a task and took 28 task seconds.
Fix: Group by that column only when there are stored rows to keep apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2257 -> 2515 s, shuffle 4.26 -> 4.25 GB, spill 0.05 -> 0.00 GB, read 6.15 -> 6.35 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 973 -> 369 MB; at 6 GB of input CPU 10983 -> 10497 s, shuffle 27.79 -> 27.81 GB, spill 4.56 -> 1.50 GB, read 38.54 -> 38.58 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 2493 -> 2542 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.41 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 872 -> 369 MB.

@@ -178,6 +178,7 @@ class KeyedTable:
 
         def place(stored: DataFrame, new: DataFrame, due: Mapping[str, _Rewrite]) -> DataFrame:
             buckets, size = {at: each.buckets for at, each in due.items()}, 0
+            has_stored = any(each.stored_files for each in due.values())
             stored, passing = self._with_cell(stored, buckets), None
             if _can_bypass(due.values()):
                 changed = F.broadcast(new.select(digest.alias("_digest")))
@@ -190,8 +191,11 @@ class KeyedTable:
             size += self._bytes_of(sum(each.changes for each in due.values()))
             new = self._with_cell(new, buckets).withColumn(STORED, F.lit(False))
             rows = stored.withColumn(STORED, F.lit(True)).unionByName(new, allowMissingColumns=True)
-            rows = self._in_ranges(rows, size).withColumn("_apart", has_null & F.col(STORED))
-            picked = pick(rows, [name, "_apart"]).select(*self.schema.names, name)
+            rows, by = self._in_ranges(rows, size), [name]
+            # Without stored rows this is a constant, and Spark sorts twice to group by one.
+            if has_stored:
+                rows, by = rows.withColumn("_apart", has_null & F.col(STORED)), [name, "_apart"]
+            picked = pick(rows, by).select(*self.schema.names, name)
             return picked if passing is None else picked.unionByName(passing)
 
         self._rewrite(changes, place, _passes, in_order=True)
