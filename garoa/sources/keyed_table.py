feature_drift: size sorting tasks by what a row takes in a sort

Symptom: The query spilled while it refreshed the lake, not while it compared the distributions.
Evidence: Tasks were sized at eight bytes a column, leaving out text, the partition column and the sort's pointers, so they held far more than their limit. The refresh's largest task held 101 MB on 0.01 GB and 285 MB on 0.09 GB.
Fix: Count those bytes when choosing the number of ranges for a load or an upsert. The limit per task and the buckets stay as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2888 -> 2722 s, shuffle 5.16 -> 5.15 GB, spill 0.08 -> 0.00 GB, read 5.89 -> 6.10 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 973 -> 369 MB; at 6 GB of input CPU 11208 -> 10691 s, shuffle 33.05 -> 33.07 GB, spill 4.53 -> 1.68 GB, read 36.87 -> 36.90 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 2458 -> 2683 s, shuffle 5.36 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 6.14 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -36,6 +36,8 @@ STORED = "_stored"
 _EMPTY = "-"
 # A task sorts at most about the first, and no fewer than the second bytes to give a core work.
 _MOST_TASK_BYTES, _FEWEST_TASK_BYTES = 192 << 20, 16 << 20
+# Besides eight bytes a column, a sort holds about this for each row, and for each text in it.
+_SORTED_ROW_BYTES, _SORTED_TEXT_BYTES = 48, 16
 # About how many times larger rows are in memory than in their files.
 _UNPACKED = 6
 # Stored rows bypass the shuffle from this size on. That adds a file to each bucket, so they are
@@ -110,7 +112,8 @@ class KeyedTable:
             placed = self._with_cell(rows, buckets)
             if pick is None:
                 return self._rebalanced(placed)
-            return pick(self._in_ranges(placed, self._bytes_of(count)), [self.partitioning.name])
+            size = _sorted_bytes(placed, count)
+            return pick(self._in_ranges(placed, size), [self.partitioning.name])
 
         self._load(rows, place, in_order=pick is not None)
 
@@ -188,9 +191,9 @@ class KeyedTable:
                 )
             else:
                 size = _UNPACKED * sum(each.stored_bytes for each in due.values())
-            size += self._bytes_of(sum(each.changes for each in due.values()))
             new = self._with_cell(new, buckets).withColumn(STORED, F.lit(False))
             rows = stored.withColumn(STORED, F.lit(True)).unionByName(new, allowMissingColumns=True)
+            size += _sorted_bytes(rows, sum(each.changes for each in due.values()))
             rows, by = self._in_ranges(rows, size), [name]
             # Without stored rows this is a constant, and Spark sorts twice to group by one.
             if has_stored:
@@ -402,6 +405,12 @@ def _passes(due: Mapping[str, _Rewrite]) -> Iterator[dict[str, _Rewrite]]:
     yield from filter(None, (group, others))
 
 
+def _sorted_bytes(rows: DataFrame, count: int) -> int:
+    """About how much memory it takes to sort ``count`` such rows."""
+    texts = sum(field.dataType == TEXT for field in rows.schema)
+    return count * (_SORTED_ROW_BYTES + 8 * len(rows.columns) + _SORTED_TEXT_BYTES * texts)
+
+
 def _power_of_two(least: float) -> int:
     return 1 << math.ceil(math.log2(least))
 

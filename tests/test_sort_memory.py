@@ -1,15 +1,19 @@
 """How much a task sorts when a live table is written, and that the right rows are stored."""
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from garoa.plans import live
+from garoa.plans import live, refresh
 from garoa.schemas import DATE, INT, STATION_DAY, TEXT, schema_of
 from garoa.session import small_frame
+from garoa.sources import keyed_table
 from garoa.sources.keyed_table import BY_MONTH, KeyedTable
-from tests.builders import at, day, feed, reading
+from tests.builders import at, day, feed, history, reading, silver_rows
 from tests.compare import tuples
 
 SCHEMA = schema_of(station_id=TEXT, date=DATE, version=INT)
+TASK_BYTES = 100_000
 
 
 @pytest.fixture
@@ -30,6 +34,14 @@ def written(monkeypatch):
     return frames
 
 
+def largest_sort(rows: DataFrame) -> int:
+    """The bytes of the largest task's rows in Spark's format, with a length and a pointer each."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    words = 1 + len(rows.columns) + sum(F.ceil(F.octet_length(name) / 8) for name in texts)
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(8 * words + 4 + 16))
+    return max(size for _, size in tasks.collect())
+
+
 def test_readings_are_sorted_once_whether_or_not_their_day_is_stored(
     spark, lake, written, tmp_path
 ):
@@ -53,3 +65,20 @@ def test_null_and_repeated_keys_in_new_and_in_stored_partitions(spark, table):
     assert upsert(*first, (None, day(1), 4)) == [(2,), (4,)]
     assert upsert((None, day(40), 5), (None, day(40), None)) == [(2,), (4,), (5,)]
     assert upsert((None, day(1), 6), ("A", day(70), 7)) == [(2,), (4,), (5,), (6,), (7,)]
+
+
+@pytest.mark.parametrize("stations", [1, 50])
+def test_no_task_sorts_more_readings_than_fit(spark, lake, written, monkeypatch, stations):
+    monkeypatch.setattr(keyed_table, "_MOST_TASK_BYTES", TASK_BYTES)
+    rows = [reading(each, at(1, each / 256), f"S{each % stations}") for each in range(4000)]
+    live.upsert_readings(feed(spark, rows), lake)
+    assert largest_sort(written[-1]) < 1.2 * TASK_BYTES
+    assert live.live_readings(spark, lake).read().count() == len(rows)
+
+
+def test_no_task_sorts_more_of_a_history_than_fits(spark, lake, written, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MOST_TASK_BYTES", TASK_BYTES)
+    rows = [row for code in range(70) for row in silver_rows(range(1, 41), station_id=f"S{code}")]
+    refresh.seed_silver(history(spark, rows), lake)
+    assert largest_sort(written[-1]) < 1.2 * TASK_BYTES
+    assert live.live_silver(spark, lake).read().count() == len(rows)
