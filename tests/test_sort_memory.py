@@ -82,3 +82,14 @@ def test_no_task_sorts_more_of_a_history_than_fits(spark, lake, written, monkeyp
     refresh.seed_silver(history(spark, rows), lake)
     assert largest_sort(written[-1]) < 1.2 * TASK_BYTES
     assert live.live_silver(spark, lake).read().count() == len(rows)
+
+
+def test_a_delete_sorts_no_more_than_fits_however_small_the_files(
+    spark, table, written, monkeypatch
+):
+    rows = [(f"S{code}", day(number), 1) for code in range(300) for number in range(1, 31)]
+    table.load(small_frame(spark, rows, SCHEMA))
+    monkeypatch.setattr(keyed_table, "_MOST_TASK_BYTES", TASK_BYTES)
+    table.delete(small_frame(spark, rows[:30], SCHEMA).select(*STATION_DAY))
+    assert largest_sort(written[-1]) < 1.2 * TASK_BYTES
+    assert tuples(table.read()) == sorted(rows[30:])
